@@ -7,76 +7,81 @@ all the rows that they are given, so pass the test rows unless a report compares
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.evaluation.scoreboards import overfit_verdict
 from loadloom.functions.binning import cut
 from loadloom.functions.clock import is_weekend
 from loadloom.operators.ordering import Ordered, top_rows
-from loadloom.operators.shaping import aggregate_cases, by_hour_and_weekday, fill_grid
+from loadloom.operators.shaping import (
+    Columns,
+    aggregate,
+    aggregate_cases,
+    by_hour_and_weekday,
+    derive,
+    fill_grid,
+)
 from loadloom.operators.splits import sample_rows
-from loadloom.operators.statistics import BOX, QUARTILES, Distribution, summary_columns
+from loadloom.operators.statistics import BOX, QUARTILES, Distribution, summary_columns, varies
 from loadloom.schemas import KEY
 from loadloom.settings import DEFAULTS
 
+# Positive where the forecast is too low.
+RESIDUAL = "(target - predicted)"
 # The kWh at which the bins of ``error_by_magnitude`` meet.
 MAGNITUDE_EDGES = (0, 1, 5, 15, 30, 50, math.inf)
 
+_HOURS_AND_MAE = {"hours": "count(*)", "mae": f"avg(abs({RESIDUAL}))"}
 
-def residual() -> Column:
-    """Actual minus predicted load, so positive where the forecast is too low."""
-    return F.col("target") - F.col("predicted")
 
-
-def error_metrics(predicted: Column, among: Column | None = None) -> dict[str, Column]:
+def error_metrics(predicted: str = "predicted", among: str = "true") -> dict[str, str]:
     """Aggregates for MAE, RMSE, MAPE over positive targets, and R²; null where undefined."""
-    target = F.col("target") if among is None else F.when(among, F.col("target"))
-    error = target - predicted
-    mse = F.avg(error * error)
+    target = f"if({among}, target, NULL)"
+    error = f"({target} - {predicted})"
+    mse = f"avg({error} * {error})"
     return {
-        "mae": F.avg(F.abs(error)),
-        "rmse": F.sqrt(mse),
-        "mape_pct": 100 * F.avg(F.when(target > 0, F.abs(error) / target)),
-        "r2": F.when(F.min(target) < F.max(target), 1 - F.try_divide(mse, F.var_pop(target))),
+        "mae": f"avg(abs({error}))",
+        "rmse": f"sqrt({mse})",
+        "mape_pct": f"100 * avg(if(target > 0, abs({error}) / target, NULL))",
+        "r2": f"if({varies(target)}, 1 - try_divide({mse}, var_pop({target})), NULL)",
     }
 
 
-def forecast_scores(test: DataFrame, models: Mapping[str, str]) -> DataFrame:
+def forecast_scores(test: DataFrame, models: Columns) -> DataFrame:
     """One row of scores per model. ``models`` names the column with each one's forecast."""
     cases = {
-        model: {"test_rows": F.count("*"), **error_metrics(F.col(column))}
-        for model, column in models.items()
+        model: {"test_rows": "count(*)", **error_metrics(column)} for model, column in models.items()
     }
     return aggregate_cases(test, "model", cases)
 
 
-def regression_overfit(scored: DataFrame, models: Mapping[str, str]) -> DataFrame:
+def regression_overfit(scored: DataFrame, models: Columns) -> DataFrame:
     """Each model's scores on the 'train' and the 'test' rows, and a verdict on their gap in R²."""
-
-    def compare(predicted: Column) -> dict[str, Column]:
-        splits = {s: error_metrics(predicted, F.col("split_name") == s) for s in ("train", "test")}
-        gap = splits["train"]["r2"] - splits["test"]["r2"]
-        scores = {f"{s}_{name}": splits[s][name] for name in ("mae", "rmse", "r2") for s in splits}
-        return scores | {"r2_gap": gap, "verdict": overfit_verdict(gap)}
-
-    cases = {model: compare(F.col(column)) for model, column in models.items()}
-    return aggregate_cases(scored, "model", cases)
+    cases = {
+        model: {
+            f"{split}_{metric}": error_metrics(column, f"split_name = '{split}'")[metric]
+            for metric in ("mae", "rmse", "r2")
+            for split in ("train", "test")
+        }
+        for model, column in models.items()
+    }
+    gap = "train_r2 - test_r2"
+    scores = aggregate_cases(scored, "model", cases)
+    return derive(scores, {"r2_gap": gap, "verdict": overfit_verdict(gap)})
 
 
 def residuals(scored: DataFrame) -> Distribution:
     """The distribution of the residuals, which several reports can share."""
-    return Distribution(scored, residual())
+    return Distribution(scored, RESIDUAL)
 
 
 def residual_summary(distribution: Distribution) -> DataFrame:
     """Centre, spread and symmetry of the residuals."""
-    return distribution.describe().select(
-        F.col("rows").alias("hours"), *summary_columns("residual"), "skewness"
-    )
+    return distribution.describe().selectExpr("n AS hours", *summary_columns("residual"), "skewness")
 
 
 def residual_box(distribution: Distribution) -> DataFrame:
@@ -86,27 +91,27 @@ def residual_box(distribution: Distribution) -> DataFrame:
 
 def residual_histogram(distribution: Distribution, bins: int = 100) -> DataFrame:
     """An equal-width histogram of the residuals."""
-    return distribution.histogram(bins).withColumnRenamed("rows", "hours")
+    return distribution.histogram(bins)
 
 
 def error_by_time(scored: DataFrame) -> DataFrame:
     """Error and bias by hour of day and by day of week."""
-    return by_hour_and_weekday(scored).agg(*_hours_and_mae(), F.avg(residual()).alias("mean_residual"))
+    measures = {**_HOURS_AND_MAE, "mean_residual": f"avg({RESIDUAL})"}
+    return aggregate(by_hour_and_weekday(scored), measures)
 
 
 def error_by_magnitude(scored: DataFrame) -> DataFrame:
     """Error by size of the actual load. Hours without any load fall in no bin."""
-    labels = [
-        f"{low}+" if high == math.inf else f"{low}-{high}" for low, high in pairwise(MAGNITUDE_EDGES)
-    ]
-    bins = scored.groupBy(cut(F.col("target"), MAGNITUDE_EDGES).alias("bin_no"))
+    bins = pairwise(MAGNITUDE_EDGES)
+    labels = [f"{low}+" if high == math.inf else f"{low}-{high}" for low, high in bins]
+    binned = derive(scored, {"bin_no": cut("target", MAGNITUDE_EDGES)}).groupBy("bin_no")
     schema = {"bin_no": "int", "load_bin": "string"}
-    return fill_grid(bins.agg(*_hours_and_mae()), list(enumerate(labels)), schema, ["hours"])
+    return fill_grid(aggregate(binned, _HOURS_AND_MAE), list(enumerate(labels)), schema, ["hours"])
 
 
 def error_by_station(scored: DataFrame, top: int = 15) -> DataFrame:
     """Every station's error, ranked from the hardest to forecast, next to the fleet's median."""
-    errors = scored.groupBy("customer_id").agg(*_hours_and_mae())
+    errors = aggregate(scored.groupBy("customer_id"), _HOURS_AND_MAE)
     ordered = Ordered(errors, [F.round("mae", 9).desc(), "customer_id"])
     median = Distribution(ordered.rows, "mae").quantiles({"median": 0.5}).scalar()
     return ordered.ranked("hardness_rank").withColumns(
@@ -116,13 +121,13 @@ def error_by_station(scored: DataFrame, top: int = 15) -> DataFrame:
 
 def worst_predictions(scored: DataFrame, n: int = 20) -> DataFrame:
     """The station hours with the largest errors."""
-    rows = scored.select(
+    rows = scored.selectExpr(
         *KEY,
         "target",
         "predicted",
-        residual().alias("residual"),
-        F.hour("timestamp_hour").alias("hour"),
-        is_weekend(F.col("timestamp_hour")).alias("is_weekend"),
+        f"{RESIDUAL} AS residual",
+        "hour(timestamp_hour) AS hour",
+        f"{is_weekend('timestamp_hour')} AS is_weekend",
     )
     return top_rows(rows, [F.abs("residual").desc(), *KEY], n, "error_rank")
 
@@ -133,20 +138,15 @@ def prediction_sample(scored: DataFrame, n: int = 50_000, seed: int = DEFAULTS.s
 
 
 def representative_traces(
-    scored: DataFrame, hours: int = 14 * 24, shown: tuple[str, ...] = ("target", "predicted")
+    scored: DataFrame, hours: int = 14 * 24, shown: Sequence[str] = ("target", "predicted")
 ) -> DataFrame:
     """The last rows of a quiet, a typical and a busy station: those at the quartiles of usage."""
-    means = scored.groupBy("customer_id").agg(F.avg("target").alias("station_mean_kwh"))
-    quarters = {"low": 1, "median": 2, "high": 3}
-    chosen = (
+    means = aggregate(scored.groupBy("customer_id"), {"station_mean_kwh": "avg(target)"})
+    three_stations = (
         Ordered(means, ["station_mean_kwh", "customer_id"])
-        .at({band: F.floor(F.col("total") * quarter / 4) for band, quarter in quarters.items()})
-        .select(F.col("position").alias("usage_band"), *means.columns)
+        .at({"low": "total div 4", "median": "total div 2", "high": "3 * total div 4"})
+        .selectExpr("position AS usage_band", *means.columns)
     )
-    age = F.row_number().over(Window.partitionBy("usage_band").orderBy(F.desc("timestamp_hour")))
-    traces = scored.join(F.broadcast(chosen), "customer_id").withColumn("age", age)
-    return traces.where(traces.age <= hours).select("usage_band", *KEY, *shown, "station_mean_kwh")
-
-
-def _hours_and_mae() -> list[Column]:
-    return [F.count("*").alias("hours"), F.avg(F.abs(residual())).alias("mae")]
+    age = "row_number() OVER (PARTITION BY usage_band ORDER BY timestamp_hour DESC)"
+    traces = scored.join(F.broadcast(three_stations), "customer_id").selectExpr("*", f"{age} AS age")
+    return traces.where(f"age <= {hours}").select("usage_band", *KEY, *shown, "station_mean_kwh")

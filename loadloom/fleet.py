@@ -22,6 +22,7 @@ from loadloom.schemas import KEY
 from loadloom.settings import DEFAULTS, Settings
 from loadloom.sources.raw import RawInputs
 from loadloom.sources.storage import materialize
+from loadloom.sources.tables import spread
 
 
 class Fleet:
@@ -39,7 +40,7 @@ class Fleet:
     @cached_property
     def lines(self) -> DataFrame:
         """The data lines of the meter files."""
-        lines, trial = self.raw.read("load_days"), self.settings.trial_stations
+        lines, trial = spread(self.raw.read("load_days")), self.settings.trial_stations
         return lines if trial is None else readings.first_stations(lines, trial)
 
     @cached_property
@@ -93,14 +94,14 @@ class Fleet:
 
     @cached_property
     def screened(self) -> DataFrame:
-        """The hours of the unified table, marked with whether cleaning keeps them."""
-        hours = cleaning.hours_with_quality(self.tallies, self.settings)
-        return cleaning.screen(hours, self.stations, self.settings)
+        """The hours of the unified table, repaired and marked with whether cleaning keeps them."""
+        hours = cleaning.tallies_with_quality(self.tallies, self.settings)
+        return cleaning.screen(cleaning.repair(hours, self.settings), self.stations, self.settings)
 
     @cached_property
     def repaired(self) -> DataFrame:
         """The kept hours, with gaps and negatives repaired."""
-        return cleaning.repair_kept(self.screened, self.settings)
+        return self.screened.where("kept")
 
     @cached_property
     def cleaned(self) -> DataFrame:
@@ -121,13 +122,14 @@ class Fleet:
     @cached_property
     def capped(self) -> DataFrame:
         """The hours to learn from, with their capped target."""
-        modelled = self.repaired.where(features.is_modelled()).select(*KEY, "load_kwh_clean")
+        modelled = self.repaired.where(features.IS_MODELLED).select(*KEY, "load_kwh_clean")
         return features.cap_load(modelled, self.settings)
 
     @cached_property
     def feature_rows(self) -> DataFrame:
-        """The rows of the feature table, with target and history but without the encodings."""
-        return features.complete_rows(self._describe(history.add_history(self.capped)))
+        """The rows of the feature table, with only target and lags, which takes a single pass."""
+        lagged = history.add_history(self.capped, windows={})
+        return features.complete_rows(self._describe(lagged, self.standard_stations, self.weather))
 
     @cached_property
     def targets(self) -> DataFrame:
@@ -158,25 +160,22 @@ class Fleet:
     def next_hour_features(self) -> DataFrame:
         """A feature row for each station's next hour, with the last weather known by then."""
         upcoming = materialize(history.next_hours(self.targets))
-        wanted = upcoming.join(self.modelled_stations, "customer_id").withColumn(
-            "city", weather.weather_city(F.col("city"), self.settings)
+        wanted = upcoming.join(self.modelled_stations, "customer_id").selectExpr(
+            "timestamp_hour", f"{weather.weather_city(self.settings)} AS city"
         )
         return self.features_from(upcoming, weather.latest_weather(self.weather, wanted))
 
     def features_from(self, hours: DataFrame, hourly_weather: DataFrame | None = None) -> DataFrame:
         """Feature rows for station hours that have their target and history."""
+        hourly_weather = self.weather if hourly_weather is None else hourly_weather
+        hours = history.add_momentum(hours)
         described = self._describe(hours, self.modelled_stations, hourly_weather)
-        return features.feature_table(described, self.encodings, self.settings)
+        dated = cleaning.add_calendar(described, self.raw.read("holidays"))
+        return features.feature_table(dated, self.encodings, self.settings)
 
     def _describe(
-        self,
-        hours: DataFrame,
-        attributes: DataFrame | None = None,
-        hourly_weather: DataFrame | None = None,
+        self, hours: DataFrame, attributes: DataFrame, hourly_weather: DataFrame
     ) -> DataFrame:
-        """Add attributes, calendar and weather, which the windows were spared carrying."""
-        attributes = self.standard_stations if attributes is None else attributes
-        hourly_weather = self.weather if hourly_weather is None else hourly_weather
-        described = history.add_momentum(hours).join(attributes, "customer_id")
-        dated = cleaning.add_calendar(described, self.raw.read("holidays"))
-        return weather.join_weather(dated, hourly_weather, self.settings)
+        """Add attributes and weather, which the windows were spared carrying."""
+        described = hours.join(attributes, "customer_id")
+        return weather.join_weather(described, hourly_weather, self.settings)

@@ -1 +1,6 @@
-"""Column expressions, all made of Spark built-ins."""
+"""Scalar expressions, all made of Spark built-ins.
+
+Each function takes Spark SQL text, usually a column name, and returns Spark SQL text, for use in
+``selectExpr``, ``where`` or ``expr``. Text reaches the JVM in one call, whereas every ``Column``
+operator costs a dozen, which added seconds to each plan that starts at the meter lines.
+"""

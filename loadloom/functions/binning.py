@@ -1,12 +1,11 @@
-"""Clamping and classing numbers. A null always stays null, because an outage is not an idle hour."""
+"""Clamping and classing numbers. A null stays null, because an outage is not an idle hour."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from loadloom.functions.literals import literal
 
 # The demand levels, and the hourly kWh at which the second, third and fourth begin.
 LEVEL_NAMES = ("idle", "low", "medium", "high")
@@ -14,24 +13,36 @@ LEVEL_EDGES = (0.1, 5.0, 20.0)
 LEVELS = range(len(LEVEL_NAMES))
 
 
-def clip(value: Column, low: float | None = None, high: float | None = None) -> Column:
-    """Clamp a value to the given bounds."""
-    clamped = value if low is None else F.greatest(value, F.lit(low))
-    clamped = clamped if high is None else F.least(clamped, F.lit(high))
-    return F.when(value.isNotNull(), clamped)
+def clip(value: str, low: float | None = None, high: float | None = None) -> str:
+    """Clamp a value to one bound or both."""
+    cases = [
+        f"WHEN {value} {beyond} {literal(bound)} THEN {literal(bound)}"
+        for beyond, bound in (("<", low), (">", high))
+        if bound is not None
+    ]
+    return f"CASE {' '.join(cases)} ELSE {value} END"
 
 
-def demand_level(load: Column, edges: Sequence[float] = LEVEL_EDGES) -> Column:
+def holds(condition: str) -> str:
+    """The condition as a flag that is false, not null, where it is unknown."""
+    return f"coalesce({condition}, false)"
+
+
+def demand_level(load: str, edges: Sequence[float] = LEVEL_EDGES) -> str:
     """The level of a load, from 0. A load on an edge takes the higher level."""
-    return sum((load >= edge).cast("int") for edge in edges)
+    return "(" + " + ".join(f"int({load} >= {literal(edge)})" for edge in edges) + ")"
 
 
-def cut(value: Column, edges: Sequence[float]) -> Column:
+def cut(value: str, edges: Sequence[float]) -> str:
     """The number, from 0, of the right-closed bin between consecutive edges; null outside."""
-    bins = enumerate(pairwise(edges))
-    return F.coalesce(*[F.when((value > low) & (value <= high), no) for no, (low, high) in bins])
+    cases = [
+        f"WHEN {value} > {literal(low)} AND {value} <= {literal(high)} THEN {number}"
+        for number, (low, high) in enumerate(pairwise(edges))
+    ]
+    return f"CASE {' '.join(cases)} END"
 
 
-def index_of_largest(values: Sequence[Column]) -> Column:
+def index_of_largest(values: Sequence[str]) -> str:
     """The position, from 0, of the largest value; the first one on ties."""
-    return (F.array_position(F.array(*values), F.greatest(*values)) - 1).cast("int")
+    listed = ", ".join(values)
+    return f"int(array_position(array({listed}), greatest({listed})) - 1)"

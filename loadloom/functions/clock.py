@@ -5,108 +5,89 @@ All times are ``timestamp_ntz``, and no expression here depends on the session's
 
 from __future__ import annotations
 
-import math
 from datetime import datetime
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from loadloom.functions.literals import literal
 from loadloom.functions.parsing import compact_date, number, whole_number
 
 WEEKDAYS = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
 SEASONS = ("winter", "spring", "summer", "fall")
 
-_ROUNDING_NOISE = 1e-9
-
 
-def wall_clock(moment: str | datetime) -> Column:
-    """A literal local time."""
-    return F.lit(str(moment)).cast("timestamp_ntz")
+def wall_clock(moment: str | datetime) -> str:
+    """A literal local time, from a value such as '2022-07-01 00:00'."""
+    return f"TIMESTAMP_NTZ {literal(str(moment))}"
 
 
-def midnight(date: Column) -> Column:
+def midnight(date: str) -> str:
     """The start of a date."""
-    return date.cast("timestamp_ntz")
+    return f"cast({date} AS timestamp_ntz)"
 
 
-def add_hours(time: Column, hours: Column | int) -> Column:
-    """The time so many whole hours later."""
-    return time + F.lit(hours).cast("interval hour")
+def later(time: str, amount: str, unit: str) -> str:
+    """The time so many whole units ('hour', 'minute' or 'second') later."""
+    return f"({time} + cast({amount} AS interval {unit}))"
 
 
-def add_minutes(time: Column, minutes: Column) -> Column:
-    """The time so many whole minutes later."""
-    return time + minutes.cast("interval minute")
+def elapsed(start: str, end: str, unit: str) -> str:
+    """Whole units ('hour' or 'day') from start to end."""
+    return f"int(cast({end} - {start} AS interval {unit}))"
 
 
-def floor_hour(time: Column) -> Column:
+def floor_hour(time: str) -> str:
     """The start of the hour."""
-    return add_hours(midnight(time.cast("date")), F.hour(time))
-
-
-def elapsed(unit: str, start: Column, end: Column) -> Column:
-    """Whole units ('hour' or 'day') from start to end."""
-    return (end - start).cast(f"interval {unit}").cast("int")
+    return later(midnight(f"date({time})"), f"hour({time})", "hour")
 
 
-def month_number(time: Column) -> Column:
+def month_number(time: str) -> str:
     """The calendar month of a date or time, as the number yyyymm."""
-    return F.year(time) * 100 + F.month(time)
+    return f"(year({time}) * 100 + month({time}))"
 
 
-def local_time(epoch_seconds: Column, zone: str) -> Column:
-    """UTC seconds as the wall-clock time of a zone."""
-    utc = wall_clock("1970-01-01") + epoch_seconds.cast("interval second")
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+def local_time(epoch_seconds: str, zone: str) -> str:
+    """UTC seconds as the wall-clock time of the zone with that name."""
+    utc = later(wall_clock("1970-01-01"), epoch_seconds, "second")
+    return f"convert_timezone('UTC', {literal(zone)}, {utc})"
 
 
-def event_timestamp(date_text: Column, hour_text: Column) -> Column:
+def event_timestamp(date_text: str, hour_text: str) -> str:
     """A yyyymmdd number plus hours cut toward zero: 13.75 is 13:00, and 24 the next midnight."""
-    date = compact_date(whole_number(date_text, "int").cast("string"))
-    return add_hours(midnight(date), number(hour_text).try_cast("bigint").try_cast("smallint"))
+    date = compact_date(f"string({whole_number(date_text, 'int')})")
+    return later(midnight(date), f"try_cast({number(hour_text)} AS smallint)", "hour")
 
 
-def is_weekend(time: Column) -> Column:
+def is_weekend(time: str) -> str:
     """Whether the time falls on a Saturday or Sunday."""
-    return F.weekday(time) >= WEEKDAYS.index("Sat")
+    return f"(weekday({time}) >= {WEEKDAYS.index('Sat')})"
 
 
-def season(month: Column) -> Column:
+def season(month: str) -> str:
     """The season's name. Winter starts in December, and each lasts three months."""
-    winter, spring, summer, fall = SEASONS
-    return (
-        F.when(month.isin(12, 1, 2), winter)
-        .when(month <= 5, spring)
-        .when(month <= 8, summer)
-        .when(month <= 11, fall)
-    )
+    return f"array({', '.join(map(literal, SEASONS))})[({month}) % 12 div 3]"
 
 
-def calendar_parts(time: Column) -> dict[str, Column]:
+def calendar_parts(time: str) -> dict[str, str]:
     """Hour, weekday (Monday is 0), weekend flag, month, season and year, by column name."""
     return {
-        "hour": F.hour(time),
-        "day_of_week": F.weekday(time),
+        "hour": f"hour({time})",
+        "day_of_week": f"weekday({time})",
         "is_weekend": is_weekend(time),
-        "month": F.month(time),
-        "season": season(F.month(time)),
-        "year": F.year(time),
+        "month": f"month({time})",
+        "season": season(f"month({time})"),
+        "year": f"year({time})",
     }
 
 
-def cyclical(value: Column, period: int) -> tuple[Column, Column]:
+def cyclical(value: str, period: int) -> tuple[str, str]:
     """Sine and cosine of a position in a cycle, which puts hour 23 next to hour 0.
 
     Rounding noise around zero is removed, or standardising would blow it up into a signal.
     """
-    angle = value * (2 * math.pi) / period
-    return _without_noise(F.sin(angle)), _without_noise(F.cos(angle))
+    waves = (f"{wave}(2 * pi() * ({value}) / {period})" for wave in ("sin", "cos"))
+    sine, cosine = (f"if(abs({wave}) <= 1e-9, 0, {wave})" for wave in waves)
+    return sine, cosine
 
 
-def decode_cyclical(sine: Column, cosine: Column, period: int) -> Column:
+def decode_cyclical(sine: str, cosine: str, period: int) -> str:
     """The position, from 0 to ``period - 1``, that a sine and cosine stand for."""
-    return F.pmod(F.rint(F.atan2(sine, cosine) * period / (2 * math.pi)).cast("int"), period)
-
-
-def _without_noise(value: Column) -> Column:
-    return F.when(F.abs(value) <= _ROUNDING_NOISE, 0.0).otherwise(value)
+    return f"pmod(int(rint(atan2({sine}, {cosine}) * {period} / (2 * pi()))), {period})"

@@ -2,62 +2,63 @@
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from loadloom.functions.literals import literal
 
 # Spark's own cast is more lenient: it also takes 'NaN', 'inf', '1d' and hexadecimal floats.
-DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
-
-_EIGHT_DIGIT_DATE = r"\A *+((?!0000)[0-9]{8}) *+\z"
-_LOOSE_TIME = r"\A([0-9]{1,2}):([0-9]{1,2})(?::|\z)"
-_CLOCK_TIME = r"\A(?:[01][0-9]|2[0-3]):[0-5][0-9]\z"
-_LARGEST_EXACT_DOUBLE = float(2**53)
+_DECIMAL = literal(r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z")
+_EIGHT_DIGIT_DATE = literal(r"\A *+((?!0000)[0-9]{8}) *+\z")
+_LOOSE_TIME = literal(r"\A([0-9]{1,2}):([0-9]{1,2})(?::|\z)")
+_CLOCK_TIME = literal(r"\A(?:[01][0-9]|2[0-3]):[0-5][0-9]\z")
+_LARGEST_EXACT_DOUBLE = 2**53
 
 
-def finite(value: Column) -> Column:
+def finite(value: str) -> str:
     """The value, or null for NaN and the infinities."""
     # The remainder by infinity keeps finite values and makes NaN of the rest, in one evaluation.
-    return F.nanvl(value % math.inf, F.lit(None))
+    return f"nanvl(({value}) % double('inf'), NULL)"
+
+
+def is_decimal(text: str) -> str:
+    """Whether text is ASCII digits with an optional sign, point, exponent and outer spaces."""
+    return f"regexp_like({text}, {_DECIMAL})"
 
 
-def number(text: Column) -> Column:
-    """A finite decimal in ASCII digits, with optional sign, point, exponent and outer spaces."""
-    return finite(F.when(text.rlike(DECIMAL), text.try_cast("double")))
+def number(text: str) -> str:
+    """The value of a finite decimal."""
+    return finite(f"if({is_decimal(text)}, try_cast({text} AS double), NULL)")
 
 
-def whole_number(text: Column, kind: str = "bigint") -> Column:
+def whole_number(text: str, kind: str = "bigint") -> str:
     """A number without a fraction that fits the integer type ``kind``: '3.0' is 3, '2.5' null."""
-    value = number(text)
-    exact = value.try_cast(kind)
+    value = f"try_cast({text} AS double)"
+    exact = f"try_cast({value} AS {kind})"
     if kind == "bigint":
-        digits = text.try_cast("decimal(38,0)").try_cast(kind)
-        exact = F.when(F.abs(value) < _LARGEST_EXACT_DOUBLE, exact).otherwise(digits)
-    return F.when(value % 1 == 0, exact)
+        digits = f"try_cast(try_cast({text} AS decimal(38, 0)) AS bigint)"
+        exact = f"if(abs({value}) < {_LARGEST_EXACT_DOUBLE}, {exact}, {digits})"
+    return f"if({number(text)} % 1 = 0, {exact}, NULL)"
 
 
-def typed(text: Column, kind: str) -> Column:
+def typed(text: str, kind: str) -> str:
     """Read a cell as 'string', 'double' or an integer type."""
     if kind == "string":
         return text
     return number(text) if kind == "double" else whole_number(text, kind)
 
 
-def compact_date(text: Column) -> Column:
+def compact_date(text: str) -> str:
     """A real date written as the eight digits yyyymmdd."""
-    digits = F.regexp_extract(text, _EIGHT_DIGIT_DATE, 1)
-    return F.regexp_replace(digits, "(....)(..)(..)", "$1-$2-$3").try_cast("date")
+    digits = f"regexp_extract({text}, {_EIGHT_DIGIT_DATE}, 1)"
+    return f"try_cast(regexp_replace({digits}, '(....)(..)(..)', '$1-$2-$3') AS date)"
 
 
-def normalize_time_label(label: Column) -> Column:
+def normalize_time_label(label: str) -> str:
     """Drop backticks, outer spaces and seconds, and pad to HH:MM. Other text passes through."""
-    bare = F.trim(F.translate(label, "`", ""))
-    parts = [F.lpad(F.regexp_extract(bare, _LOOSE_TIME, group), 2, "0") for group in (1, 2)]
-    return F.when(bare.rlike(_LOOSE_TIME), F.concat_ws(":", *parts)).otherwise(bare)
+    bare = f"trim(replace({label}, '`', ''))"
+    hour, minute = (f"lpad(regexp_extract({bare}, {_LOOSE_TIME}, {n}), 2, '0')" for n in (1, 2))
+    return f"if(regexp_like({bare}, {_LOOSE_TIME}), concat({hour}, ':', {minute}), {bare})"
 
 
-def minute_of_day(label: Column) -> Column:
+def minute_of_day(label: str) -> str:
     """Minutes since midnight of an HH:MM label; null for others, such as '24:00' or 'total'."""
-    minutes = label.substr(1, 2).try_cast("int") * 60 + label.substr(4, 2).try_cast("int")
-    return F.when(label.rlike(_CLOCK_TIME), minutes)
+    minutes = f"try_cast(left({label}, 2) AS int) * 60 + try_cast(right({label}, 2) AS int)"
+    return f"if(regexp_like({label}, {_CLOCK_TIME}), {minutes}, NULL)"

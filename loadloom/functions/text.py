@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from loadloom.functions.literals import literal
 
 _SPACE = r"\p{IsWhite_Space}"
 _CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
+_OUTER_SPACE = literal(rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z")
+_CASED_OR_UNCASED_RUN = literal(f"[{_CASED}]++|[^{_CASED}]++")
 
 
-def strip_space(text: Column) -> Column:
+def strip_space(text: str) -> str:
     """Remove outer Unicode white space, including tabs, no-break spaces and wide spaces."""
-    return F.regexp_replace(text, rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
+    return f"regexp_replace({text}, {_OUTER_SPACE}, '')"
 
 
-def title_case(text: Column) -> Column:
+def title_case(text: str) -> str:
     """Capitalise every run of cased letters: '24h hire-a-van' gives '24H Hire-A-Van'.
 
-    ``initcap`` alone starts words only after spaces, so city names would miss their weather.
+    ``initcap`` starts words only after spaces, so hyphenated cities would miss their weather.
     """
-    runs = F.regexp_extract_all(text, F.lit(f"[{_CASED}]++|[^{_CASED}]++"), 0)
-    return F.array_join(F.transform(runs, _capitalise), "")
-
-
-def _capitalise(run: Column) -> Column:
-    return F.concat(F.upper(run.substr(1, 1)), F.lower(F.substr(run, F.lit(2))))
+    runs = f"regexp_extract_all({text}, {_CASED_OR_UNCASED_RUN}, 0)"
+    return f"array_join(transform({runs}, run -> upper(left(run, 1)) || lower(substr(run, 2))), '')"

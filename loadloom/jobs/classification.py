@@ -17,6 +17,7 @@ from loadloom.models import naive, search
 from loadloom.models.boosting import CLASSIFIERS, LevelBooster
 from loadloom.models.scoring import PROBABILITIES, classify, feature_importance, forecast
 from loadloom.operators import splits
+from loadloom.operators.shaping import derive, stack
 from loadloom.schemas import KEY
 from loadloom.session import concurrently, side_by_side
 from loadloom.sources.storage import materialize
@@ -54,12 +55,12 @@ def train_demand_classifiers(workspace: Workspace) -> DataFrame:
         )
         recipes = search.best_recipes(trials, search.CLASSIFIER_STUDIES)
         tuned = booster.fit_all(recipes, settings.refit_max_rounds)
-    models, is_test = defaults | tuned, ~splits.is_training(settings)
+    models, is_test = defaults | tuned, splits.is_test(settings)
 
     def predict(name: str) -> DataFrame:
         scored = classify(models[name], rows if name in tuned else rows.where(is_test))
-        period = splits.train_or_test(settings)
-        return materialize(scored.select(period, "demand_level", "predicted_level"))
+        period = f"{splits.train_or_test(settings)} AS split_name"
+        return materialize(scored.selectExpr(period, "demand_level", "predicted_level"))
 
     predictions = dict(zip(models, concurrently(spark, predict, models), strict=True))
     tests = {name: scored.where(scored.split_name == "test") for name, scored in predictions.items()}
@@ -69,13 +70,13 @@ def train_demand_classifiers(workspace: Workspace) -> DataFrame:
         scores[name] = classification.level_scores(tests[name])
     for name in tuned:
         scores[name] = _with_overfit(scores[name], predictions[name])
-    board = scoreboards.mark_best(scoreboards.stack(scores, "model"), "f1_macro", list(scores))
+    board = scoreboards.mark_best(stack(scores, "model"), "f1_macro", list(scores))
     board = workspace.deliver(topic, "scoreboard", board)
 
     confusions = {name: classification.confusion_matrix(test) for name, test in tests.items()}
     reports = {
         "class_balance": partial(splits.class_balance, rows),
-        "confusion_matrices": partial(scoreboards.stack, confusions, "model"),
+        "confusion_matrices": partial(stack, confusions, "model"),
     }
     best = scoreboards.best_model(board)
     if best in models:
@@ -92,19 +93,19 @@ def analyse_classifier_errors(workspace: Workspace) -> DataFrame:
     classifier, regressor = side_by_side(
         workspace.spark, lambda: saved_classifier(workspace), lambda: saved_regressor(workspace)
     )
-    scored = classify(classifier.pipeline, forecast(regressor.pipeline, features)).select(
+    scored = classify(classifier.pipeline, forecast(regressor.pipeline, features)).selectExpr(
         *KEY,
-        splits.train_or_test(settings),
-        demand_level(F.col("target")).alias("demand_level"),
+        f"{splits.train_or_test(settings)} AS split_name",
+        f"{demand_level('target')} AS demand_level",
         "predicted_level",
         *PROBABILITIES,
         "confidence",
-        demand_level(F.col("predicted")).alias("regression_level"),
+        f"{demand_level('predicted')} AS regression_level",
         "target",
         "predicted",
     )
     scored = workspace.store("level_predictions", scored)
-    test = scored.where(~splits.is_training(settings))
+    test = scored.where(splits.is_test(settings))
     traced = ("target", "predicted", "demand_level", "predicted_level")
     reports = {
         "representative_traces": partial(representative_traces, test, shown=traced),
@@ -128,8 +129,8 @@ def saved_classifier(workspace: Workspace) -> SavedModel:
 def _with_overfit(test_scores: DataFrame, scored: DataFrame) -> DataFrame:
     training = classification.level_scores(scored.where(scored.split_name == "train"))
     gap = training.select("f1_macro").scalar() - F.col("f1_macro")
-    verdict = scoreboards.overfit_verdict(F.col("f1_gap"))
-    return test_scores.withColumn("f1_gap", gap).withColumn("verdict", verdict)
+    verdict = scoreboards.overfit_verdict("f1_gap")
+    return derive(test_scores.withColumn("f1_gap", gap), {"verdict": verdict})
 
 
 def _winner_reports(workspace: Workspace, name: str, model: PipelineModel, test: DataFrame) -> dict:

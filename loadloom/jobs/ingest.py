@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from loadloom.functions.clock import month_number
 from loadloom.jobs.workspace import Workspace
 from loadloom.operators import deliveries, geocoding, hourly
+from loadloom.operators.shaping import derive
 from loadloom.schemas import COORDINATES
 from loadloom.session import side_by_side
 from loadloom.sources import storage, tables, workbooks
@@ -97,20 +98,20 @@ def upsert_load_deliveries(workspace: Workspace) -> DataFrame:
     so a rerun skips it unless it has changed, and merging it again would do no harm either.
     """
     spark, fleet = workspace.spark, workspace.fleet
-    load_month = month_number(F.col("load_date"))
+    load_month = F.expr(month_number("load_date"))
     table = MergedTable(
         spark, workspace.path("tables", "meter_days"), deliveries.METER_DAYS, load_month
     )
     versions = deliveries.day_versions(fleet.lines, fleet.files)
     arrivals = storage.materialize(
-        versions.withColumn("arrival", month_number(F.col("received_at"))), partition_by="arrival"
+        derive(versions, {"arrival": month_number("received_at")}), partition_by="arrival"
     )
     batches = arrivals.groupBy("arrival").agg(
         F.hex(F.bit_xor(F.xxhash64(*versions.columns))).alias("digest"),
         F.collect_set(load_month).alias("months"),
     )
     for arrival, digest, months in sorted(batches.collect()):
-        delivered = arrivals.where(arrivals.arrival == arrival).drop("arrival")
+        delivered = arrivals.where(f"arrival = {arrival}").drop("arrival")
         table.merge(f"{arrival}-{digest}", delivered, deliveries.newest_versions, months)
     return table.read()
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loadloom.jobs.ingest import build_hourly
 from loadloom.jobs.workspace import Workspace
@@ -21,17 +20,15 @@ def clean_hourly(workspace: Workspace) -> DataFrame:
     stations, holidays = workspace.stage("stations"), workspace.fleet.raw.read("holidays")
     quality = cleaning.station_quality(workspace.report(*summary, BUILD_SUMMARY), settings)
     hours = workspace.stage("hourly").drop(*ATTRIBUTES).join(quality, "customer_id")
-    screened = cleaning.screen(hours, stations, settings)
-    repaired = cleaning.repair_kept(screened, settings)
+    screened = cleaning.screen(cleaning.repair(hours, settings), stations, settings)
+    table = cleaning.cleaned_table(screened.where("kept"), stations, holidays, settings)
     reports = {
         "cleaning_report": lambda: audits.cleaning_report(screened, settings),
         "short_histories": lambda: quality.where("short_history"),
     }
     cleaned, _ = side_by_side(
         workspace.spark,
-        lambda: workspace.store(
-            "cleaned", cleaning.cleaned_table(repaired, stations, holidays, settings)
-        ),
+        lambda: workspace.store("cleaned", table),
         lambda: workspace.deliver_all("cleaning", reports),
     )
     workspace.deliver("cleaning", "check_cleaned", audits.check_cleaned(cleaned))
@@ -54,7 +51,7 @@ def join_weather(workspace: Workspace) -> DataFrame:
             "check_weather_join": lambda: weather.check_weather_join(cleaned, joined, settings),
         },
     )
-    changed = reports["check_weather_join"].where(~F.col("rows_preserved")).first()
+    changed = reports["check_weather_join"].where("NOT rows_preserved").first()
     if changed:
         raise ValueError(f"Joining the weather changed the number of rows: {changed}")
     return workspace.store("cleaned_with_weather", joined)
@@ -64,9 +61,8 @@ def build_features(workspace: Workspace) -> DataFrame:
     """Store the feature table, and report dropped rows, capped values, codes and period sizes."""
     settings = workspace.settings
     joined = workspace.stage("cleaned_with_weather")
-    modelled = joined.where(features.is_modelled())
-    attributes = modelled.select("customer_id", *features.CODED, *features.SCALED).distinct()
-    stations = features.modelled_stations(modelled, attributes, settings)
+    modelled = joined.where(features.IS_MODELLED)
+    stations = features.modelled_stations(modelled, settings=settings)
     codes = materialize(features.category_codes(stations))
     encodings = features.station_encodings(stations, codes)
     described = history.add_momentum(history.add_history(features.cap_load(modelled, settings)))

@@ -11,14 +11,21 @@ from pyspark.sql import functions as F
 
 from loadloom.evaluation import regression, scoreboards
 from loadloom.fleet import Fleet
+from loadloom.functions.clock import decode_cyclical
 from loadloom.jobs.workspace import SavedModel, Workspace
 from loadloom.models import naive, search
 from loadloom.models.boosting import REGRESSORS, LoadBooster, tree_count
 from loadloom.models.ridge import fit_ridge, ridge_forecast
 from loadloom.models.scoring import feature_importance, forecast
 from loadloom.operators import history
-from loadloom.operators.shaping import aliased
-from loadloom.operators.splits import is_training, model_splits, train_or_test, tuning_sample
+from loadloom.operators.shaping import aggregate, stack
+from loadloom.operators.splits import (
+    is_test,
+    is_training,
+    model_splits,
+    train_or_test,
+    tuning_sample,
+)
 from loadloom.schemas import BASELINE_SCOREBOARD, KEY, TUNED_SCOREBOARD
 from loadloom.session import concurrently, side_by_side
 from loadloom.sources.storage import materialize
@@ -46,7 +53,7 @@ def train_baseline_regressors(workspace: Workspace) -> DataFrame:
     models = {"ridge": ridge, **boosted}
     scored = {name: naive.as_scored(naive_rows, name) for name in naive.FORECASTS}
     scored |= {name: forecast(model, features) for name, model in models.items()}
-    tests = {name: rows.where(~is_training(settings)) for name, rows in scored.items()}
+    tests = {name: rows.where(is_test(settings)) for name, rows in scored.items()}
 
     scores = [regression.forecast_scores(tests[name], {name: "predicted"}) for name in BASELINES]
     board = scoreboards.mark_best(reduce(DataFrame.union, scores), "r2", BASELINES)
@@ -89,7 +96,7 @@ def tune_regressors(workspace: Workspace) -> DataFrame:
         tuned = booster.fit_all(recipes, settings.refit_max_rounds)
 
     board = baselines.unionByName(
-        scoreboards.stack(
+        stack(
             {name: _tuned_scores(workspace, model) for name, model in tuned.items()}, "model"
         ),
         allowMissingColumns=True,
@@ -103,7 +110,7 @@ def tune_regressors(workspace: Workspace) -> DataFrame:
     )
     model = tuned.get(best) or _learned_baseline(workspace, best)
     workspace.save_model("regressor", best, model)
-    test = forecast(model, features.where(~is_training(settings)))
+    test = forecast(model, features.where(is_test(settings)))
     workspace.deliver_all(
         topic,
         {
@@ -118,17 +125,17 @@ def analyse_regression_errors(workspace: Workspace) -> DataFrame:
     """Score the whole feature table with the saved regressor, and report where it errs."""
     settings = workspace.settings
     name, model = saved_regressor(workspace)
-    scored = forecast(model, workspace.stage("features")).select(
+    scored = forecast(model, workspace.stage("features")).selectExpr(
         *KEY,
-        train_or_test(settings),
-        F.hour("timestamp_hour").alias("hour"),
-        F.weekday("timestamp_hour").alias("day_of_week"),
+        f"{train_or_test(settings)} AS split_name",
+        f"{decode_cyclical('hour_sin', 'hour_cos', 24)} AS hour",
+        f"{decode_cyclical('dow_sin', 'dow_cos', 7)} AS day_of_week",
         "target",
         "predicted",
-        regression.residual().alias("residual"),
+        f"{regression.RESIDUAL} AS residual",
     )
     scored = workspace.store("regression_predictions", scored)
-    test = scored.where(~is_training(settings))
+    test = scored.where(is_test(settings))
     residuals = regression.residuals(test)
     reports = {
         "error_by_station": partial(regression.error_by_station, test),
@@ -148,7 +155,7 @@ def analyse_regression_errors(workspace: Workspace) -> DataFrame:
         if workspace.has("reports", topic, "scoreboard")
     }
     boards["saved_regressor"] = regression.forecast_scores(test, {name: "predicted"})
-    reports["scoreboards"] = partial(scoreboards.stack, boards, "run")
+    reports["scoreboards"] = partial(stack, boards, "run")
     workspace.deliver_all("regression_errors", reports)
     return scored
 
@@ -178,19 +185,19 @@ def compare_model_iterations(workspace: Workspace) -> DataFrame:
     def run(source: Fleet, leak: bool) -> DataFrame:
         hours = history.add_history(source.targets, leak_current=leak)
         features = materialize(source.features_from(hours))
-        metrics = regression.error_metrics(F.col("predicted"))
-        scores = ridge_forecast(features, settings).agg(F.struct(*aliased(metrics)))
-        sizes = features.agg(
-            F.count_distinct("customer_id").alias("stations"),
-            F.count_if(is_training(settings)).alias("train_rows"),
-            F.count_if(~is_training(settings)).alias("test_rows"),
+        sizes = features.selectExpr(
+            "count(DISTINCT customer_id) AS stations",
+            f"count_if({is_training(settings)}) AS train_rows",
+            f"count_if({is_test(settings)}) AS test_rows",
+        )
+        scores = aggregate(ridge_forecast(features, settings), regression.error_metrics()).first()
+        return sizes.withColumns(
+            {name: F.lit(scores[name]).cast("double") for name in ("mae", "rmse", "r2")}
         )
-        scored = sizes.withColumn("scores", scores.scalar())
-        return scored.select(*sizes.columns, "scores.mae", "scores.rmse", "scores.r2")
 
     variants = {1: (with_homes, True), 2: (fleet, True), 3: (fleet, False)}
     runs = concurrently(spark, lambda variant: run(*variant), variants.values())
-    compared = scoreboards.stack(dict(zip(variants, runs, strict=True)), "iteration")
+    compared = stack(dict(zip(variants, runs, strict=True)), "iteration")
     return workspace.deliver("iterations", "comparison", compared.orderBy("iteration"))
 
 
@@ -225,14 +232,15 @@ def _learned_baseline(workspace: Workspace, name: str) -> PipelineModel:
 
 
 def _tuned_scores(workspace: Workspace, model: PipelineModel) -> DataFrame:
-    training = is_training(workspace.settings)
-    test = regression.error_metrics(F.col("predicted"), ~training)
-    train_r2 = regression.error_metrics(F.col("predicted"), training)["r2"]
-    gap = train_r2 - test["r2"]
-    return forecast(model, workspace.stage("features")).agg(
-        F.count_if(~training).alias("test_rows"),
-        *aliased(test),
-        train_r2.alias("train_r2"),
-        gap.alias("r2_gap"),
-        scoreboards.overfit_verdict(gap).alias("verdict"),
-    )
+    settings = workspace.settings
+    test = regression.error_metrics(among=is_test(settings))
+    train_r2 = regression.error_metrics(among=is_training(settings))["r2"]
+    gap = f"{train_r2} - {test['r2']}"
+    scores = {
+        "test_rows": f"count_if({is_test(settings)})",
+        **test,
+        "train_r2": train_r2,
+        "r2_gap": gap,
+        "verdict": scoreboards.overfit_verdict(gap),
+    }
+    return aggregate(forecast(model, workspace.stage("features")), scores)

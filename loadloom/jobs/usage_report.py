@@ -5,12 +5,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loadloom.jobs.ingest import geocode_stations, stored_coordinates
 from loadloom.jobs.workspace import Workspace
 from loadloom.operators import audits, demand_response, geocoding, station_usage, usage
-from loadloom.operators.cleaning import is_baseline
 from loadloom.session import side_by_side
 from loadloom.sources.storage import materialize
 
@@ -70,31 +68,25 @@ def _coordinates(workspace: Workspace) -> DataFrame | None:
 def _headline(cleaned: DataFrame, reports: dict[str, DataFrame]) -> DataFrame:
     """Figures that a report holds are taken from it as delivered, so the two cannot disagree."""
     profile, contrast = reports["hourly_profile"], reports["day_type_contrast"]
-    stats, located = reports["station_stats"], reports.get("station_map")
-    totals = cleaned.agg(
-        F.count_distinct("customer_id").alias("stations"),
-        F.count("*").alias("cleaned_rows"),
-        F.min("timestamp_hour").alias("first_hour"),
-        F.max("timestamp_hour").alias("last_hour"),
-        F.count_if(demand_response.is_metered_event()).alias("dr_hours"),
-        F.count_if(is_baseline()).alias("baseline_rows"),
-        F.avg(F.when(is_baseline(), F.col(usage.LOAD))).alias("mean_kwh"),
-    )
-    return totals.select(
-        *totals.drop("mean_kwh").columns,
-        stats.agg(F.count("*")).scalar().alias("baseline_stations"),
-        "mean_kwh",
-        *[
-            profile.where(f"is_{name}").select("hour").scalar().alias(f"{name}_hour")
-            for name in ("peak", "trough")
-        ],
-        *[
-            contrast.where(F.col("day_type") == name).select("ratio").scalar().alias(f"{name}_ratio")
-            for name in ("weekend", "holiday")
-        ],
-        stats.agg(F.count_if("low_use")).scalar().alias("low_use_stations"),
-        stats.agg(F.avg(F.col("low_use").cast("int"))).scalar().alias("low_use_share"),
-        (F.lit(0) if located is None else located.agg(F.count("*")).scalar())
-        .cast("bigint")
-        .alias("located_stations"),
+    stats = reports["station_stats"]
+    located = reports.get("station_map", stats.where("false"))
+    quoted = {
+        "baseline_rows": profile.selectExpr("coalesce(sum(hours), 0)"),
+        "baseline_stations": stats.selectExpr("count(*)"),
+        "mean_kwh": profile.selectExpr("sum(hours * mean_kwh) / sum(hours)"),
+        "peak_hour": profile.where("is_peak").select("hour"),
+        "trough_hour": profile.where("is_trough").select("hour"),
+        "weekend_ratio": contrast.where("day_type = 'weekend'").select("ratio"),
+        "holiday_ratio": contrast.where("day_type = 'holiday'").select("ratio"),
+        "low_use_stations": stats.selectExpr("count_if(low_use)"),
+        "low_use_share": stats.selectExpr("avg(int(low_use))"),
+        "located_stations": located.selectExpr("count(*)"),
+    }
+    totals = cleaned.selectExpr(
+        "count(DISTINCT customer_id) AS stations",
+        "count(*) AS cleaned_rows",
+        "min(timestamp_hour) AS first_hour",
+        "max(timestamp_hour) AS last_hour",
+        f"count_if({demand_response.IS_METERED_EVENT}) AS dr_hours",
     )
+    return totals.withColumns({name: figure.scalar() for name, figure in quoted.items()})

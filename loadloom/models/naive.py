@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from loadloom.functions.binning import demand_level
+from loadloom.functions.binning import demand_level, index_of_largest
+from loadloom.functions.literals import literal
 from loadloom.models.scoring import PROBABILITIES, with_likeliest_level
-from loadloom.operators.shaping import aliased
+from loadloom.operators.shaping import aggregate, derive
 from loadloom.operators.splits import is_training, train_or_test
 from loadloom.schemas import KEY
 from loadloom.settings import DEFAULTS, Settings
@@ -24,39 +24,40 @@ def naive_predictions(features: DataFrame, settings: Settings = DEFAULTS) -> Dat
     mean, and the class probabilities are their levels' shares. ``majority_level`` is the commonest
     training level.
     """
-    target, level = (F.when(is_training(settings), F.col(c)) for c in ("target", "demand_level"))
-    usual = {"station_hour_mean": F.avg(target)}
-    usual |= {name: F.avg((level == no).cast("int")) for no, name in enumerate(PROBABILITIES)}
+    averaged = {"station_hour_mean": "target"}
+    averaged |= {name: f"int(demand_level = {level})" for level, name in enumerate(PROBABILITIES)}
+    means = {name: f"avg(if({is_training(settings)}, {of}, NULL))" for name, of in averaged.items()}
+    peers = "OVER (PARTITION BY customer_id, hour)"
 
-    rows = features.select(
+    rows = features.selectExpr(
         *KEY,
         "target",
-        F.col("load_lag_24h").alias("persistence"),
-        demand_level(F.col("target")).alias("demand_level"),
-        F.hour("timestamp_hour").alias("hour"),
+        "load_lag_24h AS persistence",
+        f"{demand_level('target')} AS demand_level",
+        "hour(timestamp_hour) AS hour",
     )
-    peers = Window.partitionBy("customer_id", "hour")
-    rows = rows.withColumns({name: measure.over(peers) for name, measure in usual.items()})
+    rows = derive(rows, {name: f"{mean} {peers}" for name, mean in means.items()})
     rows = materialize(rows.drop("hour"))
 
-    overall = rows.where(is_training(settings)).agg(*aliased(usual)).first()
-    completed = rows.where(F.lit(overall.station_hour_mean is not None)).withColumns(
-        {
-            "split_name": train_or_test(settings),
-            "used_fallback": F.isnull("station_hour_mean"),
-            "majority_level": majority_level(rows, settings),
-            **{name: F.coalesce(name, F.lit(overall[name])) for name in usual},
-        }
-    )
-    return with_likeliest_level(completed)
+    overall = aggregate(rows, means).first()
+    if overall.station_hour_mean is None:
+        rows = rows.where("false")
+    fallback = {name: literal(overall[name] or 0.0) for name in means}
+    completed = {
+        "split_name": train_or_test(settings),
+        "used_fallback": "station_hour_mean IS NULL",
+        "majority_level": index_of_largest([fallback[name] for name in PROBABILITIES]),
+        **{name: f"coalesce({name}, {value})" for name, value in fallback.items()},
+    }
+    return with_likeliest_level(derive(rows, completed))
 
 
 def majority_level(levelled: DataFrame, settings: Settings = DEFAULTS) -> Column:
     """The commonest ``demand_level`` among the training rows; the lowest on ties."""
     training = levelled.where(is_training(settings))
-    return training.agg(F.mode("demand_level", deterministic=True)).scalar()
+    return training.selectExpr("mode() WITHIN GROUP (ORDER BY demand_level)").scalar()
 
 
 def as_scored(predictions: DataFrame, forecast: str = "station_hour_mean") -> DataFrame:
     """Naive predictions with one of the forecasts as ``predicted``, as evaluations expect."""
-    return predictions.withColumn("predicted", F.col(forecast))
+    return derive(predictions, {"predicted": forecast})

@@ -7,7 +7,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadloom.functions.binning import LEVEL_EDGES, LEVEL_NAMES, clip, index_of_largest
 from loadloom.schemas import MODEL_INPUTS
@@ -27,31 +26,31 @@ def assembler(*extra: str) -> VectorAssembler:
 def forecast(regressor: PipelineModel | None, rows: DataFrame) -> DataFrame:
     """Add ``predicted``: the regressor's load, raised to 0 if negative. No model gives no rows."""
     if regressor is None:
-        return rows.where(F.lit(False)).withColumn("predicted", F.lit(0.0))
-    predicted = clip(F.col("prediction"), low=0.0).alias("predicted")
-    return regressor.transform(rows).select(*rows.columns, predicted)
+        return rows.where("false").selectExpr("*", "double(0) AS predicted")
+    predicted = f"{clip('prediction', low=0)} AS predicted"
+    return regressor.transform(rows).selectExpr(*rows.columns, predicted)
 
 
 def classify(classifier: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add each demand level's probability, the likeliest level and its ``confidence``."""
-    scored, reached = rows.withColumn("_reached", F.lit(1.0)), F.col("_reached")
+    scored = rows.selectExpr("*", "1 AS _reached")
     for level in range(len(LEVEL_EDGES)):
-        higher = vector_to_array("probability")[1]
-        answered = classifier.transform(scored.withColumn(ASKED_LEVEL, F.lit(level)))
-        scored = answered.select(*scored.columns, higher.alias("_higher")).select(
+        answered = classifier.transform(scored.selectExpr("*", f"{level} AS {ASKED_LEVEL}"))
+        scored = answered.withColumn("_answer", vector_to_array("probability")).selectExpr(
             *rows.columns,
             *PROBABILITIES[:level],
-            (reached * (1 - F.col("_higher"))).alias(PROBABILITIES[level]),
-            (reached * F.col("_higher")).alias("_reached"),
+            f"_reached * _answer[0] AS {PROBABILITIES[level]}",
+            "_reached * _answer[1] AS _reached",
         )
     return with_likeliest_level(scored.withColumnRenamed("_reached", PROBABILITIES[-1]))
 
 
 def with_likeliest_level(rows: DataFrame) -> DataFrame:
     """Add ``predicted_level``, the lowest on ties, and its probability as ``confidence``."""
-    shares = [F.col(name) for name in PROBABILITIES]
-    return rows.withColumns(
-        {"predicted_level": index_of_largest(shares), "confidence": F.greatest(*shares)}
+    return rows.selectExpr(
+        "*",
+        f"{index_of_largest(PROBABILITIES)} AS predicted_level",
+        f"greatest({', '.join(PROBABILITIES)}) AS confidence",
     )
 
 

@@ -7,44 +7,48 @@ rows stay narrow; attributes are cleaned once per station and joined last.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.functions.binning import clip
+from loadloom.functions.binning import clip, holds
 from loadloom.functions.clock import calendar_parts, elapsed
-from loadloom.operators.readings import QUARTERS_PER_HOUR, quarter_counts, reading_totals
-from loadloom.operators.shaping import aliased
-from loadloom.operators.stations import is_residential, standardise_categories
+from loadloom.functions.literals import is_in, literal
+from loadloom.operators.hourly import IN_SERIES, OF_STATION
+from loadloom.operators.readings import IS_TIMED, QUARTER_COUNTS, QUARTERS_PER_HOUR, READING_TOTALS
+from loadloom.operators.shaping import Columns, aggregate, conform, derive, named
+from loadloom.operators.stations import IS_RESIDENTIAL, standardise_categories
 from loadloom.schemas import CLEANED
 from loadloom.settings import DEFAULTS, Settings
 
+# Hours that were measured in normal operation, and those of them that are no outliers either.
+IS_NORMAL = "(load_kwh_clean IS NOT NULL AND NOT is_dr_event AND NOT imputed_ffill)"
+IS_BASELINE = f"({IS_NORMAL} AND NOT load_flag_outlier)"
 
-def station_series() -> WindowSpec:
-    """One station's rows in time order."""
-    return Window.partitionBy("customer_id").orderBy("timestamp_hour")
+# From a station's ``_measures``. Rounding must not make outliers of a load that never changes.
+_LEVEL_AND_SPREAD = {
+    "station_mean": "if(_ranked[0] < _ranked[3], _mean, _ranked[0])",
+    "station_std": "_std * int(_ranked[0] < _ranked[3])",
+    "station_q25": "_ranked[1]",
+    "station_q75": "_ranked[2]",
+    "station_iqr": "_ranked[2] - _ranked[1]",
+}
 
 
-def over_station(aggregate: Column) -> Column:
-    """An aggregate of all rows of the station, on each of them."""
-    whole = station_series().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return aggregate.over(whole)
-
-
-def quality_columns(settings: Settings = DEFAULTS) -> dict[str, Column]:
-    """Judge a station by its ``reading_totals``. Days never delivered do not count as missing."""
-    active_days = elapsed("day", F.col("start_timestamp"), F.col("end_timestamp")) + 1
-    ratio = clip(F.col("missing_rows") / (24.0 * QUARTERS_PER_HOUR * active_days), high=1.0)
+def quality_columns(settings: Settings = DEFAULTS) -> Columns:
+    """Judge a station by its ``READING_TOTALS``. Days never delivered do not count as missing."""
+    days = f"({elapsed('start_timestamp', 'end_timestamp', 'day')} + 1)"
+    ratio = f"missing_rows / ({24 * QUARTERS_PER_HOUR} * {days})"
     return {
-        "active_days": active_days,
-        "in_period_missing_ratio": ratio,
-        "usable": _holds(ratio < settings.max_missing_ratio),
-        "short_history": _holds(active_days < settings.min_active_days),
+        "active_days": days,
+        "in_period_missing_ratio": clip(ratio, high=1),
+        "usable": holds(f"{ratio} < {literal(settings.max_missing_ratio)}"),
+        "short_history": holds(f"{days} < {literal(settings.min_active_days)}"),
     }
 
 
 def station_quality(summary: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Which stations of the build summary have enough readings in their active period."""
-    return summary.withColumns(quality_columns(settings)).select(
+    names = [
         "customer_id",
         "missing_ratio",
         "in_period_missing_ratio",
@@ -53,29 +57,14 @@ def station_quality(summary: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         "active_days",
         "usable",
         "short_history",
-    )
-
+    ]
+    return conform(summary, names, quality_columns(settings))
 
-def hours_with_quality(tallies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Timed tallies with their station's quality, for when no build summary is stored."""
-    totals = {name: over_station(total) for name, total in reading_totals().items()}
-    timed = tallies.withColumns(totals).where(F.col("timestamp_hour").isNotNull())
-    return timed.withColumns(quality_columns(settings) | quarter_counts())
 
-
-def screen(hours: DataFrame, stations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The hours of registered stations, given with ``usable`` and ``start_timestamp``, judged.
-
-    ``admitted`` says that cleaning takes the station. ``kept`` says that it also takes the hour,
-    which it does not if the hour began before the station's first reading.
-    """
-    wanted = ~F.col("customer_id").isin(list(settings.excluded_stations))
-    if not settings.keep_residential:
-        wanted &= ~is_residential(F.col("contract_type"))
-    admitted = F.col("wanted") & F.col("usable")
-    kept = admitted & (F.col("timestamp_hour") >= F.col("start_timestamp"))
-    registered = hours.join(stations.select("customer_id", wanted.alias("wanted")), "customer_id")
-    return registered.withColumns({"admitted": admitted, "kept": kept})
+def tallies_with_quality(tallies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Tallies with their station's quality, for when no build summary is stored."""
+    totals = {name: f"{total} {OF_STATION}" for name, total in READING_TOTALS.items()}
+    return derive(derive(tallies, totals), {**quality_columns(settings), **QUARTER_COUNTS})
 
 
 def repair(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -83,115 +72,94 @@ def repair(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
     Partial hours are scaled up in a side column only, since charging is too bursty to trust that.
     """
-    load, observed = F.col("load_kwh_hourly"), F.col("observed_quarters")
-    partial = observed.between(1, QUARTERS_PER_HOUR - 1)
-    scaled = F.when(partial, load * QUARTERS_PER_HOUR / observed).otherwise(load)
-    earlier = [F.lag(load, n).over(station_series()) for n in range(1, settings.fill_limit + 1)]
-    filled = F.col("load_kwh_clean")
-    return hours.withColumn("load_kwh_clean", F.coalesce(load, *earlier)).withColumns(
-        {
-            "partial_hour": partial,
-            "load_kwh_hourly_scaled": scaled,
-            "imputed_ffill": load.isNull() & filled.isNotNull(),
-            "load_flag_negative_corrected": _holds(filled < 0),
-            "load_kwh_clean": clip(filled, low=0.0),
-        }
+    load = "load_kwh_hourly"
+    nearest = [load, *(f"lag({load}, {n + 1}) {IN_SERIES}" for n in range(settings.fill_limit))]
+    partial = f"observed_quarters > 0 AND observed_quarters < {QUARTERS_PER_HOUR}"
+    scaled = f"{load} * {QUARTERS_PER_HOUR} / observed_quarters"
+    return hours.selectExpr("*", f"coalesce({', '.join(nearest)}) AS filled").selectExpr(
+        *hours.columns,
+        f"{clip('filled', low=0)} AS load_kwh_clean",
+        f"if({partial}, {scaled}, {load}) AS load_kwh_hourly_scaled",
+        f"{partial} AS partial_hour",
+        f"{load} IS NULL AND filled IS NOT NULL AS imputed_ffill",
+        f"{holds('filled < 0')} AS load_flag_negative_corrected",
     )
 
 
-def repair_kept(screened: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The kept hours, repaired. The hour before a station's start can still fill a gap."""
-    return repair(screened.where("admitted"), settings).where("kept")
+def screen(hours: DataFrame, stations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Judge the registered stations' hours, which come with ``usable`` and ``start_timestamp``.
+
+    ``admitted`` says that cleaning takes the station. ``kept`` says that it also takes the hour,
+    which it does not if the hour began before the station's first reading.
+    """
+    unwanted = is_in("customer_id", settings.excluded_stations)
+    if not settings.keep_residential:
+        unwanted += f" OR {IS_RESIDENTIAL}"
+    register = stations.selectExpr("customer_id", f"NOT ({unwanted}) AS wanted")
+    return (
+        hours.where(IS_TIMED)
+        .join(register, "customer_id")
+        .selectExpr(
+            *hours.columns,
+            "wanted AND usable AS admitted",
+            "wanted AND usable AND timestamp_hour >= start_timestamp AS kept",
+        )
+    )
 
 
 def outlier_stats(repaired: DataFrame) -> DataFrame:
     """Level and spread of each station's load in the hours that are neither events nor filled."""
-    normal = repaired.where(_normal_load().isNotNull()).groupBy("customer_id")
-    measured = normal.agg(F.count("*").alias("hours"), *aliased(_measures(F.col("load_kwh_clean"))))
-    return measured.select("customer_id", "hours", *aliased(_level_and_spread()))
+    stations = repaired.where(IS_NORMAL).groupBy("customer_id")
+    measured = aggregate(stations, {"hours": "count(*)", **_measures("load_kwh_clean")})
+    return measured.selectExpr("customer_id", "hours", *named(_LEVEL_AND_SPREAD))
 
 
 def flag_outliers(
-    repaired: DataFrame, settings: Settings = DEFAULTS, learn_from: Column | None = None
+    repaired: DataFrame, settings: Settings = DEFAULTS, learn_from: str = "true"
 ) -> DataFrame:
     """Flag loads far from the station's mean or far above its upper quartile. None is removed.
 
-    The limits come from the ``outlier_stats`` of all rows, or of those that match ``learn_from``.
+    The limits come from the ``outlier_stats`` of the rows that match ``learn_from``.
     """
-    normal = _normal_load() if learn_from is None else F.when(learn_from, _normal_load())
-    measures = {name: over_station(measure) for name, measure in _measures(normal).items()}
-    load = F.col("load_kwh_clean")
-    far = is_far_from_mean(load, settings)
-    high = _holds(load > F.col("station_q75") + settings.outlier_iqrs * F.col("station_iqr"))
-    flags = {
-        "load_flag_outlier_zscore": far,
-        "load_flag_outlier_iqr": high,
-        "load_flag_outlier": far | high,
-    }
-    with_stats = repaired.withColumns(measures).withColumns(_level_and_spread())
-    return with_stats.select(*repaired.columns, *aliased(flags))
+    normal = f"if({IS_NORMAL} AND ({learn_from}), load_kwh_clean, NULL)"
+    measures = {name: f"{measure} {OF_STATION}" for name, measure in _measures(normal).items()}
+    far = is_far_from_mean("load_kwh_clean", settings)
+    high = holds(f"load_kwh_clean > station_q75 + {literal(settings.outlier_iqrs)} * station_iqr")
+    return derive(derive(repaired, measures), _LEVEL_AND_SPREAD).selectExpr(
+        *repaired.columns,
+        f"{far} OR {high} AS load_flag_outlier",
+        f"{far} AS load_flag_outlier_zscore",
+        f"{high} AS load_flag_outlier_iqr",
+    )
 
 
-def is_far_from_mean(load: Column, settings: Settings = DEFAULTS) -> Column:
+def is_far_from_mean(load: str, settings: Settings = DEFAULTS) -> str:
     """Whether a load is too many deviations from ``station_mean``; false if that is unknown."""
-    limit = settings.outlier_deviations * F.col("station_std")
-    return _holds(F.abs(load - F.col("station_mean")) > limit)
+    limit = f"{literal(settings.outlier_deviations)} * station_std"
+    return holds(f"abs({load} - station_mean) > {limit}")
 
 
 def add_calendar(hours: DataFrame, holidays: DataFrame) -> DataFrame:
     """Add the calendar values of each hour, and whether its date is a public holiday."""
-    hour = F.col("timestamp_hour")
-    dates = holidays.select("holiday_date").distinct()
-    dated = hours.join(dates, hour.cast("date") == F.col("holiday_date"), "left")
-    calendar = calendar_parts(hour) | {"is_holiday": F.col("holiday_date").isNotNull()}
-    return dated.withColumns(calendar).drop("holiday_date")
+    dates = holidays.groupBy("holiday_date").count().drop("count")
+    dated = hours.join(dates, F.expr("date(timestamp_hour) = holiday_date"), "left")
+    calendar = calendar_parts("timestamp_hour") | {"is_holiday": "holiday_date IS NOT NULL"}
+    return dated.selectExpr(*hours.columns, *named(calendar))
 
 
 def cleaned_table(
     repaired: DataFrame, stations: DataFrame, holidays: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Finish the kept, repaired hours with outlier flags, attributes and calendar values."""
-    described = flag_outliers(repaired, settings).join(
-        standardise_categories(stations), "customer_id", "left"
-    )
-    synonyms = {
-        "partial_hour_scaled": F.col("partial_hour"),
-        "exclude_from_baseline": F.col("is_dr_event"),
-    }
-    return add_calendar(described, holidays).withColumns(synonyms).select(*CLEANED)
-
-
-def is_baseline() -> Column:
-    """Whether a cleaned hour shows normal usage: measured, and neither an event nor an outlier."""
-    return _normal_load().isNotNull() & ~F.col("load_flag_outlier")
+    flagged = flag_outliers(repaired, settings)
+    described = flagged.join(standardise_categories(stations), "customer_id", "left")
+    synonyms = {"partial_hour_scaled": "partial_hour", "exclude_from_baseline": "is_dr_event"}
+    return conform(add_calendar(described, holidays), CLEANED, synonyms)
 
 
-def _normal_load() -> Column:
-    return F.when(~F.col("is_dr_event") & ~F.col("imputed_ffill"), F.col("load_kwh_clean"))
-
-
-def _measures(load: Column) -> dict[str, Column]:
-    return {
-        "_mean": F.avg(load),
-        "_std": F.stddev_samp(load),
-        "_ranked": F.percentile(load, [0.0, 0.25, 0.75, 1.0]),
-    }
-
-
-def _level_and_spread() -> dict[str, Column]:
-    """A station's outlier statistics, from its ``_measures``."""
-    lowest, q25, q75, highest = (F.col("_ranked")[place] for place in range(4))
-    # Rounding must not make outliers of a station whose load never changes.
-    varies = lowest < highest
+def _measures(load: str) -> Columns:
     return {
-        "station_mean": F.when(varies, F.col("_mean")).otherwise(lowest),
-        "station_std": F.col("_std") * varies.cast("int"),
-        "station_q25": q25,
-        "station_q75": q75,
-        "station_iqr": q75 - q25,
+        "_mean": f"avg({load})",
+        "_std": f"stddev_samp({load})",
+        "_ranked": f"percentile({load}, array(0, 0.25, 0.75, 1))",
     }
-
-
-def _holds(condition: Column) -> Column:
-    """The condition as a flag that is false, not null, where it is unknown."""
-    return F.coalesce(condition, F.lit(False))

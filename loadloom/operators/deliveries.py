@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from loadloom.operators.readings import LINE_KEY, line_hours
+from loadloom.operators.readings import IS_TIMED, LINE_KEY, line_hours
+from loadloom.operators.shaping import aggregate
 
-METER_DAY = ("customer_id", "meter_no", "load_date")
 METER_DAYS = {
     "customer_id": "bigint",
     "meter_no": "bigint",
@@ -22,17 +21,12 @@ METER_DAYS = {
 
 def day_versions(lines: DataFrame, files: DataFrame) -> DataFrame:
     """One row per line with a timed reading: its meter day, its arrival and its energy."""
-    hour = F.col("timestamp_hour")
-    days = (
-        line_hours(lines, files)
-        .where(hour.isNotNull())
-        .groupBy(*LINE_KEY)
-        .agg(
-            F.min(hour).cast("date").alias("load_date"),
-            F.sum("observed_quarters").cast("int").alias("observed_quarters"),
-            F.sum("load_kwh_hourly").alias("load_kwh"),
-        )
-    )
+    day = {
+        "load_date": "date(min(timestamp_hour))",
+        "observed_quarters": "int(sum(observed_quarters))",
+        "load_kwh": "sum(load_kwh_hourly)",
+    }
+    days = aggregate(line_hours(lines, files).where(IS_TIMED).groupBy(*LINE_KEY), day)
     arrivals = files.select("file_id", "meter_no", "received_at")
     return days.join(arrivals, "file_id").select(*METER_DAYS)
 
@@ -42,6 +36,6 @@ def newest_versions(versions: DataFrame) -> DataFrame:
 
     Spark keeps only each task's best version before it shuffles, so resends cause no skew.
     """
-    arrival = [F.desc(name) for name in ("received_at", "file_id", "line_no")]
-    recency = F.row_number().over(Window.partitionBy(*METER_DAY).orderBy(*arrival))
-    return versions.withColumn("recency", recency).where(F.col("recency") == 1).drop("recency")
+    age = """row_number() OVER (PARTITION BY customer_id, meter_no, load_date
+                                ORDER BY received_at DESC, file_id DESC, line_no DESC)"""
+    return versions.selectExpr("*", f"{age} AS age").where("age = 1").drop("age")

@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from loadloom.functions.clock import cyclical
-from loadloom.operators.cleaning import over_station, station_series
+from loadloom.functions.literals import literal
 from loadloom.operators.history import LAGS
+from loadloom.operators.hourly import IN_SERIES, OF_STATION
 from loadloom.operators.ordering import Ordered
+from loadloom.operators.shaping import aggregate, conform, derive, named
 from loadloom.operators.splits import is_training
 from loadloom.schemas import FEATURES, WEATHER_MEASURES
 from loadloom.settings import DEFAULTS, Settings
@@ -21,34 +20,38 @@ from loadloom.sources.storage import materialize
 CODED = ("city", "public_private", "business_type")
 SCALED = ("contract_power_kw", "total_quantity")
 
-_CYCLES = {"hour": ("hour", 24), "dow": ("day_of_week", 7), "month": ("month", 12)}
-
+# The cleaned hours to learn from. Filled hours and outliers are among them; events are not.
+IS_MODELLED = "(load_kwh_clean IS NOT NULL AND NOT is_dr_event)"
 
-def is_modelled() -> Column:
-    """Whether a cleaned hour is one to learn from. Events are not; filled hours and outliers are."""
-    return F.col("load_kwh_clean").isNotNull() & ~F.col("is_dr_event")
+_CYCLES = {"hour": ("hour", 24), "dow": ("day_of_week", 7), "month": ("month", 12)}
 
 
 def cap_load(modelled: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``target``: the load, cut off at a high quantile of its station's, ``load_cap``."""
-    load = F.col("load_kwh_clean")
-    with_cap = modelled.withColumn("load_cap", _cap(load, settings))
-    return with_cap.withColumn("target", F.least(load, "load_cap"))
+    with_cap = modelled.selectExpr("*", f"{_cap('load_kwh_clean', settings)} AS load_cap")
+    return with_cap.selectExpr("*", "least(load_kwh_clean, load_cap) AS target")
 
 
 def modelled_stations(
-    modelled: DataFrame, stations: DataFrame, settings: Settings = DEFAULTS
+    modelled: DataFrame, stations: DataFrame | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The stored attributes of the stations with modelled hours. ``stations`` is standardised."""
-    seen = modelled.groupBy("customer_id").agg(F.max(_is_fitted_on(settings)).alias("fitted_on"))
-    return materialize(stations.select("customer_id", *CODED, *SCALED).join(seen, "customer_id"))
+    """A stored table of the stations with modelled hours, and whether they are ``fitted_on``.
+
+    Their cleaned attributes come from ``stations`` or, without that, from the hours themselves.
+    """
+    columns = ["customer_id", *CODED, *SCALED]
+    fitted_on = {"fitted_on": f"bool_or({_is_fitted_on(settings)})"}
+    if stations is None:
+        return materialize(aggregate(modelled.groupBy(*columns), fitted_on))
+    seen = aggregate(modelled.groupBy("customer_id"), fitted_on)
+    return materialize(stations.selectExpr(*columns).join(seen, "customer_id"))
 
 
 def category_codes(stations: DataFrame) -> DataFrame:
     """The ``code`` of each category of the ``modelled_stations``: its place in code point order."""
     values = stations.where("fitted_on").unpivot([], list(CODED), "attribute", "category")
-    ranked = Ordered(values.dropna().distinct(), ["category"], by=["attribute"]).ranked("code")
-    return ranked.withColumn("code", (ranked.code - 1).cast("int"))
+    ranked = Ordered(values.dropna().distinct(), ["category"], by=["attribute"]).ranked("rank")
+    return ranked.selectExpr("attribute", "category", "int(rank - 1) AS code")
 
 
 def station_encodings(stations: DataFrame, codes: DataFrame) -> DataFrame:
@@ -56,24 +59,17 @@ def station_encodings(stations: DataFrame, codes: DataFrame) -> DataFrame:
 
     An unknown category is -1. A capacity that is the same everywhere is 0.
     """
-    fitted = stations.where("fitted_on")
-    ranges = fitted.agg(*[F.array(F.min(name), F.max(name)).alias(name) for name in SCALED]).first()
-    scaled = []
-    for name in SCALED:
-        low, high = (float(bound or 0) for bound in ranges[name])
-        scaled.append(((F.max(name) - low) / (high - low or 1.0)).alias(f"{name}_norm"))
-    coded = [
-        F.coalesce(F.max(F.when(F.col("attribute") == name, F.col("code"))), F.lit(-1)).alias(
-            f"{name}_code"
-        )
+    encoded = {
+        f"{name}_code": f"coalesce(max(code) FILTER (WHERE attribute = '{name}'), -1)"
         for name in CODED
-    ]
-    return (
-        stations.unpivot(["customer_id", *SCALED], list(CODED), "attribute", "category")
-        .join(codes, ["attribute", "category"], "left")
-        .groupBy("customer_id")
-        .agg(*coded, *scaled)
-    )
+    }
+    bounds = {name: f"array(min({name}), max({name}))" for name in SCALED}
+    for name, found in aggregate(stations.where("fitted_on"), bounds).first().asDict().items():
+        low, high = (float(bound or 0) for bound in found)
+        encoded[f"{name}_norm"] = f"(max({name}) - {literal(low)}) / {literal(high - low or 1.0)}"
+    categories = stations.unpivot(["customer_id", *SCALED], list(CODED), "attribute", "category")
+    coded = categories.join(codes, ["attribute", "category"], "left")
+    return aggregate(coded.groupBy("customer_id"), encoded)
 
 
 def complete_rows(described: DataFrame) -> DataFrame:
@@ -89,51 +85,51 @@ def feature_table(
     described: DataFrame, encodings: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Finish hours that have their history, momentum, calendar, weather and capacities."""
-    derived = {}
+    waves = {}
     for name, (column, period) in _CYCLES.items():
-        derived[f"{name}_sin"], derived[f"{name}_cos"] = cyclical(F.col(column), period)
-    derived["hour_x_weekend"] = F.when(F.col("is_weekend"), derived["hour_sin"]).otherwise(0.0)
-    derived["is_cold"] = F.col("temperature_c") < settings.cold_below_c
+        waves[f"{name}_sin"], waves[f"{name}_cos"] = cyclical(column, period)
+    derived = {
+        "hour_x_weekend": "if(is_weekend, hour_sin, 0)",
+        "is_cold": f"temperature_c < {literal(settings.cold_below_c)}",
+    }
     encoded = complete_rows(described).join(encodings, "customer_id")
-    return encoded.withColumns(derived).select(*FEATURES)
+    return conform(derive(encoded, waves), FEATURES, derived)
 
 
 def feature_funnel(joined: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row that follows the weather-joined hours to the feature table, step by step."""
-    load, modelled = F.col("load_kwh_clean"), is_modelled()
-    so_far = station_series().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hours = joined.withColumns(
-        {
-            "load_cap": _cap(F.when(modelled, load), settings),
-            "position": F.sum(modelled.cast("int")).over(so_far),
-        }
+    hours = joined.selectExpr(
+        "load_kwh_clean",
+        "is_dr_event",
+        f"{_all_known(WEATHER_MEASURES)} AS has_weather",
+        f"{_all_known(SCALED)} AS has_capacity",
+        f"sum(int({IS_MODELLED})) {IN_SERIES} > {max(LAGS)} AS has_history",
+        f"{_cap(f'if({IS_MODELLED}, load_kwh_clean, NULL)', settings)} AS load_cap",
     )
-    requirements = {
-        "load": load.isNotNull(),
-        "normal_operation": modelled,
-        "history": F.col("position") > max(LAGS),
-        "weather": _all_known(WEATHER_MEASURES),
-        "capacity": _all_known(SCALED),
+    steps = {
+        "without_load": "load_kwh_clean IS NOT NULL",
+        "in_event": "NOT is_dr_event",
+        "without_history": "has_history",
+        "without_weather": "has_weather",
+        "without_capacity": "has_capacity",
     }
-    remaining, dropped = F.lit(True), []
-    for name, met in requirements.items():
-        dropped.append(F.count_if(remaining & ~met).alias(f"dropped_without_{name}"))
-        remaining &= met
-    return hours.agg(
-        F.count("*").alias("rows_in"),
-        *dropped,
-        F.count_if(remaining).alias("rows_out"),
-        F.count_if(modelled & (load > F.col("load_cap"))).alias("values_capped"),
-    )
+    counts, passed = {"rows_in": "count(*)"}, "true"
+    for name, requirement in steps.items():
+        counts[f"dropped_{name}"] = f"count_if({passed} AND NOT ({requirement}))"
+        passed += f" AND {requirement}"
+    counts["rows_out"] = f"count_if({passed})"
+    counts["values_capped"] = f"count_if({IS_MODELLED} AND load_kwh_clean > load_cap)"
+    return hours.selectExpr(*named(counts))
 
 
-def _cap(load: Column, settings: Settings) -> Column:
-    return over_station(F.percentile(F.when(_is_fitted_on(settings), load), settings.cap_quantile))
+def _cap(load: str, settings: Settings) -> str:
+    fitted = f"if({_is_fitted_on(settings)}, {load}, NULL)"
+    return f"percentile({fitted}, {literal(settings.cap_quantile)}) {OF_STATION}"
 
 
-def _all_known(columns: Iterable[str]) -> Column:
-    return reduce(and_, map(F.isnotnull, columns))
+def _all_known(columns: Iterable[str]) -> str:
+    return " AND ".join(f"{name} IS NOT NULL" for name in columns)
 
 
-def _is_fitted_on(settings: Settings) -> Column:
-    return is_training(settings) if settings.fit_on_training_only else F.lit(True)
+def _is_fitted_on(settings: Settings) -> str:
+    return is_training(settings) if settings.fit_on_training_only else "true"

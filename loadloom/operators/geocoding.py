@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.geo import island, web_mercator
-from loadloom.operators.cleaning import is_baseline
-from loadloom.operators.shaping import aggregate_cases
+from loadloom.functions.literals import literal
+from loadloom.operators.cleaning import IS_BASELINE
+from loadloom.operators.shaping import aggregate, aggregate_cases, conform, derive
 from loadloom.operators.statistics import Distribution
 from loadloom.schemas import COORDINATES
 from loadloom.settings import DEFAULTS, Settings
@@ -21,28 +22,24 @@ def geocode(locations: DataFrame, gazetteer: DataFrame, country: str = "South Ko
 
     Most stations share a handful of cities, so those are looked up once each and joined back.
     """
-    places = gazetteer.dropna(subset=["lat", "lon"]).select(
-        "place_query", F.struct("lat", "lon").alias("point")
-    )
-    city_query = F.concat("city", F.lit(", "), "province", F.lit(f", {country}"))
-    stations = locations.withColumn("city_query", city_query)
+    places = gazetteer.dropna(subset=["lat", "lon"]).selectExpr("place_query", "struct(lat, lon)")
+    city_query = f"city || ', ' || province || ', ' || {literal(country)}"
+    stations = derive(locations, {"city_query": city_query})
     cities = stations.select("city_query").distinct()
     located = stations.join(places.toDF("address", "at_address"), "address", "left").join(
         cities.join(places.toDF("city_query", "at_city"), "city_query"), "city_query", "left"
     )
-    by_address, by_city, failed = STATUSES
-    point = F.coalesce("at_address", "at_city")
-    status = F.when(F.isnotnull("at_address"), by_address).when(F.isnotnull("at_city"), by_city)
-    return located.withColumns(
-        {"lat": point["lat"], "lon": point["lon"], "geocode_status": status.otherwise(failed)}
-    ).select(*COORDINATES)
+    outcome = {
+        "lat": "coalesce(at_address, at_city).lat",
+        "lon": "coalesce(at_address, at_city).lon",
+        "geocode_status": "nvl2(at_address, 'ok', nvl2(at_city, 'fallback_city', 'failed'))",
+    }
+    return conform(located, COORDINATES, outcome)
 
 
 def status_counts(coordinates: DataFrame) -> DataFrame:
     """How many stations were located by address, by city and not at all."""
-    cases = {
-        status: {"stations": F.count_if(F.col("geocode_status") == status)} for status in STATUSES
-    }
+    cases = {status: {"stations": f"count_if(geocode_status = '{status}')"} for status in STATUSES}
     return aggregate_cases(coordinates, "geocode_status", cases)
 
 
@@ -60,20 +57,17 @@ def station_map(
 
     ``main_p95_kwh`` is where the map's colour scale should end, lest a few stations flatten it.
     """
-    lat, lon = F.col("lat"), F.col("lon")
-    means = cleaned.groupBy("customer_id").agg(
-        F.avg(F.when(is_baseline(), F.col("load_kwh_clean"))).alias("mean_kwh")
+    mean = {"mean_kwh": f"avg(load_kwh_clean) FILTER (WHERE {IS_BASELINE})"}
+    points = coordinates.selectExpr(
+        "customer_id", "lat", "lon", f"{island('lat', 'lon', settings)} AS island"
     )
-    points = coordinates.select("customer_id", lat, lon, island(lat, lon, settings).alias("island"))
+    means = aggregate(cleaned.groupBy("customer_id"), mean)
     stations = materialize(means.join(points.dropna(), "customer_id"))
-    islands = stations.groupBy("island").agg(F.count("*").alias("island_stations"))
-    main = Distribution(stations.where(F.col("island") == "main"), "mean_kwh")
-    x, y = web_mercator(lat, lon)
-    return stations.join(islands, "island").select(
-        *points.columns,
-        "island_stations",
-        x.alias("x_m"),
-        y.alias("y_m"),
-        "mean_kwh",
-        main.quantiles({"p95": 0.95}).scalar().alias("main_p95_kwh"),
+    islands = aggregate(stations.groupBy("island"), {"island_stations": "count(*)"})
+    main = Distribution(stations.where("island = 'main'"), "mean_kwh")
+    x, y = web_mercator("lat", "lon")
+    return (
+        stations.join(F.broadcast(islands), "island")
+        .selectExpr(*points.columns, "island_stations", f"{x} AS x_m", f"{y} AS y_m", "mean_kwh")
+        .withColumn("main_p95_kwh", main.quantiles({"p95": 0.95}).scalar())
     )

@@ -5,24 +5,35 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from loadloom.functions.binning import clip
-from loadloom.functions.clock import add_hours, elapsed
-from loadloom.operators.cleaning import station_series
+from loadloom.functions.clock import elapsed, later
+from loadloom.operators.hourly import IN_SERIES
+from loadloom.operators.shaping import derive, named
 
 LAGS = (1, 2, 3, 24, 168)
 WINDOWS = {"6h": 6, "12h": 12, "24h": 24, "7d": 168}
-MAX_LOAD_RATIO = 10.0
+MAX_LOAD_RATIO = 10
+
+# A window is pooled from at most so many blocks, if a shorter window allows it.
+_MOST_BLOCKS = 7
 
 
 class _Block(NamedTuple):
-    """Consecutive loads: how many there are, their mean and their summed squared deviations."""
+    """Consecutive loads, as SQL: how many there are, their mean, and their squared deviations."""
+
+    size: str
+    mean: str
+    scatter: str
 
-    size: Column
-    mean: Column
-    scatter: Column
+    @classmethod
+    def of_load(cls, load: str) -> _Block:
+        return cls(f"int({load} IS NOT NULL)", load, "0")
+
+    @classmethod
+    def in_columns(cls, width: int, offset: int = 0) -> _Block:
+        return cls(*[f"_{field}_{width}_{offset}" for field in cls._fields])
 
 
 def add_history(
@@ -40,29 +51,30 @@ def add_history(
     Spark would add up a sliding frame afresh for every row. Here each window is pooled from a few
     lagged copies of a shorter one instead: a week is seven days, not 168 hours.
     """
-    series, target = station_series(), F.col("target")
-    rows = capped.withColumns({f"load_lag_{n}h": F.lag(target, n).over(series) for n in lags})
-    kept, statistics, blocks = rows.columns, [], {}
-    for name, width in sorted(windows.items(), key=lambda window: window[1]):
-        step = max((shorter for shorter in blocks if width % shorter == 0), default=None)
-        if step is None:
-            start = 0 if leak_current else 1
-            parts = {f"_load{n}": _lagged(target, n) for n in range(start, start + width)}
-            pieces = [_single(F.col(part)) for part in parts]
+    results = {f"load_lag_{n}h": f"_load{n}" for n in lags}
+    steps = _pooling_steps(sorted(windows.values()))
+    first = 0 if leak_current else 1
+    singles = range(first, first + max(steps.get(1, [0])))
+    rows = capped.selectExpr(
+        "*", *[f"lag(target, {n}) {IN_SERIES} AS _load{n}" for n in sorted({*lags, *singles})]
+    )
+    for step, widths in steps.items():
+        if step == 1:
+            blocks = [_Block.of_load(f"_load{n}") for n in singles]
         else:
-            offsets = range(0, width, step)
-            parts = {
-                f"_{field}_at{n}": _lagged(value, n)
-                for n in offsets
-                for field, value in blocks[step]._asdict().items()
-            }
-            pieces = [_stored(f"_at{n}") for n in offsets]
-        pooled = {f"_{field}{width}": value for field, value in _pool(pieces)._asdict().items()}
-        rows = rows.withColumns(parts).withColumns(pooled)
-        size, mean, scatter = blocks[width] = _stored(str(width))
-        deviation = F.when(size > 1, F.sqrt(scatter / (size - 1)))
-        statistics += [mean.alias(f"load_roll_mean_{name}"), deviation.alias(f"load_roll_std_{name}")]
-    return rows.select(*kept, *statistics)
+            blocks = [_Block.in_columns(step, offset) for offset in range(0, max(widths), step)]
+            lagged = [
+                f"lag({source}, {place * step}) {IN_SERIES} AS {name}"
+                for place, block in enumerate(blocks[1:], 1)
+                for source, name in zip(blocks[0], block, strict=True)
+            ]
+            rows = rows.selectExpr("*", *lagged)
+        rows = _pool(rows, {width: blocks[: width // step] for width in widths})
+    for name, width in windows.items():
+        size, mean, scatter = _Block.in_columns(width)
+        results[f"load_roll_mean_{name}"] = mean
+        results[f"load_roll_std_{name}"] = f"if({size} > 1, sqrt({scatter} / ({size} - 1)), NULL)"
+    return rows.selectExpr(*capped.columns, *named(results))
 
 
 def add_clock_history(
@@ -72,79 +84,73 @@ def add_clock_history(
 
     Gaps are padded with empty rows, as far as any feature can see, so that rows become hours.
     """
-    hour, offset = F.col("timestamp_hour"), F.col("_offset")
-    until_next = elapsed("hour", hour, F.lead(hour).over(station_series()))
-    padding = F.least(F.coalesce(until_next - 1, F.lit(0)), F.lit(max([*lags, *windows.values()])))
-    padded = (
-        capped.withColumn("_offset", padding)
-        .withColumn("_offset", F.explode(F.sequence(F.lit(0), offset)))
-        .withColumns(
-            {
-                "timestamp_hour": add_hours(hour, offset),
-                "target": F.when(offset == 0, F.col("target")),
-            }
-        )
-    )
-    return add_history(padded, lags, windows).where(offset == 0).drop("_offset")
+    until_next = elapsed("timestamp_hour", f"lead(timestamp_hour) {IN_SERIES}", "hour")
+    gap = f"least(coalesce({until_next} - 1, 0), {max([*lags, *windows.values()])})"
+    padded = _pad(capped.selectExpr("*", f"{gap} AS _gap"), "_gap")
+    return add_history(padded, lags, windows).where("_ahead = 0").drop("_gap", "_ahead")
 
 
 def add_momentum(history: DataFrame) -> DataFrame:
     """Add the last change of the load, and the last load relative to the mean of the last day."""
-    last = F.col("load_lag_1h")
-    ratio = F.coalesce(F.try_divide(last, "load_roll_mean_24h"), F.lit(1.0))
-    return history.withColumns(
-        {
-            "load_change_1h": last - F.col("load_lag_2h"),
-            "load_ratio_24h": clip(ratio, -MAX_LOAD_RATIO, MAX_LOAD_RATIO),
-        }
+    ratio = "coalesce(try_divide(load_lag_1h, load_roll_mean_24h), 1)"
+    return history.selectExpr(
+        "*",
+        "load_lag_1h - load_lag_2h AS load_change_1h",
+        f"{clip(ratio, -MAX_LOAD_RATIO, MAX_LOAD_RATIO)} AS load_ratio_24h",
     )
 
 
 def newest_hours(hours: DataFrame) -> DataFrame:
     """Each station's last rows, as many as a feature can see, numbered from the end in ``age``."""
-    newest_first = Window.partitionBy("customer_id").orderBy(F.desc("timestamp_hour"))
-    aged = hours.withColumn("age", F.row_number().over(newest_first))
-    return aged.where(aged.age <= max(*LAGS, *WINDOWS.values()))
+    age = "row_number() OVER (PARTITION BY customer_id ORDER BY timestamp_hour DESC)"
+    return hours.selectExpr("*", f"{age} AS age").where(f"age <= {max(*LAGS, *WINDOWS.values())}")
 
 
 def next_hours(capped: DataFrame) -> DataFrame:
     """For each station, the hour after its last one, with its history and a null target."""
-    ahead, is_last = F.col("ahead"), (F.col("age") == 1).cast("int")
-    extended = (
-        newest_hours(capped)
-        .withColumn("ahead", F.explode(F.sequence(F.lit(0), is_last)))
-        .select(
-            "customer_id",
-            add_hours(F.col("timestamp_hour"), ahead).alias("timestamp_hour"),
-            F.when(ahead == 0, F.col("target")).alias("target"),
-        )
-    )
-    return add_history(extended).where(F.col("target").isNull())
+    extended = _pad(newest_hours(capped), "int(age = 1)")
+    return add_history(extended).where("_ahead = 1").drop("age", "_ahead")
 
 
-def _lagged(value: Column, rows: int) -> Column:
-    return F.lag(value, rows).over(station_series()) if rows else value
+def _pad(hours: DataFrame, count: str) -> DataFrame:
+    """Follow each row by so many hours without a target, numbered from 1 in ``_ahead``."""
+    copies = hours.selectExpr("*", f"explode(sequence(0, {count})) AS _ahead")
+    hour = later("timestamp_hour", "_ahead", "hour")
+    return derive(copies, {"timestamp_hour": hour, "target": "if(_ahead = 0, target, NULL)"})
 
 
-def _single(load: Column) -> _Block:
-    return _Block(load.isNotNull().cast("int"), load, F.lit(0.0))
+def _pooling_steps(widths: Sequence[int]) -> dict[int, list[int]]:
+    """The ascending widths by the width of the blocks that they are pooled from.
 
-
-def _stored(suffix: str) -> _Block:
-    return _Block(*[F.col(f"_{field}{suffix}") for field in _Block._fields])
+    Every block width costs a pass over the rows, so one that is already in use is preferred.
+    """
+    steps: dict[int, list[int]] = {}
+    for width in widths:
+        divisors = [1, *(shorter for shorter in widths if shorter < width and width % shorter == 0)]
+        in_use = [step for step in divisors if step in steps and width <= step * _MOST_BLOCKS]
+        steps.setdefault(max(in_use or divisors), []).append(width)
+    return dict(sorted(steps.items()))
 
 
-def _pool(blocks: Sequence[_Block]) -> _Block:
-    """Merge blocks, any of which may be empty (Chan, Golub and LeVeque, 1979).
+def _pool(rows: DataFrame, windows: Mapping[int, Sequence[_Block]]) -> DataFrame:
+    """Merge each width's blocks, any of which may be empty (Chan, Golub and LeVeque, 1979).
 
     Means are measured from one of them, so nothing cancels and equal loads give exactly 0.
     """
-    anchor = F.coalesce(*[block.mean for block in blocks])
-    size = shift = squares = F.lit(0)
-    for block in blocks:
-        distance = block.mean - anchor
-        size += F.coalesce(block.size, F.lit(0))
-        shift += F.coalesce(block.size * distance, F.lit(0.0))
-        squares += F.coalesce(block.scatter + block.size * distance * distance, F.lit(0.0))
-    offset = F.try_divide(shift, size)
-    return _Block(size, anchor + offset, squares - shift * offset)
+    anchors, sums, pooled = {}, {}, {}
+    for width, blocks in windows.items():
+        anchor, shift, squares = (f"_{name}_{width}" for name in ("anchor", "shift", "squares"))
+        whole = _Block.in_columns(width)
+        anchors[anchor] = f"coalesce({', '.join(block.mean for block in blocks)})"
+        terms = {whole.size: [], shift: [], squares: []}
+        for size, mean, scatter in blocks:
+            distance = f"({mean} - {anchor})"
+            terms[whole.size].append(size)
+            terms[shift].append(f"{size} * {distance}")
+            terms[squares].append(f"{scatter} + {size} * {distance} * {distance}")
+        sums |= {name: " + ".join(f"coalesce({t}, 0)" for t in of) for name, of in terms.items()}
+        pooled[whole.mean] = f"{anchor} + try_divide({shift}, {whole.size})"
+        pooled[whole.scatter] = f"{squares} - try_divide({shift} * {shift}, {whole.size})"
+    for columns in (anchors, sums, pooled):
+        rows = rows.selectExpr("*", *named(columns))
+    return rows

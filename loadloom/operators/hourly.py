@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from loadloom.functions.clock import event_timestamp, floor_hour
 from loadloom.functions.parsing import number
-from loadloom.operators.readings import quarter_counts, reading_totals
-from loadloom.operators.shaping import aliased
+from loadloom.operators.readings import IS_TIMED, QUARTER_COUNTS, READING_TOTALS
+from loadloom.operators.shaping import aggregate, conform
 from loadloom.schemas import BUILD_SUMMARY, HOURLY, KEY
 
+# Windows over one station's hours in time order: for lags, and for aggregates of them all.
+IN_SERIES = "OVER (PARTITION BY customer_id ORDER BY timestamp_hour)"
+OF_STATION = """OVER (PARTITION BY customer_id ORDER BY timestamp_hour
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"""
+
 
 def dr_annotations(records: DataFrame) -> DataFrame:
     """Demand-response records added up per station and event hour.
@@ -18,80 +22,69 @@ def dr_annotations(records: DataFrame) -> DataFrame:
     Records without a station or a readable time are left out. An event for which no performance
     was credited has 0.
     """
-    timed = records.select(
-        "customer_id",
-        event_timestamp(F.col("event_date"), F.col("event_time")).alias("timestamp_hour"),
-        number(F.col("performance_kwh")).alias("performance"),
-    )
-    return (
-        timed.dropna(subset=KEY)
-        .groupBy(*KEY)
-        .agg(
-            F.coalesce(F.sum("performance"), F.lit(0.0)).alias("dr_performance_kwh_hourly"),
-            F.count("*").alias("dr_record_count"),
-        )
-    )
+    # A generator keeps filters on the hour from being pushed down, where each would parse it again.
+    hour = f"explode(array({event_timestamp('event_date', 'event_time')}))"
+    timed = records.selectExpr("*", f"{hour} AS timestamp_hour").dropna(subset=KEY)
+    totals = {
+        "dr_performance_kwh_hourly": f"coalesce(sum({number('performance_kwh')}), 0)",
+        "dr_record_count": "count(*)",
+    }
+    return aggregate(timed.groupBy(*KEY), totals)
 
 
 def mark_events(tallies: DataFrame, annotations: DataFrame) -> DataFrame:
     """Flag the event hours. The join reuses the shuffle that tallied them."""
-    marked = tallies.join(annotations, KEY, "left")
-    return marked.withColumn("is_dr_event", marked.dr_record_count.isNotNull()).drop(
-        "dr_record_count"
+    return tallies.join(annotations, KEY, "left").selectExpr(
+        *tallies.columns, "dr_record_count IS NOT NULL AS is_dr_event", "dr_performance_kwh_hourly"
     )
 
 
 def trim_blank_ends(tallies: DataFrame) -> DataFrame:
-    """Drop the hours before a station's first load and after its last, such as before it opened."""
-    hour, station = F.col("timestamp_hour"), Window.partitionBy("customer_id")
-    metered = F.when(F.col("observed_quarters") > 0, hour)
-    inside = hour.between(F.min(metered).over(station), F.max(metered).over(station))
-    return tallies.withColumn("inside", inside | hour.isNull()).where("inside").drop("inside")
+    """Drop the hours before a station's first load and after its last, as before it opened."""
+    metered = "if(observed_quarters > 0, timestamp_hour, NULL)"
+    inside = f"timestamp_hour BETWEEN min({metered}) {OF_STATION} AND max({metered}) {OF_STATION}"
+    marked = tallies.selectExpr("*", f"{inside} AS inside")
+    return marked.where("inside OR timestamp_hour IS NULL").drop("inside")
 
 
 def unified_hourly(marked_tallies: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per registered station and metered hour, with the station's attributes."""
-    timed = marked_tallies.where(F.col("timestamp_hour").isNotNull())
-    return timed.withColumns(quarter_counts()).join(stations, "customer_id").select(*HOURLY)
+    registered = marked_tallies.where(IS_TIMED).join(stations, "customer_id")
+    return conform(registered, HOURLY, QUARTER_COUNTS)
 
 
 def build_summary(marked_tallies: DataFrame, stations: DataFrame) -> DataFrame:
     """Per registered station: readings that arrived and that lack a load, events and time span."""
-    event = F.col("is_dr_event")
-    totals = marked_tallies.groupBy("customer_id").agg(
-        *aliased(reading_totals()),
-        F.sum(F.when(event, F.col("readings")).otherwise(0)).alias("dr_event_quarter_rows"),
-        F.count_if(event).alias("dr_event_hour_count"),
-    )
+    events = {
+        "dr_event_quarter_rows": "sum(if(is_dr_event, readings, 0))",
+        "dr_event_hour_count": "count_if(is_dr_event)",
+    }
+    totals = aggregate(marked_tallies.groupBy("customer_id"), READING_TOTALS | events)
     derived = {
-        "non_null_rows": totals.rows_total - totals.missing_rows,
-        "missing_ratio": totals.missing_rows / totals.rows_total,
+        "non_null_rows": "rows_total - missing_rows",
+        "missing_ratio": "missing_rows / rows_total",
     }
-    registered = totals.join(stations.select("customer_id"), "customer_id")
-    return registered.withColumns(derived).select(*BUILD_SUMMARY)
+    return conform(totals.join(stations, "customer_id"), BUILD_SUMMARY, derived)
 
 
 def summary_mismatches(hourly: DataFrame, summary: DataFrame) -> DataFrame:
     """Stations whose span, events or loads in the hourly table contradict the build summary."""
-    found = hourly.groupBy("customer_id").agg(
-        F.min("timestamp_hour").alias("first_hour"),
-        F.max("timestamp_hour").alias("last_hour"),
-        F.count_if("is_dr_event").alias("events"),
-        F.sum("observed_quarters").alias("observed"),
-    )
-    both = summary.join(found, "customer_id", "full").fillna(0, ["events", "observed"])
-    agree = (
-        both.first_hour.eqNullSafe(floor_hour(both.start_timestamp))
-        & both.last_hour.eqNullSafe(floor_hour(both.end_timestamp))
-        & both.events.eqNullSafe(both.dr_event_hour_count)
-        & (both.observed <= both.non_null_rows)
+    measures = {
+        "first_hour": "min(timestamp_hour)",
+        "last_hour": "max(timestamp_hour)",
+        "events": "count_if(is_dr_event)",
+        "observed": "sum(observed_quarters)",
+    }
+    found = aggregate(hourly.groupBy("customer_id"), measures)
+    return summary.join(found, "customer_id", "full").where(
+        f"""NOT (first_hour <=> {floor_hour("start_timestamp")}
+             AND last_hour <=> {floor_hour("end_timestamp")}
+             AND coalesce(events, 0) <=> dr_event_hour_count
+             AND coalesce(observed, 0) <= non_null_rows)"""
     )
-    return both.where(~agree)
 
 
 def skipped_stations(lines: DataFrame, stations: DataFrame) -> DataFrame:
     """Stations that sent meter lines but are not registered, with how much they sent."""
-    sent = lines.groupBy("customer_id").agg(
-        F.count_distinct("file_id").alias("files"), F.count("*").alias("day_lines")
-    )
-    return sent.join(stations, "customer_id", "left_anti")
+    sent = {"files": "count(DISTINCT file_id)", "day_lines": "count(*)"}
+    return aggregate(lines.groupBy("customer_id"), sent).join(stations, "customer_id", "left_anti")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadloom.operators.shaping import Columns, aggregate, one_row_each
 from loadloom.sources.storage import materialize
 
 
@@ -23,60 +24,56 @@ class Ordered:
         rows: DataFrame,
         order: Sequence[Column | str],
         by: Sequence[str] = (),
-        weight: str | None = None,
+        weight: str = "1",
     ):
-        """A row with a ``weight`` stands for so many consecutive positions."""
+        """A row stands for as many consecutive positions as its ``weight``."""
         self._columns = rows.columns
         self._order = list(order)
-        self._weight = F.col(weight) if weight else F.lit(1)
+        self._weight = weight
         self.by = list(by) or ["_whole"]
         ranged = rows.repartitionByRange(*by, *order)
         self.rows = materialize(
-            ranged.withColumns({"_range": F.spark_partition_id(), "_whole": F.lit(0)})
+            ranged.selectExpr("*", "spark_partition_id() AS _range", "0 AS _whole")
         )
 
     def ranked(self, name: str) -> DataFrame:
         """All rows, numbered from 1 within their group."""
-        return self._locate(self._ranges()).select(*self._columns, F.col("_end").alias(name))
+        return self._locate(self._ranges()).selectExpr(*self._columns, f"_end AS {name}")
 
-    def at(self, positions: dict[str, Column]) -> DataFrame:
+    def at(self, positions: Columns) -> DataFrame:
         """The rows at some positions, counted from 0. Only the ranges that hold one get sorted.
 
         A position may refer to ``total``, the size of the group. The result has that column, the
         position's name in ``position``, and in ``offset`` how far into a weighted row it lies.
         """
-        wanted = F.array(
-            *[
-                F.struct(F.lit(name).alias("position"), index.cast("bigint").alias("_index"))
-                for name, index in positions.items()
-            ]
-        )
 
-        def within(start: Column, end: Column) -> Column:
-            return F.filter(wanted, lambda one: (one["_index"] >= start) & (one["_index"] < end))
+        def holds_any(start: str, end: str) -> str:
+            return " OR ".join(f"{at} >= {start} AND {at} < {end}" for at in positions.values())
 
-        start, end = F.col("_start"), F.col("_end")
-        ranges = self._ranges().where(F.size(within(start, start + F.col("_size"))) > 0)
-        hits = F.inline(within(end - self._weight, end))
+        first = f"(_end - {self._weight})"
+        ranges = self._ranges().where(holds_any("_start", "_start + _size"))
+        offsets = {name: {"offset": f"bigint({at}) - {first}"} for name, at in positions.items()}
         columns = dict.fromkeys([*self.by, *self._columns, "total"])
-        offset = (F.col("_index") - (end - self._weight)).alias("offset")
-        return self._locate(ranges).select("*", hits).select(*columns, "position", offset)
+        return (
+            self._locate(ranges)
+            .where(holds_any(first, "_end"))
+            .selectExpr(*columns, one_row_each("position", offsets))
+            .where(f"`offset` >= 0 AND `offset` < {self._weight}")
+        )
 
     def _ranges(self) -> DataFrame:
-        sizes = self.rows.groupBy(*self.by, "_range").agg(F.sum(self._weight).alias("_size"))
-        group = Window.partitionBy(*self.by).orderBy("_range")
-        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return sizes.withColumns(
-            {
-                "_start": F.sum("_size").over(group) - F.col("_size"),
-                "total": F.sum("_size").over(whole),
-            }
+        sizes = aggregate(self.rows.groupBy(*self.by, "_range"), {"_size": f"sum({self._weight})"})
+        group = f"PARTITION BY {', '.join(self.by)}"
+        return sizes.selectExpr(
+            "*",
+            f"sum(_size) OVER ({group} ORDER BY _range) - _size AS _start",
+            f"sum(_size) OVER ({group}) AS total",
         )
 
     def _locate(self, ranges: DataFrame) -> DataFrame:
         keys = [*self.by, "_range"]
         in_range = Window.partitionBy(*keys).orderBy(*self._order)
-        so_far = F.sum(self._weight).over(in_range.rowsBetween(Window.unboundedPreceding, 0))
+        so_far = F.expr(f"sum({self._weight})").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
         return self.rows.join(ranges, keys).withColumn("_end", F.col("_start") + so_far)
 
 

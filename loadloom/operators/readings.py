@@ -8,35 +8,49 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.functions.clock import add_hours, add_minutes, midnight
+from loadloom.functions.clock import later, midnight
 from loadloom.functions.parsing import (
-    DECIMAL,
     compact_date,
     finite,
+    is_decimal,
     minute_of_day,
     normalize_time_label,
 )
-from loadloom.operators.shaping import aliased, one_row_each
+from loadloom.operators.shaping import aggregate, named, one_row_each
 
 QUARTERS_PER_HOUR = 4
 LINE_KEY = ("customer_id", "file_id", "line_no")
 
+# Aggregates of tallies: how many readings arrived, how many lack a load, and their span.
+READING_TOTALS = {
+    "rows_total": "sum(readings)",
+    "missing_rows": "sum(readings - observed_quarters)",
+    "start_timestamp": f"min({later('timestamp_hour', 'first_minute', 'minute')})",
+    "end_timestamp": f"max({later('timestamp_hour', 'last_minute', 'minute')})",
+}
+# The quarters of a tallied hour. Several meters can observe more than four.
+QUARTER_COUNTS = {
+    "observed_quarters": "int(observed_quarters)",
+    "missing_quarters": f"int(greatest({QUARTERS_PER_HOUR} - observed_quarters, 0))",
+}
+IS_TIMED = "timestamp_hour IS NOT NULL"
+
 # A line whose cells are all empty or short, unsigned decimals has no bad value to look for.
-_SOUND_CELLS = r"\A[^,]*+(?:,[0-9]{0,20}+(?:\.[0-9]++)?+)*+\z"
+_HAS_SOUND_CELLS = r"line_text RLIKE r'\A[^,]*+(?:,[0-9]{0,20}+(?:\.[0-9]++)?+)*+\z'"
 
 
 def quarter_hour_readings(lines: DataFrame, files: DataFrame) -> DataFrame:
     """One reading per line and header label. A bad date or label leaves it without a time."""
-    readings = _expand(_split_lines(lines, files), "slots", "slot_no").select(
+    readings = _expand(_split_lines(lines, files), "slots", "slot_no").selectExpr(
         *LINE_KEY,
         "slot_no",
-        add_minutes(F.col("day_start"), 60 * F.col("hour") + F.col("minute")).alias("reading_ts"),
-        _load(F.get("fields", "slot_no")).alias("load_kwh"),
+        f"{later('day_start', '60 * hour + minute', 'minute')} AS reading_ts",
+        f"{_load('get(fields, slot_no)')} AS load_kwh",
     )
-    return readings.withColumn("load_missing_original", F.col("load_kwh").isNull())
+    return readings.selectExpr("*", "load_kwh IS NULL AS load_missing_original")
 
 
 def hourly_tallies(
@@ -46,118 +60,75 @@ def hourly_tallies(
 
     ``load_kwh_hourly`` is null if no reading has a load, ``observed_quarters`` counts the loads,
     ``readings`` counts all, and ``first_minute`` and ``last_minute`` place them in the hour.
-    Readings without a time are tallied under a null hour.
+    Readings without a time are counted under a null hour, but their energy is not.
 
     However many meters a station has, its rows are spread over its hours here, and afterwards it
     has at most one row per hour of the calendar. That bounds every later per-station window.
     """
-    return (
-        line_hours(lines, files)
-        .groupBy(*by, "timestamp_hour")
-        .agg(
-            F.sum("load_kwh_hourly").alias("load_kwh_hourly"),
-            F.sum("observed_quarters").alias("observed_quarters"),
-            F.sum("readings").alias("readings"),
-            F.min("first_minute").alias("first_minute"),
-            F.max("last_minute").alias("last_minute"),
-        )
-    )
+    totals = {
+        "load_kwh_hourly": "sum(load_kwh_hourly)",
+        "observed_quarters": "sum(observed_quarters)",
+        "readings": "sum(readings)",
+        "first_minute": "min(first_minute)",
+        "last_minute": "max(last_minute)",
+    }
+    return aggregate(line_hours(lines, files).groupBy(*by, "timestamp_hour"), totals)
 
 
 def line_hours(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Partial tallies: up to four cells of one line and hour, added up without a shuffle."""
     groups = _expand(_split_lines(lines, files), "hour_groups", "slot_nos")
-    loads = {
-        f"load_{place}": _load(F.get("fields", F.get("slot_nos", place)))
-        for place in range(QUARTERS_PER_HOUR)
-    }
-    observed = sum(F.col(name).isNotNull().cast("int") for name in loads)
-    total = sum(F.coalesce(name, F.lit(0.0)) for name in loads)
-    return groups.withColumns(loads).select(
+    loads = {f"load{n}": _load(f"get(fields, get(slot_nos, {n}))") for n in range(QUARTERS_PER_HOUR)}
+    observed = " + ".join(f"int({load} IS NOT NULL)" for load in loads)
+    total = " + ".join(f"coalesce({load}, 0)" for load in loads)
+    hour = later("day_start", "hour", "hour")
+    return groups.selectExpr("*", f"{hour} AS timestamp_hour", *named(loads)).selectExpr(
         *LINE_KEY,
-        add_hours(F.col("day_start"), F.col("hour")).alias("timestamp_hour"),
-        F.when(observed > 0, total).alias("load_kwh_hourly"),
-        observed.alias("observed_quarters"),
-        F.size("slot_nos").alias("readings"),
+        "timestamp_hour",
+        f"if({IS_TIMED} AND {observed} > 0, {total}, NULL) AS load_kwh_hourly",
+        f"{observed} AS observed_quarters",
+        "size(slot_nos) AS readings",
         "first_minute",
         "last_minute",
     )
 
 
-def reading_totals() -> dict[str, Column]:
-    """Aggregates of tallies: how many readings arrived, how many lack a load, and their span."""
-    hour = F.col("timestamp_hour")
-    return {
-        "rows_total": F.sum("readings"),
-        "missing_rows": F.sum(F.col("readings") - F.col("observed_quarters")),
-        "start_timestamp": F.min(add_minutes(hour, F.col("first_minute"))),
-        "end_timestamp": F.max(add_minutes(hour, F.col("last_minute"))),
-    }
-
-
-def quarter_counts() -> dict[str, Column]:
-    """An hour's observed and missing quarters. Several meters can observe more than four."""
-    observed = F.col("observed_quarters").cast("int")
-    return {
-        "observed_quarters": observed,
-        "missing_quarters": F.greatest(QUARTERS_PER_HOUR - observed, F.lit(0)),
-    }
-
-
 def file_accounts(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Every file with the lines, readings, energy and time span that it delivered."""
-    timed = F.col("timestamp_hour").isNotNull()
-    totals = reading_totals()
     counts = {
-        "readings": totals["rows_total"],
-        "timed_readings": F.sum(F.when(timed, F.col("readings"))),
-        "observed_readings": F.sum(F.when(timed, F.col("observed_quarters"))),
+        "readings": "sum(readings)",
+        "timed_readings": f"sum(readings) FILTER (WHERE {IS_TIMED})",
+        "observed_readings": f"sum(observed_quarters) FILTER (WHERE {IS_TIMED})",
     }
-    delivered = (
-        line_hours(lines, files)
-        .groupBy("file_id")
-        .agg(
-            *aliased(counts),
-            F.sum(F.when(timed, F.col("load_kwh_hourly"))).alias("total_kwh"),
-            totals["start_timestamp"].alias("first_ts"),
-            totals["end_timestamp"].alias("last_ts"),
-        )
-    )
-    sizes = lines.groupBy("file_id").agg(F.count("*").alias("day_lines"))
+    content = {
+        "total_kwh": "sum(load_kwh_hourly)",
+        "first_ts": READING_TOTALS["start_timestamp"],
+        "last_ts": READING_TOTALS["end_timestamp"],
+    }
+    delivered = aggregate(line_hours(lines, files).groupBy("file_id"), counts | content)
+    sizes = aggregate(lines.groupBy("file_id"), {"day_lines": "count(*)"})
     accounts = files.join(sizes, "file_id", "left").join(delivered, "file_id", "left")
     return accounts.fillna(0, ["day_lines", *counts])
 
 
 def rejects(lines: DataFrame, files: DataFrame, participants: DataFrame) -> DataFrame:
     """Why lines are lost whole, and how many cells the other lines lose for each reason."""
-    slots, fields = F.col("slots"), F.col("fields")
-    labels, cells = F.size(slots), F.size(fields) - 1
-    bad_values = F.filter(
-        F.slice(fields, 2, labels), lambda cell: _load(cell).isNull() & (F.trim(cell) != "")
-    )
+    is_bad = f"cell -> trim(cell) != '' AND {_load('cell')} IS NULL"
+    bad_values = f"size(filter(slice(fields, 2, size(slots)), {is_bad}))"
     damage = {
-        "bad_label": F.col("bad_labels"),
-        "bad_value": F.when(~F.col("line_text").rlike(_SOUND_CELLS), F.size(bad_values)),
-        "short_line": labels - cells,
-        "surplus_fields": cells - labels,
+        "bad_label": "bad_labels",
+        "bad_value": f"if(slots IS NULL OR {_HAS_SOUND_CELLS}, 0, {bad_values})",
+        "short_line": "size(slots) + 1 - size(fields)",
+        "surplus_fields": "size(fields) - 1 - size(slots)",
     }
-    lost = F.when(slots.isNull(), "no_header").when(F.col("day_start").isNull(), "bad_date")
-    judged = _split_lines(lines, files, "left").select(
-        *LINE_KEY,
-        lost.alias("lost"),
-        *[F.when(lost.isNull(), count).alias(reason) for reason, count in damage.items()],
-    )
-    known = participants.select("customer_id", F.lit(True).alias("known"))
-    judged = judged.join(known, "customer_id", "left").withColumn(
-        "lost", F.when(F.col("known"), F.col("lost")).otherwise("no_metadata")
-    )
-    cases = {reason: {"cells": F.col(reason)} for reason in damage}
-    cases[None] = {"cells": F.lit(None).cast("int")}
-    applies = F.when(F.col("lost").isNull(), F.col("cells") > 0).otherwise(F.col("reason").isNull())
+    lost = "CASE WHEN slots IS NULL THEN 'no_header' WHEN day_start IS NULL THEN 'bad_date' END"
+    judged = _split_lines(lines, files, "left").selectExpr(*LINE_KEY, *named({"lost": lost, **damage}))
+    cases = {reason: {"cells": reason} for reason in damage} | {"lost": {"cells": "int(NULL)"}}
     return (
-        judged.select(*LINE_KEY, "lost", one_row_each("reason", cases))
-        .where(applies)
-        .select(*LINE_KEY, F.coalesce("lost", "reason").alias("reason"), "cells")
+        judged.join(participants.selectExpr("customer_id", "true AS known"), "customer_id", "left")
+        .selectExpr(*LINE_KEY, "if(known, lost, 'no_metadata') AS lost", one_row_each("reason", cases))
+        .where("if(lost IS NULL, cells > 0, reason = 'lost')")
+        .selectExpr(*LINE_KEY, "coalesce(lost, reason) AS reason", "cells")
     )
 
 
@@ -174,30 +145,27 @@ def _split_lines(lines: DataFrame, files: DataFrame, how: str = "inner") -> Data
     Files are joined by a digest of their header, so that the side that grows with the data stays
     narrow.
     """
-    headed = files.where(F.col("header_text").isNotNull())
-    layout_key = F.unhex(F.md5("header_text")).alias("layout_key")
-    slots = F.col("slots")
+    headed = files.where("header_text IS NOT NULL")
+    layout_key = "unhex(md5(header_text)) AS layout_key"
     layouts = (
         headed.select("header_text")
         .distinct()
-        .select(layout_key, _slots(F.col("header_text")).alias("slots"))
-        .withColumns(
-            {
-                "hour_groups": _hour_groups(slots),
-                "bad_labels": F.size(F.filter(slots["hour"], F.isnull)),
-            }
+        .selectExpr(layout_key, f"{_slots('header_text')} AS slots")
+        .selectExpr(
+            "*",
+            f"{_hour_groups('slots')} AS hour_groups",
+            "size(filter(slots, slot -> slot.hour IS NULL)) AS bad_labels",
         )
     )
-    text = F.col("line_text")
+    date = compact_date("substring_index(line_text, ',', 1)")
     return (
-        lines.join(headed.select("file_id", layout_key), "file_id", how)
+        lines.join(headed.selectExpr("file_id", layout_key), "file_id", how)
         .join(layouts, "layout_key", how)
-        .withColumns(
-            {
-                "fields": F.split(text, ","),
-                "day_start": midnight(compact_date(F.substring_index(text, ",", 1))),
-                "only_digits": ~text.rlike("[^0-9.,]"),
-            }
+        .selectExpr(
+            "*",
+            "split(line_text, ',') AS fields",
+            f"{midnight(date)} AS day_start",
+            "line_text NOT RLIKE '[^0-9.,]' AS only_digits",
         )
     )
 
@@ -205,46 +173,30 @@ def _split_lines(lines: DataFrame, files: DataFrame, how: str = "inner") -> Data
 def _expand(lines: DataFrame, layout: str, field: str) -> DataFrame:
     """One row per line and element of a layout array, in whose elements ``field`` is never null."""
     # From an inner expansion Spark infers a filter that would interpret the header of every file.
-    return lines.select("*", F.inline_outer(layout)).where(F.isnotnull(field))
+    return lines.selectExpr("*", f"inline_outer({layout})").where(f"{field} IS NOT NULL")
 
 
-def _slots(header: Column) -> Column:
+def _slots(header: str) -> str:
     """The position, hour and minute of each time label; the latter two null if it is no time."""
-    fields = F.split(header, ",")
-    labels = F.transform(F.slice(fields, 2, F.size(fields)), normalize_time_label)
-    return F.transform(
-        F.transform(labels, minute_of_day),
-        lambda minute, index: F.struct(
-            (index + 1).alias("slot_no"),
-            (minute / 60).cast("int").alias("hour"),
-            (minute % 60).alias("minute"),
-        ),
-    )
+    labels = f"filter(split({header}, ','), (field, place) -> place > 0)"
+    times = f"transform({labels}, label -> {normalize_time_label('label')})"
+    return f"""transform(
+        transform({times}, label -> {minute_of_day("label")}),
+        (m, place) -> struct(place + 1 AS slot_no, int(m / 60) AS hour, m % 60 AS minute))"""
 
 
-def _hour_groups(slots: Column) -> Column:
+def _hour_groups(slots: str) -> str:
     """A header's slots in groups of at most four that share an hour, or that all have none."""
-
-    def describe(group: Column) -> Column:
-        return F.struct(
-            group[0]["hour"].alias("hour"),
-            group["slot_no"].alias("slot_nos"),
-            F.array_min(group["minute"]).alias("first_minute"),
-            F.array_max(group["minute"]).alias("last_minute"),
-        )
-
-    def in_fours(shared: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size(shared), F.lit(QUARTERS_PER_HOUR))
-        return F.transform(starts, lambda start: F.slice(shared, start, QUARTERS_PER_HOUR))
-
-    by_hour = F.transform(
-        F.array_distinct(slots["hour"]),
-        lambda hour: F.filter(slots, lambda slot: slot["hour"].eqNullSafe(hour)),
-    )
-    return F.transform(F.flatten(F.transform(by_hour, in_fours)), describe)
+    by_hour = f"transform(array_distinct({slots}.hour), h -> filter({slots}, s -> s.hour <=> h))"
+    in_fours = f"""transform({by_hour}, shared -> transform(
+        sequence(1, size(shared), {QUARTERS_PER_HOUR}),
+        place -> slice(shared, place, {QUARTERS_PER_HOUR})))"""
+    return f"""transform(flatten({in_fours}), four -> struct(
+        four[0].hour AS hour, four.slot_no AS slot_nos,
+        array_min(four.minute) AS first_minute, array_max(four.minute) AS last_minute))"""
 
 
-def _load(cell: Column) -> Column:
+def _load(cell: str) -> str:
     """``number`` of a cell, spared the pattern where it is idle or its line has only digits."""
-    is_number = (cell != "") & (F.col("only_digits") | cell.rlike(DECIMAL))
-    return F.when(cell == "0", 0.0).when(is_number, finite(cell.try_cast("double")))
+    return f"""CASE WHEN {cell} = '0' THEN 0 WHEN {cell} = '' THEN NULL
+        WHEN only_digits OR {is_decimal(cell)} THEN {finite(f"try_cast({cell} AS double)")} END"""

@@ -1,57 +1,90 @@
-"""Giving reports their fixed shape, so that an empty group still has its row."""
+"""Naming computed columns, and giving reports a fixed shape in which empty groups keep their row."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from loadloom.functions.literals import literal
 from loadloom.schemas import Schema
 from loadloom.sources.tables import literal_table
 
 WHOLE_FLEET = "all"
 
-Cases = Mapping[object, Mapping[str, Column]]
+# SQL expressions by column name.
+Columns = Mapping[str, str]
+# The columns of each row of a report, by the row's label.
+Cases = Mapping[str | int, Columns]
 
 
-def aliased(columns: Mapping[str, Column]) -> list[Column]:
-    """The columns under their names."""
-    return [column.alias(name) for name, column in columns.items()]
+def named(columns: Columns) -> list[str]:
+    """The expressions with their names, as ``selectExpr`` takes them."""
+    return [f"{expression} AS `{name}`" for name, expression in columns.items()]
 
 
-def _as_array(label: str, cases: Cases) -> Column:
-    return F.array(
-        *[F.struct(F.lit(case).alias(label), *aliased(columns)) for case, columns in cases.items()]
-    )
+def derive(rows: DataFrame, columns: Columns) -> DataFrame:
+    """Add or replace columns. All expressions see the rows as they were before."""
+    return rows.withColumns({name: F.expr(expression) for name, expression in columns.items()})
 
 
-def one_row_each(label: str, cases: Cases) -> Column:
-    """Expand a row into one per case, with the case in ``label`` and that case's columns."""
-    return F.inline(_as_array(label, cases))
+def conform(rows: DataFrame, names: Iterable[str], derived: Columns) -> DataFrame:
+    """Exactly the named columns, in order: computed if they are in ``derived``, else kept."""
+    return rows.selectExpr(*named({name: derived.get(name, name) for name in names}))
+
+
+def stack(tables: Mapping[str | int, DataFrame], label: str) -> DataFrame:
+    """Several tables as one, with each one's name in ``label``. Columns are matched by name."""
+    parts = [table.selectExpr(f"{literal(name)} AS {label}", "*") for name, table in tables.items()]
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+
+
+def aggregate(rows: DataFrame | GroupedData, measures: Columns) -> DataFrame:
+    """Aggregate a table or its groups."""
+    return rows.agg(*map(F.expr, named(measures)))
+
+
+def one_row_each(label: str, cases: Cases) -> str:
+    """A generator that makes one row per case, with the case in ``label`` and its columns."""
+    return f"inline({_as_array(label, cases)})"
 
 
 def aggregate_cases(rows: DataFrame, label: str, cases: Cases) -> DataFrame:
     """One row of aggregates per case, all from a single pass, even if there are no rows."""
-    return rows.agg(_as_array(label, cases).alias("cases")).select(F.inline("cases"))
+    return rows.selectExpr(f"{_as_array(label, cases)} AS cases").selectExpr("inline(cases)")
+
+
+def by_segment(rows: DataFrame, segments: Columns, name: str = "segment") -> DataFrame:
+    """Every row once per ``dimension``, with the segment that it belongs to in that dimension."""
+    cases = {dimension: {name: segment} for dimension, segment in segments.items()}
+    return rows.selectExpr("*", one_row_each("dimension", cases))
+
+
+def by_hour_and_weekday(hours: DataFrame) -> GroupedData:
+    """Group every row twice, as ``dimension`` and ``slot``: by hour of day and by day of week."""
+    slots = {"hour": "hour(timestamp_hour)", "day_of_week": "weekday(timestamp_hour)"}
+    return by_segment(hours, slots, "slot").groupBy("dimension", "slot")
+
+
+def fleet_and(category: str) -> str:
+    """A generator of the segment 'all' and, unless it is null, that of the row's category."""
+    return f"explode(slice(array('{WHOLE_FLEET}', {category}), 1, nvl2({category}, 2, 1))) AS segment"
 
 
 def fill_grid(
     found: DataFrame, grid: Sequence[Sequence], schema: Schema, zero: Sequence[str]
 ) -> DataFrame:
-    """One row per cell of a fixed grid. Cells that ``found`` lacks get 0 in ``zero``, else null."""
-    keys = [name for name in schema if name in found.columns]
-    cells = literal_table(found.sparkSession, grid, schema).join(found, keys, "left")
-    return cells.fillna(0, zero).select(*dict.fromkeys([*schema, *found.columns]))
+    """One row per cell of a fixed grid. Cells that ``found`` lacks get 0 in ``zero``, else null.
 
-
-def fleet_and(category: str) -> Column:
-    """Expand a row into the segment 'all' and, unless it is null, that of its category."""
-    return F.explode(F.array_compact(F.array(F.lit(WHOLE_FLEET), category))).alias("segment")
+    ``found`` must be an aggregate by the grid's keys, which is what bounds its broadcast.
+    """
+    keys = [name for name in schema if name in found.columns]
+    cells = literal_table(found.sparkSession, grid, schema).join(F.broadcast(found), keys, "left")
+    return conform(cells, [*schema, *found.columns], {name: f"coalesce({name}, 0)" for name in zero})
 
 
-def by_hour_and_weekday(hours: DataFrame) -> GroupedData:
-    """Group every row twice, as ``dimension`` and ``slot``: by hour of day and by day of week."""
-    time = F.col("timestamp_hour")
-    slots = {"hour": {"slot": F.hour(time)}, "day_of_week": {"slot": F.weekday(time)}}
-    return hours.select("*", one_row_each("dimension", slots)).groupBy("dimension", "slot")
+def _as_array(label: str, cases: Cases) -> str:
+    rows = (", ".join(named({label: literal(case), **row})) for case, row in cases.items())
+    return "array(" + ", ".join(f"struct({row})" for row in rows) + ")"

@@ -6,32 +6,40 @@ comparison. The table is never sorted as a whole, and its storage has no effect
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loadloom.functions.binning import LEVELS, demand_level
 from loadloom.functions.clock import wall_clock
+from loadloom.functions.literals import literal
 from loadloom.operators.ordering import Ordered
-from loadloom.operators.shaping import fill_grid
+from loadloom.operators.shaping import aggregate, derive, fill_grid, named
 from loadloom.schemas import KEY
 from loadloom.settings import DEFAULTS, Settings
 
 SPLITS = ("fit", "validation", "test")
 
 _ROWS_PER_DRAW_BUCKET = 4096
+# Up to so many keys are put in order by a single top-k step.
+_SORTABLE_ROWS = 100_000
 
 
-def is_training(settings: Settings = DEFAULTS) -> Column:
+def is_training(settings: Settings = DEFAULTS) -> str:
     """Whether an hour lies before the test period."""
-    return F.col("timestamp_hour") < wall_clock(settings.test_start)
+    return f"(timestamp_hour < {wall_clock(settings.test_start)})"
 
 
-def train_or_test(settings: Settings = DEFAULTS) -> Column:
-    """An hour's period, as ``split_name``."""
-    return F.when(is_training(settings), "train").otherwise("test").alias("split_name")
+def is_test(settings: Settings = DEFAULTS) -> str:
+    """Whether an hour lies in the test period."""
+    return f"(NOT {is_training(settings)})"
+
+
+def train_or_test(settings: Settings = DEFAULTS) -> str:
+    """The name of an hour's period."""
+    return f"if({is_training(settings)}, 'train', 'test')"
 
 
 def model_splits(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -40,13 +48,10 @@ def model_splits(features: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     The first nine tenths of the training rows are 'fit' and the rest 'validation', in order of
     station and time, or of time and station if the settings say so.
     """
-    station, hour = map(F.col, KEY)
-    order = [hour, station] if settings.validate_by_time else [station, hour]
-    is_fit = _comes_before(
-        features.where(is_training(settings)), order, lambda total: F.floor(total * 9 / 10)
-    )
-    split = F.when(~is_training(settings), "test").when(is_fit, "fit").otherwise("validation")
-    return features.withColumns({"split_name": split, "demand_level": demand_level(F.col("target"))})
+    order = KEY[::-1] if settings.validate_by_time else KEY
+    is_fit = _comes_before(features.where(is_training(settings)), order, "9 * total div 10")
+    split = f"CASE WHEN {is_test(settings)} THEN 'test' WHEN {is_fit} THEN 'fit' ELSE 'validation' END"
+    return derive(features, {"split_name": split, "demand_level": demand_level("target")})
 
 
 def tuning_sample(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -54,69 +59,72 @@ def tuning_sample(features: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
     The half with the lowest hashes of key and seed is drawn.
     """
-    training = features.where(is_training(settings))
-    draw = _draw(settings.seed)
+    training, draw = features.where(is_training(settings)), _draw(settings.seed)
     bucket_bits = max((training.count() // _ROWS_PER_DRAW_BUCKET).bit_length(), 1)
-    order = [F.shiftright(draw, 64 - bucket_bits), draw, *map(F.col, KEY)]
-    drawn = _comes_before(training, order, lambda total: F.floor(total / 2))
-    return model_splits(training.where(drawn), settings)
+    order = [f"shiftright({draw}, {64 - bucket_bits})", draw, *KEY]
+    return model_splits(training.where(_comes_before(training, order, "total div 2")), settings)
 
 
 def sample_rows(rows: DataFrame, n: int, seed: int = DEFAULTS.seed) -> DataFrame:
     """A repeatable, uniform sample of up to ``n`` station hours."""
-    return rows.orderBy(_draw(seed), *KEY).limit(n)
+    return rows.orderBy(F.expr(_draw(seed)), *KEY).limit(n)
 
 
 def period_sizes(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Rows, share and time range of the training and the test period."""
-    found = features.groupBy(train_or_test(settings)).agg(
-        F.count("*").alias("hours"),
-        F.min("timestamp_hour").alias("first_hour"),
-        F.max("timestamp_hour").alias("last_hour"),
-    )
-    both = fill_grid(found, [("train",), ("test",)], {"split_name": "string"}, ["hours"])
-    return both.withColumn("share", F.try_divide("hours", F.sum("hours").over(Window.partitionBy())))
+    """Two rows: the size, time range and share of the training and the test period."""
+    measures = {
+        "hours": "count(*)",
+        "first_hour": "min(timestamp_hour)",
+        "last_hour": "max(timestamp_hour)",
+    }
+    periods = derive(features, {"split_name": train_or_test(settings)}).groupBy("split_name")
+    grid = [("train",), ("test",)]
+    both = fill_grid(aggregate(periods, measures), grid, {"split_name": "string"}, ["hours"])
+    return both.selectExpr("*", "try_divide(hours, sum(hours) OVER ()) AS share")
 
 
 def class_balance(splits: DataFrame) -> DataFrame:
     """Rows per split and demand level, and the weights that even out the levels in fitting."""
-    cells = fill_grid(
-        splits.groupBy("split_name", "demand_level").agg(F.count("*").alias("hours")),
-        list(product(SPLITS, LEVELS)),
-        {"split_name": "string", "demand_level": "int"},
-        ["hours"],
-    )
-    cells = cells.withColumn("split_hours", F.sum("hours").over(Window.partitionBy("split_name")))
-    weight = F.try_divide("split_hours", len(LEVELS) * cells.hours)
-    fit_weight = F.max(F.when(cells.split_name == "fit", weight))
-    return cells.withColumns(
-        {
-            "share": F.try_divide("hours", "split_hours"),
-            "class_weight": fit_weight.over(Window.partitionBy("demand_level")),
-        }
+    schema = {"split_name": "string", "demand_level": "int"}
+    found = aggregate(splits.groupBy(*schema), {"hours": "count(*)"})
+    weight = f"if(split_name = 'fit', try_divide(split_hours, {len(LEVELS)} * hours), NULL)"
+    return (
+        fill_grid(found, list(product(SPLITS, LEVELS)), schema, ["hours"])
+        .selectExpr("*", "sum(hours) OVER (PARTITION BY split_name) AS split_hours")
+        .selectExpr(
+            "*",
+            "try_divide(hours, split_hours) AS share",
+            f"max({weight}) OVER (PARTITION BY demand_level) AS class_weight",
+        )
     )
 
 
-def _draw(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), *KEY)
+def _draw(seed: int) -> str:
+    return f"xxhash64({literal(seed)}, {', '.join(KEY)})"
 
 
-def _comes_before(
-    rows: DataFrame, order: Sequence[Column], position: Callable[[Column], Column]
-) -> Column:
-    """A condition that holds for the first ``position(total)`` rows in an order without ties.
+def _comes_before(rows: DataFrame, order: Sequence[str], count: str) -> str:
+    """A condition that holds for the first rows in an order without ties.
 
-    Rows are counted per value of the first column to find the group that holds the boundary. Only
-    that group is then put in order.
+    ``count`` says for how many, in terms of their ``total``. Rows are counted per value of the
+    first column to find the group that holds the boundary. Only that group is then put in order.
     """
-    keys = rows.select(*[column.alias(f"key{place}") for place, column in enumerate(order)])
+    keys = rows.selectExpr(*named({f"key{place}": key for place, key in enumerate(order)}))
     groups = Ordered(keys.groupBy("key0").count(), ["key0"], weight="count")
-    found = groups.at({"boundary": position(F.col("total"))}).collect()
-    if not found:
-        return F.lit(False)
-    (group,) = found
-    kinds = [kind for _, kind in keys.dtypes]
-    members = keys.where(keys.key0 == F.lit(str(group.key0)).cast(kinds[0]))
-    (boundary,) = Ordered(members, keys.columns).at({"boundary": F.lit(group.offset)}).collect()
-    limit = [F.lit(str(boundary[name])).cast(kind) for name, kind in keys.dtypes]
-    return F.struct(*order).cast(keys.schema) < F.struct(*limit).cast(keys.schema)
+    group = groups.at({"boundary": count}).first()
+    if group is None:
+        return "false"
+
+    def value(row: Row, name: str) -> str:
+        return f"cast({literal(str(row[name]))} AS {dict(keys.dtypes)[name]})"
+
+    members = keys.where(f"key0 = {value(group, 'key0')}")
+    if group["count"] <= _SORTABLE_ROWS:
+        boundary = members.orderBy(*keys.columns).offset(group.offset).first()
+    else:
+        boundary = Ordered(members, keys.columns).at({"boundary": literal(group.offset)}).first()
+    condition = "false"
+    for key, name in reversed(list(zip(order, keys.columns, strict=True))):
+        limit = value(boundary, name)
+        condition = f"({key} < {limit} OR {key} = {limit} AND {condition})"
+    return condition

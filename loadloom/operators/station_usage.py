@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadloom.functions.literals import literal
 from loadloom.operators.ordering import top_rows
-from loadloom.operators.shaping import WHOLE_FLEET, aggregate_cases, one_row_each
+from loadloom.operators.shaping import WHOLE_FLEET, aggregate, aggregate_cases, by_segment, stack
 from loadloom.operators.statistics import BOX, Distribution, pearson, sample_std, summary_columns
 
 _SHOWN_ATTRIBUTES = (
@@ -21,20 +22,16 @@ _SHOWN_ATTRIBUTES = (
 
 def station_stats(baseline: DataFrame, low_use_below_kwh: float = 1.0) -> DataFrame:
     """Each station's normal load next to its attributes, with mostly idle stations marked."""
-    load = F.col("load_kwh_clean")
     measures = {
-        "obs_hours": F.count("*"),
-        "mean_kwh": F.avg(load),
-        "median_kwh": F.median(load),
-        "std_kwh": sample_std(load),
-        "max_kwh": F.max(load),
-        "low_use": F.avg(load) < low_use_below_kwh,
+        "obs_hours": "count(*)",
+        "mean_kwh": "avg(load_kwh_clean)",
+        "median_kwh": "median(load_kwh_clean)",
+        "std_kwh": sample_std("load_kwh_clean"),
+        "max_kwh": "max(load_kwh_clean)",
+        "low_use": f"avg(load_kwh_clean) < {literal(low_use_below_kwh)}",
     }
-    return (
-        baseline.groupBy("customer_id", *_SHOWN_ATTRIBUTES)
-        .agg(*[measure.alias(name) for name, measure in measures.items()])
-        .select("customer_id", *measures, *_SHOWN_ATTRIBUTES)
-    )
+    stats = aggregate(baseline.groupBy("customer_id", *_SHOWN_ATTRIBUTES), measures)
+    return stats.selectExpr("customer_id", *measures, *_SHOWN_ATTRIBUTES)
 
 
 def station_ranking(stats: DataFrame, n: int = 10) -> DataFrame:
@@ -49,34 +46,28 @@ def station_ranking(stats: DataFrame, n: int = 10) -> DataFrame:
         "city",
         "contract_power_kw",
     )
-    top, bottom = (
-        top_rows(shown, [order, "customer_id"], n, "station_rank").select(
-            F.lit(side).alias("side"), "*"
-        )
-        for side, order in (("top", F.desc("mean_kwh")), ("bottom", F.asc("mean_kwh")))
-    )
-    return top.unionByName(bottom)
+    orders = {"top": F.desc("mean_kwh"), "bottom": F.asc("mean_kwh")}
+    sides = {
+        side: top_rows(shown, [order, "customer_id"], n, "station_rank")
+        for side, order in orders.items()
+    }
+    return stack(sides, "side")
 
 
 def station_group_spread(stats: DataFrame) -> DataFrame:
     """The spread of station means in the fleet, in each business type and in each city."""
-    segments = {
-        WHOLE_FLEET: F.lit(WHOLE_FLEET),
-        "business_type": F.col("business_type"),
-        "city": F.col("city"),
-    }
-    cases = {dimension: {"segment": segment} for dimension, segment in segments.items()}
-    members = stats.select("mean_kwh", one_row_each("dimension", cases)).dropna(subset="segment")
+    segments = {WHOLE_FLEET: literal(WHOLE_FLEET), "business_type": "business_type", "city": "city"}
+    members = by_segment(stats, segments).dropna(subset="segment")
     described = Distribution(members, "mean_kwh", ["dimension", "segment"]).describe()
-    return described.select(
-        "dimension", "segment", F.col("rows").alias("stations"), *summary_columns("kwh"), *BOX
+    return described.selectExpr(
+        "dimension", "segment", "n AS stations", *summary_columns("kwh"), *BOX
     )
 
 
 def capacity_correlation(stats: DataFrame) -> DataFrame:
     """How a station's mean load goes with its contracted power and its number of chargers."""
     cases = {
-        name: {"stations": F.count(name), "pearson_r": pearson(F.col(name), F.col("mean_kwh"))}
+        name: {"stations": f"count({name})", "pearson_r": pearson(name, "mean_kwh")}
         for name in ("contract_power_kw", "total_quantity")
     }
     return aggregate_cases(stats, "attribute", cases)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from loadloom.functions.binning import holds
 from loadloom.functions.parsing import typed
 from loadloom.functions.text import strip_space, title_case
+from loadloom.operators.shaping import aggregate, derive
 from loadloom.schemas import LOCATION_ATTRIBUTES, PARTICIPANT_ATTRIBUTES, Schema
 
 CATEGORIES = (
@@ -18,6 +19,9 @@ CATEGORIES = (
     "city",
 )
 
+# A tariff that only mentions the word later on is not residential.
+IS_RESIDENTIAL = holds(f"{strip_space('contract_type')} RLIKE '(?i)^residential'")
+
 
 def station_metadata(participants: DataFrame, locations: DataFrame) -> DataFrame:
     """Every participant with its location, if it has one. Text is kept as it was typed.
@@ -32,24 +36,13 @@ def station_metadata(participants: DataFrame, locations: DataFrame) -> DataFrame
 
 def standardise_categories(stations: DataFrame) -> DataFrame:
     """Trim and title-case the categories, so that different spellings of one fall together."""
-    return stations.withColumns({name: title_case(strip_space(F.col(name))) for name in CATEGORIES})
-
-
-def is_residential(contract_type: Column) -> Column:
-    """Whether the tariff is residential. One that only mentions the word later on is not."""
-    return F.coalesce(contract_type.rlike(r"(?i)\A\p{IsWhite_Space}*residential"), F.lit(False))
+    return derive(stations, {name: title_case(strip_space(name)) for name in CATEGORIES})
 
 
 def _one_row_per_station(sheet: DataFrame, attributes: Schema, name: str) -> DataFrame:
-    station = F.col("customer_id")
-    no_id = F.raise_error(f"The {name} sheet has a row without a numeric station id")
-    rows = (
-        sheet.withColumn("customer_id", F.coalesce(station, no_id))
-        .groupBy(station)
-        .agg(F.count("*").alias("copies"), *[F.max(column).alias(column) for column in attributes])
-    )
-    repeated = F.format_string(f"The {name} sheet repeats station %d", station)
-    sound = F.assert_true(rows.copies == 1, repeated).isNull()
-    return rows.where(sound).select(
-        station, *[typed(F.col(column), kind).alias(column) for column, kind in attributes.items()]
-    )
+    no_id = f"raise_error('The {name} sheet has a row without a numeric station id')"
+    repeated = f"raise_error('The {name} sheet repeats station ' || customer_id)"
+    identified = sheet.selectExpr(f"coalesce(customer_id, {no_id}) AS customer_id", *attributes)
+    cells = {column: f"max({typed(column, kind)})" for column, kind in attributes.items()}
+    stations = aggregate(identified.groupBy("customer_id"), {"copies": "count(*)", **cells})
+    return stations.where(f"if(copies = 1, true, {repeated})").drop("copies")

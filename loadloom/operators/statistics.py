@@ -7,65 +7,62 @@ one station, but not a fleet, so quantiles are selected from sorted ranges here.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from loadloom.functions.binning import clip
+from loadloom.functions.literals import literal
 from loadloom.operators.ordering import Ordered
-from loadloom.operators.shaping import aliased
+from loadloom.operators.shaping import aggregate, derive, named
 from loadloom.sources.storage import materialize
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 SUMMARY = ("mean", "std", "min", *QUARTILES, "max")
 BOX = ("whisker_low", "whisker_high", "beyond_whiskers")
-FENCE_IQRS = 1.5
 
-_COUNTS = ("rows", "zeros", "negatives", "beyond_whiskers")
+_COUNTS = ("n", "zeros", "negatives", "beyond_whiskers")
+_FENCED = "value BETWEEN q25 - 1.5 * (q75 - q25) AND q75 + 1.5 * (q75 - q25)"
 
 
-def summary_columns(unit: str) -> list[Column]:
+def summary_columns(unit: str) -> list[str]:
     """The usual seven statistics of ``Distribution.describe``, named like ``mean_kwh``."""
-    return [F.col(name).alias(f"{name}_{unit}") for name in SUMMARY]
+    return [f"{name} AS {name}_{unit}" for name in SUMMARY]
 
 
-def sample_std(value: Column) -> Column:
-    """The sample standard deviation; exactly 0 for equal values, however tasks share them."""
-    return F.stddev_samp(value) * (F.min(value) < F.max(value)).cast("int")
+def varies(value: str) -> str:
+    """An aggregate: whether the values differ. A computed variance is not exactly 0 if not."""
+    return f"(min({value}) < max({value}))"
 
 
-def pearson(left: Column, right: Column) -> Column:
-    """Pearson's r over the rows that have both values; null if either is constant on them."""
-    left, right = F.when(right.isNotNull(), left), F.when(left.isNotNull(), right)
-    scale = F.stddev_pop(left) * F.stddev_pop(right)
-    varies = (F.min(left) < F.max(left)) & (F.min(right) < F.max(right))
-    return F.when(varies, clip(F.try_divide(F.covar_pop(left, right), scale), -1.0, 1.0))
+def sample_std(value: str) -> str:
+    """An aggregate: the sample standard deviation, which is exactly 0 for equal values."""
+    return f"(stddev_samp({value}) * int({varies(value)}))"
+
+
+def pearson(left: str, right: str) -> str:
+    """An aggregate: Pearson's r over the rows with both values; null if either is constant."""
+    left, right = f"nvl2({right}, {left}, NULL)", f"nvl2({left}, {right}, NULL)"
+    r = f"try_divide(covar_pop({left}, {right}), stddev_pop({left}) * stddev_pop({right}))"
+    return f"if({varies(left)} AND {varies(right)}, {clip(r, -1, 1)}, NULL)"
 
 
 def count_values(
-    rows: DataFrame, value: Column | str, by: Sequence[str] = (), weight: str | None = None
+    rows: DataFrame, value: str, by: Sequence[str] = (), weight: str = "1"
 ) -> DataFrame:
     """How often each non-null ``value`` occurs per group, as ``weight``."""
-    value = F.col(value) if isinstance(value, str) else value
-    groups = rows.where(value.isNotNull()).groupBy(*by, value.cast("double").alias("value"))
-    return groups.agg((F.sum(weight) if weight else F.count("*")).alias("weight"))
+    values = rows.selectExpr(*by, f"double({value}) AS value", f"{weight} AS weight")
+    known = values.where("value IS NOT NULL")
+    return aggregate(known.groupBy(*by, "value"), {"weight": "sum(weight)"})
 
 
 class Distribution:
-    """The values of one numeric column, per group. Without groups, results have exactly one row.
+    """The values of a numeric expression, per group. Without groups, results have exactly one row.
 
     Equal values are counted before they are shuffled, so the many idle hours cause no skew.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        value: Column | str,
-        by: Sequence[str] = (),
-        weight: str | None = None,
-    ):
-        """A row with a ``weight`` stands for so many rows."""
+    def __init__(self, rows: DataFrame, value: str, by: Sequence[str] = (), weight: str = "1"):
+        """A row stands for as many rows as its ``weight``."""
         self._by = list(by)
         self._sorted = Ordered(count_values(rows, value, by, weight), ["value"], by, "weight")
 
@@ -74,100 +71,86 @@ class Distribution:
         return self._finish(self._quantiles(probabilities))
 
     def describe(self, probabilities: Mapping[str, float] | None = None) -> DataFrame:
-        """``rows``, ``zeros``, ``negatives``, ``skewness``, SUMMARY, BOX and further quantiles.
+        """``n``, ``zeros``, ``negatives``, ``skewness``, SUMMARY, BOX and further quantiles.
 
         Whiskers are the outermost values within 1.5 interquartile ranges of the quartiles.
         Skewness is bias-adjusted.
         """
         quantiles = self._quantiles({**QUARTILES, **(probabilities or {})})
-        value, weight = F.col("value"), F.col("weight")
-        reach = FENCE_IQRS * (F.col("q75") - F.col("q25"))
-        fenced = value.between(F.col("q25") - reach, F.col("q75") + reach)
         # The median is within one deviation of the mean, so sums around it do not cancel.
-        offset = value - F.col("median")
-        sums = {
-            "rows": F.sum(weight),
-            "zeros": F.sum(F.when(value == 0, weight).otherwise(0)),
-            "negatives": F.sum(F.when(value < 0, weight).otherwise(0)),
-            "min": F.min(value),
-            "max": F.max(value),
-            "whisker_low": F.min(F.when(fenced, value)),
-            "whisker_high": F.max(F.when(fenced, value)),
-            "beyond_whiskers": F.sum(F.when(fenced, 0).otherwise(weight)),
-            **{f"_power{k}": F.sum(weight * offset**k) / F.sum(weight) for k in (1, 2, 3)},
+        powers = {f"m{k}": f"sum(weight * pow(value - median, {k})) / sum(weight)" for k in (1, 2, 3)}
+        measures = {
+            "n": "sum(weight)",
+            "zeros": "sum(if(value = 0, weight, 0))",
+            "negatives": "sum(if(value < 0, weight, 0))",
+            "min": "min(value)",
+            "max": "max(value)",
+            "whisker_low": f"min(value) FILTER (WHERE {_FENCED})",
+            "whisker_high": f"max(value) FILTER (WHERE {_FENCED})",
+            "beyond_whiskers": f"sum(if({_FENCED}, 0, weight))",
+        }
+        variance = "(m2 - m1 * m1)"
+        skewness = f"try_divide(m3 - 3 * m1 * m2 + 2 * pow(m1, 3), pow({variance}, 1.5))"
+        moments = {
+            "mean": "median + m1",
+            "std": f"if(n > 1, sqrt({variance} * n / (n - 1)), NULL)",
+            "skewness": f"if(n > 2, nvl({skewness}, 0) * sqrt(double(n) * (n - 1)) / (n - 2), NULL)",
         }
         groups = self._sorted.rows.join(quantiles, self._sorted.by).groupBy(*quantiles.columns)
-        described = groups.agg(*aliased(sums)).withColumns(_moments())
-        return self._finish(described.drop("_power1", "_power2", "_power3"))
+        return self._finish(derive(aggregate(groups, measures | powers), moments).drop(*powers))
 
     def histogram(self, bins: int) -> DataFrame:
         """An equal-width histogram per group; see the function ``histogram``."""
-        return histogram(self._sorted.rows, self._sorted.by, F.lit(bins)).drop("_whole")
+        return histogram(self._sorted.rows, self._sorted.by, str(bins)).drop("_whole")
 
     def _quantiles(self, probabilities: Mapping[str, float]) -> DataFrame:
         positions, quantiles = {}, {}
         for name, probability in probabilities.items():
-            position = probability * (F.col("total") - 1)
-            positions |= {f"{name} below": F.floor(position), f"{name} above": F.ceil(position)}
+            at = f"({literal(float(probability))} * (total - 1))"
+            positions |= {f"{name} floor": f"floor({at})", f"{name} ceil": f"ceil({at})"}
             below, above = (
-                F.max(F.when(F.col("position") == f"{name} {side}", F.col("value")))
-                for side in ("below", "above")
+                f"max(value) FILTER (WHERE position = '{name} {side}')" for side in ("floor", "ceil")
             )
-            quantiles[name] = below + (above - below) * (position % 1)
+            quantiles[name] = f"{below} + ({above} - {below}) * ({at} % 1)"
         neighbours = self._sorted.at(positions).groupBy(*self._sorted.by, "total")
-        return neighbours.agg(*aliased(quantiles)).drop("total")
+        return aggregate(neighbours, quantiles).drop("total")
 
     def _finish(self, groups: DataFrame) -> DataFrame:
         if self._by:
             return groups
-        names = [name for name in groups.columns if name not in self._sorted.by]
-        only = groups.agg(*[F.max(name).alias(name) for name in names])
-        return only.fillna(0, [name for name in names if name in _COUNTS])
-
-
-def _moments() -> dict[str, Column]:
-    """Mean, deviation and skewness from the mean powers of the distance to the median."""
-    n = F.col("rows").cast("double")
-    first, second, third = (F.col(f"_power{k}") for k in (1, 2, 3))
-    variance = second - first**2
-    asymmetry = third - 3 * first * second + 2 * first**3
-    adjusted = F.try_divide(asymmetry, variance**1.5) * F.sqrt(n * (n - 1)) / (n - 2)
-    return {
-        "mean": F.col("median") + first,
-        "std": F.when(n > 1, F.sqrt(variance * n / (n - 1))),
-        "skewness": F.when(n > 2, F.coalesce(adjusted, F.lit(0.0))),
-    }
-
-
-def histogram(counts: DataFrame, by: Sequence[str], bins: Column) -> DataFrame:
-    """Equal-width bins from each group's minimum to its maximum, empty bins included.
-
-    ``counts`` is a stored result of ``count_values``, since it is read twice. A value on an edge
-    goes up, except for the maximum. If all values are equal, the bins span one unit around them.
+        only = {name: f"max({name})" for name in groups.columns if name not in self._sorted.by}
+        only |= {name: f"coalesce(max({name}), 0)" for name in _COUNTS if name in only}
+        return groups.selectExpr(*named(only))
+
+
+def histogram(counts: DataFrame, by: Sequence[str], bins: str) -> DataFrame:
+    """Equal-width bins from each group's minimum to its maximum, with their ``hours``.
+
+    ``counts`` is a stored result of ``count_values``, since it is read twice. Empty bins are listed.
+    A value on an edge goes up, except for the maximum. If all values are equal, the bins span one
+    unit around them.
     """
-    value, low, high, size = F.col("value"), F.col("low"), F.col("high"), F.col("size")
-    margin = F.when(F.min(value) == F.max(value), 0.5).otherwise(0.0)
-    extents = counts.groupBy(*by).agg(
-        (F.min(value) - margin).alias("low"),
-        (F.max(value) + margin).alias("high"),
-        F.max(bins).alias("size"),
-        F.sum("weight").alias("total"),
-    )
-    bin_no = F.least(F.floor(F.try_divide(size * (value - low), high - low)), size - 1)
-    filled = (
-        counts.join(extents, list(by))
-        .groupBy(*by, bin_no.cast("int").alias("bin_no"))
-        .agg(F.sum("weight").alias("rows"))
+    margin = f"if({varies('value')}, 0, 0.5)"
+    extents = aggregate(
+        counts.groupBy(*by),
+        {
+            "low": f"min(value) - {margin}",
+            "high": f"max(value) + {margin}",
+            "size": f"max({bins})",
+            "total": "sum(weight)",
+        },
     )
-    every_bin = extents.withColumn("bin_no", F.explode(F.sequence(F.lit(0), size - 1)))
-    rows = F.coalesce("rows", F.lit(0))
-    return every_bin.join(filled, [*by, "bin_no"], "left").select(
+    bin_no = "int(least(floor(try_divide(size * (value - low), high - low)), size - 1))"
+    binned = derive(counts.join(extents, list(by)), {"bin_no": bin_no})
+    filled = aggregate(binned.groupBy(*by, "bin_no"), {"hours": "sum(weight)"})
+    every_bin = extents.selectExpr("*", "explode(sequence(0, size - 1)) AS bin_no")
+    return every_bin.join(filled, [*by, "bin_no"], "left").selectExpr(
         *by,
         "bin_no",
-        (low + (high - low) * F.col("bin_no") / size).alias("bin_low"),
-        (low + (high - low) * (F.col("bin_no") + 1) / size).alias("bin_high"),
-        rows.alias("rows"),
-        F.try_divide(rows / F.col("total"), (high - low) / size).alias("density"),
+        "low + (high - low) * bin_no / size AS bin_low",
+        "low + (high - low) * (bin_no + 1) / size AS bin_high",
+        "coalesce(hours, 0) AS hours",
+        "try_divide(coalesce(hours, 0) / total, (high - low) / size) AS density",
     )
 
 
@@ -177,54 +160,60 @@ def pairwise_correlations(
     """Pearson's r for every ordered pair of columns, over the rows that have both values.
 
     The ``varying`` columns are never null. The ``attributes`` depend on ``key`` alone and may be
-    null, so a single pass that sums products per key holds everything that the pairs need.
+    null, so a single pass that sums products per key holds everything that the matrix needs.
     """
     names = [*varying, *attributes]
     groups = materialize(_group_moments(rows, varying, key, attributes))
-    pairs = groups.withColumn("pair", F.explode(F.sequence(F.lit(0), F.lit(len(names) ** 2 - 1))))
-    sides = {"a": (F.col("pair") / len(names)).cast("int"), "b": F.col("pair") % len(names)}
-    mean = {side: F.get("means", index) for side, index in sides.items()}
-    pairs = pairs.where(mean["a"].isNotNull() & mean["b"].isNotNull())
-    n = F.col("rows")
-    centres = pairs.groupBy("pair").agg(
-        *[(F.sum(n * mean[side]) / F.sum(n)).alias(f"centre_{side}") for side in sides]
+    cells = (
+        groups.selectExpr("*", f"explode(sequence(0, {len(names) ** 2 - 1})) AS cell")
+        .selectExpr("*", f"int(cell / {len(names)}) AS a", f"cell % {len(names)} AS b")
+        .where("means[a] IS NOT NULL AND means[b] IS NOT NULL")
+    )
+    centres = aggregate(
+        cells.groupBy("cell"), {f"centre_{side}": f"sum(n * means[{side}]) / sum(n)" for side in "ab"}
     )
 
-    def scatter(one: str, other: str) -> Column:
-        within = F.get(F.get("scatter", sides[one]), sides[other])
-        between = (mean[one] - F.col(f"centre_{one}")) * (mean[other] - F.col(f"centre_{other}"))
-        return F.sum(F.coalesce(within, F.lit(0.0)) + n * between)
-
-    def varies(side: str) -> Column:
-        return F.min(F.get("lows", sides[side])) < F.max(F.get("highs", sides[side]))
-
-    r = F.try_divide(scatter("a", "b"), F.sqrt(scatter("a", "a") * scatter("b", "b")))
-    return (
-        pairs.join(centres, "pair")
-        .groupBy(*[F.get(F.lit(names), index).alias(f"column_{s}") for s, index in sides.items()])
-        .agg(
-            F.sum(n).alias("pair_rows"),
-            F.when(varies("a") & varies("b"), clip(r, -1.0, 1.0)).alias("pearson_r"),
-        )
+    def scatter(one: str, other: str) -> str:
+        within = f"coalesce(get(get(scatter, {one}), {other}), 0)"
+        between = f"(means[{one}] - centre_{one}) * (means[{other}] - centre_{other})"
+        return f"sum({within} + {between} * n)"
+
+    r = f"try_divide({scatter('a', 'b')}, sqrt({scatter('a', 'a')} * {scatter('b', 'b')}))"
+    both_vary = "min(lows[a]) < max(highs[a]) AND min(lows[b]) < max(highs[b])"
+    labels = f"array({', '.join(map(literal, names))})"
+    matrix = aggregate(
+        cells.join(centres, "cell").groupBy("a", "b"),
+        {
+            "column_a": f"{labels}[a]",
+            "column_b": f"{labels}[b]",
+            "pair_rows": "sum(n)",
+            "pearson_r": f"if({both_vary}, {clip(r, -1, 1)}, NULL)",
+        },
     )
+    return matrix.drop("a", "b")
 
 
 def _group_moments(
     rows: DataFrame, varying: Sequence[str], key: str, attributes: Sequence[str]
 ) -> DataFrame:
     """Per key: its rows, each column's mean and range, and the varying columns' scatter matrix."""
-    values = [F.col(name).cast("double") for name in varying]
-    fixed = [F.col(name).cast("double") for name in attributes]
-    n, places = F.count("*"), range(len(values))
-    scatter = {
-        (i, j): F.sum(values[i] * values[j]) - F.sum(values[i]) * F.sum(values[j]) / n
-        for i, j in combinations_with_replacement(places, 2)
-    }
-    matrix = [F.array(*[scatter[min(i, j), max(i, j)] for j in places]) for i in places]
-    return rows.groupBy(key, *attributes).agg(
-        n.alias("rows"),
-        F.array(*[F.sum(value) / n for value in values], *fixed).alias("means"),
-        F.array(*map(F.min, values), *fixed).alias("lows"),
-        F.array(*map(F.max, values), *fixed).alias("highs"),
-        F.array(*matrix).alias("scatter"),
+
+    def per_column(function: str) -> str:
+        return f"array({', '.join([*(f'{function}({name})' for name in varying), *attributes])})"
+
+    def scatter(one: str, other: str) -> str:
+        one, other = sorted([one, other])
+        return f"sum({one} * {other}) - sum({one}) * sum({other}) / count(*)"
+
+    matrix = (", ".join(scatter(one, other) for other in varying) for one in varying)
+    numbers = rows.selectExpr(key, *[f"double({name}) AS {name}" for name in (*varying, *attributes)])
+    return aggregate(
+        numbers.groupBy(key, *attributes),
+        {
+            "n": "count(*)",
+            "means": per_column("avg"),
+            "lows": per_column("min"),
+            "highs": per_column("max"),
+            "scatter": f"array({', '.join(f'array({row})' for row in matrix)})",
+        },
     )

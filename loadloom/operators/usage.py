@@ -1,17 +1,19 @@
-"""When and how much the fleet charges. Every report reads the baseline hours of the cleaned table."""
+"""When and how much the fleet charges. Every report reads the cleaned table's baseline hours."""
 
 from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from loadloom.functions.clock import SEASONS, WEEKDAYS
-from loadloom.operators.cleaning import is_baseline
+from loadloom.functions.literals import literal
+from loadloom.operators.cleaning import IS_BASELINE
 from loadloom.operators.shaping import (
     WHOLE_FLEET,
+    aggregate,
     aggregate_cases,
+    by_segment,
     fill_grid,
     fleet_and,
     one_row_each,
@@ -28,6 +30,7 @@ from loadloom.sources.tables import literal_table
 LOAD = "load_kwh_clean"
 PERCENTILES = (10, 25, 50, 75, 90, 95, 99)
 
+_HOURS_AND_MEAN = {"hours": "count(*)", "mean_kwh": f"avg({LOAD})"}
 _CORRELATED_HOUR_COLUMNS = (LOAD, "hour", "day_of_week", "is_weekend", "month", "is_holiday")
 _CORRELATED_CAPACITIES = (
     "contract_power_kw",
@@ -42,29 +45,25 @@ _CORRELATED_CAPACITIES = (
 
 def baseline_hours(cleaned: DataFrame) -> DataFrame:
     """The hours that show normal usage: measured, and neither an event nor an outlier."""
-    return cleaned.where(is_baseline())
+    return cleaned.where(IS_BASELINE)
 
 
 def hourly_profile(baseline: DataFrame) -> DataFrame:
-    """Mean load by hour of day, with the peak and the trough marked; the earliest on ties."""
-    day = baseline.groupBy("hour").agg(*_hours_and_mean())
-    hour, mean, all_24_hours = F.col("hour"), F.col("mean_kwh"), Window.partitionBy()
-    return day.withColumns(
-        {
-            "is_peak": hour == F.min_by(hour, F.struct(-mean, hour)).over(all_24_hours),
-            "is_trough": hour == F.min_by(hour, F.struct(mean, hour)).over(all_24_hours),
-        }
+    """Mean load in the 24 hours of the day, with peak and trough marked; the earliest on ties."""
+    return aggregate(baseline.groupBy("hour"), _HOURS_AND_MEAN).selectExpr(
+        "*",
+        "hour = min_by(hour, struct(-mean_kwh, hour)) OVER () AS is_peak",
+        "hour = min_by(hour, struct(mean_kwh, hour)) OVER () AS is_trough",
     )
 
 
 def calendar_profile(baseline: DataFrame) -> DataFrame:
     """Mean load for each weekday and each season, in calendar order."""
     names = {"day_of_week": WEEKDAYS, "season": SEASONS}
-    segments = {"day_of_week": F.get(F.lit(list(WEEKDAYS)), "day_of_week"), "season": F.col("season")}
-    cases = {dimension: {"segment": segment} for dimension, segment in segments.items()}
-    rows = baseline.select(LOAD, one_row_each("dimension", cases))
+    weekday = f"array({', '.join(map(literal, WEEKDAYS))})[day_of_week]"
+    rows = by_segment(baseline, {"day_of_week": weekday, "season": "season"})
     return fill_grid(
-        rows.groupBy("dimension", "segment").agg(*_hours_and_mean()),
+        aggregate(rows.groupBy("dimension", "segment"), _HOURS_AND_MEAN),
         [(kind, name, order) for kind in names for order, name in enumerate(names[kind])],
         {"dimension": "string", "segment": "string", "sort_order": "int"},
         ["hours"],
@@ -73,69 +72,60 @@ def calendar_profile(baseline: DataFrame) -> DataFrame:
 
 def day_type_contrast(baseline: DataFrame) -> DataFrame:
     """Mean load on weekends and on holidays, each against that of all other days."""
-
-    def contrast(flag: Column) -> dict[str, Column]:
-        flagged, other = F.when(flag, F.col(LOAD)), F.when(~flag, F.col(LOAD))
-        return {
-            "flagged_hours": F.count(flagged),
-            "flagged_mean_kwh": F.avg(flagged),
-            "other_hours": F.count(other),
-            "other_mean_kwh": F.avg(other),
-            "ratio": F.try_divide(F.avg(flagged), F.avg(other)),
+    cases = {}
+    for name in ("weekend", "holiday"):
+        flagged, other = f"if(is_{name}, {LOAD}, NULL)", f"if(is_{name}, NULL, {LOAD})"
+        cases[name] = {
+            "flagged_hours": f"count({flagged})",
+            "flagged_mean_kwh": f"avg({flagged})",
+            "other_hours": f"count({other})",
+            "other_mean_kwh": f"avg({other})",
+            "ratio": f"try_divide(avg({flagged}), avg({other}))",
         }
-
-    cases = {name: contrast(F.col(f"is_{name}")) for name in ("weekend", "holiday")}
     return aggregate_cases(baseline, "day_type", cases)
 
 
 def segmented_profiles(baseline: DataFrame) -> DataFrame:
     """The daily load curve of weekdays and weekends, of each season and of each year."""
     segments = {
-        "day_type": F.when(F.col("is_weekend"), "weekend").otherwise("weekday"),
-        "season": F.col("season"),
-        "year": F.col("year").cast("string"),
+        "day_type": "if(is_weekend, 'weekend', 'weekday')",
+        "season": "season",
+        "year": "string(year)",
     }
-    cases = {dimension: {"segment": segment} for dimension, segment in segments.items()}
-    rows = baseline.select("hour", LOAD, one_row_each("dimension", cases))
-    return rows.groupBy("dimension", "segment", "hour").agg(*_hours_and_mean())
+    curves = by_segment(baseline, segments).groupBy("dimension", "segment", "hour")
+    return aggregate(curves, _HOURS_AND_MEAN)
 
 
 def monthly_trend(baseline: DataFrame) -> DataFrame:
     """Mean load of each month that has data."""
-    months = baseline.groupBy("year", "month").agg(*_hours_and_mean())
-    month_start = F.make_date("year", "month", F.lit(1)).alias("month_start")
-    return months.select(month_start, "hours", "mean_kwh")
+    months = aggregate(baseline.groupBy("year", "month"), _HOURS_AND_MEAN)
+    return months.selectExpr("make_date(year, month, 1) AS month_start", *_HOURS_AND_MEAN)
 
 
 def year_over_year(baseline: DataFrame) -> DataFrame:
     """Mean load of each year, and its change in percent against the year directly before."""
-    years = baseline.groupBy("year").agg(*_hours_and_mean())
-    previous = F.max("mean_kwh").over(Window.orderBy("year").rangeBetween(-1, -1))
-    return years.withColumn("change_pct", F.try_divide(100 * (years.mean_kwh - previous), previous))
+    previous = "max(mean_kwh) OVER (ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    change = f"try_divide(100 * (mean_kwh - {previous}), {previous})"
+    years = aggregate(baseline.groupBy("year"), _HOURS_AND_MEAN)
+    return years.selectExpr("*", f"{change} AS change_pct")
 
 
 def week_heatmap(baseline: DataFrame) -> DataFrame:
     """Mean load in all 168 hours of the week, for the fleet and for each business type."""
-    week_hour = (F.col("day_of_week") * 24 + F.col("hour")).alias("week_hour")
-    cells = (
-        baseline.select(fleet_and("business_type"), week_hour, LOAD)
-        .groupBy("segment", "week_hour")
-        .agg(F.struct(*_hours_and_mean()).alias("cell"))
-        .select("segment", F.struct("week_hour", "cell").alias("entry"))
-    )
+    hours = baseline.selectExpr(fleet_and("business_type"), "day_of_week * 24 + hour AS slot", LOAD)
+    entry = f"struct(slot, struct(count(*) AS hours, avg({LOAD}) AS mean_kwh))"
+    cells = aggregate(hours.groupBy("segment", "slot"), {"entry": entry})
     fleet = literal_table(baseline.sparkSession, [(WHOLE_FLEET,)], {"segment": "string"})
-    weeks = (
-        cells.unionByName(fleet, allowMissingColumns=True)
-        .groupBy("segment")
-        .agg(F.map_from_entries(F.collect_list("entry")).alias("week"))
-        .withColumn("week_hour", F.explode(F.sequence(F.lit(0), F.lit(len(WEEKDAYS) * 24 - 1))))
-    )
-    cell = F.try_element_at("week", "week_hour")
-    return weeks.select(
-        "segment",
-        (weeks.week_hour / 24).cast("int").alias("day_of_week"),
-        (weeks.week_hour % 24).alias("hour"),
-        *[F.coalesce(cell[name], F.lit(0)).alias(name) for name in ("hours", "mean_kwh")],
+    segments = cells.unionByName(fleet, allowMissingColumns=True).groupBy("segment")
+    return (
+        aggregate(segments, {"week": "map_from_entries(collect_list(entry))"})
+        .selectExpr("*", "explode(sequence(0, 7 * 24 - 1)) AS slot")
+        .selectExpr(
+            "segment",
+            "int(slot / 24) AS day_of_week",
+            "slot % 24 AS hour",
+            *[f"coalesce(week[slot].{name}, 0) AS {name}" for name in _HOURS_AND_MEAN],
+        )
     )
 
 
@@ -143,54 +133,44 @@ def load_distribution(baseline: DataFrame) -> DataFrame:
     """The share of idle hours and exact percentiles of the load."""
     percentiles = {f"p{pct}": pct / 100 for pct in PERCENTILES}
     described = Distribution(baseline, LOAD).describe(percentiles)
-    return described.select(
-        F.col("rows").alias("hours"),
-        F.col("zeros").alias("zero_hours"),
-        F.try_divide("zeros", "rows").alias("zero_share"),
-        *percentiles,
+    return described.selectExpr(
+        "n AS hours", "zeros AS zero_hours", "try_divide(zeros, n) AS zero_share", *percentiles
     )
 
 
-def approx_load_percentiles(baseline: DataFrame, rank_error: float = 0.0005) -> DataFrame:
+def approx_load_percentiles(baseline: DataFrame, rank_error: float = 0.0002) -> DataFrame:
     """Percentiles for the fleet and each business type, in one pass over mergeable sketches."""
-    estimates = F.percentile_approx(LOAD, [pct / 100 for pct in PERCENTILES], round(1 / rank_error))
-    segments = (
-        baseline.select(fleet_and("business_type"), LOAD)
-        .groupBy("segment")
-        .agg(F.count("*").alias("hours"), estimates.alias("estimates"))
-    )
+    shares = ", ".join(literal(pct / 100) for pct in PERCENTILES)
+    estimates = f"percentile_approx({LOAD}, array({shares}), {round(1 / rank_error)})"
+    segments = baseline.selectExpr(fleet_and("business_type"), LOAD).groupBy("segment")
     cases = {
-        pct: {"hours": segments.hours, "load_kwh": segments.estimates[place]}
+        pct: {"hours": "hours", "load_kwh": f"estimates[{place}]"}
         for place, pct in enumerate(PERCENTILES)
     }
-    return segments.select("segment", one_row_each("pct", cases))
+    sketched = aggregate(segments, {"hours": "count(*)", "estimates": estimates})
+    return sketched.selectExpr("segment", one_row_each("pct", cases))
 
 
 def load_histograms(baseline: DataFrame) -> DataFrame:
     """Histograms of all loads, of those up to 20 kWh, and of the non-zero ones up to 50 kWh."""
-    value = F.col("value")
     views = {
-        "all": {"bins": F.lit(200), "shown": F.lit(True)},
-        "up_to_20": {"bins": F.lit(100), "shown": value <= 20},
-        "positive_to_50": {"bins": F.lit(100), "shown": (value > 0) & (value <= 50)},
+        "all": {"bins": "200", "shown": "true"},
+        "up_to_20": {"bins": "100", "shown": "value <= 20"},
+        "positive_to_50": {"bins": "100", "shown": "value > 0 AND value <= 50"},
     }
     counts = materialize(count_values(baseline, LOAD))
-    shown = counts.select("*", one_row_each("histogram", views)).where("shown")
-    return histogram(shown, ["histogram"], F.col("bins")).withColumnRenamed("rows", "hours")
+    shown = counts.selectExpr("*", one_row_each("histogram", views)).where("shown")
+    return histogram(shown, ["histogram"], "bins")
 
 
 def correlation_matrix(baseline: DataFrame) -> DataFrame:
-    """Pairwise correlations of load, calendar and capacities, ranked by their tie to the load."""
+    """The 13 by 13 correlations of load, calendar and capacities, ranked by their tie to the load."""
     names = (*_CORRELATED_HOUR_COLUMNS, *_CORRELATED_CAPACITIES)
     found = pairwise_correlations(
         baseline, _CORRELATED_HOUR_COLUMNS, "customer_id", _CORRELATED_CAPACITIES
     )
     schema = {"column_a": "string", "column_b": "string"}
     matrix = fill_grid(found, list(product(names, names)), schema, ["pair_rows"])
-    ranked = (matrix.column_a == LOAD) & (matrix.column_b != LOAD) & matrix.pearson_r.isNotNull()
-    strongest = Window.partitionBy(ranked).orderBy(F.round("pearson_r", 9).desc(), "column_b")
-    return matrix.withColumn("load_rank", F.when(ranked, F.row_number().over(strongest)))
-
-
-def _hours_and_mean() -> list[Column]:
-    return [F.count("*").alias("hours"), F.avg(LOAD).alias("mean_kwh")]
+    ranked = f"column_a = '{LOAD}' AND column_b != '{LOAD}' AND pearson_r IS NOT NULL"
+    rank = f"row_number() OVER (PARTITION BY {ranked} ORDER BY round(pearson_r, 9) DESC, column_b)"
+    return matrix.selectExpr("*", f"if({ranked}, {rank}, NULL) AS load_rank")

@@ -5,73 +5,83 @@ These tables grow with cities and calendar time, not with the fleet.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from loadloom.functions.binning import holds
 from loadloom.functions.clock import local_time
+from loadloom.functions.literals import is_in, literal
 from loadloom.functions.parsing import finite
-from loadloom.operators.shaping import fill_grid
+from loadloom.operators.shaping import aggregate, conform, derive, fill_grid
 from loadloom.operators.statistics import QUARTILES, sample_std
 from loadloom.schemas import WEATHER, WEATHER_COLUMNS, WEATHER_MEASURES
 from loadloom.settings import DEFAULTS, Settings
 
-_CITY_HOUR = ["city", "timestamp_hour"]
+_RAIN_FLAG = {"is_raining": holds("precipitation_mm > 0")}
+_DATE = {"weather_date": "date(timestamp_hour)"}
 
 
 def weather_hourly(payloads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per city and local time that a payload covers. The latest fetch wins whole."""
-    start, end, step = F.col("start_epoch"), F.col("end_epoch"), F.col("step_seconds")
-    instants = payloads.where((step > 0) & (start < end)).select(
-        "*", F.posexplode(F.sequence(start, end - 1, step.cast("bigint"))).alias("index", "epoch")
-    )
-    rows = instants.select(
-        "payload_id",
-        "city",
-        local_time(F.col("epoch"), settings.time_zone).alias("timestamp_hour"),
-        *[finite(F.get(name, "index")).alias(name) for name in WEATHER_MEASURES],
-        "index",
+    instants = "sequence(start_epoch, end_epoch - 1, bigint(step_seconds))"
+    age = "row_number() OVER (PARTITION BY city, timestamp_hour ORDER BY payload_id DESC, step DESC)"
+    latest = (
+        payloads.where("step_seconds > 0 AND start_epoch < end_epoch")
+        .selectExpr("*", f"posexplode({instants}) AS (step, epoch)")
+        .selectExpr(
+            "payload_id",
+            "step",
+            "city",
+            f"{local_time('epoch', settings.time_zone)} AS timestamp_hour",
+            *[f"{finite(f'get({name}, step)')} AS {name}" for name in WEATHER_MEASURES],
+        )
+        .selectExpr("*", f"{age} AS age")
+        .where("age = 1")
     )
-    fetches = Window.partitionBy(*_CITY_HOUR).orderBy(F.desc("payload_id"), F.desc("index"))
-    latest = rows.withColumn("age", F.row_number().over(fetches)).where(F.col("age") == 1)
-    return _with_rain_flag(latest)
+    return conform(latest, WEATHER, _RAIN_FLAG)
 
 
 def latest_weather(weather: DataFrame, wanted: DataFrame) -> DataFrame:
     """Weather for each city and hour in ``wanted``: every measure's last known value by then."""
-    requests = wanted.select(*_CITY_HOUR).distinct().withColumn("requested", F.lit(True))
+    requests = wanted.selectExpr("city", "timestamp_hour", "true AS requested").distinct()
     timeline = weather.unionByName(requests, allowMissingColumns=True)
-    so_far = Window.partitionBy("city").orderBy("timestamp_hour")
-    known = {name: F.last(name, ignorenulls=True).over(so_far) for name in WEATHER_MEASURES}
-    return _with_rain_flag(timeline.withColumns(known).where("requested"))
+    known = {
+        name: f"last({name}) IGNORE NULLS OVER (PARTITION BY city ORDER BY timestamp_hour)"
+        for name in WEATHER_MEASURES
+    }
+    return conform(derive(timeline, known).where("requested"), WEATHER, _RAIN_FLAG)
 
 
-def weather_city(city: Column, settings: Settings = DEFAULTS) -> Column:
-    """The city whose weather stands for a station's cleaned city."""
-    return F.when(city.isin(*settings.weather_cities), city).otherwise(settings.weather_cities[0])
+def weather_city(settings: Settings = DEFAULTS) -> str:
+    """The city whose weather stands for a station's cleaned ``city``."""
+    cities = settings.weather_cities
+    return f"if({is_in('city', cities)}, city, {literal(cities[0])})"
 
 
 def join_weather(hours: DataFrame, weather: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the weather of its city and hour to every row; null where there is none."""
-    keyed = hours.withColumn("weather_city", weather_city(F.col("city"), settings))
-    used = weather.where(F.col("city").isin(*settings.weather_cities))
+    keyed = hours.selectExpr("*", f"{weather_city(settings)} AS weather_city")
+    used = weather.where(is_in("city", settings.weather_cities))
     joined = keyed.join(
         used.withColumnRenamed("city", "weather_city"), ["weather_city", "timestamp_hour"], "left"
     )
-    return joined.select(*hours.columns, *WEATHER_COLUMNS)
+    return joined.selectExpr(*hours.columns, *WEATHER_COLUMNS)
 
 
 def check_weather_join(
     before: DataFrame, after: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per weather city: the rows before and after the join, and those left without weather."""
-    city = weather_city(F.col("city"), settings).alias("weather_city")
-    gaps = {"rows_without_weather": "is_raining"} | {f"null_{m}": m for m in WEATHER_MEASURES}
-    earlier = before.groupBy(city).agg(F.count("*").alias("rows_before"))
-    later = after.groupBy(city).agg(
-        F.count("*").alias("rows_after"),
-        *[F.count_if(F.isnull(column)).alias(name) for name, column in gaps.items()],
+    columns = {"rows_without_weather": "is_raining"} | {f"null_{m}": m for m in WEATHER_MEASURES}
+    gaps = {name: f"count_if({column} IS NULL)" for name, column in columns.items()}
+    earlier, later = (
+        aggregate(derive(rows, {"weather_city": weather_city(settings)}).groupBy("weather_city"), of)
+        for rows, of in (
+            (before, {"rows_before": "count(*)"}),
+            (after, {"rows_after": "count(*)", **gaps}),
+        )
     )
     counts = fill_grid(
         earlier.join(later, "weather_city", "full"),
@@ -79,87 +89,74 @@ def check_weather_join(
         {"weather_city": "string"},
         ["rows_before", "rows_after", *gaps],
     )
-    preserved = (counts.rows_before == counts.rows_after).alias("rows_preserved")
-    return counts.select("weather_city", "rows_before", "rows_after", preserved, *gaps)
+    preserved = "rows_before = rows_after AS rows_preserved"
+    return counts.selectExpr("weather_city", "rows_before", "rows_after", preserved, *gaps)
 
 
 def weather_summary(weather: DataFrame) -> DataFrame:
     """Rows, nulls and summary statistics of each city and measure."""
-    value = F.col("value")
-    quartiles = F.percentile(value, list(QUARTILES.values()))
-    return (
-        weather.unpivot("city", list(WEATHER_MEASURES), "measure", "value")
-        .groupBy("city", "measure")
-        .agg(
-            F.count("*").alias("hours"),
-            F.count_if(value.isNull()).alias("null_hours"),
-            F.avg(value).alias("mean_value"),
-            sample_std(value).alias("std_value"),
-            F.min(value).alias("min_value"),
-            *[quartiles[place].alias(f"{name}_value") for place, name in enumerate(QUARTILES)],
-            F.max(value).alias("max_value"),
-        )
-    )
+    statistics = {
+        "hours": "count(*)",
+        "null_hours": "count_if(value IS NULL)",
+        "mean_value": "avg(value)",
+        "std_value": sample_std("value"),
+        "min_value": "min(value)",
+        **{f"{name}_value": f"percentile(value, {p})" for name, p in QUARTILES.items()},
+        "max_value": "max(value)",
+    }
+    values = weather.unpivot("city", list(WEATHER_MEASURES), "measure", "value")
+    return aggregate(values.groupBy("city", "measure"), statistics)
 
 
 def weather_daily(weather: DataFrame) -> DataFrame:
     """Daily means per city, with a row for every day from its first to its last."""
-    averaged = [name for name in WEATHER_MEASURES if name != "precipitation_mm"]
-    days = weather.groupBy("city", F.col("timestamp_hour").cast("date").alias("weather_date")).agg(
-        F.count("*").alias("hours"), *[F.avg(name).alias(f"mean_{name}") for name in averaged]
-    )
-    return _with_empty_periods(days, "weather_date", "1 day").fillna(0, ["hours"])
+    means = {f"mean_{m}": f"avg({m})" for m in WEATHER_MEASURES if m != "precipitation_mm"}
+    days = aggregate(derive(weather, _DATE).groupBy("city", *_DATE), {"hours": "count(*)", **means})
+    return _with_empty_periods(days, "weather_date", "1 DAY").fillna(0, ["hours"])
 
 
 def weather_monthly_rain(weather: DataFrame) -> DataFrame:
     """Precipitation per city, with a row for every month from its first to its last."""
-    month = F.trunc(F.col("timestamp_hour").cast("date"), "month").alias("month")
-    months = weather.groupBy("city", month).agg(
-        F.count("precipitation_mm").alias("measured_hours"),
-        F.sum("precipitation_mm").alias("precipitation_mm"),
-    )
-    totals = ["measured_hours", "precipitation_mm"]
-    complete = _with_empty_periods(months, "month", "1 month").fillna(0, totals)
-    return complete.select("city", F.last_day("month").alias("month_end"), *totals)
+    totals = {
+        "measured_hours": "count(precipitation_mm)",
+        "precipitation_mm": "sum(precipitation_mm)",
+    }
+    dated = derive(weather, {"month": "trunc(date(timestamp_hour), 'month')"})
+    months = _with_empty_periods(aggregate(dated.groupBy("city", "month"), totals), "month", "1 MONTH")
+    return months.fillna(0, [*totals]).selectExpr("city", "last_day(month) AS month_end", *totals)
 
 
 def city_temperature_gap(
     weather: DataFrame, cities: Sequence[str] = DEFAULTS.weather_cities
 ) -> DataFrame:
     """The daily mean temperature of one city minus another's, and the mean of that gap."""
-    first, second = (f"{_short_name(city)}_c" for city in cities)
-    means = [
-        F.avg(F.when(F.col("city") == city, F.col("temperature_c"))).alias(name)
-        for city, name in zip(cities, (first, second), strict=True)
-    ]
-    days = weather.groupBy(F.col("timestamp_hour").cast("date").alias("weather_date")).agg(*means)
-    gaps = days.dropna().withColumn("difference_c", F.col(first) - F.col(second))
-    return gaps.withColumn("mean_difference_c", gaps.agg(F.avg("difference_c")).scalar())
+    means = {
+        f"{_short_name(city)}_c": f"avg(temperature_c) FILTER (WHERE city = {literal(city)})"
+        for city in cities
+    }
+    first, second = means
+    days = aggregate(derive(weather, _DATE).groupBy(*_DATE), means).dropna()
+    gaps = days.withColumn("difference_c", days[first] - days[second])
+    return gaps.withColumn("mean_difference_c", gaps.selectExpr("avg(difference_c)").scalar())
 
 
 def weather_wide(weather: DataFrame, cities: Sequence[str] = DEFAULTS.weather_cities) -> DataFrame:
     """The cities' hourly weather side by side, with the rain flag as 1 or 0."""
-    columns = [
-        F.max(F.when(F.col("city") == city, F.col(name).cast("double"))).alias(
-            f"{_short_name(city)}_{name}"
-        )
+    columns = {
+        f"{_short_name(city)}_{name}": f"max(double({name})) FILTER (WHERE city = {literal(city)})"
         for city in cities
         for name in WEATHER_COLUMNS
-    ]
-    return weather.where(F.col("city").isin(*cities)).groupBy("timestamp_hour").agg(*columns)
-
-
-def _with_rain_flag(measured: DataFrame) -> DataFrame:
-    is_raining = F.coalesce(F.col("precipitation_mm") > 0, F.lit(False))
-    return measured.withColumn("is_raining", is_raining).select(*WEATHER)
+    }
+    return aggregate(weather.where(is_in("city", cities)).groupBy("timestamp_hour"), columns)
 
 
 def _with_empty_periods(periods: DataFrame, period: str, step: str) -> DataFrame:
-    every = F.sequence(F.min(period), F.max(period), F.expr(f"interval {step}"))
-    spine = periods.groupBy("city").agg(every.alias(period)).withColumn(period, F.explode(period))
+    every = f"sequence(min({period}), max({period}), INTERVAL {step})"
+    spans = aggregate(periods.groupBy("city"), {"span": every})
+    spine = spans.selectExpr("city", f"explode(span) AS {period}")
     return spine.join(periods, ["city", period], "left")
 
 
 def _short_name(city: str) -> str:
     """A city's name without its administrative suffix, for use in column names."""
-    return city.partition("-")[0].lower()
+    return re.sub(r"\W", "_", city.partition("-")[0].lower())

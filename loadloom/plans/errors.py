@@ -14,7 +14,7 @@ from loadloom.jobs import classification as classification_jobs
 from loadloom.jobs import regression as regression_jobs
 from loadloom.jobs.workspace import Workspace
 from loadloom.models import naive
-from loadloom.operators.splits import is_training
+from loadloom.operators.splits import is_test
 
 
 def analyse_regression_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,4 +123,4 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scored(spark, data_dir).where(~is_training())
+    return _scored(spark, data_dir).where(is_test())

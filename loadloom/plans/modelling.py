@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.evaluation.scoreboards import stack
 from loadloom.fleet import Fleet
 from loadloom.jobs import chain, classification, prepare, regression
 from loadloom.jobs.workspace import Workspace
 from loadloom.models import naive, ridge, scoring
 from loadloom.models.boosting import CLASSIFIERS, REGRESSORS, LevelBooster, LoadBooster, tree_count
 from loadloom.operators import features, history, splits
+from loadloom.operators.shaping import stack
 from loadloom.schemas import HISTORY, KEY, MOMENTUM
 from loadloom.session import side_by_side
 from loadloom.settings import Settings
@@ -108,7 +108,7 @@ def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = splits.model_splits(_stored_features(spark, data_dir))
     with LoadBooster(rows) as booster:
         models = booster.fit_all(REGRESSORS)
-    test = rows.where(~splits.is_training())
+    test = rows.where(splits.is_test())
     forecasts = {
         name: scoring.forecast(model, test).select(
             *KEY, "target", "predicted", F.lit(tree_count(model)).alias("best_round")
@@ -129,7 +129,7 @@ def boosted_demand_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = splits.model_splits(_stored_features(spark, data_dir))
     with LevelBooster(rows) as booster:
         models = booster.fit_all(CLASSIFIERS)
-    test = rows.where(~splits.is_training())
+    test = rows.where(splits.is_test())
     shown = [*KEY, "demand_level", "predicted_level", *scoring.PROBABILITIES]
     classed = {name: scoring.classify(model, test).select(shown) for name, model in models.items()}
     return stack(classed, "model")

@@ -58,7 +58,7 @@ def read_meter_folder(
         .groupBy("file_id", "delivery_id", "customer_id")
         .agg(
             F.lit(1).cast("bigint").alias("meter_no"),
-            local_time(F.max("modified"), time_zone).alias("received_at"),
+            F.expr(local_time("max(modified)", time_zone)).alias("received_at"),
             F.max(F.when(line_no == 1, line_text)).alias("first_line"),
             F.max(F.when(line_no == _HEADER_LINE, line_text)).alias("header_text"),
         )

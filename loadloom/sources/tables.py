@@ -27,6 +27,12 @@ def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(path)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a scan among all cores if it has too few splits, ahead of costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
 def write_table(rows: DataFrame, path: str, *, single_precision: bool = False) -> None:
     """Write Snappy Parquet, replacing earlier output. Doubles can be stored as floats."""
     if single_precision:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadloom.functions.literals import literal
 from loadloom.functions.parsing import typed
 from loadloom.schemas import LOCATION_ATTRIBUTES, PARTICIPANT_ATTRIBUTES, STATION
 from loadloom.sources import xlsx
@@ -90,21 +91,20 @@ def unreadable_workbooks(sheets: DataFrame) -> DataFrame:
 def station_rows(sheets: DataFrame) -> DataFrame:
     """Typed station rows. Each has only the attributes that belong to its kind of workbook."""
     attributes = [
-        F.when(F.col("workbook_kind") == workbook_kind, _cell(name, kind)).alias(name)
+        f"if(workbook_kind = '{workbook_kind}', {_cell(name, kind)}, NULL) AS {name}"
         for workbook_kind, schema in STATION_KINDS.items()
         for name, kind in schema.items()
     ]
-    station = _cell("customer_id", "bigint").alias("customer_id")
-    readable = sheets.where(F.col("error").isNull())
-    return readable.select("workbook_id", "row_no", "workbook_kind", station, *attributes)
+    station = f"{_cell('customer_id', 'bigint')} AS customer_id"
+    readable = sheets.where("error IS NULL")
+    return readable.selectExpr("workbook_id", "row_no", "workbook_kind", station, *attributes)
 
 
 def settlement_rows(sheets: DataFrame) -> DataFrame:
     """Typed demand-response records, tagged with their sheet. Dates are not yet checked."""
-    values = [_cell(name, kind).alias(name) for name, kind in _SETTLEMENT.items()]
-    readable = sheets.where(F.col("error").isNull())
-    return readable.select("workbook_id", "source_sheet", "row_no", *values)
+    values = [f"{_cell(name, kind)} AS {name}" for name, kind in _SETTLEMENT.items()]
+    return sheets.where("error IS NULL").selectExpr("workbook_id", "source_sheet", "row_no", *values)
 
 
-def _cell(name: str, kind: str) -> Column:
-    return typed(F.col("cells")[HEADINGS[name]], kind)
+def _cell(name: str, kind: str) -> str:
+    return typed(f"cells[{literal(HEADINGS[name])}]", kind)

@@ -18,7 +18,7 @@ from loadloom.functions.binning import clip
 from loadloom.functions.clock import month_number
 from loadloom.operators import cleaning, history, readings
 from loadloom.operators.hourly import dr_annotations
-from loadloom.operators.shaping import aliased
+from loadloom.operators.shaping import aggregate, derive
 from loadloom.operators.statistics import sample_std
 from loadloom.schemas import HISTORY, KEY, STATION, STATION_HOUR, Schema
 from loadloom.settings import DEFAULTS, Settings
@@ -78,12 +78,11 @@ class LiveTable(ABC):
     def _partition(self) -> Column:
         """Hourly tables are partitioned by month, since a batch touches few; others by station."""
         if "timestamp_hour" in self.schema:
-            return month_number(F.col("timestamp_hour"))
+            return F.expr(month_number("timestamp_hour"))
         return F.pmod(F.hash("customer_id"), F.lit(STATION_BUCKETS))
 
     def _timed_tallies(self, lines: DataFrame, by: tuple[str, ...] = ("customer_id",)) -> DataFrame:
-        tallies = readings.hourly_tallies(lines, self.files, by)
-        timed = tallies.where(F.col("timestamp_hour").isNotNull())
+        timed = readings.hourly_tallies(lines, self.files, by).where(readings.IS_TIMED)
         return timed.select(*by, "timestamp_hour", "load_kwh_hourly", "observed_quarters")
 
 
@@ -94,14 +93,14 @@ class HourlyLoad(LiveTable):
 
     def result(self) -> DataFrame:
         """One row per station and hour with a reading."""
-        return self.table.read().withColumns(readings.quarter_counts())
+        return derive(self.table.read(), readings.QUARTER_COUNTS)
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         return self._timed_tallies(batch)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in self.schema if name not in KEY]
-        return rows.groupBy(*KEY).agg(*sums)
+        sums = {name: f"sum({name})" for name in self.schema if name not in KEY}
+        return aggregate(rows.groupBy(*KEY), sums)
 
 
 class EventLoad(HourlyLoad):
@@ -119,18 +118,18 @@ class EventLoad(HourlyLoad):
 
     def result(self) -> DataFrame:
         """One row per station and hour with a settlement."""
-        settled = self.table.read().where(F.col("dr_record_count").isNotNull())
-        return settled.select(
+        settled = self.table.read().where("dr_record_count IS NOT NULL")
+        return settled.selectExpr(
             *KEY,
             "dr_record_count",
             "dr_performance_kwh_hourly",
             "load_kwh_hourly",
-            F.coalesce("observed_quarters", F.lit(0)).cast("int").alias("observed_quarters"),
+            "int(coalesce(observed_quarters, 0)) AS observed_quarters",
         )
 
     def _changes(self, batch: DataFrame) -> DataFrame:
-        is_line = F.col("line_text").isNotNull()
-        loads, events = self._timed_tallies(batch.where(is_line)), dr_annotations(batch.where(~is_line))
+        loads = self._timed_tallies(batch.where("line_text IS NOT NULL"))
+        events = dr_annotations(batch.where("line_text IS NULL"))
         return loads.unionByName(events, allowMissingColumns=True)
 
 
@@ -155,19 +154,20 @@ class StationQuality(LiveTable):
     def result(self) -> DataFrame:
         """One row per registered station. One that registers later appears with its whole past."""
         registered = self.table.read().join(self.participants, "customer_id", "left_semi")
-        return registered.withColumns(cleaning.quality_columns(self.settings)).drop("short_history")
+        return derive(registered, cleaning.quality_columns(self.settings)).drop("short_history")
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         stations = readings.line_hours(batch, self.files).groupBy("customer_id")
-        return stations.agg(*aliased(readings.reading_totals()))
+        return aggregate(stations, readings.READING_TOTALS)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy("customer_id").agg(
-            F.sum("rows_total").alias("rows_total"),
-            F.sum("missing_rows").alias("missing_rows"),
-            F.min("start_timestamp").alias("start_timestamp"),
-            F.max("end_timestamp").alias("end_timestamp"),
-        )
+        totals = {
+            "rows_total": "sum(rows_total)",
+            "missing_rows": "sum(missing_rows)",
+            "start_timestamp": "min(start_timestamp)",
+            "end_timestamp": "max(end_timestamp)",
+        }
+        return aggregate(rows.groupBy("customer_id"), totals)
 
 
 class RecentHistory(LiveTable):
@@ -183,6 +183,7 @@ class RecentHistory(LiveTable):
         **HISTORY,
         "hours": "array<struct<timestamp_hour: timestamp_ntz, load_kwh_hourly: double>>",
     }
+    _HOUR = "struct(timestamp_hour, load_kwh_hourly)"
 
     def result(self) -> DataFrame:
         """One row per station with a load."""
@@ -190,23 +191,21 @@ class RecentHistory(LiveTable):
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         metered = self._timed_tallies(batch).dropna(subset="load_kwh_hourly")
-        hour = F.struct("timestamp_hour", "load_kwh_hourly")
-        return history.newest_hours(metered).select("customer_id", F.array(hour).alias("hours"))
+        newest = history.newest_hours(metered)
+        return newest.selectExpr("customer_id", f"array({self._HOUR}) AS hours")
 
     def _combine(self, rows: DataFrame) -> DataFrame:
-        hours = (
-            rows.select("customer_id", F.inline("hours"))
-            .groupBy(*KEY)
-            .agg(F.sum("load_kwh_hourly").alias("load_kwh_hourly"))
-        )
-        age, load = F.col("age"), clip(F.col("load_kwh_hourly"), low=0.0)
-        columns = {f"load_lag_{lag}h": F.max(F.when(age == lag, load)) for lag in history.LAGS}
+        parts = rows.selectExpr("customer_id", "inline(hours)").groupBy(*KEY)
+        hours = aggregate(parts, {"load_kwh_hourly": "sum(load_kwh_hourly)"})
+        load = clip("load_kwh_hourly", low=0)
+        columns = {"last_hour": "max(timestamp_hour)", "hours": f"collect_list({self._HOUR})"}
+        for lag in history.LAGS:
+            columns[f"load_lag_{lag}h"] = f"max({load}) FILTER (WHERE age = {lag})"
         for name, width in history.WINDOWS.items():
-            columns[f"load_roll_mean_{name}"] = F.avg(F.when(age <= width, load))
-            columns[f"load_roll_std_{name}"] = sample_std(F.when(age <= width, load))
-        columns["last_hour"] = F.max("timestamp_hour")
-        columns["hours"] = F.collect_list(F.struct("timestamp_hour", "load_kwh_hourly"))
-        return history.newest_hours(hours).groupBy("customer_id").agg(*aliased(columns))
+            recent = f"if(age <= {width}, {load}, NULL)"
+            columns[f"load_roll_mean_{name}"] = f"avg({recent})"
+            columns[f"load_roll_std_{name}"] = sample_std(recent)
+        return aggregate(history.newest_hours(hours).groupBy("customer_id"), columns)
 
 
 class OutlierAlerts(LiveTable):
@@ -237,13 +236,14 @@ class OutlierAlerts(LiveTable):
         return self.table.read().drop("batch_no")
 
     def _changes(self, batch: DataFrame) -> DataFrame:
-        load = F.col("load_kwh_hourly")
-        reason = F.when(load < 0, "negative")
-        reason = reason.when(cleaning.is_far_from_mean(load, self.settings), "zscore")
-        hours = self._timed_tallies(batch, readings.LINE_KEY)
-        judged = hours.join(self.outlier_stats, "customer_id", "left").where(reason.isNotNull())
-        return judged.select(
-            *readings.LINE_KEY, "timestamp_hour", load.alias("load_kwh"), reason.alias("reason")
+        is_far = cleaning.is_far_from_mean("load_kwh", self.settings)
+        reason = f"CASE WHEN load_kwh < 0 THEN 'negative' WHEN {is_far} THEN 'zscore' END"
+        return (
+            self._timed_tallies(batch, readings.LINE_KEY)
+            .withColumnRenamed("load_kwh_hourly", "load_kwh")
+            .join(self.outlier_stats, "customer_id", "left")
+            .selectExpr(*readings.LINE_KEY, "timestamp_hour", "load_kwh", f"{reason} AS reason")
+            .where("reason IS NOT NULL")
         )
 
     def _combine(self, rows: DataFrame) -> DataFrame:
