@@ -5,7 +5,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadloom.operators import (
     cleaning,
@@ -95,7 +94,7 @@ class Fleet:
     @cached_property
     def screened(self) -> DataFrame:
         """The hours of the unified table, repaired and marked with whether cleaning keeps them."""
-        hours = cleaning.tallies_with_quality(self.tallies, self.settings)
+        hours = cleaning.assess_quality(self.tallies, self.settings)
         return cleaning.screen(cleaning.repair(hours, self.settings), self.stations, self.settings)
 
     @cached_property
@@ -127,9 +126,10 @@ class Fleet:
 
     @cached_property
     def feature_rows(self) -> DataFrame:
-        """The rows of the feature table, with only target and lags, which takes a single pass."""
+        """The rows of the feature table, stored with only what splits and naive forecasts need."""
         lagged = history.add_history(self.capped, windows={})
-        return features.complete_rows(self._describe(lagged, self.standard_stations, self.weather))
+        rows = features.complete_rows(self._describe(lagged, self.standard_stations, self.weather))
+        return materialize(rows.selectExpr(*KEY, "target", "load_lag_24h"))
 
     @cached_property
     def targets(self) -> DataFrame:
@@ -177,5 +177,5 @@ class Fleet:
         self, hours: DataFrame, attributes: DataFrame, hourly_weather: DataFrame
     ) -> DataFrame:
         """Add attributes and weather, which the windows were spared carrying."""
-        described = hours.join(attributes, "customer_id")
+        described = stations.join_stations(hours, attributes)
         return weather.join_weather(described, hourly_weather, self.settings)

@@ -44,10 +44,14 @@ def month_number(time: str) -> str:
     return f"(year({time}) * 100 + month({time}))"
 
 
+def since_1970(amount: str, unit: str) -> str:
+    """The time so many whole units after the start of 1970."""
+    return later(wall_clock("1970-01-01"), amount, unit)
+
+
 def local_time(epoch_seconds: str, zone: str) -> str:
     """UTC seconds as the wall-clock time of the zone with that name."""
-    utc = later(wall_clock("1970-01-01"), epoch_seconds, "second")
-    return f"convert_timezone('UTC', {literal(zone)}, {utc})"
+    return f"convert_timezone('UTC', {literal(zone)}, {since_1970(epoch_seconds, 'second')})"
 
 
 def event_timestamp(date_text: str, hour_text: str) -> str:

@@ -19,7 +19,7 @@ def clean_hourly(workspace: Workspace) -> DataFrame:
         build_hourly(workspace)
     stations, holidays = workspace.stage("stations"), workspace.fleet.raw.read("holidays")
     quality = cleaning.station_quality(workspace.report(*summary, BUILD_SUMMARY), settings)
-    hours = workspace.stage("hourly").drop(*ATTRIBUTES).join(quality, "customer_id")
+    hours = cleaning.attach_quality(workspace.stage("hourly").drop(*ATTRIBUTES), quality)
     screened = cleaning.screen(cleaning.repair(hours, settings), stations, settings)
     table = cleaning.cleaned_table(screened.where("kept"), stations, holidays, settings)
     reports = {

@@ -34,7 +34,7 @@ from loadloom.sources.tables import literal_table
 LEARNED_BASELINES = ("ridge", *REGRESSORS)
 BASELINES = (*naive.FORECASTS, *LEARNED_BASELINES)
 
-_SCOREBOARDS = {"baseline_regressors": BASELINE_SCOREBOARD, "tuned_regressors": TUNED_SCOREBOARD}
+SCOREBOARDS = {"baseline_regressors": BASELINE_SCOREBOARD, "tuned_regressors": TUNED_SCOREBOARD}
 
 
 def train_baseline_regressors(workspace: Workspace) -> DataFrame:
@@ -151,7 +151,7 @@ def analyse_regression_errors(workspace: Workspace) -> DataFrame:
     }
     boards = {
         topic: workspace.report(topic, "scoreboard", schema)
-        for topic, schema in _SCOREBOARDS.items()
+        for topic, schema in SCOREBOARDS.items()
         if workspace.has("reports", topic, "scoreboard")
     }
     boards["saved_regressor"] = regression.forecast_scores(test, {name: "predicted"})

@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
@@ -47,6 +47,11 @@ class Recipe:
             return self.max_depth
         return min(self.max_depth, int(math.log2(self.max_leaves)))
 
+    @property
+    def bins(self) -> int:
+        """Fine bins resolve the rare high loads, but a deep tree has too many nodes to afford them."""
+        return 128 if self.depth <= 7 else 32
+
 
 REGRESSORS = {"boosted_small": Recipe(max_depth=5, min_leaf_rows=20), "boosted_deep": Recipe()}
 CLASSIFIERS = {
@@ -69,6 +74,7 @@ class Booster(ABC):
 
     score_name: str
     higher_is_better: bool
+    _estimator: type[GBTRegressor | GBTClassifier]
     _extra_inputs: tuple[str, ...] = ()
 
     def __init__(self, splits: DataFrame, settings: Settings = DEFAULTS):
@@ -98,12 +104,16 @@ class Booster(ABC):
     def __exit__(self, *exception) -> None:
         self._examples.unpersist()
 
-    def fit(self, recipe: Recipe, max_rounds: int | None = None) -> PipelineModel:
+    def fit(
+        self, recipe: Recipe, max_rounds: int | None = None, gain_factor: float = 1.0
+    ) -> PipelineModel:
         """Add trees until one no longer gains on the validation rows, and keep those before it."""
-        estimator = self._estimator().setParams(
+        estimator = self._estimator(
+            validationTol=gain_factor * self._min_gain(),
             maxIter=max_rounds or self.settings.max_rounds,
             stepSize=recipe.learning_rate,
             maxDepth=recipe.depth,
+            maxBins=recipe.bins,
             minInstancesPerNode=recipe.min_leaf_rows,
             subsamplingRate=recipe.row_fraction,
             featureSubsetStrategy=str(recipe.input_fraction) if recipe.input_fraction < 1 else "all",
@@ -130,8 +140,8 @@ class Booster(ABC):
         """The examples that the rows give, with ``label`` and ``weight``."""
 
     @abstractmethod
-    def _estimator(self) -> Estimator:
-        """A new estimator with this booster's loss and stopping rule."""
+    def _min_gain(self) -> float:
+        """The share by which a tree has to lower the validation loss."""
 
     def _task_count(self) -> int:
         rows = self.fit_rows + self.validation_rows
@@ -144,6 +154,7 @@ class LoadBooster(Booster):
 
     score_name = "validation_rmse"
     higher_is_better = False
+    _estimator = GBTRegressor
 
     def validation_score(self, model: PipelineModel) -> float:
         """The root mean squared error, with negative predictions left as they are."""
@@ -174,8 +185,8 @@ class LoadBooster(Booster):
     def _label(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns({"label": F.col("target"), "weight": F.lit(1.0)})
 
-    def _estimator(self) -> Estimator:
-        return GBTRegressor(validationTol=self.settings.min_regression_gain)
+    def _min_gain(self) -> float:
+        return self.settings.min_regression_gain
 
 
 class LevelBooster(Booster):
@@ -189,6 +200,7 @@ class LevelBooster(Booster):
 
     score_name = "validation_f1_macro"
     higher_is_better = True
+    _estimator = GBTClassifier
     _extra_inputs = (ASKED_LEVEL,)
 
     def validation_score(self, model: PipelineModel) -> float:
@@ -207,5 +219,5 @@ class LevelBooster(Booster):
             }
         )
 
-    def _estimator(self) -> Estimator:
-        return GBTClassifier(validationTol=self.settings.min_classification_gain)
+    def _min_gain(self) -> float:
+        return self.settings.min_classification_gain

@@ -11,37 +11,30 @@ from loadloom.operators.shaping import aggregate, derive
 from loadloom.operators.splits import is_training, train_or_test
 from loadloom.schemas import KEY
 from loadloom.settings import DEFAULTS, Settings
-from loadloom.sources.storage import materialize
 
 FORECASTS = ("persistence", "station_hour_mean")
 
 
 def naive_predictions(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every feature row with the naive forecasts and demand levels; none without training rows.
+    """Stored feature rows with naive forecasts and demand levels; none without training rows.
 
     ``persistence`` is the load 24 rows earlier. A row's peers are the training rows of its station
     at the same hour of day or, if there are none, all training rows. ``station_hour_mean`` is their
     mean, and the class probabilities are their levels' shares. ``majority_level`` is the commonest
     training level.
     """
-    averaged = {"station_hour_mean": "target"}
-    averaged |= {name: f"int(demand_level = {level})" for level, name in enumerate(PROBABILITIES)}
-    means = {name: f"avg(if({is_training(settings)}, {of}, NULL))" for name, of in averaged.items()}
-    peers = "OVER (PARTITION BY customer_id, hour)"
-
-    rows = features.selectExpr(
-        *KEY,
-        "target",
-        "load_lag_24h AS persistence",
-        f"{demand_level('target')} AS demand_level",
-        "hour(timestamp_hour) AS hour",
+    means = {"station_hour_mean": "avg(target)"}
+    means |= {name: f"avg(int(demand_level = {level}))" for level, name in enumerate(PROBABILITIES)}
+    rows = derive(
+        features.selectExpr(*KEY, "target", "load_lag_24h AS persistence"),
+        {"demand_level": demand_level("target"), "hour": "hour(timestamp_hour)"},
     )
-    rows = derive(rows, {name: f"{mean} {peers}" for name, mean in means.items()})
-    rows = materialize(rows.drop("hour"))
-
-    overall = aggregate(rows, means).first()
+    training = rows.where(is_training(settings))
+    overall = aggregate(training, means).first()
     if overall.station_hour_mean is None:
         rows = rows.where("false")
+    peers = aggregate(training.groupBy("customer_id", "hour"), means)
+    rows = rows.join(peers, ["customer_id", "hour"], "left").drop("hour")
     fallback = {name: literal(overall[name] or 0.0) for name in means}
     completed = {
         "split_name": train_or_test(settings),

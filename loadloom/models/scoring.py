@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.functions.binning import LEVEL_EDGES, LEVEL_NAMES, clip, index_of_largest
@@ -64,7 +64,7 @@ def feature_importance(
     rows = []
     for name, model in models.items():
         fitted = model.stages[-1]
-        linear = isinstance(fitted, LinearRegressionModel)
+        linear = isinstance(fitted, GeneralizedLinearRegressionModel)
         weights = abs((fitted.coefficients if linear else fitted.featureImportances).toArray())
         weights = weights[: len(MODEL_INPUTS)]
         shares = dict(zip(MODEL_INPUTS, (weights / (weights.sum() or 1)).tolist(), strict=True))

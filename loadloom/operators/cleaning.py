@@ -16,7 +16,7 @@ from loadloom.functions.literals import is_in, literal
 from loadloom.operators.hourly import IN_SERIES, OF_STATION
 from loadloom.operators.readings import IS_TIMED, QUARTER_COUNTS, QUARTERS_PER_HOUR, READING_TOTALS
 from loadloom.operators.shaping import Columns, aggregate, conform, derive, named
-from loadloom.operators.stations import IS_RESIDENTIAL, standardise_categories
+from loadloom.operators.stations import IS_RESIDENTIAL, join_stations, standardise_categories
 from loadloom.schemas import CLEANED
 from loadloom.settings import DEFAULTS, Settings
 
@@ -34,9 +34,9 @@ _LEVEL_AND_SPREAD = {
 }
 
 
-def quality_columns(settings: Settings = DEFAULTS) -> Columns:
+def quality_columns(settings: Settings = DEFAULTS, whole_days: str | None = None) -> Columns:
     """Judge a station by its ``READING_TOTALS``. Days never delivered do not count as missing."""
-    days = f"({elapsed('start_timestamp', 'end_timestamp', 'day')} + 1)"
+    days = f"({whole_days or elapsed('start_timestamp', 'end_timestamp', 'day')} + 1)"
     ratio = f"missing_rows / ({24 * QUARTERS_PER_HOUR} * {days})"
     return {
         "active_days": days,
@@ -61,10 +61,27 @@ def station_quality(summary: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return conform(summary, names, quality_columns(settings))
 
 
-def tallies_with_quality(tallies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Tallies with their station's quality, for when no build summary is stored."""
-    totals = {name: f"{total} {OF_STATION}" for name, total in READING_TOTALS.items()}
-    return derive(derive(tallies, totals), {**quality_columns(settings), **QUARTER_COUNTS})
+def attach_quality(hours: DataFrame, quality: DataFrame) -> DataFrame:
+    """Add ``usable`` from the ``station_quality`` table, and whether the hour is ``in_period``.
+
+    It is not if it began before the station's first reading.
+    """
+    in_period = "timestamp_hour >= start_timestamp AS in_period"
+    return join_stations(hours, quality).selectExpr(*hours.columns, "usable", in_period)
+
+
+def assess_quality(tallies: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Like ``attach_quality``, but from the tallies themselves, when no summary is stored."""
+    totals = tallies.selectExpr(
+        "*",
+        f"{READING_TOTALS['missing_rows']} {OF_STATION} AS missing_rows",
+        f"min(first_minute) {OF_STATION} AS start_minute",
+        f"max(last_minute) {OF_STATION} AS end_minute",
+    )
+    quality = quality_columns(settings, "(end_minute - start_minute) div (24 * 60)")
+    in_period = "first_minute - pmod(first_minute, 60) >= start_minute"
+    flags = {"usable": quality["usable"], "in_period": in_period, **QUARTER_COUNTS}
+    return conform(totals, [*tallies.columns, *flags], flags)
 
 
 def repair(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -87,23 +104,18 @@ def repair(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def screen(hours: DataFrame, stations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Judge the registered stations' hours, which come with ``usable`` and ``start_timestamp``.
+    """Judge the registered stations' hours, which come with ``usable`` and ``in_period``.
 
-    ``admitted`` says that cleaning takes the station. ``kept`` says that it also takes the hour,
-    which it does not if the hour began before the station's first reading.
+    ``admitted`` says that cleaning takes the station, and ``kept`` that it also takes the hour.
     """
     unwanted = is_in("customer_id", settings.excluded_stations)
     if not settings.keep_residential:
         unwanted += f" OR {IS_RESIDENTIAL}"
     register = stations.selectExpr("customer_id", f"NOT ({unwanted}) AS wanted")
-    return (
-        hours.where(IS_TIMED)
-        .join(register, "customer_id")
-        .selectExpr(
-            *hours.columns,
-            "wanted AND usable AS admitted",
-            "wanted AND usable AND timestamp_hour >= start_timestamp AS kept",
-        )
+    return join_stations(hours.where(IS_TIMED), register).selectExpr(
+        *hours.columns,
+        "wanted AND usable AS admitted",
+        "wanted AND usable AND in_period AS kept",
     )
 
 
@@ -152,7 +164,7 @@ def cleaned_table(
 ) -> DataFrame:
     """Finish the kept, repaired hours with outlier flags, attributes and calendar values."""
     flagged = flag_outliers(repaired, settings)
-    described = flagged.join(standardise_categories(stations), "customer_id", "left")
+    described = join_stations(flagged, standardise_categories(stations), "left")
     synonyms = {"partial_hour_scaled": "partial_hour", "exclude_from_baseline": "is_dr_event"}
     return conform(add_calendar(described, holidays), CLEANED, synonyms)
 

@@ -13,6 +13,7 @@ from loadloom.operators.hourly import IN_SERIES, OF_STATION
 from loadloom.operators.ordering import Ordered
 from loadloom.operators.shaping import aggregate, conform, derive, named
 from loadloom.operators.splits import is_training
+from loadloom.operators.stations import join_stations
 from loadloom.schemas import FEATURES, WEATHER_MEASURES
 from loadloom.settings import DEFAULTS, Settings
 from loadloom.sources.storage import materialize
@@ -92,7 +93,7 @@ def feature_table(
         "hour_x_weekend": "if(is_weekend, hour_sin, 0)",
         "is_cold": f"temperature_c < {literal(settings.cold_below_c)}",
     }
-    encoded = complete_rows(described).join(encodings, "customer_id")
+    encoded = join_stations(complete_rows(described), encodings)
     return conform(derive(encoded, waves), FEATURES, derived)
 
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadloom.functions.clock import later, midnight
+from loadloom.functions.clock import since_1970
 from loadloom.functions.parsing import (
     compact_date,
     finite,
@@ -28,8 +28,8 @@ LINE_KEY = ("customer_id", "file_id", "line_no")
 READING_TOTALS = {
     "rows_total": "sum(readings)",
     "missing_rows": "sum(readings - observed_quarters)",
-    "start_timestamp": f"min({later('timestamp_hour', 'first_minute', 'minute')})",
-    "end_timestamp": f"max({later('timestamp_hour', 'last_minute', 'minute')})",
+    "start_timestamp": since_1970("min(first_minute)", "minute"),
+    "end_timestamp": since_1970("max(last_minute)", "minute"),
 }
 # The quarters of a tallied hour. Several meters can observe more than four.
 QUARTER_COUNTS = {
@@ -47,7 +47,7 @@ def quarter_hour_readings(lines: DataFrame, files: DataFrame) -> DataFrame:
     readings = _expand(_split_lines(lines, files), "slots", "slot_no").selectExpr(
         *LINE_KEY,
         "slot_no",
-        f"{later('day_start', '60 * hour + minute', 'minute')} AS reading_ts",
+        f"{since_1970('(day_no * 24 + hour) * 60 + minute', 'minute')} AS reading_ts",
         f"{_load('get(fields, slot_no)')} AS load_kwh",
     )
     return readings.selectExpr("*", "load_kwh IS NULL AS load_missing_original")
@@ -59,8 +59,8 @@ def hourly_tallies(
     """Readings added up per station (or other line columns) and ``timestamp_hour``.
 
     ``load_kwh_hourly`` is null if no reading has a load, ``observed_quarters`` counts the loads,
-    ``readings`` counts all, and ``first_minute`` and ``last_minute`` place them in the hour.
-    Readings without a time are counted under a null hour, but their energy is not.
+    ``readings`` counts all, and ``first_minute`` and ``last_minute``, counted from 1970, are their
+    span. Readings without a time are counted under a null hour, but their energy is not.
 
     However many meters a station has, its rows are spread over its hours here, and afterwards it
     has at most one row per hour of the calendar. That bounds every later per-station window.
@@ -81,15 +81,14 @@ def line_hours(lines: DataFrame, files: DataFrame) -> DataFrame:
     loads = {f"load{n}": _load(f"get(fields, get(slot_nos, {n}))") for n in range(QUARTERS_PER_HOUR)}
     observed = " + ".join(f"int({load} IS NOT NULL)" for load in loads)
     total = " + ".join(f"coalesce({load}, 0)" for load in loads)
-    hour = later("day_start", "hour", "hour")
-    return groups.selectExpr("*", f"{hour} AS timestamp_hour", *named(loads)).selectExpr(
+    return groups.selectExpr("*", "day_no * 24 + hour AS hour_no", *named(loads)).selectExpr(
         *LINE_KEY,
-        "timestamp_hour",
-        f"if({IS_TIMED} AND {observed} > 0, {total}, NULL) AS load_kwh_hourly",
+        f"{since_1970('hour_no', 'hour')} AS timestamp_hour",
+        f"if(hour_no IS NOT NULL AND {observed} > 0, {total}, NULL) AS load_kwh_hourly",
         f"{observed} AS observed_quarters",
         "size(slot_nos) AS readings",
-        "first_minute",
-        "last_minute",
+        "hour_no * 60 + first_minute AS first_minute",
+        "hour_no * 60 + last_minute AS last_minute",
     )
 
 
@@ -121,7 +120,7 @@ def rejects(lines: DataFrame, files: DataFrame, participants: DataFrame) -> Data
         "short_line": "size(slots) + 1 - size(fields)",
         "surplus_fields": "size(fields) - 1 - size(slots)",
     }
-    lost = "CASE WHEN slots IS NULL THEN 'no_header' WHEN day_start IS NULL THEN 'bad_date' END"
+    lost = "CASE WHEN slots IS NULL THEN 'no_header' WHEN day_no IS NULL THEN 'bad_date' END"
     judged = _split_lines(lines, files, "left").selectExpr(*LINE_KEY, *named({"lost": lost, **damage}))
     cases = {reason: {"cells": reason} for reason in damage} | {"lost": {"cells": "int(NULL)"}}
     return (
@@ -140,7 +139,7 @@ def first_stations(lines: DataFrame, n: int) -> DataFrame:
 
 
 def _split_lines(lines: DataFrame, files: DataFrame, how: str = "inner") -> DataFrame:
-    """Lines with their ``fields``, their ``day_start`` and the layout of their file.
+    """Lines with their ``fields``, their ``day_no`` since 1970 and the layout of their file.
 
     Files are joined by a digest of their header, so that the side that grows with the data stays
     narrow.
@@ -164,7 +163,7 @@ def _split_lines(lines: DataFrame, files: DataFrame, how: str = "inner") -> Data
         .selectExpr(
             "*",
             "split(line_text, ',') AS fields",
-            f"{midnight(date)} AS day_start",
+            f"bigint(unix_date({date})) AS day_no",
             "line_text NOT RLIKE '[^0-9.,]' AS only_digits",
         )
     )

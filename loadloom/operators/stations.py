@@ -39,6 +39,15 @@ def standardise_categories(stations: DataFrame) -> DataFrame:
     return derive(stations, {name: title_case(strip_space(name)) for name in CATEGORIES})
 
 
+def join_stations(hours: DataFrame, stations: DataFrame, how: str = "inner") -> DataFrame:
+    """Join one row per station to hours that a window needs partitioned by station anyway.
+
+    Each task looks up its own stations only. Nothing that grows with the fleet is broadcast, and
+    unlike a sort-merge join, this keeps the hours in time order for the next window.
+    """
+    return hours.join(stations.hint("shuffle_hash"), "customer_id", how)
+
+
 def _one_row_per_station(sheet: DataFrame, attributes: Schema, name: str) -> DataFrame:
     no_id = f"raise_error('The {name} sheet has a row without a numeric station id')"
     repeated = f"raise_error('The {name} sheet repeats station ' || customer_id)"

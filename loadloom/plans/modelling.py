@@ -76,7 +76,7 @@ def time_ordered_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tuning_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeatable half of the training rows on which settings are searched."""
-    sample = splits.tuning_sample(_stored_targets(Fleet(spark, data_dir)))
+    sample = splits.tuning_sample(Fleet(spark, data_dir).feature_rows)
     return sample.select(*KEY, "split_name", "target")
 
 
@@ -187,10 +187,6 @@ def _stored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(Fleet(spark, data_dir).features)
 
 
-def _stored_targets(fleet: Fleet) -> DataFrame:
-    return materialize(fleet.feature_rows.select(*KEY, "target"))
-
-
 def _split_rows(fleet: Fleet) -> DataFrame:
-    rows = splits.model_splits(_stored_targets(fleet), fleet.settings)
+    rows = splits.model_splits(fleet.feature_rows, fleet.settings)
     return rows.select(*KEY, "split_name", "target", "demand_level")

@@ -20,6 +20,9 @@ _CONFIGURATION = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Keep some years of one station's hours in a plain array while a window runs over them.
     "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
+    # Most queries share their first stages. This lets them share the compiled code as well.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
 

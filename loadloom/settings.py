@@ -42,8 +42,10 @@ class Settings:
     seed: int = 42
 
     # Boosting stops once a tree lowers the validation loss by less than this share.
-    min_regression_gain: float = 0.001
-    min_classification_gain: float = 0.005
+    min_regression_gain: float = 0.0002
+    min_classification_gain: float = 0.002
+    # The trials of a search ask for so many times that gain, and so give up sooner.
+    trial_gain_factor: float = 5.0
     max_rounds: int = 500
     refit_max_rounds: int = 1000
     trials_per_study: int = 30

@@ -6,10 +6,11 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from loadloom.schemas import RAW_INPUTS
+from loadloom.schemas import KEY, RAW_INPUTS
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -35,3 +36,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             np.testing.assert_allclose(actual[name], expected[name], 1e-9, 1e-9, err_msg=name)
         else:
             assert actual[name].equals(expected[name]), name
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, as sorted tuples."""
+    chosen = rows.selectExpr(*columns) if columns else rows
+    names = [f"column{place}" for place in range(len(chosen.columns))]
+    return [tuple(row) for row in chosen.toDF(*names).orderBy(*names).collect()]
+
+
+def in_key_order(rows: DataFrame) -> pd.DataFrame:
+    """Station hours in pandas, by station and time."""
+    return rows.toArrow().to_pandas().sort_values(KEY, ignore_index=True)
