@@ -5,12 +5,11 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loadloom.functions.clock import month_number
 from loadloom.jobs.workspace import Workspace
 from loadloom.operators import deliveries, geocoding, hourly
-from loadloom.operators.shaping import derive
+from loadloom.operators.shaping import aggregate, derive
 from loadloom.schemas import COORDINATES
 from loadloom.session import side_by_side
 from loadloom.sources import storage, tables, workbooks
@@ -94,25 +93,19 @@ def stored_coordinates(workspace: Workspace) -> DataFrame | None:
 def upsert_load_deliveries(workspace: Workspace) -> DataFrame:
     """Merge the deliveries of each month into the table of the newest version of each meter day.
 
-    A batch rewrites only the months that it has days for. It is named after its month and content,
-    so a rerun skips it unless it has changed, and merging it again would do no harm either.
+    A batch is named after its month and content, so a rerun skips it unless it has changed.
+    Merging it again would do no harm either.
     """
-    spark, fleet = workspace.spark, workspace.fleet
-    load_month = F.expr(month_number("load_date"))
-    table = MergedTable(
-        spark, workspace.path("tables", "meter_days"), deliveries.METER_DAYS, load_month
-    )
+    fleet, path = workspace.fleet, workspace.path("tables", "meter_days")
+    table = MergedTable(workspace.spark, path, deliveries.METER_DAYS, deliveries.newest_versions)
     versions = deliveries.day_versions(fleet.lines, fleet.files)
     arrivals = storage.materialize(
-        derive(versions, {"arrival": month_number("received_at")}), partition_by="arrival"
-    )
-    batches = arrivals.groupBy("arrival").agg(
-        F.hex(F.bit_xor(F.xxhash64(*versions.columns))).alias("digest"),
-        F.collect_set(load_month).alias("months"),
+        derive(versions, {"month": month_number("received_at")}), partition_by="month"
     )
-    for arrival, digest, months in sorted(batches.collect()):
-        delivered = arrivals.where(f"arrival = {arrival}").drop("arrival")
-        table.merge(f"{arrival}-{digest}", delivered, deliveries.newest_versions, months)
+    batches = aggregate(arrivals.groupBy("month"), {"digest": "hex(bit_xor(xxhash64(*)))"})
+    for month, digest in sorted(batches.collect()):
+        table.merge(f"{month}-{digest}", arrivals.where(f"month = {month}").drop("month"))
+    table.compact()
     return table.read()
 
 

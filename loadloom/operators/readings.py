@@ -121,7 +121,7 @@ def rejects(lines: DataFrame, files: DataFrame, participants: DataFrame) -> Data
         "surplus_fields": "size(fields) - 1 - size(slots)",
     }
     lost = "CASE WHEN slots IS NULL THEN 'no_header' WHEN day_no IS NULL THEN 'bad_date' END"
-    judged = _split_lines(lines, files, "left").selectExpr(*LINE_KEY, *named({"lost": lost, **damage}))
+    judged = _split_lines(lines, files).selectExpr(*LINE_KEY, *named({"lost": lost, **damage}))
     cases = {reason: {"cells": reason} for reason in damage} | {"lost": {"cells": "int(NULL)"}}
     return (
         judged.join(participants.selectExpr("customer_id", "true AS known"), "customer_id", "left")
@@ -138,11 +138,11 @@ def first_stations(lines: DataFrame, n: int) -> DataFrame:
     return lines.join(chosen, "customer_id", "left_semi")
 
 
-def _split_lines(lines: DataFrame, files: DataFrame, how: str = "inner") -> DataFrame:
+def _split_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Lines with their ``fields``, their ``day_no`` since 1970 and the layout of their file.
 
     Files are joined by a digest of their header, so that the side that grows with the data stays
-    narrow.
+    narrow. A line without a header has no layout.
     """
     headed = files.where("header_text IS NOT NULL")
     layout_key = "unhex(md5(header_text)) AS layout_key"
@@ -158,8 +158,8 @@ def _split_lines(lines: DataFrame, files: DataFrame, how: str = "inner") -> Data
     )
     date = compact_date("substring_index(line_text, ',', 1)")
     return (
-        lines.join(headed.selectExpr("file_id", layout_key), "file_id", how)
-        .join(layouts, "layout_key", how)
+        lines.join(headed.selectExpr("file_id", layout_key), "file_id", "left")
+        .join(layouts, "layout_key", "left")
         .selectExpr(
             "*",
             "split(line_text, ',') AS fields",

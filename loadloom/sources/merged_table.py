@@ -1,94 +1,108 @@
-"""A partitioned Parquet table that batches are merged into, each exactly once."""
+"""A Parquet table that batches are merged into, each exactly once."""
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.schemas import Schema, ddl
 from loadloom.sources import storage
-from loadloom.sources.tables import literal_table
+from loadloom.sources.tables import literal_table, write_table
 
-_MARK = "_MERGED"
+
+class _Part(NamedTuple):
+    """A folder with the merged rows of the batches numbered ``first`` to ``last``."""
+
+    last: int
+    first: int
+    batch: str
+
+    @classmethod
+    def named(cls, name: str) -> _Part:
+        last, first, batch = name.split("-", 2)
+        return cls(int(last), int(first), batch)
+
+    @property
+    def name(self) -> str:
+        return f"{self.last:010d}-{self.first:010d}-{self.batch}"
 
 
 class MergedTable:
-    """Every batch writes the partitions that it changes to ``<number>-<batch>/part=<n>``.
+    """A table of a few parts, in which a batch is merged with the newest parts only.
 
-    The table consists of the newest copy of each partition. Nothing is changed in place, and a
-    batch counts only once it is marked, so readers and restarts never see half of one. A table
-    has one writer at a time.
+    Late days reach every month, so rewriting the partitions that a batch touches would rewrite
+    the whole table each time. Instead, a batch takes in the parts that hold no more batches than
+    it has gathered so far. After n batches, a row has been rewritten at most log2(n) times, and a
+    reader merges at most so many parts.
+
+    Nothing is changed in place, and a part counts only once it is listed in ``_merged``. So readers
+    and restarts never see half a batch. A table has one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: Schema, partition: Column):
-        """``partition`` derives a row's integer partition from its key."""
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: Schema,
+        combine: Callable[[DataFrame], DataFrame],
+    ):
+        """``combine`` reduces rows to one per key. It must not depend on their order or grouping."""
         self.spark = spark
         self.folder = folder
         self.schema = schema
-        self.partition = partition
-        self._batches: dict[str, str] = {}
-        self._copies: dict[int, list[str]] = {}
-        self._catch_up()
+        self._combine = combine
 
     def read(self) -> DataFrame:
         """The table as of the last merged batch."""
-        self._catch_up()
-        return self._scan(self._copies)
-
-    def has_merged(self, batch: str) -> bool:
-        """Whether a batch of this name is already part of the table."""
-        return batch in self._batches.values()
-
-    def merge(
-        self,
-        batch: str,
-        changes: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        partitions: Iterable[int] | None = None,
-    ) -> None:
-        """Merge a named batch, unless that was done before.
-
-        ``combine`` reduces the changes and the stored rows of their partitions to the new rows.
-        Callers that know these ``partitions`` save a pass over the changes.
-        """
-        if self.has_merged(batch):
+        parts = _current(self._history())
+        rows = self._scan(parts)
+        return rows if len(parts) <= 1 else self._combine(rows).select(*self.schema)
+
+    def merge(self, batch: str, changes: DataFrame) -> None:
+        """Merge the changes of a named batch, unless that was done before."""
+        history = self._history()
+        if any(part.batch == batch for part in history):
             return
-        name = f"{len(self._batches):010d}-{batch}"
-        path = posixpath.join(self.folder, name)
-        try:
-            if partitions is None:
-                partitions = changes.persist().agg(F.collect_set(self.partition)).first()[0]
-            rows = combine(self._scan(partitions).unionByName(changes, allowMissingColumns=True))
-            writer = rows.select(*self.schema, self.partition.alias("part")).write
-            writer.option("partitionOverwriteMode", "static").parquet(path, "overwrite", "part")
-        finally:
-            changes.unpersist()
-        storage.write_note(self.spark, posixpath.join(path, _MARK), "")
-        self._register(name)
+        parts, taken, first = _current(history), [], len(history)
+        while parts and parts[-1].last - parts[-1].first <= len(history) - first:
+            taken.append(parts.pop())
+            first = taken[-1].first
+        rows = changes.unionByName(self._scan(taken).select(changes.columns)) if taken else changes
+        self._write(_Part(len(history), first, batch), rows)
+
+    def compact(self) -> None:
+        """Merge all parts into one, which is then the whole table as plain Parquet."""
+        history = self._history()
+        if len(parts := _current(history)) > 1:
+            self._write(_Part(len(history), 0, "whole"), self._scan(parts))
 
     def superseded_folders(self) -> list[str]:
-        """Copies that the table no longer needs, for the owner's retention policy to clear."""
-        return sorted(path for copies in self._copies.values() for path in copies[:-1])
+        """Parts that the table no longer needs, for its owner's retention policy to clear."""
+        history = self._history()
+        return [self._path(part.name) for part in sorted(set(history) - set(_current(history)))]
+
+    def _write(self, part: _Part, rows: DataFrame) -> None:
+        write_table(self._combine(rows).select(*self.schema), self._path(part.name))
+        storage.write_note(self.spark, self._path("_merged", part.name), "")
 
-    def _scan(self, partitions: Iterable[int]) -> DataFrame:
-        paths = [self._copies[part][-1] for part in partitions if part in self._copies]
-        if not paths:
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        if not parts:
             return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
-
-    def _catch_up(self) -> None:
-        for name in storage.list_names(self.spark, self.folder):
-            mark = posixpath.join(self.folder, name, _MARK)
-            if name not in self._batches and storage.exists(self.spark, mark):
-                self._register(name)
-
-    def _register(self, name: str) -> None:
-        self._batches[name] = name.partition("-")[2]
-        path = posixpath.join(self.folder, name)
-        for entry in storage.list_names(self.spark, path):
-            if entry.startswith("part="):
-                part = int(entry.removeprefix("part="))
-                self._copies.setdefault(part, []).append(posixpath.join(path, entry))
+        return self.spark.read.schema(ddl(self.schema)).parquet(*[self._path(p.name) for p in parts])
+
+    def _history(self) -> list[_Part]:
+        return [_Part.named(name) for name in storage.list_names(self.spark, self._path("_merged"))]
+
+    def _path(self, *names: str) -> str:
+        return posixpath.join(self.folder, *names)
+
+
+def _current(history: Sequence[_Part]) -> list[_Part]:
+    """The parts that no later one has taken in, oldest first."""
+    parts: list[_Part] = []
+    for part in history:
+        parts = [*(older for older in parts if older.last < part.first), part]
+    return parts

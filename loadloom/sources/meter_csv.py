@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.functions.clock import local_time
@@ -35,47 +35,61 @@ def read_meter_folder(
     The station comes from the file's name, since line 1 is at times wrong. Large files are split
     among tasks like any other text.
     """
-    reader = spark.read.schema("value string")
-    text = reader.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
+    path = "_metadata.file_path"
     landed = materialize(
-        text.select(
-            F.xxhash64(path).alias("file_id"),
-            F.regexp_extract(path, r"/(-?[0-9]+)/[^/]+\z", 1).alias("delivery_id"),
-            F.regexp_extract(path, r"/(-?[0-9]+)\.csv\z", 1).alias("customer_id"),
-            F.unix_seconds("_metadata.file_modification_time").alias("modified"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("scan_order"),
-            F.col("value").alias("line_text"),
+        _read_text(spark, folder).selectExpr(
+            f"xxhash64({path}) AS file_id",
+            f"{_number_in(path, '/(-?[0-9]+)/[^/]+$')} AS delivery_id",
+            f"{_number_in(path, '/(-?[0-9]+)[.]csv$')} AS customer_id",
+            "unix_seconds(_metadata.file_modification_time) AS modified",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS scan_order",
+            "value AS line_text",
         )
     )
-    numbered = _number_lines(landed).withColumns(
-        {name: F.col(name).try_cast("bigint") for name in ("delivery_id", "customer_id")}
-    )
-    line_no, line_text = F.col("line_no"), F.col("line_text")
-    files = (
-        numbered.where(line_no <= _HEADER_LINE)
-        .groupBy("file_id", "delivery_id", "customer_id")
-        .agg(
-            F.lit(1).cast("bigint").alias("meter_no"),
-            F.expr(local_time("max(modified)", time_zone)).alias("received_at"),
-            F.max(F.when(line_no == 1, line_text)).alias("first_line"),
-            F.max(F.when(line_no == _HEADER_LINE, line_text)).alias("header_text"),
-        )
-    )
-    lines = numbered.where(line_no > _HEADER_LINE)
-    return MeterFiles(lines.select("customer_id", "file_id", "line_no", "line_text"), files)
+    return MeterFiles(_data_lines(landed), _files(landed, time_zone))
+
+
+def _read_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Scan the files as lines. Left alone, Spark would start a task to list each subfolder."""
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(earlier), 2 * spark.sparkContext.defaultParallelism))
+    try:
+        reader = spark.read.schema("value string")
+        return reader.text(folder, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    finally:
+        spark.conf.set(setting, earlier)
+
 
+def _number_in(path: str, pattern: str) -> str:
+    return f"try_cast(nullif(regexp_extract({path}, '{pattern}', 1), '') AS bigint)"
 
-def _number_lines(landed: DataFrame) -> DataFrame:
-    """Number each file's lines from 1, without sorting them.
+
+def _data_lines(landed: DataFrame) -> DataFrame:
+    """The lines below the header, numbered without a sort.
 
     ``scan_order`` counts up within a block, so one shift per block makes a line number of it.
     """
     blocks = landed.groupBy("file_id", "block").agg(
         F.min("scan_order").alias("first"), F.count("*").alias("lines")
     )
-    lines_before = F.sum("lines").over(Window.partitionBy("file_id").orderBy("block")) - blocks.lines
-    shifts = blocks.select("file_id", "block", (lines_before + 1 - F.col("first")).alias("shift"))
-    shifted = landed.join(shifts, ["file_id", "block"])
-    return shifted.withColumn("line_no", F.col("scan_order") + F.col("shift"))
+    lines_before = "sum(lines) OVER (PARTITION BY file_id ORDER BY block) - lines"
+    shifts = blocks.selectExpr("file_id", "block", f"{lines_before} + 1 - first AS shift")
+    return (
+        landed.join(shifts.hint("shuffle_hash"), ["file_id", "block"])
+        .selectExpr("customer_id", "file_id", "scan_order + shift AS line_no", "line_text")
+        .where(f"line_no > {_HEADER_LINE}")
+    )
+
+
+def _files(landed: DataFrame, time_zone: str) -> DataFrame:
+    """One row per file, from its first two lines. Tasks drop the others before the shuffle."""
+    line_no = "row_number() OVER (PARTITION BY file_id ORDER BY block, scan_order)"
+    heads = landed.selectExpr("*", f"{line_no} AS line_no").where(f"line_no <= {_HEADER_LINE}")
+    return heads.groupBy("file_id", "delivery_id", "customer_id").agg(
+        F.expr("1L AS meter_no"),
+        F.expr(f"{local_time('max(modified)', time_zone)} AS received_at"),
+        F.expr("max(line_text) FILTER (WHERE line_no = 1) AS first_line"),
+        F.expr(f"max(line_text) FILTER (WHERE line_no = {_HEADER_LINE}) AS header_text"),
+    )

@@ -2,7 +2,7 @@
 
 Meter days arrive months late and must still count, so no watermark could ever expire state. The
 stored table is therefore the state: each micro-batch is reduced to changes that can be combined in
-any order, and these are merged into the partitions that they touch.
+any order, and these are merged into it.
 """
 
 from __future__ import annotations
@@ -10,12 +10,10 @@ from __future__ import annotations
 import posixpath
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loadloom.functions.binning import clip
-from loadloom.functions.clock import month_number
 from loadloom.operators import cleaning, history, readings
 from loadloom.operators.hourly import dr_annotations
 from loadloom.operators.shaping import aggregate, derive
@@ -24,8 +22,6 @@ from loadloom.schemas import HISTORY, KEY, STATION, STATION_HOUR, Schema
 from loadloom.settings import DEFAULTS, Settings
 from loadloom.sources.merged_table import MergedTable
 
-STATION_BUCKETS = 8
-
 
 class LiveTable(ABC):
     """A table and the checkpoint of the stream that feeds it, together in one folder.
@@ -41,7 +37,7 @@ class LiveTable(ABC):
         self.files = files
         self._checkpoint = posixpath.join(folder, "checkpoint")
         self.table = MergedTable(
-            files.sparkSession, posixpath.join(folder, "table"), self.schema, self._partition()
+            files.sparkSession, posixpath.join(folder, "table"), self.schema, self._combine
         )
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -51,17 +47,18 @@ class LiveTable(ABC):
         return writer.start(checkpointLocation=self._checkpoint)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Take in all that has arrived, and return the result."""
+        """Take in all that has arrived, leave the table in one part, and return the result."""
         query = self.start(stream)
         try:
             query.awaitTermination()
         finally:
             query.stop()
+        self.table.compact()
         return self.result()
 
     def merge_batch(self, batch: DataFrame, number: int) -> None:
         """Merge one micro-batch into the table."""
-        self.table.merge(str(number), self._changes(batch), self._combine)
+        self.table.merge(str(number), self._changes(batch))
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -75,12 +72,6 @@ class LiveTable(ABC):
     def _combine(self, rows: DataFrame) -> DataFrame:
         """Stored rows and changes, reduced to one row per key."""
 
-    def _partition(self) -> Column:
-        """Hourly tables are partitioned by month, since a batch touches few; others by station."""
-        if "timestamp_hour" in self.schema:
-            return F.expr(month_number("timestamp_hour"))
-        return F.pmod(F.hash("customer_id"), F.lit(STATION_BUCKETS))
-
     def _timed_tallies(self, lines: DataFrame, by: tuple[str, ...] = ("customer_id",)) -> DataFrame:
         timed = readings.hourly_tallies(lines, self.files, by).where(readings.IS_TIMED)
         return timed.select(*by, "timestamp_hour", "load_kwh_hourly", "observed_quarters")
@@ -216,7 +207,6 @@ class OutlierAlerts(LiveTable):
         "timestamp_hour": "timestamp_ntz",
         "load_kwh": "double",
         "reason": "string",
-        "batch_no": "bigint",
     }
 
     def __init__(
@@ -226,14 +216,9 @@ class OutlierAlerts(LiveTable):
         self.outlier_stats = outlier_stats
         self.settings = settings
 
-    def merge_batch(self, batch: DataFrame, number: int) -> None:
-        """Append a micro-batch's alerts as a partition of their own, rewriting nothing."""
-        alerts = self._changes(batch).withColumn("batch_no", F.lit(number))
-        self.table.merge(str(number), alerts, self._combine, [number])
-
     def result(self) -> DataFrame:
         """One row per line and hour that raised an alert."""
-        return self.table.read().drop("batch_no")
+        return self.table.read()
 
     def _changes(self, batch: DataFrame) -> DataFrame:
         is_far = cleaning.is_far_from_mean("load_kwh", self.settings)
@@ -248,6 +233,3 @@ class OutlierAlerts(LiveTable):
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows
-
-    def _partition(self) -> Column:
-        return F.col("batch_no")

@@ -118,7 +118,7 @@ def test_deliveries_merge_in_any_order_and_a_month_can_grow(spark, tmp_path):
         ("2022-01-01", 2, 3, 2.0),
         ("2022-01-02", 3, 4, None),
     ]
-    assert len(list((tmp_path / "out/tables/meter_days").iterdir())) == 3
+    assert len(list((tmp_path / "out/tables/meter_days").glob("*-2022*"))) == 3
 
 
 def test_the_usage_report_skips_the_map_without_coordinates(spark, data_dir, tmp_path):

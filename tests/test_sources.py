@@ -164,21 +164,27 @@ def test_absent_and_mistyped_inputs_are_refused(spark, tmp_path):
 
 
 def test_a_merged_table_takes_each_batch_once_and_never_half(spark, tmp_path):
-    schema = {"k": "int", "n": "bigint"}
-
     def reopen() -> MergedTable:
-        return MergedTable(spark, str(tmp_path), schema, F.col("k"))
+        schema = {"k": "bigint", "n": "bigint"}
+        return MergedTable(spark, str(tmp_path), schema, add_up)
+
+    def add_up(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
 
-    def merge(batch: str, rows: list, total: str = "sum(n)") -> None:
-        changes = tables.literal_table(spark, rows, schema)
-        reopen().merge(batch, changes, lambda both: both.groupBy("k").agg(F.expr(total).alias("n")))
+    def changes(count: str = "1L"):
+        return spark.range(2).selectExpr("id AS k", f"{count} AS n")
 
     assert reopen().read().isEmpty()
-    merge("first", [(1, 1), (2, 1)])
     with pytest.raises(Exception, match="stopped"):
-        merge("second", [(2, 5)], "sum(if(n = 5, raise_error('stopped'), n))")
-    assert tuples(reopen().read()) == [(1, 1), (2, 1)]
-    for _ in range(2):
-        merge("second", [(2, 5)])
-    assert tuples(reopen().read()) == [(1, 1), (2, 6)]
-    assert [Path(path).name for path in reopen().superseded_folders()] == ["part=2"]
+        reopen().merge("1", changes("if(id = 1, raise_error('stopped'), 1L)"))
+    assert reopen().read().isEmpty()
+    for batches in range(1, 8):
+        for _ in range(2):
+            reopen().merge(str(batches), changes())
+        assert tuples(reopen().read()) == [(0, batches), (1, batches)]
+        assert len(reopen().superseded_folders()) == batches - batches.bit_count()
+    reopen().compact()
+    reopen().merge("7", changes())
+    assert len({Path(path).parent for path in reopen().read().inputFiles()}) == 1
+    reopen().merge("8", changes())
+    assert tuples(reopen().read()) == [(0, 8), (1, 8)]
