@@ -53,9 +53,7 @@ def error_metrics(predicted: str = "predicted", among: str = "true") -> dict[str
 
 def forecast_scores(test: DataFrame, models: Columns) -> DataFrame:
     """One row of scores per model. ``models`` names the column with each one's forecast."""
-    cases = {
-        model: {"test_rows": "count(*)", **error_metrics(column)} for model, column in models.items()
-    }
+    cases = {name: {"test_rows": "count(*)", **error_metrics(models[name])} for name in models}
     return aggregate_cases(test, "model", cases)
 
 
@@ -81,7 +79,8 @@ def residuals(scored: DataFrame) -> Distribution:
 
 def residual_summary(distribution: Distribution) -> DataFrame:
     """Centre, spread and symmetry of the residuals."""
-    return distribution.describe().selectExpr("n AS hours", *summary_columns("residual"), "skewness")
+    described = distribution.describe()
+    return described.selectExpr("n AS hours", *summary_columns("residual"), "skewness")
 
 
 def residual_box(distribution: Distribution) -> DataFrame:
@@ -148,5 +147,9 @@ def representative_traces(
         .selectExpr("position AS usage_band", *means.columns)
     )
     age = "row_number() OVER (PARTITION BY usage_band ORDER BY timestamp_hour DESC)"
-    traces = scored.join(F.broadcast(three_stations), "customer_id").selectExpr("*", f"{age} AS age")
-    return traces.where(f"age <= {hours}").select("usage_band", *KEY, *shown, "station_mean_kwh")
+    return (
+        scored.join(F.broadcast(three_stations), "customer_id")
+        .selectExpr("*", f"{age} AS age")
+        .where(f"age <= {hours}")
+        .select("usage_band", *KEY, *shown, "station_mean_kwh")
+    )

@@ -21,7 +21,6 @@ from loadloom.schemas import KEY
 from loadloom.settings import DEFAULTS, Settings
 from loadloom.sources.raw import RawInputs
 from loadloom.sources.storage import materialize
-from loadloom.sources.tables import spread
 
 
 class Fleet:
@@ -39,7 +38,7 @@ class Fleet:
     @cached_property
     def lines(self) -> DataFrame:
         """The data lines of the meter files."""
-        lines, trial = spread(self.raw.read("load_days")), self.settings.trial_stations
+        lines, trial = self.raw.read("load_days", costly=True), self.settings.trial_stations
         return lines if trial is None else readings.first_stations(lines, trial)
 
     @cached_property
@@ -156,22 +155,26 @@ class Fleet:
         """The feature table."""
         return self.features_from(history.add_history(self.targets))
 
-    @cached_property
-    def next_hour_features(self) -> DataFrame:
-        """A feature row for each station's next hour, with the last weather known by then."""
+    def features_from(self, hours: DataFrame) -> DataFrame:
+        """Feature rows for station hours that have their target and history."""
+        return self._finish(hours, self.weather, self.encodings)
+
+    def next_hour_features(self, encodings: DataFrame) -> DataFrame:
+        """A feature row for each station's next hour, with the last weather known by then.
+
+        ``encodings`` are those with which the model was fitted.
+        """
         upcoming = materialize(history.next_hours(self.targets))
         wanted = upcoming.join(self.modelled_stations, "customer_id").selectExpr(
             "timestamp_hour", f"{weather.weather_city(self.settings)} AS city"
         )
-        return self.features_from(upcoming, weather.latest_weather(self.weather, wanted))
+        return self._finish(upcoming, weather.latest_weather(self.weather, wanted), encodings)
 
-    def features_from(self, hours: DataFrame, hourly_weather: DataFrame | None = None) -> DataFrame:
-        """Feature rows for station hours that have their target and history."""
-        hourly_weather = self.weather if hourly_weather is None else hourly_weather
+    def _finish(self, hours: DataFrame, hourly_weather: DataFrame, codes: DataFrame) -> DataFrame:
         hours = history.add_momentum(hours)
         described = self._describe(hours, self.modelled_stations, hourly_weather)
         dated = cleaning.add_calendar(described, self.raw.read("holidays"))
-        return features.feature_table(dated, self.encodings, self.settings)
+        return features.feature_table(dated, codes, self.settings)
 
     def _describe(
         self, hours: DataFrame, attributes: DataFrame, hourly_weather: DataFrame

@@ -12,7 +12,7 @@ from loadloom.evaluation import classification, scoreboards
 from loadloom.evaluation.regression import representative_traces
 from loadloom.functions.binning import demand_level
 from loadloom.jobs.regression import saved_regressor
-from loadloom.jobs.workspace import SavedModel, Workspace
+from loadloom.jobs.workspace import Reports, SavedModel, Workspace
 from loadloom.models import naive, search
 from loadloom.models.boosting import CLASSIFIERS, LevelBooster
 from loadloom.models.scoring import PROBABILITIES, classify, feature_importance, forecast
@@ -55,25 +55,22 @@ def train_demand_classifiers(workspace: Workspace) -> DataFrame:
         )
         recipes = search.best_recipes(trials, search.CLASSIFIER_STUDIES)
         tuned = booster.fit_all(recipes, settings.refit_max_rounds)
-    models, is_test = defaults | tuned, splits.is_test(settings)
+    models, test = defaults | tuned, rows.where(splits.is_test(settings))
 
     def predict(name: str) -> DataFrame:
-        scored = classify(models[name], rows if name in tuned else rows.where(is_test))
-        period = f"{splits.train_or_test(settings)} AS split_name"
-        return materialize(scored.selectExpr(period, "demand_level", "predicted_level"))
+        scored = classify(models[name], rows if name in tuned else test)
+        return materialize(scored.select("split_name", "demand_level", "predicted_level"))
 
     predictions = dict(zip(models, concurrently(spark, predict, models), strict=True))
-    tests = {name: scored.where(scored.split_name == "test") for name, scored in predictions.items()}
-    majority = rows.where(is_test).withColumn("predicted_level", naive.majority_level(rows, settings))
+    tests = {name: scored.where("split_name = 'test'") for name, scored in predictions.items()}
+    majority = test.withColumn("predicted_level", naive.majority_level(rows, settings))
     scores = {"majority": classification.level_scores(majority)}
-    for name in models:
-        scores[name] = classification.level_scores(tests[name])
-    for name in tuned:
-        scores[name] = _with_overfit(scores[name], predictions[name])
+    scores |= {name: classification.level_scores(tests[name]) for name in models}
+    scores |= {name: _with_overfit(scores[name], predictions[name]) for name in tuned}
     board = scoreboards.mark_best(stack(scores, "model"), "f1_macro", list(scores))
     board = workspace.deliver(topic, "scoreboard", board)
 
-    confusions = {name: classification.confusion_matrix(test) for name, test in tests.items()}
+    confusions = {name: classification.confusion_matrix(tests[name]) for name in models}
     reports = {
         "class_balance": partial(splits.class_balance, rows),
         "confusion_matrices": partial(stack, confusions, "model"),
@@ -81,7 +78,7 @@ def train_demand_classifiers(workspace: Workspace) -> DataFrame:
     best = scoreboards.best_model(board)
     if best in models:
         workspace.save_model("classifier", best, models[best])
-        reports |= _winner_reports(workspace, best, models[best], rows.where(is_test))
+        reports |= _winner_reports(workspace, best, models[best], test)
     workspace.deliver_all(topic, reports)
     return board
 
@@ -116,6 +113,13 @@ def analyse_classifier_errors(workspace: Workspace) -> DataFrame:
     return scored.drop("target", "predicted")
 
 
+def report_confidence(workspace: Workspace, scored: DataFrame) -> DataFrame:
+    """Deliver the summary and histograms of any classifier's confidence; return the summary."""
+    reports = (classification.confidence_summary, classification.confidence_histograms)
+    named = {report.__name__: partial(report, scored) for report in reports}
+    return workspace.deliver_all("confidence", named)["confidence_summary"]
+
+
 def saved_classifier(workspace: Workspace) -> SavedModel:
     """The saved classifier, reloaded. If there is none, the plain default one is trained first."""
     if not workspace.has("models", "classifier"):
@@ -127,13 +131,15 @@ def saved_classifier(workspace: Workspace) -> SavedModel:
 
 
 def _with_overfit(test_scores: DataFrame, scored: DataFrame) -> DataFrame:
-    training = classification.level_scores(scored.where(scored.split_name == "train"))
+    training = classification.level_scores(scored.where("split_name != 'test'"))
     gap = training.select("f1_macro").scalar() - F.col("f1_macro")
     verdict = scoreboards.overfit_verdict("f1_gap")
     return derive(test_scores.withColumn("f1_gap", gap), {"verdict": verdict})
 
 
-def _winner_reports(workspace: Workspace, name: str, model: PipelineModel, test: DataFrame) -> dict:
+def _winner_reports(
+    workspace: Workspace, name: str, model: PipelineModel, test: DataFrame
+) -> Reports:
     """The best classifier's top features and, if a regressor is saved, the comparison with it."""
     importance = feature_importance(workspace.spark, {name: model})
     reports = {"top_features": lambda: importance.where("is_top15")}

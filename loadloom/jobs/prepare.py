@@ -64,7 +64,7 @@ def build_features(workspace: Workspace) -> DataFrame:
     modelled = joined.where(features.IS_MODELLED)
     stations = features.modelled_stations(modelled, settings=settings)
     codes = materialize(features.category_codes(stations))
-    encodings = features.station_encodings(stations, codes)
+    encodings = workspace.store("encodings", features.station_encodings(stations, codes))
     described = history.add_momentum(history.add_history(features.cap_load(modelled, settings)))
     reports = {
         "feature_funnel": lambda: features.feature_funnel(joined, settings),

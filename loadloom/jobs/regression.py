@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loadloom.evaluation import regression, scoreboards
 from loadloom.fleet import Fleet
 from loadloom.functions.clock import decode_cyclical
-from loadloom.jobs.workspace import SavedModel, Workspace
+from loadloom.jobs.workspace import Reports, SavedModel, Workspace
 from loadloom.models import naive, search
 from loadloom.models.boosting import REGRESSORS, LoadBooster, tree_count
 from loadloom.models.ridge import fit_ridge, ridge_forecast
@@ -95,12 +95,8 @@ def tune_regressors(workspace: Workspace) -> DataFrame:
     with LoadBooster(model_splits(features, settings), settings) as booster:
         tuned = booster.fit_all(recipes, settings.refit_max_rounds)
 
-    board = baselines.unionByName(
-        stack(
-            {name: _tuned_scores(workspace, model) for name, model in tuned.items()}, "model"
-        ),
-        allowMissingColumns=True,
-    )
+    scores = {name: _tuned_scores(workspace, model) for name, model in tuned.items()}
+    board = baselines.unionByName(stack(scores, "model"), allowMissingColumns=True)
     board = scoreboards.mark_best(board, "r2", [*BASELINES, *tuned]).select(*TUNED_SCOREBOARD)
     board = workspace.deliver(topic, "scoreboard", board)
 
@@ -136,18 +132,16 @@ def analyse_regression_errors(workspace: Workspace) -> DataFrame:
     )
     scored = workspace.store("regression_predictions", scored)
     test = scored.where(is_test(settings))
-    residuals = regression.residuals(test)
+    importance = feature_importance(workspace.spark, {name: model})
     reports = {
+        **_residual_reports(test),
         "error_by_station": partial(regression.error_by_station, test),
-        "residual_summary": partial(regression.residual_summary, residuals),
-        "residual_box": partial(regression.residual_box, residuals),
-        "residual_histogram": partial(regression.residual_histogram, residuals),
         "regression_overfit": partial(regression.regression_overfit, scored, {name: "predicted"}),
         "error_by_time": partial(regression.error_by_time, test),
         "error_by_magnitude": partial(regression.error_by_magnitude, test),
         "worst_predictions": partial(regression.worst_predictions, test),
         "prediction_sample": partial(regression.prediction_sample, test, seed=settings.seed),
-        "top_features": lambda: feature_importance(workspace.spark, {name: model}).where("is_top15"),
+        "top_features": lambda: importance.where("is_top15"),
     }
     boards = {
         topic: workspace.report(topic, "scoreboard", schema)
@@ -160,15 +154,21 @@ def analyse_regression_errors(workspace: Workspace) -> DataFrame:
     return scored
 
 
+def report_residuals(workspace: Workspace, scored: DataFrame) -> DataFrame:
+    """Deliver the summary, box statistics and histogram of any residuals; return the summary."""
+    return workspace.deliver_all("residuals", _residual_reports(scored))["residual_summary"]
+
+
 def next_hour_forecast(workspace: Workspace) -> DataFrame:
     """Forecast each station's next hour with the saved regressor; a new ridge if there is none."""
-    fleet = workspace.fleet
-    saved = workspace.load_model("regressor")
-    if saved is None and (ridge := fit_ridge(workspace.stage("features"), workspace.settings)):
-        workspace.save_model("regressor", "ridge", ridge)
-        saved = workspace.load_model("regressor")
-    return forecast(saved and saved.pipeline, fleet.next_hour_features).select(
-        "customer_id", F.col("timestamp_hour").alias("forecast_hour"), "load_lag_1h", "predicted"
+    encodings = workspace.stage("encodings")
+    saved, upcoming = side_by_side(
+        workspace.spark,
+        lambda: saved_regressor(workspace, default="ridge"),
+        lambda: workspace.fleet.next_hour_features(encodings),
+    )
+    return forecast(saved and saved.pipeline, upcoming).selectExpr(
+        "customer_id", "timestamp_hour AS forecast_hour", "load_lag_1h", "predicted"
     )
 
 
@@ -201,14 +201,25 @@ def compare_model_iterations(workspace: Workspace) -> DataFrame:
     return workspace.deliver("iterations", "comparison", compared.orderBy("iteration"))
 
 
-def saved_regressor(workspace: Workspace) -> SavedModel:
-    """The saved regressor, reloaded. If there is none, the deep default one is trained first."""
-    if not workspace.has("models", "regressor"):
-        name = "boosted_deep"
-        workspace.save_model("regressor", name, _fit_boosted(workspace, name)[name])
+def saved_regressor(workspace: Workspace, default: str = "boosted_deep") -> SavedModel | None:
+    """The saved regressor, reloaded. If there is none, the ``default`` baseline is fitted first."""
+    if not workspace.has("models", "regressor") and (model := _fit_baseline(workspace, default)):
+        workspace.save_model("regressor", default, model)
     return workspace.load_model("regressor")
 
 
+def _residual_reports(scored: DataFrame) -> Reports:
+    residuals = regression.residuals(scored)
+    reports = (regression.residual_summary, regression.residual_box, regression.residual_histogram)
+    return {report.__name__: partial(report, residuals) for report in reports}
+
+
+def _fit_baseline(workspace: Workspace, name: str) -> PipelineModel | None:
+    if name == "ridge":
+        return fit_ridge(workspace.stage("features"), workspace.settings)
+    return _fit_boosted(workspace, name)[name]
+
+
 def _fit_boosted(workspace: Workspace, *names: str) -> dict[str, PipelineModel]:
     splits = model_splits(workspace.stage("features"), workspace.settings)
     with LoadBooster(splits, workspace.settings) as booster:
@@ -224,11 +235,7 @@ def _baseline_board(workspace: Workspace) -> DataFrame:
 def _learned_baseline(workspace: Workspace, name: str) -> PipelineModel:
     """A learned baseline: as it was saved or, since fits are repeatable, fitted again."""
     saved = workspace.load_model("regressor")
-    if saved and saved.name == name:
-        return saved.pipeline
-    if name == "ridge":
-        return fit_ridge(workspace.stage("features"), workspace.settings)
-    return _fit_boosted(workspace, name)[name]
+    return saved.pipeline if saved and saved.name == name else _fit_baseline(workspace, name)
 
 
 def _tuned_scores(workspace: Workspace, model: PipelineModel) -> DataFrame:

@@ -22,9 +22,13 @@ STAGES = {
     "cleaned": schemas.CLEANED,
     "weather": schemas.WEATHER,
     "cleaned_with_weather": schemas.CLEANED_WITH_WEATHER,
+    "encodings": schemas.STATION | schemas.ENCODINGS,
     "features": schemas.FEATURES,
 }
 
+# Reports by name, each as the function that computes it.
+Reports = Mapping[str, Callable[[], DataFrame]]
+
 _MARK = "_FINISHED"
 
 
@@ -81,9 +85,7 @@ class Workspace:
         self._replace(path, lambda: tables.write_csv(rows, path), name)
         return self.report(topic, name, dict(rows.dtypes))
 
-    def deliver_all(
-        self, topic: str, reports: Mapping[str, Callable[[], DataFrame]]
-    ) -> dict[str, DataFrame]:
+    def deliver_all(self, topic: str, reports: Reports) -> dict[str, DataFrame]:
         """Compute and deliver independent reports side by side."""
         delivered = concurrently(
             self.spark, lambda name: self.deliver(topic, name, reports[name]()), reports

@@ -11,10 +11,10 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from loadloom.evaluation.classification import level_scores
 from loadloom.functions.binning import LEVEL_EDGES, LEVELS
+from loadloom.functions.literals import literal
 from loadloom.models.scoring import ASKED_LEVEL, assembler, classify
 from loadloom.schemas import KEY
 from loadloom.session import concurrently
@@ -49,7 +49,7 @@ class Recipe:
 
     @property
     def bins(self) -> int:
-        """Fine bins resolve the rare high loads, but a deep tree has too many nodes to afford them."""
+        """Fine bins resolve the rare high loads, but a deep tree has too many nodes for them."""
         return 128 if self.depth <= 7 else 32
 
 
@@ -80,7 +80,7 @@ class Booster(ABC):
     def __init__(self, splits: DataFrame, settings: Settings = DEFAULTS):
         self.spark = splits.sparkSession
         self.settings = settings
-        self._training = splits.where(F.col("split_name") != "test")
+        self._training = splits.where("split_name != 'test'")
         cells = self._training.groupBy("split_name", "demand_level").count().collect()
         self._fit_levels = {level: rows for split, level, rows in cells if split == "fit"}
         self.fit_rows = sum(self._fit_levels.values())
@@ -90,8 +90,8 @@ class Booster(ABC):
 
         placed = self._training.repartition(self._task_count(), *KEY).sortWithinPartitions(*KEY)
         self._assembler = assembler(*self._extra_inputs)
-        self._examples = self._assembler.transform(self._label(placed)).select(
-            "features", "label", "weight", (F.col("split_name") == "validation").alias("validates")
+        self._examples = self._assembler.transform(self._label(placed)).selectExpr(
+            "features", "label", "weight", "split_name = 'validation' AS validates"
         )
 
     def __enter__(self) -> Self:
@@ -108,6 +108,7 @@ class Booster(ABC):
         self, recipe: Recipe, max_rounds: int | None = None, gain_factor: float = 1.0
     ) -> PipelineModel:
         """Add trees until one no longer gains on the validation rows, and keep those before it."""
+        inputs = str(recipe.input_fraction) if recipe.input_fraction < 1 else "all"
         estimator = self._estimator(
             validationTol=gain_factor * self._min_gain(),
             maxIter=max_rounds or self.settings.max_rounds,
@@ -116,7 +117,7 @@ class Booster(ABC):
             maxBins=recipe.bins,
             minInstancesPerNode=recipe.min_leaf_rows,
             subsamplingRate=recipe.row_fraction,
-            featureSubsetStrategy=str(recipe.input_fraction) if recipe.input_fraction < 1 else "all",
+            featureSubsetStrategy=inputs,
             validationIndicatorCol="validates",
             seed=self.settings.seed,
         )
@@ -179,11 +180,11 @@ class LoadBooster(Booster):
         return literal_table(self.spark, rows, schema)
 
     def _errors_by_round(self, model: PipelineModel, validation: bool) -> list[float]:
-        rows = self._examples.where(F.col("validates") == validation)
+        rows = self._examples.where("validates" if validation else "NOT validates")
         return [math.sqrt(mse) for mse in model.stages[-1].evaluateEachIteration(rows, "squared")]
 
     def _label(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({"label": F.col("target"), "weight": F.lit(1.0)})
+        return rows.selectExpr("*", "target AS label", "double(1) AS weight")
 
     def _min_gain(self) -> float:
         return self.settings.min_regression_gain
@@ -205,18 +206,17 @@ class LevelBooster(Booster):
 
     def validation_score(self, model: PipelineModel) -> float:
         """The unweighted mean F1 of the levels."""
-        validation = self._training.where(F.col("split_name") == "validation")
+        validation = self._training.where("split_name = 'validation'")
         return level_scores(classify(model, validation)).select("f1_macro").first()[0]
 
     def _label(self, rows: DataFrame) -> DataFrame:
-        level = F.col("demand_level")
-        weights = [self.fit_rows / (len(LEVELS) * self._fit_levels.get(no, math.inf)) for no in LEVELS]
-        reached = F.sequence(F.lit(0), F.least(level, F.lit(len(LEVEL_EDGES) - 1)))
-        return rows.withColumn(ASKED_LEVEL, F.explode(reached)).withColumns(
-            {
-                "label": (level > F.col(ASKED_LEVEL)).cast("double"),
-                "weight": F.get(F.lit([weight or 1.0 for weight in weights]), level),
-            }
+        even_share = self.fit_rows / len(LEVELS)
+        weights = (even_share / self._fit_levels.get(level, even_share) for level in LEVELS)
+        reached = f"sequence(0, least(demand_level, {len(LEVEL_EDGES) - 1}))"
+        return rows.selectExpr("*", f"explode({reached}) AS {ASKED_LEVEL}").selectExpr(
+            "*",
+            f"double(demand_level > {ASKED_LEVEL}) AS label",
+            f"array({', '.join(map(literal, weights))})[demand_level] AS weight",
         )
 
     def _min_gain(self) -> float:

@@ -35,7 +35,7 @@ _LEVEL_AND_SPREAD = {
 
 
 def quality_columns(settings: Settings = DEFAULTS, whole_days: str | None = None) -> Columns:
-    """Judge a station by its ``READING_TOTALS``. Days never delivered do not count as missing."""
+    """Rate a station by its ``READING_TOTALS``. Days never delivered do not count as missing."""
     days = f"({whole_days or elapsed('start_timestamp', 'end_timestamp', 'day')} + 1)"
     ratio = f"missing_rows / ({24 * QUARTERS_PER_HOUR} * {days})"
     return {
@@ -104,7 +104,7 @@ def repair(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def screen(hours: DataFrame, stations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Judge the registered stations' hours, which come with ``usable`` and ``in_period``.
+    """Mark the registered stations' hours, which come with ``usable`` and ``in_period``.
 
     ``admitted`` says that cleaning takes the station, and ``kept`` that it also takes the hour.
     """

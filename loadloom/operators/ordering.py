@@ -1,4 +1,4 @@
-"""Ranks and positions in a total order, without sorting everything in one task."""
+"""Ranks and positions in a total order, without sorting a large table in one task."""
 
 from __future__ import annotations
 
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from loadloom.operators.shaping import Columns, aggregate, one_row_each
 from loadloom.sources.storage import materialize
 
+# Up to so many rows, counted beforehand, one task sorts faster than many can be coordinated.
+ONE_TASK_ROWS = 100_000
+
 
 class Ordered:
     """Rows cut into consecutive ranges of an order, separately for each group.
@@ -26,19 +29,22 @@ class Ordered:
         by: Sequence[str] = (),
         weight: str = "1",
     ):
-        """A row stands for as many consecutive positions as its ``weight``."""
+        """The rows are computed once. Each stands for as many positions as its ``weight``."""
         self._columns = rows.columns
         self._order = list(order)
         self._weight = weight
         self.by = list(by) or ["_whole"]
-        ranged = rows.repartitionByRange(*by, *order)
-        self.rows = materialize(
-            ranged.selectExpr("*", "spark_partition_id() AS _range", "0 AS _whole")
-        )
+        stored = materialize(rows.selectExpr("*", "0 AS _whole"))
+        self._is_one_range = stored.count() <= ONE_TASK_ROWS
+        if self._is_one_range:
+            self.rows = stored.coalesce(1)
+        else:
+            ranged = stored.repartitionByRange(*by, *order)
+            self.rows = materialize(ranged.selectExpr("*", "spark_partition_id() AS _range"))
 
     def ranked(self, name: str) -> DataFrame:
         """All rows, numbered from 1 within their group."""
-        return self._locate(self._ranges()).selectExpr(*self._columns, f"_end AS {name}")
+        return self._located().selectExpr(*self._columns, f"_end AS {name}")
 
     def at(self, positions: Columns) -> DataFrame:
         """The rows at some positions, counted from 0. Only the ranges that hold one get sorted.
@@ -51,30 +57,33 @@ class Ordered:
             return " OR ".join(f"{at} >= {start} AND {at} < {end}" for at in positions.values())
 
         first = f"(_end - {self._weight})"
-        ranges = self._ranges().where(holds_any("_start", "_start + _size"))
         offsets = {name: {"offset": f"bigint({at}) - {first}"} for name, at in positions.items()}
         columns = dict.fromkeys([*self.by, *self._columns, "total"])
         return (
-            self._locate(ranges)
+            self._located(in_ranges=holds_any("_start", "_start + _size"))
             .where(holds_any(first, "_end"))
             .selectExpr(*columns, one_row_each("position", offsets))
             .where(f"`offset` >= 0 AND `offset` < {self._weight}")
         )
 
-    def _ranges(self) -> DataFrame:
-        sizes = aggregate(self.rows.groupBy(*self.by, "_range"), {"_size": f"sum({self._weight})"})
+    def _located(self, in_ranges: str = "true") -> DataFrame:
+        """The rows of some ranges, with ``total`` and with ``_end``, the position after each."""
         group = f"PARTITION BY {', '.join(self.by)}"
-        return sizes.selectExpr(
-            "*",
-            f"sum(_size) OVER ({group} ORDER BY _range) - _size AS _start",
-            f"sum(_size) OVER ({group}) AS total",
-        )
-
-    def _locate(self, ranges: DataFrame) -> DataFrame:
-        keys = [*self.by, "_range"]
+        size = f"sum({self._weight})"
+        if self._is_one_range:
+            rows = self.rows.selectExpr("*", f"{size} OVER ({group}) AS total", "0 AS _start")
+            keys = self.by
+        else:
+            keys = [*self.by, "_range"]
+            ranges = aggregate(self.rows.groupBy(*keys), {"_size": size}).selectExpr(
+                "*",
+                f"sum(_size) OVER ({group}) AS total",
+                f"sum(_size) OVER ({group} ORDER BY _range) - _size AS _start",
+            )
+            rows = self.rows.join(ranges.where(in_ranges), keys)
         in_range = Window.partitionBy(*keys).orderBy(*self._order)
-        so_far = F.expr(f"sum({self._weight})").over(in_range.rowsBetween(Window.unboundedPreceding, 0))
-        return self.rows.join(ranges, keys).withColumn("_end", F.col("_start") + so_far)
+        so_far = F.expr(size).over(in_range.rowsBetween(Window.unboundedPreceding, 0))
+        return rows.withColumn("_end", F.col("_start") + so_far)
 
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], n: int, rank: str) -> DataFrame:

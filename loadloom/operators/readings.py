@@ -12,14 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.clock import since_1970
-from loadloom.functions.parsing import (
-    compact_date,
-    finite,
-    is_decimal,
-    minute_of_day,
-    normalize_time_label,
-)
-from loadloom.operators.shaping import aggregate, named, one_row_each
+from loadloom.functions.parsing import compact_date, minute_of_day, normalize_time_label, number
+from loadloom.operators.shaping import aggregate, conform, derive, named, one_row_each
 
 QUARTERS_PER_HOUR = 4
 LINE_KEY = ("customer_id", "file_id", "line_no")
@@ -38,8 +32,8 @@ QUARTER_COUNTS = {
 }
 IS_TIMED = "timestamp_hour IS NOT NULL"
 
-# A line whose cells are all empty or short, unsigned decimals has no bad value to look for.
-_HAS_SOUND_CELLS = r"line_text RLIKE r'\A[^,]*+(?:,[0-9]{0,20}+(?:\.[0-9]++)?+)*+\z'"
+# Half of all cells are idle or empty, and are spared the pattern of a number.
+_CELL_LOAD = f"CASE WHEN cell = '0' THEN 0 WHEN cell != '' THEN {number('cell')} END"
 
 
 def quarter_hour_readings(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -48,7 +42,7 @@ def quarter_hour_readings(lines: DataFrame, files: DataFrame) -> DataFrame:
         *LINE_KEY,
         "slot_no",
         f"{since_1970('(day_no * 24 + hour) * 60 + minute', 'minute')} AS reading_ts",
-        f"{_load('get(fields, slot_no)')} AS load_kwh",
+        "get(loads, slot_no) AS load_kwh",
     )
     return readings.selectExpr("*", "load_kwh IS NULL AS load_missing_original")
 
@@ -78,7 +72,7 @@ def hourly_tallies(
 def line_hours(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Partial tallies: up to four cells of one line and hour, added up without a shuffle."""
     groups = _expand(_split_lines(lines, files), "hour_groups", "slot_nos")
-    loads = {f"load{n}": _load(f"get(fields, get(slot_nos, {n}))") for n in range(QUARTERS_PER_HOUR)}
+    loads = {f"load{n}": f"get(loads, get(slot_nos, {n}))" for n in range(QUARTERS_PER_HOUR)}
     observed = " + ".join(f"int({load} IS NOT NULL)" for load in loads)
     total = " + ".join(f"coalesce({load}, 0)" for load in loads)
     return groups.selectExpr("*", "day_no * 24 + hour AS hour_no", *named(loads)).selectExpr(
@@ -112,20 +106,22 @@ def file_accounts(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def rejects(lines: DataFrame, files: DataFrame, participants: DataFrame) -> DataFrame:
     """Why lines are lost whole, and how many cells the other lines lose for each reason."""
-    is_bad = f"cell -> trim(cell) != '' AND {_load('cell')} IS NULL"
-    bad_values = f"size(filter(slice(fields, 2, size(slots)), {is_bad}))"
+    is_bad = f"cell -> {_CELL_LOAD} IS NULL AND trim(cell) != ''"
     damage = {
         "bad_label": "bad_labels",
-        "bad_value": f"if(slots IS NULL OR {_HAS_SOUND_CELLS}, 0, {bad_values})",
+        "bad_value": f"size(filter(slice(fields, 2, greatest(size(slots), 0)), {is_bad}))",
         "short_line": "size(slots) + 1 - size(fields)",
         "surplus_fields": "size(fields) - 1 - size(slots)",
     }
     lost = "CASE WHEN slots IS NULL THEN 'no_header' WHEN day_no IS NULL THEN 'bad_date' END"
-    judged = _split_lines(lines, files).selectExpr(*LINE_KEY, *named({"lost": lost, **damage}))
+    reasons = {"lost": lost, **damage}
+    checked = conform(_split_lines(lines, files), [*LINE_KEY, *reasons], reasons)
+    known = participants.selectExpr("customer_id", "true AS known")
+    checked = checked.join(known, "customer_id", "left")
     cases = {reason: {"cells": reason} for reason in damage} | {"lost": {"cells": "int(NULL)"}}
     return (
-        judged.join(participants.selectExpr("customer_id", "true AS known"), "customer_id", "left")
-        .selectExpr(*LINE_KEY, "if(known, lost, 'no_metadata') AS lost", one_row_each("reason", cases))
+        derive(checked, {"lost": "if(known, lost, 'no_metadata')"})
+        .selectExpr(*LINE_KEY, "lost", one_row_each("reason", cases))
         .where("if(lost IS NULL, cells > 0, reason = 'lost')")
         .selectExpr(*LINE_KEY, "coalesce(lost, reason) AS reason", "cells")
     )
@@ -139,7 +135,7 @@ def first_stations(lines: DataFrame, n: int) -> DataFrame:
 
 
 def _split_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines with their ``fields``, their ``day_no`` since 1970 and the layout of their file.
+    """Lines with ``fields``, those as ``loads``, their ``day_no`` since 1970 and their layout.
 
     Files are joined by a digest of their header, so that the side that grows with the data stays
     narrow. A line without a header has no layout.
@@ -164,7 +160,7 @@ def _split_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
             "*",
             "split(line_text, ',') AS fields",
             f"bigint(unix_date({date})) AS day_no",
-            "line_text NOT RLIKE '[^0-9.,]' AS only_digits",
+            f"transform(split(line_text, ','), cell -> {_CELL_LOAD}) AS loads",
         )
     )
 
@@ -193,9 +189,3 @@ def _hour_groups(slots: str) -> str:
     return f"""transform(flatten({in_fours}), four -> struct(
         four[0].hour AS hour, four.slot_no AS slot_nos,
         array_min(four.minute) AS first_minute, array_max(four.minute) AS last_minute))"""
-
-
-def _load(cell: str) -> str:
-    """``number`` of a cell, spared the pattern where it is idle or its line has only digits."""
-    return f"""CASE WHEN {cell} = '0' THEN 0 WHEN {cell} = '' THEN NULL
-        WHEN only_digits OR {is_decimal(cell)} THEN {finite(f"try_cast({cell} AS double)")} END"""

@@ -1,11 +1,11 @@
-"""Naming computed columns, and giving reports a fixed shape in which empty groups keep their row."""
+"""Naming computed columns, and giving reports a fixed shape that keeps their empty groups."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from loadloom.functions.literals import literal
@@ -70,7 +70,8 @@ def by_hour_and_weekday(hours: DataFrame) -> GroupedData:
 
 def fleet_and(category: str) -> str:
     """A generator of the segment 'all' and, unless it is null, that of the row's category."""
-    return f"explode(slice(array('{WHOLE_FLEET}', {category}), 1, nvl2({category}, 2, 1))) AS segment"
+    both = f"array('{WHOLE_FLEET}', {category})"
+    return f"explode(slice({both}, 1, nvl2({category}, 2, 1))) AS segment"
 
 
 def fill_grid(
@@ -82,7 +83,8 @@ def fill_grid(
     """
     keys = [name for name in schema if name in found.columns]
     cells = literal_table(found.sparkSession, grid, schema).join(F.broadcast(found), keys, "left")
-    return conform(cells, [*schema, *found.columns], {name: f"coalesce({name}, 0)" for name in zero})
+    zeroed = {name: f"coalesce({name}, 0)" for name in zero}
+    return conform(cells, [*schema, *found.columns], zeroed)
 
 
 def _as_array(label: str, cases: Cases) -> str:

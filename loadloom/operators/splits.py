@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loadloom.functions.binning import LEVELS, demand_level
 from loadloom.functions.clock import wall_clock
 from loadloom.functions.literals import literal
-from loadloom.operators.ordering import Ordered
+from loadloom.operators import ordering
 from loadloom.operators.shaping import aggregate, derive, fill_grid, named
 from loadloom.schemas import KEY
 from loadloom.settings import DEFAULTS, Settings
@@ -23,8 +23,6 @@ from loadloom.settings import DEFAULTS, Settings
 SPLITS = ("fit", "validation", "test")
 
 _ROWS_PER_DRAW_BUCKET = 4096
-# Up to so many keys are put in order by a single top-k step.
-_SORTABLE_ROWS = 100_000
 
 
 def is_training(settings: Settings = DEFAULTS) -> str:
@@ -50,7 +48,7 @@ def model_splits(features: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     """
     order = KEY[::-1] if settings.validate_by_time else KEY
     is_fit = _comes_before(features.where(is_training(settings)), order, "9 * total div 10")
-    split = f"CASE WHEN {is_test(settings)} THEN 'test' WHEN {is_fit} THEN 'fit' ELSE 'validation' END"
+    split = f"if({is_test(settings)}, 'test', if({is_fit}, 'fit', 'validation'))"
     return derive(features, {"split_name": split, "demand_level": demand_level("target")})
 
 
@@ -110,7 +108,7 @@ def _comes_before(rows: DataFrame, order: Sequence[str], count: str) -> str:
     first column to find the group that holds the boundary. Only that group is then put in order.
     """
     keys = rows.selectExpr(*named({f"key{place}": key for place, key in enumerate(order)}))
-    groups = Ordered(keys.groupBy("key0").count(), ["key0"], weight="count")
+    groups = ordering.Ordered(keys.groupBy("key0").count(), ["key0"], weight="count")
     group = groups.at({"boundary": count}).first()
     if group is None:
         return "false"
@@ -119,10 +117,10 @@ def _comes_before(rows: DataFrame, order: Sequence[str], count: str) -> str:
         return f"cast({literal(str(row[name]))} AS {dict(keys.dtypes)[name]})"
 
     members = keys.where(f"key0 = {value(group, 'key0')}")
-    if group["count"] <= _SORTABLE_ROWS:
+    if group["count"] <= ordering.ONE_TASK_ROWS:
         boundary = members.orderBy(*keys.columns).offset(group.offset).first()
     else:
-        boundary = Ordered(members, keys.columns).at({"boundary": literal(group.offset)}).first()
+        boundary = ordering.Ordered(members, keys.columns).at({"it": str(group.offset)}).first()
     condition = "false"
     for key, name in reversed(list(zip(order, keys.columns, strict=True))):
         limit = value(boundary, name)

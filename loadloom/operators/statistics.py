@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadloom.functions.binning import clip
 from loadloom.functions.literals import literal
@@ -78,7 +79,9 @@ class Distribution:
         """
         quantiles = self._quantiles({**QUARTILES, **(probabilities or {})})
         # The median is within one deviation of the mean, so sums around it do not cancel.
-        powers = {f"m{k}": f"sum(weight * pow(value - median, {k})) / sum(weight)" for k in (1, 2, 3)}
+        powers = {
+            f"m{k}": f"sum(weight * pow(value - median, {k})) / sum(weight)" for k in (1, 2, 3)
+        }
         measures = {
             "n": "sum(weight)",
             "zeros": "sum(if(value = 0, weight, 0))",
@@ -91,10 +94,11 @@ class Distribution:
         }
         variance = "(m2 - m1 * m1)"
         skewness = f"try_divide(m3 - 3 * m1 * m2 + 2 * pow(m1, 3), pow({variance}, 1.5))"
+        adjusted = f"coalesce({skewness}, 0) * sqrt(double(n) * (n - 1)) / (n - 2)"
         moments = {
             "mean": "median + m1",
             "std": f"if(n > 1, sqrt({variance} * n / (n - 1)), NULL)",
-            "skewness": f"if(n > 2, nvl({skewness}, 0) * sqrt(double(n) * (n - 1)) / (n - 2), NULL)",
+            "skewness": f"if(n > 2, {adjusted}, NULL)",
         }
         groups = self._sorted.rows.join(quantiles, self._sorted.by).groupBy(*quantiles.columns)
         return self._finish(derive(aggregate(groups, measures | powers), moments).drop(*powers))
@@ -108,9 +112,8 @@ class Distribution:
         for name, probability in probabilities.items():
             at = f"({literal(float(probability))} * (total - 1))"
             positions |= {f"{name} floor": f"floor({at})", f"{name} ceil": f"ceil({at})"}
-            below, above = (
-                f"max(value) FILTER (WHERE position = '{name} {side}')" for side in ("floor", "ceil")
-            )
+            below = f"max(value) FILTER (WHERE position = '{name} floor')"
+            above = f"max(value) FILTER (WHERE position = '{name} ceil')"
             quantiles[name] = f"{below} + ({above} - {below}) * ({at} % 1)"
         neighbours = self._sorted.at(positions).groupBy(*self._sorted.by, "total")
         return aggregate(neighbours, quantiles).drop("total")
@@ -126,9 +129,9 @@ class Distribution:
 def histogram(counts: DataFrame, by: Sequence[str], bins: str) -> DataFrame:
     """Equal-width bins from each group's minimum to its maximum, with their ``hours``.
 
-    ``counts`` is a stored result of ``count_values``, since it is read twice. Empty bins are listed.
-    A value on an edge goes up, except for the maximum. If all values are equal, the bins span one
-    unit around them.
+    ``counts`` is a stored result of ``count_values``, since it is read twice. Empty bins are
+    listed. A value on an edge goes up, except for the maximum. If all values are equal, the bins
+    span one unit around them.
     """
     margin = f"if({varies('value')}, 0, 0.5)"
     extents = aggregate(
@@ -169,9 +172,8 @@ def pairwise_correlations(
         .selectExpr("*", f"int(cell / {len(names)}) AS a", f"cell % {len(names)} AS b")
         .where("means[a] IS NOT NULL AND means[b] IS NOT NULL")
     )
-    centres = aggregate(
-        cells.groupBy("cell"), {f"centre_{side}": f"sum(n * means[{side}]) / sum(n)" for side in "ab"}
-    )
+    pooled_means = {f"centre_{side}": f"sum(n * means[{side}]) / sum(n)" for side in "ab"}
+    centres = aggregate(cells.groupBy("cell"), pooled_means)
 
     def scatter(one: str, other: str) -> str:
         within = f"coalesce(get(get(scatter, {one}), {other}), 0)"
@@ -182,7 +184,7 @@ def pairwise_correlations(
     both_vary = "min(lows[a]) < max(highs[a]) AND min(lows[b]) < max(highs[b])"
     labels = f"array({', '.join(map(literal, names))})"
     matrix = aggregate(
-        cells.join(centres, "cell").groupBy("a", "b"),
+        cells.join(F.broadcast(centres), "cell").groupBy("a", "b"),
         {
             "column_a": f"{labels}[a]",
             "column_b": f"{labels}[b]",
@@ -206,7 +208,7 @@ def _group_moments(
         return f"sum({one} * {other}) - sum({one}) * sum({other}) / count(*)"
 
     matrix = (", ".join(scatter(one, other) for other in varying) for one in varying)
-    numbers = rows.selectExpr(key, *[f"double({name}) AS {name}" for name in (*varying, *attributes)])
+    numbers = derive(rows, {name: f"double({name})" for name in (*varying, *attributes)})
     return aggregate(
         numbers.groupBy(key, *attributes),
         {

@@ -164,7 +164,7 @@ def load_histograms(baseline: DataFrame) -> DataFrame:
 
 
 def correlation_matrix(baseline: DataFrame) -> DataFrame:
-    """The 13 by 13 correlations of load, calendar and capacities, ranked by their tie to the load."""
+    """The 13 by 13 correlations of load, calendar and capacities, with those of the load ranked."""
     names = (*_CORRELATED_HOUR_COLUMNS, *_CORRELATED_CAPACITIES)
     found = pairwise_correlations(
         baseline, _CORRELATED_HOUR_COLUMNS, "customer_id", _CORRELATED_CAPACITIES

@@ -26,7 +26,8 @@ _DATE = {"weather_date": "date(timestamp_hour)"}
 def weather_hourly(payloads: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per city and local time that a payload covers. The latest fetch wins whole."""
     instants = "sequence(start_epoch, end_epoch - 1, bigint(step_seconds))"
-    age = "row_number() OVER (PARTITION BY city, timestamp_hour ORDER BY payload_id DESC, step DESC)"
+    age = """row_number() OVER (PARTITION BY city, timestamp_hour
+                                ORDER BY payload_id DESC, step DESC)"""
     latest = (
         payloads.where("step_seconds > 0 AND start_epoch < end_epoch")
         .selectExpr("*", f"posexplode({instants}) AS (step, epoch)")
@@ -76,13 +77,9 @@ def check_weather_join(
     """Per weather city: the rows before and after the join, and those left without weather."""
     columns = {"rows_without_weather": "is_raining"} | {f"null_{m}": m for m in WEATHER_MEASURES}
     gaps = {name: f"count_if({column} IS NULL)" for name, column in columns.items()}
-    earlier, later = (
-        aggregate(derive(rows, {"weather_city": weather_city(settings)}).groupBy("weather_city"), of)
-        for rows, of in (
-            (before, {"rows_before": "count(*)"}),
-            (after, {"rows_after": "count(*)", **gaps}),
-        )
-    )
+    city = {"weather_city": weather_city(settings)}
+    earlier = aggregate(derive(before, city).groupBy(*city), {"rows_before": "count(*)"})
+    later = aggregate(derive(after, city).groupBy(*city), {"rows_after": "count(*)", **gaps})
     counts = fill_grid(
         earlier.join(later, "weather_city", "full"),
         [(name,) for name in settings.weather_cities],
@@ -122,8 +119,9 @@ def weather_monthly_rain(weather: DataFrame) -> DataFrame:
         "precipitation_mm": "sum(precipitation_mm)",
     }
     dated = derive(weather, {"month": "trunc(date(timestamp_hour), 'month')"})
-    months = _with_empty_periods(aggregate(dated.groupBy("city", "month"), totals), "month", "1 MONTH")
-    return months.fillna(0, [*totals]).selectExpr("city", "last_day(month) AS month_end", *totals)
+    measured = aggregate(dated.groupBy("city", "month"), totals)
+    months = _with_empty_periods(measured, "month", "1 MONTH").fillna(0, [*totals])
+    return months.selectExpr("city", "last_day(month) AS month_end", *totals)
 
 
 def city_temperature_gap(

@@ -1 +1 @@
-"""Ready-made queries. Each takes a session and the folder of raw inputs, and returns a DataFrame."""
+"""Ready-made queries: from a session and the folder of raw inputs to a DataFrame."""

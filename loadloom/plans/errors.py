@@ -1,6 +1,6 @@
 """Error analyses.
 
-The two ``analyse_`` queries use learned models. The single reports judge the naive predictions,
+The two ``analyse_`` queries use learned models. The single reports assess the naive predictions,
 which gives the yardstick for those; ``loadloom.evaluation`` applies them to any scored table.
 """
 
@@ -27,6 +27,12 @@ def analyse_classifier_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification_jobs.analyse_classifier_errors(Workspace(spark, data_dir))
 
 
+def naive_forecast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which naive forecast is better, answered straight from the raw files with no stage kept."""
+    forecasts = {name: name for name in naive.FORECASTS}
+    return regression.forecast_scores(_test_rows(spark, data_dir), forecasts)
+
+
 def regression_overfit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each forecast scores better on the training rows than on the test rows."""
     forecasts = {name: name for name in naive.FORECASTS}
@@ -34,8 +40,8 @@ def regression_overfit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def residual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean, spread, quartiles and skewness of the residuals."""
-    return regression.residual_summary(regression.residuals(_test_rows(spark, data_dir)))
+    """Deliver the reports on the residuals, and return their mean, spread and skewness."""
+    return regression_jobs.report_residuals(Workspace(spark, data_dir), _test_rows(spark, data_dir))
 
 
 def residual_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +105,9 @@ def accuracy_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confidence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean confidence in right and in wrong predictions."""
-    return classification.confidence_summary(_test_rows(spark, data_dir))
+    """Deliver the reports on confidence, and return its mean in right and in wrong predictions."""
+    workspace = Workspace(spark, data_dir)
+    return classification_jobs.report_confidence(workspace, _test_rows(spark, data_dir))
 
 
 def confidence_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled: stored inputs are replayed in batches until the table is current."""
+"""The live tables, backfilled by replaying the stored inputs in batches."""
 
 from __future__ import annotations
 

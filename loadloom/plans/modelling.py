@@ -138,14 +138,13 @@ def boosted_demand_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the deep regressor and the balanced classifier gain from each input."""
     rows = splits.model_splits(_stored_features(spark, data_dir))
-    regressor, classifier = "boosted_deep", "boosted_balanced"
     with LoadBooster(rows) as loads, LevelBooster(rows) as levels:
-        models = side_by_side(
+        deep, balanced = side_by_side(
             spark,
-            lambda: loads.fit(REGRESSORS[regressor]),
-            lambda: levels.fit(CLASSIFIERS[classifier]),
+            lambda: loads.fit(REGRESSORS["boosted_deep"]),
+            lambda: levels.fit(CLASSIFIERS["boosted_balanced"]),
         )
-    return scoring.feature_importance(spark, dict(zip((regressor, classifier), models, strict=True)))
+    return scoring.feature_importance(spark, {"boosted_deep": deep, "boosted_balanced": balanced})
 
 
 def regressor_search_trials(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,7 +90,7 @@ def station_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_group_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics of the station means, overall, per business type and per city."""
-    return station_usage.station_group_spread(materialize(station_stats(spark, data_dir)))
+    return station_usage.station_group_spread(station_stats(spark, data_dir))
 
 
 def capacity_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,5 +16,6 @@ WITH vectors AS (
 )
 SELECT labels[i // 13 + 1] AS column_a, labels[i % 13 + 1] AS column_b, pair_rows, pearson_r,
        CASE WHEN ranked THEN row_number() OVER (
-           PARTITION BY ranked ORDER BY round(pearson_r, 9) DESC, column_b)::INTEGER END AS load_rank
+           PARTITION BY ranked ORDER BY round(pearson_r, 9) DESC, column_b)::INTEGER
+       END AS load_rank
 FROM pairs

@@ -1,4 +1,4 @@
-"""A Spark session set up for these jobs, and a way to run independent Spark actions side by side."""
+"""A Spark session set up for these jobs, and running independent Spark actions side by side."""
 
 from __future__ import annotations
 

@@ -49,7 +49,7 @@ class MergedTable:
         schema: Schema,
         combine: Callable[[DataFrame], DataFrame],
     ):
-        """``combine`` reduces rows to one per key. It must not depend on their order or grouping."""
+        """``combine`` reduces rows to one per key, in whatever order and steps they reach it."""
         self.spark = spark
         self.folder = folder
         self.schema = schema
@@ -91,7 +91,8 @@ class MergedTable:
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
             return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(ddl(self.schema)).parquet(*[self._path(p.name) for p in parts])
+        folders = [self._path(part.name) for part in parts]
+        return self.spark.read.schema(ddl(self.schema)).parquet(*folders)
 
     def _history(self) -> list[_Part]:
         return [_Part.named(name) for name in storage.list_names(self.spark, self._path("_merged"))]

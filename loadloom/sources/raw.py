@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loadloom.schemas import RAW_INPUTS, ddl
 from loadloom.sources import storage, workbooks
 from loadloom.sources.meter_csv import MeterFiles, read_meter_folder
-from loadloom.sources.tables import read_table, require_schema
+from loadloom.sources.tables import read_table, require_schema, spread
 
 # Where each input lies when it is not a Parquet table.
 LANDED = {
@@ -40,13 +40,14 @@ class RawInputs:
         self.spark = spark
         self.folder = folder
 
-    def read(self, name: str) -> DataFrame:
-        """The input of that name, from whichever form the folder holds."""
+    def read(self, name: str, *, costly: bool = False) -> DataFrame:
+        """The input of that name, in whichever form it lies; spread out if its rows are costly."""
         schema = RAW_INPUTS[name]
         if self._is_landed(name):
             landed = self._read_landed(name)
             return landed.select(*[F.col(column).cast(kind) for column, kind in schema.items()])
-        return read_table(self.spark, self._table_path(name), schema)
+        table = read_table(self.spark, self._table_path(name), schema)
+        return spread(table) if costly else table
 
     def check(self, names: Iterable[str]) -> None:
         """Fail early if one of the inputs is absent, or is a table with the wrong columns."""
@@ -66,7 +67,8 @@ class RawInputs:
         """The stored sheet rows of those inputs that come as folders of workbooks."""
         sheets = {}
         for name in filter(self._is_landed, _IN_WORKBOOKS):
-            rows = workbooks.sheet_rows(self._workbook_folder(name), every_sheet=name == "dr_records")
+            files = self._workbook_folder(name)
+            rows = workbooks.sheet_rows(files, every_sheet=name == "dr_records")
             sheets[name] = storage.materialize(rows)
         return sheets
 

@@ -19,7 +19,7 @@ _CSV_FORMAT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # An empty field is read as null in any case. Naming another null keeps a quoted "" as text.
-_UNUSED_NULL = "￿"
+_UNUSED_NULL = "\uffff"
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

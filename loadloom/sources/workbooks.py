@@ -103,7 +103,8 @@ def station_rows(sheets: DataFrame) -> DataFrame:
 def settlement_rows(sheets: DataFrame) -> DataFrame:
     """Typed demand-response records, tagged with their sheet. Dates are not yet checked."""
     values = [f"{_cell(name, kind)} AS {name}" for name, kind in _SETTLEMENT.items()]
-    return sheets.where("error IS NULL").selectExpr("workbook_id", "source_sheet", "row_no", *values)
+    readable = sheets.where("error IS NULL")
+    return readable.selectExpr("workbook_id", "source_sheet", "row_no", *values)
 
 
 def _cell(name: str, kind: str) -> str:

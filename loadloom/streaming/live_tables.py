@@ -100,7 +100,11 @@ class EventLoad(HourlyLoad):
     Both add to the same row of the table, which makes a stream-to-stream join unnecessary.
     """
 
-    schema = {**HourlyLoad.schema, "dr_record_count": "bigint", "dr_performance_kwh_hourly": "double"}
+    schema = {
+        **HourlyLoad.schema,
+        "dr_record_count": "bigint",
+        "dr_performance_kwh_hourly": "double",
+    }
 
     @staticmethod
     def interleave(lines: DataFrame, records: DataFrame) -> DataFrame:

@@ -111,7 +111,7 @@ def write_odd_fleet(folder: Path) -> str:
     dates = ["", HEADER, "20220230,1", "00000101,1", "2022-07-01,1", " 20220702 ,-9,x", "20220703"]
     lines += [(3, 0, 10_000 + number, text) for number, text in enumerate(dates)]
 
-    kinds = ["24h depot", " 24H DEPOT\t", "hire-a-van", "Café o'neil　", None, " ", "all"]
+    kinds = ["24h depot", " 24H DEPOT\t", "hire-a-van", "Café o'neil\u3000", None, " ", "all"]
     tariffs = ["Business", None, "fleet, non-residential", "  RESIDENTIAL (low)"] + ["b"] * 10
     participants = [
         (station, "open", kinds[station % 7], tariffs[station], None)
@@ -145,14 +145,14 @@ def write_odd_fleet(folder: Path) -> str:
     ]
     start = int(datetime(2022, 6, 10, tzinfo=UTC).timestamp())
 
-    def payload(payload_id: int, city: str, first: int, steps: int, step: int, values: int) -> tuple:
+    def payload(number: int, city: str, first: int, steps: int, step: int, values: int) -> tuple:
         def measure() -> float | None:
             odd = random.choice([None, math.nan, math.inf])
             return odd if random.random() < 0.01 else max(random.randrange(-20, 60), 0) / 4
 
         begin = start + first * 3600
         lists = [[measure() for _ in range(values)] for _ in WEATHER_MEASURES]
-        return payload_id, city, begin, begin + steps * abs(step) - 7, step, *lists
+        return number, city, begin, begin + steps * abs(step) - 7, step, *lists
 
     payloads = [
         payload(1, "Harun-Si", 0, 700, 3600, 700),
@@ -206,7 +206,8 @@ def workbook(sheets: dict[str, list[list] | str], inline: bool = False) -> bytes
         for number, (name, rows) in enumerate(sheets.items()):
             part = f"worksheets/sheet{len(sheets) - number}.xml"
             data = rows if isinstance(rows, str) else "".join(row(*r) for r in enumerate(rows, 1))
-            archive.writestr(f"xl/{part}", f"<worksheet {main}><sheetData>{data}</sheetData></worksheet>")
+            sheet = f"<worksheet {main}><sheetData>{data}</sheetData></worksheet>"
+            archive.writestr(f"xl/{part}", sheet)
             listed += f'<sheet name="{name}" sheetId="{number + 1}" r:id="r{number}"/>'
             links += f'<Relationship Id="r{number}" Type="{kinds}/worksheet" Target="{part}"/>'
         book = f'<workbook {main} xmlns:r="{kinds}"><sheets>{listed}</sheets></workbook>'

@@ -29,7 +29,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert actual.num_rows == expected.num_rows
     doubles = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     order = [name for name in actual.column_names if name not in doubles] + doubles
-    actual, expected = (t.sort_by([(name, "ascending") for name in order]) for t in (actual, expected))
+    ascending = [(name, "ascending") for name in order]
+    actual, expected = actual.sort_by(ascending), expected.sort_by(ascending)
     for name in order:
         if name in doubles:
             assert actual[name].is_null().equals(expected[name].is_null()), name

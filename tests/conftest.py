@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from loadloom.fleet import Fleet
+from loadloom.operators import ordering
 from loadloom.session import build_session
 from loadloom.sources.storage import materialize
 from tests.builders import write_odd_fleet
@@ -43,8 +44,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def like_a_cluster(configure):
-    """Make small inputs take the plans of large ones: many partitions and shuffled joins."""
+def like_a_cluster(configure, monkeypatch):
+    """Make small inputs take the plans of large ones: many ranges and shuffled joins."""
+    monkeypatch.setattr(ordering, "ONE_TASK_ROWS", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
 

@@ -70,14 +70,16 @@ def test_level_scores(spark):
 
 
 def test_macro_f1_covers_only_the_levels_that_occur(spark):
-    assert classification.level_scores(levels(spark, [0, 0], [0, 1])).first().f1_macro == approx(1 / 3)
+    scores = classification.level_scores(levels(spark, [0, 0], [0, 1]))
+    assert scores.first().f1_macro == approx(1 / 3)
 
 
 def test_reports_on_nothing_keep_their_shape(spark):
     nothing = levels(spark, [], [])
     assert tuples(classification.level_scores(nothing)) == [(0, *[None] * 7)]
     assert tuples(classification.class_report(nothing), "support", "class_f1") == [(0, 0)] * 4
-    assert tuples(classification.confusion_matrix(nothing), "hours", "level_share") == [(0, None)] * 16
+    matrix = classification.confusion_matrix(nothing)
+    assert tuples(matrix, "hours", "level_share") == [(0, None)] * 16
 
 
 def test_a_confidence_on_an_edge_belongs_to_the_bin_below(spark):

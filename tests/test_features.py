@@ -24,7 +24,8 @@ from tests.compare import assert_same_rows, in_key_order, run_sql, tuples
 def awkward_series() -> dict:
     """Huge loads, then tiny, equal and zero ones, which ruin running sums; with gaps."""
     random = Random(5)
-    loads = [random.uniform(0, 1e7) for _ in range(60)] + [random.uniform(0, 1e-3) for _ in range(200)]
+    loads = [random.uniform(0, 1e7) for _ in range(60)]
+    loads += [random.uniform(0, 1e-3) for _ in range(200)]
     loads += [0.1] * 180 + [0.0] * 180
     hours = hours_from("2022-03-01", 2000)
     hours = hours[:30] + hours[33:100:2] + hours[100:500] + hours[900:]
@@ -112,16 +113,16 @@ def test_the_unstaged_feature_table_agrees_with_its_sql(features, data_dir):
 
 def test_the_funnel_accounts_for_every_row(spark, odd_dir):
     fleet = Fleet(spark, odd_dir)
-    rows_in, *dropped, rows_out, cut = feature_steps.feature_funnel(fleet.cleaned_with_weather).first()
+    funnel = feature_steps.feature_funnel(fleet.cleaned_with_weather)
+    rows_in, *dropped, rows_out, cut = funnel.first()
     assert all(dropped)
     assert rows_in - sum(dropped) == rows_out == fleet.feature_rows.count()
     assert cut == fleet.capped.where("target < load_kwh_clean").count()
 
 
-def test_a_huge_boundary_group_splits_the_same_way(features, monkeypatch, like_a_cluster):
-    usual = splits.model_splits(features).select(*KEY, "split_name")
-    monkeypatch.setattr(splits, "_SORTABLE_ROWS", 0)
-    assert_same_rows(splits.model_splits(features).select(*KEY, "split_name"), usual)
+def test_splits_are_the_same_when_no_group_fits_in_a_task(features, data_dir, like_a_cluster):
+    expected = run_sql(sql.statement("model_splits"), data_dir)
+    assert_same_rows(splits.model_splits(features).select(expected.column_names), expected)
 
 
 def test_the_tuning_sample_is_an_exact_even_and_repeatable_half(features, like_a_cluster):
@@ -141,5 +142,5 @@ def test_the_tuning_sample_is_an_exact_even_and_repeatable_half(features, like_a
 
 def test_without_training_rows_everything_is_test(features):
     early = Settings(test_start="2000-01-01")
-    assert tuples(splits.model_splits(features, early).select("split_name").distinct()) == [("test",)]
+    assert set(tuples(splits.model_splits(features, early), "split_name")) == {("test",)}
     assert splits.tuning_sample(features, early).isEmpty()

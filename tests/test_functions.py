@@ -53,7 +53,7 @@ def test_time_labels(check):
 
 
 def test_title_case_agrees_with_python(check):
-    typed = ["24h hire-a-van", "　MORAE-SI\t", "7kw o'neil", " café (b) ii", "가a나 😀x", " "]
+    typed = ["24h hire-a-van", "\u3000MORAE-SI\t", "7kw o'neil", " café (b) ii", "가a나 😀x", " "]
     cases = {value: value.strip().title() for value in typed}
     check(text.title_case(text.strip_space("x")), cases | {None: None})
 

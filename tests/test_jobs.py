@@ -35,7 +35,9 @@ def modelling(spark, data_dir, features) -> Workspace:
     return workspace
 
 
-def test_a_stopped_run_goes_on_after_the_last_finished_stage(spark, data_dir, tmp_path, monkeypatch):
+def test_a_stopped_run_goes_on_after_the_last_finished_stage(
+    spark, data_dir, tmp_path, monkeypatch
+):
     started = []
 
     def run(stop_in: str | None = None, settings: Settings = Settings()):
@@ -61,14 +63,18 @@ def test_a_stopped_run_goes_on_after_the_last_finished_stage(spark, data_dir, tm
     assert started == []
 
     workspace = Workspace(spark, data_dir, str(tmp_path))
-    failing = storage.materialize(workspace.stage("features")).where("assert_true(target < 9) IS NULL")
+    copy = storage.materialize(workspace.stage("features"))
     with pytest.raises(Exception, match="is not true"):
-        workspace.store("features", failing)
+        workspace.store("features", copy.where("assert_true(target < 9) IS NULL"))
     assert_same_rows(run(), scores)
     assert started == ["build_features"]
 
     assert delivered(workspace, "build") == {"station_build_summary", "skipped_stations"}
-    assert delivered(workspace, "cleaning") == {"cleaning_report", "short_histories", "check_cleaned"}
+    assert delivered(workspace, "cleaning") == {
+        "cleaning_report",
+        "short_histories",
+        "check_cleaned",
+    }
     assert delivered(workspace, "weather") == {"weather_summary", "check_weather_join"}
     assert delivered(workspace, "features") == {"feature_funnel", "category_codes", "period_sizes"}
     with pytest.raises(InterruptedError):
@@ -107,7 +113,11 @@ def test_geocoding_resumes_and_keeps_earlier_failures(spark, tmp_path):
 def test_deliveries_merge_in_any_order_and_a_month_can_grow(spark, tmp_path):
     arrivals = {1: "2022-02-01", 2: "2022-03-01", 3: "2022-03-01"}
     files = [meter_file(file_id, "date,0:00", received) for file_id, received in arrivals.items()]
-    texts = {1: ["20220101,1", "20220102,1", "20211231,1"], 2: ["20220101,2"], 3: ["20220102,3", "20220102,"]}
+    texts = {
+        1: ["20220101,1", "20220102,1", "20211231,1"],
+        2: ["20220101,2"],
+        3: ["20220102,3", "20220102,"],
+    }
     lines = [(7, file_id, *line) for file_id in texts for line in enumerate(texts[file_id], 3)]
     early = write_inputs(tmp_path / "early", load_files=files, load_days=lines[3:4])
     late = write_inputs(tmp_path / "late", load_files=files, load_days=lines)
@@ -128,7 +138,8 @@ def test_the_usage_report_skips_the_map_without_coordinates(spark, data_dir, tmp
     workspace = Workspace(spark, str(tmp_path))
     headline = usage_report(workspace).first()
     assert headline.stations > 0 and headline.located_stations == 0
-    assert len(delivered(workspace, "usage")) == 19 and "station_map" not in delivered(workspace, "usage")
+    assert len(delivered(workspace, "usage")) == 19
+    assert "station_map" not in delivered(workspace, "usage")
 
 
 def test_tuning_ranks_seven_models_and_saves_the_one_that_is_then_analysed(modelling):
@@ -147,7 +158,8 @@ def test_tuning_ranks_seven_models_and_saves_the_one_that_is_then_analysed(model
 
     test = regression.analyse_regression_errors(modelling).where("split_name = 'test'")
     assert forecast_scores(test, {"saved": "predicted"}).first().rmse == pytest.approx(best.rmse)
-    assert test.where("hour != hour(timestamp_hour) OR day_of_week != weekday(timestamp_hour)").isEmpty()
+    assert test.where("hour != hour(timestamp_hour)").isEmpty()
+    assert test.where("day_of_week != weekday(timestamp_hour)").isEmpty()
     assert len(delivered(modelling, "regression_errors")) == 11
 
 

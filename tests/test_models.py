@@ -115,7 +115,8 @@ def test_drawn_recipes_respect_their_leaf_limit():
 
 def test_the_next_hour_is_forecast_with_the_last_known_weather(spark, odd_dir):
     fleet = Fleet(spark, odd_dir)
-    upcoming, loads = in_key_order(fleet.next_hour_features), in_key_order(fleet.targets)
+    upcoming = in_key_order(fleet.next_hour_features(fleet.encodings))
+    loads = in_key_order(fleet.targets)
     stations = fleet.modelled_stations.toPandas().set_index("customer_id")
     weather = fleet.weather.toArrow().to_pandas().sort_values("timestamp_hour")
     sized = stations.dropna(subset=["contract_power_kw", "total_quantity"]).index
@@ -141,12 +142,14 @@ def test_iterations_match_a_rebuild_in_pandas(spark, odd_dir):
         for name, width in WINDOWS.items():
             frames = loads.groupby("customer_id").rolling(width)
             table[f"load_roll_mean_{name}"] = frames.apply(np.mean, raw=True).droplevel(0)
-            table[f"load_roll_std_{name}"] = frames.apply(lambda x: x.std(ddof=1), raw=True).droplevel(0)
+            deviations = frames.apply(lambda frame: frame.std(ddof=1), raw=True)
+            table[f"load_roll_std_{name}"] = deviations.droplevel(0)
         mean = table.load_roll_mean_24h
         table["load_ratio_24h"] = (table.load_lag_1h / mean).where(mean > 0, 1).clip(upper=10)
         return table.reset_index()
 
-    fleet, with_homes = Fleet(spark, odd_dir), Fleet(spark, odd_dir, Settings(keep_residential=True))
+    fleet = Fleet(spark, odd_dir)
+    with_homes = Fleet(spark, odd_dir, Settings(keep_residential=True))
     tables = [leaky(with_homes), leaky(fleet), in_key_order(fleet.features)]
     found = tuples(modelling.compare_model_iterations(spark, odd_dir))
     for number, (row, table) in enumerate(zip(found, tables, strict=True), 1):

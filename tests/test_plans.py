@@ -35,7 +35,9 @@ def plan_of(capsys, configure):
         modelling.feature_funnel,
     ],
 )
-def test_meter_lines_are_read_once_without_python_or_forced_broadcasts(spark, data_dir, plan_of, query):
+def test_meter_lines_are_read_once_without_python_or_forced_broadcasts(
+    spark, data_dir, plan_of, query
+):
     plan = plan_of(query(spark, data_dir))
     assert plan.count("load_days.parquet") == 1
     assert not re.search("Python|InPandas|InArrow|Cartesian|Broadcast", plan)

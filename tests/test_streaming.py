@@ -44,7 +44,9 @@ def test_a_stop_between_merging_and_committing_doubles_nothing(spark, odd_dir, t
             landing_stream(spark, str(tmp_path / source), source)
             for source in ("load_days", "dr_records")
         )
-        return live_tables.EventLoad.interleave(lines, records) if name == "stream_dr_load" else lines
+        if name == "stream_dr_load":
+            return live_tables.EventLoad.interleave(lines, records)
+        return lines
 
     def open_table() -> live_tables.LiveTable:
         return TABLES[name](str(tmp_path / "live"), Fleet(spark, odd_dir))
