@@ -61,7 +61,8 @@ class Fleet:
     @cached_property
     def coordinates(self) -> DataFrame:
         """Every station with a known site, located."""
-        return geocoding.geocode(self.raw.read("station_locations"), self.raw.read("gazetteer"))
+        locations, gazetteer = self.raw.read("station_locations"), self.raw.read("gazetteer")
+        return geocoding.geocode(locations, gazetteer, self.settings)
 
     @cached_property
     def annotations(self) -> DataFrame:

@@ -19,7 +19,7 @@ from loadloom.models.scoring import PROBABILITIES, classify, feature_importance,
 from loadloom.operators import splits
 from loadloom.operators.shaping import derive, stack
 from loadloom.schemas import KEY
-from loadloom.session import concurrently, side_by_side
+from loadloom.session import CONCURRENT_ACTIONS, concurrently, side_by_side
 from loadloom.sources.storage import materialize
 
 _REPORTS_OF_TEST_ROWS = (
@@ -37,7 +37,7 @@ _REPORTS_OF_TEST_ROWS = (
 def search_classifiers(workspace: Workspace) -> DataFrame:
     """Search the boosted classifiers' settings on half of the training rows; store the trials."""
     sample = splits.tuning_sample(workspace.stage("features"), workspace.settings)
-    with LevelBooster(sample, workspace.settings) as booster:
+    with LevelBooster(sample, workspace.settings, CONCURRENT_ACTIONS) as booster:
         trials = search.search(booster, search.CLASSIFIER_STUDIES)
     return workspace.store("classifier_trials", trials)
 

@@ -10,9 +10,9 @@ from loadloom.functions.clock import month_number
 from loadloom.jobs.workspace import Workspace
 from loadloom.operators import deliveries, geocoding, hourly
 from loadloom.operators.shaping import aggregate, derive
-from loadloom.schemas import COORDINATES
+from loadloom.schemas import COORDINATES, KEY
 from loadloom.session import side_by_side
-from loadloom.sources import storage, tables, workbooks
+from loadloom.sources import storage, workbooks
 from loadloom.sources.merged_table import MergedTable
 
 log = logging.getLogger(__name__)
@@ -21,14 +21,15 @@ log = logging.getLogger(__name__)
 def build_hourly(workspace: Workspace) -> DataFrame:
     """Store the station register and the unified hourly table, and deliver the build summary.
 
-    The meter lines are parsed once, into stored tallies from which both outputs come. Stations that
-    are not registered are reported. The outputs are read back and checked against each other.
+    The meter lines are parsed once, into stored tallies from which both outputs come. Each file is
+    in order of station and time, which packs the repeated attributes tightly. Stations that are not
+    registered are reported. The outputs are read back and checked against each other.
     """
     fleet = workspace.fleet
     for name, sheets in fleet.raw.landed_sheets.items():
         _report_unreadable(workspace, name, sheets)
     stations = workspace.store("stations", fleet.stations)
-    tallies = storage.materialize(fleet.tallies)
+    tallies = storage.materialize(fleet.tallies.sortWithinPartitions(*KEY))
     reports = {
         "station_build_summary": lambda: hourly.build_summary(tallies, stations),
         "skipped_stations": lambda: hourly.skipped_stations(fleet.lines, stations),
@@ -64,30 +65,23 @@ def geocode_stations(workspace: Workspace) -> DataFrame:
     Stations that failed earlier count as done. So a run can be stopped, resumed or repeated, and
     every station still ends up in the file once.
     """
-    spark, raw, path = workspace.spark, workspace.fleet.raw, workspace.path("coordinates")
+    raw, settings = workspace.fleet.raw, workspace.settings
     pending = raw.read("station_locations")
     if (done := stored_coordinates(workspace)) is not None:
         pending = pending.join(done, "customer_id", "left_anti")
-    tables.write_csv(geocoding.geocode(pending, raw.read("gazetteer")), path, append=True)
-    coordinates = tables.read_csv(spark, path, COORDINATES)
-    workspace.deliver_all(
-        "geocoding",
-        {
-            "status_counts": lambda: geocoding.status_counts(coordinates),
-            "stations_outside_box": lambda: geocoding.stations_outside_box(
-                coordinates, workspace.settings
-            ),
-        },
-    )
+    workspace.append_csv("coordinates", geocoding.geocode(pending, raw.read("gazetteer"), settings))
+    coordinates = stored_coordinates(workspace)
+    reports = {
+        "status_counts": lambda: geocoding.status_counts(coordinates),
+        "stations_outside_box": lambda: geocoding.stations_outside_box(coordinates, settings),
+    }
+    workspace.deliver_all("geocoding", reports)
     return coordinates
 
 
 def stored_coordinates(workspace: Workspace) -> DataFrame | None:
     """The output of earlier geocoding runs, if there were any."""
-    path = workspace.path("coordinates")
-    if not storage.exists(workspace.spark, path):
-        return None
-    return tables.read_csv(workspace.spark, path, COORDINATES)
+    return workspace.appended_csv("coordinates", COORDINATES)
 
 
 def upsert_load_deliveries(workspace: Workspace) -> DataFrame:

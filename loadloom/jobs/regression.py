@@ -27,7 +27,7 @@ from loadloom.operators.splits import (
     tuning_sample,
 )
 from loadloom.schemas import BASELINE_SCOREBOARD, KEY, TUNED_SCOREBOARD
-from loadloom.session import concurrently, side_by_side
+from loadloom.session import CONCURRENT_ACTIONS, concurrently, side_by_side
 from loadloom.sources.storage import materialize
 from loadloom.sources.tables import literal_table
 
@@ -79,7 +79,7 @@ def train_baseline_regressors(workspace: Workspace) -> DataFrame:
 def search_regressors(workspace: Workspace) -> DataFrame:
     """Search the boosted regressors' settings on half of the training rows; store the trials."""
     sample = tuning_sample(workspace.stage("features"), workspace.settings)
-    with LoadBooster(sample, workspace.settings) as booster:
+    with LoadBooster(sample, workspace.settings, CONCURRENT_ACTIONS) as booster:
         trials = search.search(booster, search.REGRESSOR_STUDIES)
     return workspace.store("regressor_trials", trials)
 

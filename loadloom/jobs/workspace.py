@@ -40,7 +40,7 @@ class SavedModel(NamedTuple):
 
 
 class Workspace:
-    """Outputs lie in ``tables/``, ``reports/`` and ``models/``.
+    """Outputs lie in ``tables/``, ``reports/``, ``coordinates/`` and ``models/``.
 
     An output is unmarked before it is replaced and marked once it is complete, so a half-written
     one is never read. Without an ``output_dir``, everything goes to a new scratch folder.
@@ -96,6 +96,16 @@ class Workspace:
         """A delivered report."""
         return tables.read_csv(self.spark, self.path("reports", topic, name), schema)
 
+    def append_csv(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a growing CSV table, as a part that counts either whole or not at all."""
+        path = self.path(name, f"{len(self._finished_parts(name)):06d}")
+        self._replace(path, lambda: tables.write_csv(rows, path), name)
+
+    def appended_csv(self, name: str, schema: schemas.Schema) -> DataFrame | None:
+        """All that was added to a growing CSV table, if anything was."""
+        parts = self._finished_parts(name)
+        return tables.read_csv(self.spark, parts, schema) if parts else None
+
     def save_model(self, role: str, name: str, model: PipelineModel) -> None:
         """Make a model the 'regressor' or the 'classifier' that later jobs use."""
         path = self.path("models", role)
@@ -107,6 +117,10 @@ class Workspace:
         name = self._mark_of(path)
         return SavedModel(name, PipelineModel.load(path)) if name else None
 
+    def _finished_parts(self, name: str) -> list[str]:
+        parts = (self.path(name, part) for part in storage.list_names(self.spark, self.path(name)))
+        return list(filter(self._mark_of, parts))
+
     def _mark_of(self, path: str) -> str:
         return storage.read_note(self.spark, posixpath.join(path, _MARK))
 

@@ -22,8 +22,8 @@ from loadloom.settings import DEFAULTS, Settings
 from loadloom.sources.storage import shared_folder
 from loadloom.sources.tables import literal_table
 
-# Every tree level is a Spark job, so tasks must be large enough to be worth starting.
-_FEWEST_TASK_ROWS = 20_000
+# Every task shuffles a full histogram for each tree level, so tasks should be few and large.
+_FEWEST_TASK_ROWS = 40_000
 _MOST_TASK_ROWS = 1_000_000
 
 
@@ -77,7 +77,8 @@ class Booster(ABC):
     _estimator: type[GBTRegressor | GBTClassifier]
     _extra_inputs: tuple[str, ...] = ()
 
-    def __init__(self, splits: DataFrame, settings: Settings = DEFAULTS):
+    def __init__(self, splits: DataFrame, settings: Settings = DEFAULTS, fits_at_once: int = 2):
+        """``fits_at_once`` says how many fits will share the cores."""
         self.spark = splits.sparkSession
         self.settings = settings
         self._training = splits.where("split_name != 'test'")
@@ -88,7 +89,8 @@ class Booster(ABC):
         if not (self.fit_rows and self.validation_rows):
             raise ValueError(f"Too few feature rows before {settings.test_start} to fit a model.")
 
-        placed = self._training.repartition(self._task_count(), *KEY).sortWithinPartitions(*KEY)
+        tasks = self._task_count(fits_at_once)
+        placed = self._training.repartition(tasks, *KEY).sortWithinPartitions(*KEY)
         self._assembler = assembler(*self._extra_inputs)
         self._examples = self._assembler.transform(self._label(placed)).selectExpr(
             "features", "label", "weight", "split_name = 'validation' AS validates"
@@ -144,10 +146,10 @@ class Booster(ABC):
     def _min_gain(self) -> float:
         """The share by which a tree has to lower the validation loss."""
 
-    def _task_count(self) -> int:
+    def _task_count(self, fits_at_once: int) -> int:
         rows = self.fit_rows + self.validation_rows
-        busy = min(self.spark.sparkContext.defaultParallelism, math.ceil(rows / _FEWEST_TASK_ROWS))
-        return max(busy, math.ceil(rows / _MOST_TASK_ROWS))
+        enough = 2 * self.spark.sparkContext.defaultParallelism / fits_at_once
+        return math.ceil(max(min(enough, rows / _FEWEST_TASK_ROWS), rows / _MOST_TASK_ROWS))
 
 
 class LoadBooster(Booster):

@@ -17,13 +17,13 @@ from loadloom.sources.storage import materialize
 STATUSES = ("ok", "fallback_city", "failed")
 
 
-def geocode(locations: DataFrame, gazetteer: DataFrame, country: str = "South Korea") -> DataFrame:
+def geocode(locations: DataFrame, gazetteer: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Locate each station by its exact address or, failing that, by its city.
 
     Most stations share a handful of cities, so those are looked up once each and joined back.
     """
     places = gazetteer.dropna(subset=["lat", "lon"]).selectExpr("place_query", "struct(lat, lon)")
-    city_query = f"city || ', ' || province || ', ' || {literal(country)}"
+    city_query = f"city || ', ' || province || ', ' || {literal(settings.country)}"
     stations = derive(locations, {"city_query": city_query})
     cities = stations.select("city_query").distinct()
     located = stations.join(places.toDF("address", "at_address"), "address", "left").join(

@@ -1,6 +1,6 @@
--- uses: test_levels
+-- uses: held_out_levels
 WITH members AS (
-    SELECT if(is_right, 'right', 'wrong') AS kind, 50 AS bins, confidence AS x FROM test_levels
+    SELECT if(is_right, 'right', 'wrong') AS kind, 50 AS bins, confidence AS x FROM held_out_levels
 ), extents AS (
     SELECT kind, bins, count(*) AS total, min(x) - if(min(x) = max(x), 0.5, 0) AS low,
            max(x) + if(min(x) = max(x), 0.5, 0) AS high

@@ -1,4 +1,4 @@
--- uses: naive_demand_levels, test_residuals
+-- uses: naive_demand_levels, held_out_residuals
 -- Each metric for the naive levels on 'train' and 'test', and for the classed forecast.
 WITH answers AS (
     SELECT split_name AS run, demand_level AS actual, predicted_level AS guess
@@ -6,7 +6,7 @@ WITH answers AS (
     UNION ALL
     SELECT 'regression', demand_level,
            len(list_filter([0.1, 5, 20], lambda edge: predicted >= edge - 1e-12))
-    FROM test_residuals JOIN naive_demand_levels USING (customer_id, timestamp_hour)
+    FROM held_out_residuals JOIN naive_demand_levels USING (customer_id, timestamp_hour)
 ), levels AS (
     SELECT run, k, count(*) FILTER (actual = k) AS support,
            count(*) FILTER (actual = k AND guess = k) AS hits,

@@ -29,6 +29,8 @@ class Settings:
     # Stations in these cities get their own weather; all others get that of the first.
     weather_cities: tuple[str, ...] = ("Harun-Si", "Morae-Si")
     cold_below_c: float = 5.0
+    # How the gazetteer ends the name of a city.
+    country: str = "South Korea"
     # The main island, in degrees.
     service_lat: tuple[float, float] = (33.1, 33.7)
     service_lon: tuple[float, float] = (126.1, 126.95)

@@ -68,7 +68,7 @@ def scratch_folder(spark: SparkSession) -> str:
     file_system, location = _open(spark, path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
-    return path
+    return file_system.makeQualified(location).toString()
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:

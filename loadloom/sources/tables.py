@@ -41,7 +41,7 @@ def write_table(rows: DataFrame, path: str, *, single_precision: bool = False) -
     rows.write.parquet(path, mode="overwrite", compression="snappy")
 
 
-def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+def read_csv(spark: SparkSession, path: str | list[str], schema: Schema) -> DataFrame:
     """Read back what ``write_csv`` wrote. A wrong header or a malformed row is an error."""
     reader = spark.read.schema(ddl(schema)).options(**_CSV_FORMAT)
     return reader.csv(
@@ -49,9 +49,9 @@ def read_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     )
 
 
-def write_csv(rows: DataFrame, path: str, *, append: bool = False) -> None:
+def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files with headers. Small results come out as one file."""
-    rows.write.options(**_CSV_FORMAT).csv(path, mode="append" if append else "overwrite")
+    rows.write.options(**_CSV_FORMAT).csv(path, mode="overwrite")
 
 
 def require_schema(rows: DataFrame, schema: Schema, name: str) -> None:

@@ -101,6 +101,9 @@ def test_geocoding_resumes_and_keeps_earlier_failures(spark, tmp_path):
     answers = [("First", 1.0, 1.0), ("Second", 2.0, 2.0), ("C, P, South Korea", 3.0, 3.0)]
     early = write_inputs(tmp_path / "early", station_locations=sites[:1])
     late = write_inputs(tmp_path / "late", station_locations=sites, gazetteer=answers)
+    # What a run leaves behind if it is killed while writing; made up for the test.
+    (tmp_path / "out/coordinates/000001").mkdir(parents=True)
+    (tmp_path / "out/coordinates/000001/part-0.csv").write_text("customer_id,addr")
     for folder in (early, late, late):
         coordinates = ingest.geocode_stations(Workspace(spark, folder, str(tmp_path / "out")))
     assert tuples(coordinates, "customer_id", "lat", "geocode_status") == [
