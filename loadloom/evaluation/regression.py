@@ -113,7 +113,8 @@ def error_by_station(scored: DataFrame, top: int = 15) -> DataFrame:
     errors = aggregate(scored.groupBy("customer_id"), _HOURS_AND_MAE)
     ordered = Ordered(errors, [F.round("mae", 9).desc(), "customer_id"])
     median = Distribution(ordered.rows, "mae").quantiles({"median": 0.5}).scalar()
-    return ordered.ranked("hardness_rank").withColumns(
+    ranked = ordered.ranked("hardness_rank").drop("total")
+    return ranked.withColumns(
         {f"is_top{top}": F.col("hardness_rank") <= top, "median_station_mae": median}
     )
 

@@ -26,13 +26,14 @@ from loadloom.sources.storage import materialize
 class Fleet:
     """The tables of a fleet, each declared on top of the one before.
 
-    Nothing is stored between the stages, so Spark drops the joins, windows and columns that a
-    question does not need, and reads the meter lines once. Use the jobs to store stages instead.
+    Spark sees the whole chain, so it drops the joins, windows and columns that a question does not
+    need, and reads the meter lines once. Only the narrow tables that modelling reads several times
+    are written, to scratch space. Use the jobs to keep the stages.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
         self.spark = spark
-        self.raw = RawInputs(spark, data_dir)
+        self.raw = RawInputs(spark, data_dir, settings.time_zone)
         self.settings = settings
 
     @cached_property

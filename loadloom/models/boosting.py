@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 
 from loadloom.evaluation.classification import level_scores
@@ -22,6 +23,8 @@ from loadloom.settings import DEFAULTS, Settings
 from loadloom.sources.storage import shared_folder
 from loadloom.sources.tables import literal_table
 
+Trees = GBTRegressionModel | GBTClassificationModel
+
 # Every task shuffles a full histogram for each tree level, so tasks should be few and large.
 _FEWEST_TASK_ROWS = 40_000
 _MOST_TASK_ROWS = 1_000_000
@@ -65,6 +68,17 @@ def tree_count(model: PipelineModel) -> int:
     return model.stages[-1].getNumTrees
 
 
+def last_gain(losses: Sequence[float], min_gain: float, patience: int) -> int:
+    """The round, from 1, of the last gain before ``patience`` rounds pass without one."""
+    best = 0
+    for index, loss in enumerate(losses):
+        if index - best > patience:
+            break
+        if losses[best] - loss > min_gain * loss:
+            best = index
+    return best + 1
+
+
 class Booster(ABC):
     """Fits any number of models on the 'fit' rows of a split table, stopping on 'validation'.
 
@@ -109,23 +123,11 @@ class Booster(ABC):
     def fit(
         self, recipe: Recipe, max_rounds: int | None = None, gain_factor: float = 1.0
     ) -> PipelineModel:
-        """Add trees until one no longer gains on the validation rows, and keep those before it."""
-        inputs = str(recipe.input_fraction) if recipe.input_fraction < 1 else "all"
-        estimator = self._estimator(
-            validationTol=gain_factor * self._min_gain(),
-            maxIter=max_rounds or self.settings.max_rounds,
-            stepSize=recipe.learning_rate,
-            maxDepth=recipe.depth,
-            maxBins=recipe.bins,
-            minInstancesPerNode=recipe.min_leaf_rows,
-            subsamplingRate=recipe.row_fraction,
-            featureSubsetStrategy=inputs,
-            validationIndicatorCol="validates",
-            seed=self.settings.seed,
-        )
-        if recipe.balanced:
-            estimator.setWeightCol("weight")
-        return PipelineModel([self._assembler, estimator.fit(self._examples)])
+        """Add trees until they no longer gain on the validation rows, and keep the best round."""
+        trees, best = self._boost(recipe, max_rounds or self.settings.max_rounds, gain_factor)
+        if best < trees.getNumTrees:
+            trees = self._grow(recipe, best)
+        return PipelineModel([self._assembler, trees])
 
     def fit_all(
         self, recipes: dict[str, Recipe], max_rounds: int | None = None
@@ -146,6 +148,46 @@ class Booster(ABC):
     def _min_gain(self) -> float:
         """The share by which a tree has to lower the validation loss."""
 
+    @abstractmethod
+    def _losses(self, trees: Trees, examples: DataFrame) -> list[float]:
+        """The mean loss on the examples after each round."""
+
+    def _boost(self, recipe: Recipe, max_rounds: int, gain_factor: float) -> tuple[Trees, int]:
+        """The trees up to the stop, and the round of their last gain."""
+        min_gain, patience = gain_factor * self._min_gain(), self.settings.patience
+        if patience == 1:
+            trees = self._grow(recipe, max_rounds, min_gain)
+            return trees, trees.getNumTrees
+        # MLlib cannot resume a fit, but a longer one repeats the trees of a shorter one.
+        rounds = patience
+        while True:
+            rounds = min(2 * rounds, max_rounds)
+            trees = self._grow(recipe, rounds)
+            losses = self._losses(trees, self._examples.where("validates"))
+            best = last_gain(losses, min_gain, patience)
+            if rounds >= min(best + patience, max_rounds):
+                return trees, best
+
+    def _grow(self, recipe: Recipe, rounds: int, min_gain: float | None = None) -> Trees:
+        """So many trees or, with ``min_gain``, only those before the first that misses it."""
+        inputs = str(recipe.input_fraction) if recipe.input_fraction < 1 else "all"
+        estimator = self._estimator(
+            maxIter=rounds,
+            stepSize=recipe.learning_rate,
+            maxDepth=recipe.depth,
+            maxBins=recipe.bins,
+            minInstancesPerNode=recipe.min_leaf_rows,
+            subsamplingRate=recipe.row_fraction,
+            featureSubsetStrategy=inputs,
+            seed=self.settings.seed,
+        )
+        if recipe.balanced:
+            estimator.setWeightCol("weight")
+        if min_gain is None:
+            return estimator.fit(self._examples.where("NOT validates"))
+        estimator.setParams(validationIndicatorCol="validates", validationTol=min_gain)
+        return estimator.fit(self._examples)
+
     def _task_count(self, fits_at_once: int) -> int:
         rows = self.fit_rows + self.validation_rows
         enough = 2 * self.spark.sparkContext.defaultParallelism / fits_at_once
@@ -161,11 +203,15 @@ class LoadBooster(Booster):
 
     def validation_score(self, model: PipelineModel) -> float:
         """The root mean squared error, with negative predictions left as they are."""
-        return self._errors_by_round(model, validation=True)[-1]
-
-    def validation_curve(self, model: PipelineModel) -> DataFrame:
-        """The fit and validation error after each round of a model."""
-        fit, validation = (self._errors_by_round(model, flag) for flag in (False, True))
+        return math.sqrt(self._losses(model.stages[-1], self._examples.where("validates"))[-1])
+
+    def validation_curve(self, recipe: Recipe) -> DataFrame:
+        """Fit a model, and give its fit and validation error after each round."""
+        trees, _ = self._boost(recipe, self.settings.max_rounds, gain_factor=1.0)
+        fit, validation = (
+            [math.sqrt(loss) for loss in self._losses(trees, self._examples.where(rows))]
+            for rows in ("NOT validates", "validates")
+        )
         best = validation.index(min(validation))
         rows = [
             (index + 1, self.fit_rows, self.validation_rows, *errors, index == best)
@@ -181,9 +227,8 @@ class LoadBooster(Booster):
         }
         return literal_table(self.spark, rows, schema)
 
-    def _errors_by_round(self, model: PipelineModel, validation: bool) -> list[float]:
-        rows = self._examples.where("validates" if validation else "NOT validates")
-        return [math.sqrt(mse) for mse in model.stages[-1].evaluateEachIteration(rows, "squared")]
+    def _losses(self, trees: Trees, examples: DataFrame) -> list[float]:
+        return trees.evaluateEachIteration(examples, "squared")
 
     def _label(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr("*", "target AS label", "double(1) AS weight")
@@ -211,6 +256,9 @@ class LevelBooster(Booster):
         validation = self._training.where("split_name = 'validation'")
         return level_scores(classify(model, validation)).select("f1_macro").first()[0]
 
+    def _losses(self, trees: Trees, examples: DataFrame) -> list[float]:
+        return trees.evaluateEachIteration(examples)
+
     def _label(self, rows: DataFrame) -> DataFrame:
         even_share = self.fit_rows / len(LEVELS)
         weights = (even_share / self._fit_levels.get(level, even_share) for level in LEVELS)

@@ -33,6 +33,7 @@ class Ordered:
         self._columns = rows.columns
         self._order = list(order)
         self._weight = weight
+        self._is_grouped = bool(by)
         self.by = list(by) or ["_whole"]
         stored = materialize(rows.selectExpr("*", "0 AS _whole"))
         self._is_one_range = stored.count() <= ONE_TASK_ROWS
@@ -43,8 +44,8 @@ class Ordered:
             self.rows = materialize(ranged.selectExpr("*", "spark_partition_id() AS _range"))
 
     def ranked(self, name: str) -> DataFrame:
-        """All rows, numbered from 1 within their group."""
-        return self._located().selectExpr(*self._columns, f"_end AS {name}")
+        """All rows, numbered from 1 within their group, whose size is in ``total``."""
+        return self._located().selectExpr(*self._columns, f"_end AS {name}", "total")
 
     def at(self, positions: Columns) -> DataFrame:
         """The rows at some positions, counted from 0. Only the ranges that hold one get sorted.
@@ -66,6 +67,13 @@ class Ordered:
             .where(f"`offset` >= 0 AND `offset` < {self._weight}")
         )
 
+    def joined_with(self, summary: DataFrame, keys: list[str]) -> DataFrame:
+        """The rows with a summary that has one row per group, or per group and range.
+
+        Without groups, it has at most one row per shuffle partition and can be broadcast.
+        """
+        return self.rows.join(summary if self._is_grouped else F.broadcast(summary), keys)
+
     def _located(self, in_ranges: str = "true") -> DataFrame:
         """The rows of some ranges, with ``total`` and with ``_end``, the position after each."""
         group = f"PARTITION BY {', '.join(self.by)}"
@@ -80,7 +88,7 @@ class Ordered:
                 f"sum(_size) OVER ({group}) AS total",
                 f"sum(_size) OVER ({group} ORDER BY _range) - _size AS _start",
             )
-            rows = self.rows.join(ranges.where(in_ranges), keys)
+            rows = self.joined_with(ranges.where(in_ranges), keys)
         in_range = Window.partitionBy(*keys).orderBy(*self._order)
         so_far = F.expr(size).over(in_range.rowsBetween(Window.unboundedPreceding, 0))
         return rows.withColumn("_end", F.col("_start") + so_far)

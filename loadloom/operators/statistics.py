@@ -100,7 +100,7 @@ class Distribution:
             "std": f"if(n > 1, sqrt({variance} * n / (n - 1)), NULL)",
             "skewness": f"if(n > 2, {adjusted}, NULL)",
         }
-        groups = self._sorted.rows.join(quantiles, self._sorted.by).groupBy(*quantiles.columns)
+        groups = self._sorted.joined_with(quantiles, self._sorted.by).groupBy(*quantiles.columns)
         return self._finish(derive(aggregate(groups, measures | powers), moments).drop(*powers))
 
     def histogram(self, bins: int) -> DataFrame:

@@ -121,7 +121,7 @@ def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosting_validation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deep regressor's fit and validation error as trees are added."""
     with LoadBooster(splits.model_splits(_stored_features(spark, data_dir))) as booster:
-        return booster.validation_curve(booster.fit(REGRESSORS["boosted_deep"]))
+        return booster.validation_curve(REGRESSORS["boosted_deep"])
 
 
 def boosted_demand_levels(spark: SparkSession, data_dir: str) -> DataFrame:

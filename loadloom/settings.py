@@ -43,7 +43,10 @@ class Settings:
     validate_by_time: bool = False
     seed: int = 42
 
-    # Boosting stops once a tree lowers the validation loss by less than this share.
+    # Boosting stops after so many trees in a row without a gain. More than 1 gives longer and
+    # better models, at several times the cost, since MLlib can only get there by starting over.
+    patience: int = 1
+    # A gain lowers the validation loss by at least this share.
     min_regression_gain: float = 0.0002
     min_classification_gain: float = 0.002
     # The trials of a search ask for so many times that gain, and so give up sooner.

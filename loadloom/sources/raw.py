@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadloom.schemas import RAW_INPUTS, ddl
+from loadloom.settings import DEFAULTS
 from loadloom.sources import storage, workbooks
 from loadloom.sources.meter_csv import MeterFiles, read_meter_folder
 from loadloom.sources.tables import read_table, require_schema, spread
@@ -36,9 +37,10 @@ _IN_WORKBOOKS = ("participants", "station_locations", "dr_records")
 class RawInputs:
     """Reads the inputs in one folder, always with their declared schemas."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, time_zone: str = DEFAULTS.time_zone):
         self.spark = spark
         self.folder = folder
+        self.time_zone = time_zone
 
     def read(self, name: str, *, costly: bool = False) -> DataFrame:
         """The input of that name, in whichever form it lies; spread out if its rows are costly."""
@@ -102,7 +104,7 @@ class RawInputs:
 
     @cached_property
     def _meters(self) -> MeterFiles:
-        return read_meter_folder(self.spark, self._landed_path("load_days"))
+        return read_meter_folder(self.spark, self._landed_path("load_days"), self.time_zone)
 
     def _workbook_folder(self, name: str) -> DataFrame:
         return workbooks.read_workbook_folder(self.spark, self._landed_path(name), LANDED[name])

@@ -13,7 +13,15 @@ from loadloom.evaluation.classification import level_scores
 from loadloom.evaluation.regression import forecast_scores
 from loadloom.fleet import Fleet
 from loadloom.models import naive, search
-from loadloom.models.boosting import CLASSIFIERS, REGRESSORS, LevelBooster, LoadBooster, tree_count
+from loadloom.models.boosting import (
+    CLASSIFIERS,
+    REGRESSORS,
+    LevelBooster,
+    LoadBooster,
+    Recipe,
+    last_gain,
+    tree_count,
+)
 from loadloom.models.ridge import ridge_forecast
 from loadloom.models.scoring import PROBABILITIES, classify, feature_importance, forecast
 from loadloom.operators import splits
@@ -63,7 +71,7 @@ def test_without_training_rows_there_are_no_predictions(features):
 def test_boosted_regressors_beat_persistence(spark, split_rows, held_out):
     with LoadBooster(split_rows) as booster:
         models = booster.fit_all(REGRESSORS)
-        curve = booster.validation_curve(models["boosted_deep"]).toPandas()
+        curve = booster.validation_curve(REGRESSORS["boosted_deep"]).toPandas()
     for model in models.values():
         columns = {"boosted": "predicted", "persistence": "load_lag_24h"}
         rmse = dict(tuples(forecast_scores(forecast(model, held_out), columns), "model", "rmse"))
@@ -90,6 +98,24 @@ def test_boosted_classifiers_beat_the_majority(split_rows, held_out):
         np.testing.assert_array_equal(answers.predicted_level, shares.argmax(axis=1))
 
 
+def test_the_last_gain_is_found_within_the_patience():
+    losses = [9, 8, 8.5, 8.2, 7, 7.1, 6.999, 7.2, 7.3, 1]
+    assert [last_gain(losses, 0.001, patience) for patience in (1, 2, 3, 4, 5)] == [2, 2, 5, 5, 10]
+
+
+def test_patient_boosting_looks_beyond_its_best_round_and_keeps_that(split_rows):
+    settings = Settings(patience=3, max_rounds=24, min_regression_gain=0)
+    recipe = Recipe(learning_rate=0.5, max_depth=3)
+    with LoadBooster(split_rows, settings) as booster:
+        curve, model = booster.validation_curve(recipe).toPandas(), booster.fit(recipe)
+        score = booster.validation_score(model)
+    seen = curve.validation_rmse[: tree_count(model) + settings.patience]
+    assert len(seen) == tree_count(model) + settings.patience
+    assert score == pytest.approx(seen.min())
+    with LevelBooster(split_rows, Settings(patience=2, max_rounds=5)) as booster:
+        assert 1 <= tree_count(booster.fit(Recipe(max_depth=2, balanced=True))) <= 5
+
+
 def test_a_search_depends_on_neither_storage_nor_test_rows(split_rows):
     settings = Settings(trials_per_study=2, max_rounds=3)
     scrambled = split_rows.repartition(3).selectExpr(
