@@ -96,7 +96,7 @@ def residual_histogram(distribution: Distribution, bins: int = 100) -> DataFrame
 def error_by_time(scored: DataFrame) -> DataFrame:
     """Error and bias by hour of day and by day of week."""
     measures = {**_HOURS_AND_MAE, "mean_residual": f"avg({RESIDUAL})"}
-    return aggregate(by_hour_and_weekday(scored), measures)
+    return by_hour_and_weekday(scored, measures)
 
 
 def error_by_magnitude(scored: DataFrame) -> DataFrame:

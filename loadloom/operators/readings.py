@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loadloom.functions.clock import since_1970
 from loadloom.functions.parsing import compact_date, minute_of_day, normalize_time_label, number
 from loadloom.operators.shaping import aggregate, conform, derive, named, one_row_each
+from loadloom.sources.tables import literal_table
 
 QUARTERS_PER_HOUR = 4
 LINE_KEY = ("customer_id", "file_id", "line_no")
@@ -32,6 +33,11 @@ QUARTER_COUNTS = {
 }
 IS_TIMED = "timestamp_hour IS NOT NULL"
 
+# Layouts are broadcast if there are at most so many distinct headers, of at most this length.
+_BROADCAST_HEADERS = 256
+_BROADCAST_HEADER_LENGTH = 2_000
+_DIGEST = "unhex(md5(header_text)) AS digest"
+
 # Half of all cells are idle or empty, and are spared the pattern of a number.
 _CELL_LOAD = f"CASE WHEN cell = '0' THEN 0 WHEN cell != '' THEN {number('cell')} END"
 
@@ -135,39 +141,44 @@ def first_stations(lines: DataFrame, n: int) -> DataFrame:
 
 
 def _split_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines with ``fields``, those as ``loads``, their ``day_no`` since 1970 and their layout.
+    """Lines with ``fields``, those as ``loads``, their ``day_no`` since 1970 and their layout."""
+    date = compact_date("substring_index(line_text, ',', 1)")
+    return _join_layouts(lines, files).selectExpr(
+        "*",
+        "split(line_text, ',') AS fields",
+        f"bigint(unix_date({date})) AS day_no",
+        f"transform(split(line_text, ','), cell -> {_CELL_LOAD}) AS loads",
+    )
+
 
-    Files are joined by a digest of their header, so that the side that grows with the data stays
-    narrow. A line without a header has no layout.
+def _join_layouts(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines with the layout of their file's header; none if it has no header.
+
+    Most lines share one layout, so they must never be shuffled by it. If the layouts prove to be
+    few, they are broadcast, and the files, which grow with the data, carry only a digest of theirs.
+    Otherwise each file carries its layout.
     """
     headed = files.where("header_text IS NOT NULL")
-    layout_key = "unhex(md5(header_text)) AS layout_key"
-    layouts = (
-        headed.select("header_text")
-        .distinct()
-        .selectExpr(layout_key, f"{_slots('header_text')} AS slots")
-        .selectExpr(
-            "*",
-            f"{_hour_groups('slots')} AS hour_groups",
-            "size(filter(slots, slot -> slot.hour IS NULL)) AS bad_labels",
-        )
-    )
-    date = compact_date("substring_index(line_text, ',', 1)")
-    return (
-        lines.join(headed.selectExpr("file_id", layout_key), "file_id", "left")
-        .join(layouts, "layout_key", "left")
-        .selectExpr(
-            "*",
-            "split(line_text, ',') AS fields",
-            f"bigint(unix_date({date})) AS day_no",
-            f"transform(split(line_text, ','), cell -> {_CELL_LOAD}) AS loads",
-        )
+    keys, headers = headed.selectExpr("file_id", _DIGEST), headed.select("header_text").distinct()
+    short = f"if(length(header_text) <= {_BROADCAST_HEADER_LENGTH}, header_text, NULL)"
+    found = headers.selectExpr(short).take(_BROADCAST_HEADERS + 1)
+    if len(found) > _BROADCAST_HEADERS or (None,) in found:
+        return lines.join(keys.join(_layouts(headers), "digest"), "file_id", "left")
+    few = _layouts(literal_table(files.sparkSession, found, {"header_text": "string"}))
+    return lines.join(keys, "file_id", "left").join(F.broadcast(few), "digest", "left")
+
+
+def _layouts(headers: DataFrame) -> DataFrame:
+    return headers.selectExpr(_DIGEST, f"{_slots('header_text')} AS slots").selectExpr(
+        "*",
+        f"{_hour_groups('slots')} AS hour_groups",
+        "size(filter(slots, slot -> slot.hour IS NULL)) AS bad_labels",
     )
 
 
 def _expand(lines: DataFrame, layout: str, field: str) -> DataFrame:
     """One row per line and element of a layout array, in whose elements ``field`` is never null."""
-    # From an inner expansion Spark infers a filter that would interpret the header of every file.
+    # From an inner expansion Spark infers a filter that would interpret each header again.
     return lines.selectExpr("*", f"inline_outer({layout})").where(f"{field} IS NOT NULL")
 
 

@@ -46,6 +46,11 @@ def aggregate(rows: DataFrame | GroupedData, measures: Columns) -> DataFrame:
     return rows.agg(*map(F.expr, named(measures)))
 
 
+def tabulate(rows: DataFrame, keys: Sequence[str], measures: Columns) -> DataFrame:
+    """Aggregate for a report. One that is small enough for one partition comes out in order."""
+    return aggregate(rows.groupBy(*keys), measures).sortWithinPartitions(*keys)
+
+
 def one_row_each(label: str, cases: Cases) -> str:
     """A generator that makes one row per case, with the case in ``label`` and its columns."""
     return f"inline({_as_array(label, cases)})"
@@ -62,10 +67,10 @@ def by_segment(rows: DataFrame, segments: Columns, name: str = "segment") -> Dat
     return rows.selectExpr("*", one_row_each("dimension", cases))
 
 
-def by_hour_and_weekday(hours: DataFrame) -> GroupedData:
-    """Group every row twice, as ``dimension`` and ``slot``: by hour of day and by day of week."""
+def by_hour_and_weekday(hours: DataFrame, measures: Columns) -> DataFrame:
+    """The measures per ``dimension`` and ``slot``: for each hour of day and each day of week."""
     slots = {"hour": "hour(timestamp_hour)", "day_of_week": "weekday(timestamp_hour)"}
-    return by_segment(hours, slots, "slot").groupBy("dimension", "slot")
+    return tabulate(by_segment(hours, slots, "slot"), ["dimension", "slot"], measures)
 
 
 def fleet_and(category: str) -> str:

@@ -17,6 +17,7 @@ from loadloom.operators.shaping import (
     fill_grid,
     fleet_and,
     one_row_each,
+    tabulate,
 )
 from loadloom.operators.statistics import (
     Distribution,
@@ -50,7 +51,7 @@ def baseline_hours(cleaned: DataFrame) -> DataFrame:
 
 def hourly_profile(baseline: DataFrame) -> DataFrame:
     """Mean load in the 24 hours of the day, with peak and trough marked; the earliest on ties."""
-    return aggregate(baseline.groupBy("hour"), _HOURS_AND_MEAN).selectExpr(
+    return tabulate(baseline, ["hour"], _HOURS_AND_MEAN).selectExpr(
         "*",
         "hour = min_by(hour, struct(-mean_kwh, hour)) OVER () AS is_peak",
         "hour = min_by(hour, struct(mean_kwh, hour)) OVER () AS is_trough",
@@ -92,13 +93,13 @@ def segmented_profiles(baseline: DataFrame) -> DataFrame:
         "season": "season",
         "year": "string(year)",
     }
-    curves = by_segment(baseline, segments).groupBy("dimension", "segment", "hour")
-    return aggregate(curves, _HOURS_AND_MEAN)
+    curves = by_segment(baseline, segments)
+    return tabulate(curves, ["dimension", "segment", "hour"], _HOURS_AND_MEAN)
 
 
 def monthly_trend(baseline: DataFrame) -> DataFrame:
     """Mean load of each month that has data."""
-    months = aggregate(baseline.groupBy("year", "month"), _HOURS_AND_MEAN)
+    months = tabulate(baseline, ["year", "month"], _HOURS_AND_MEAN)
     return months.selectExpr("make_date(year, month, 1) AS month_start", *_HOURS_AND_MEAN)
 
 
@@ -106,7 +107,7 @@ def year_over_year(baseline: DataFrame) -> DataFrame:
     """Mean load of each year, and its change in percent against the year directly before."""
     previous = "max(mean_kwh) OVER (ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
     change = f"try_divide(100 * (mean_kwh - {previous}), {previous})"
-    years = aggregate(baseline.groupBy("year"), _HOURS_AND_MEAN)
+    years = tabulate(baseline, ["year"], _HOURS_AND_MEAN)
     return years.selectExpr("*", f"{change} AS change_pct")
 
 

@@ -47,7 +47,7 @@ def read_meter_folder(
             "value AS line_text",
         )
     )
-    return MeterFiles(_data_lines(landed), _files(landed, time_zone))
+    return MeterFiles(_data_lines(landed), materialize(_files(landed, time_zone)))
 
 
 def _read_text(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,4 +70,4 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema)
     """A few rows, such as the bins of a report, held in the plan itself."""
     rows = list(rows)
     columns = {name: [row[index] for row in rows] for index, name in enumerate(schema)}
-    return spark.createDataFrame(pa.table(columns), ddl(schema))
+    return spark.createDataFrame(pa.table(columns), ddl(schema)).coalesce(1)

@@ -12,7 +12,7 @@ from loadloom.operators import audits, cleaning, readings, stations
 from loadloom.schemas import BUILD_SUMMARY, STATION_HOUR
 from loadloom.sources.tables import literal_table
 from tests.builders import hours_from, meter_file, raw_input, write_inputs
-from tests.compare import tuples
+from tests.compare import assert_same_rows, tuples
 
 
 def repaired(spark, *series: list):
@@ -39,6 +39,15 @@ def test_tallies_conserve_energy_and_readings(spark, odd_dir, like_a_cluster):
     ) == tuples(cells, "count(*)", "count(load_kwh)", timed_energy)
 
 
+@pytest.mark.parametrize("limit", ["_BROADCAST_HEADERS", "_BROADCAST_HEADER_LENGTH"])
+def test_headers_beyond_the_broadcast_limits_give_the_same_hours(
+    spark, odd_dir, monkeypatch, limit
+):
+    usual = Fleet(spark, odd_dir).tallies
+    monkeypatch.setattr(readings, limit, 4)
+    assert_same_rows(Fleet(spark, odd_dir).tallies, usual)
+
+
 @pytest.mark.parametrize(
     ("participants", "locations", "message"),
     [

@@ -7,7 +7,9 @@ import re
 import pytest
 
 from loadloom.fleet import Fleet
+from loadloom.operators import readings
 from loadloom.plans import modelling, quality, reports
+from tests.builders import meter_file, raw_input
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -35,12 +37,13 @@ def plan_of(capsys, configure):
         modelling.feature_funnel,
     ],
 )
-def test_meter_lines_are_read_once_without_python_or_forced_broadcasts(
+def test_meter_lines_are_read_once_without_python_and_only_layouts_are_broadcast(
     spark, data_dir, plan_of, query
 ):
     plan = plan_of(query(spark, data_dir))
     assert plan.count("load_days.parquet") == 1
-    assert not re.search("Python|InPandas|InArrow|Cartesian|Broadcast", plan)
+    assert not re.search("Python|InPandas|InArrow|Cartesian|NestedLoop", plan)
+    assert re.findall(r"BroadcastHashJoin \[([a-z_]+)", plan) == ["digest"]
 
 
 def test_all_station_windows_share_one_shuffle_and_one_sort(spark, data_dir, plan_of):
@@ -64,3 +67,26 @@ def test_a_report_pays_only_for_what_it_uses(spark, data_dir, plan_of):
 def test_headers_are_interpreted_per_layout_and_not_per_file(spark, data_dir, plan_of):
     plan = plan_of(Fleet(spark, data_dir).tallies)
     assert not [line for line in plan.splitlines() if "Filter" in line and "transform(" in line]
+
+
+def test_no_task_gets_a_station_and_file_that_hold_a_third_of_the_lines(spark, configure):
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    configure("spark.sql.shuffle.partitions", "24")
+    lines = spark.range(60_000, numPartitions=12).selectExpr(
+        "if(id % 3 = 0, 0, id % 1000) AS customer_id",
+        "customer_id AS file_id",
+        "id AS line_no",
+        "printf('2022%02d%02d,%d', id % 11 + 1, id % 23 + 1, id) AS line_text",
+    )
+    files = raw_input(spark, "load_files", [meter_file(n, "date,0:00") for n in range(1000)])
+
+    def largest_share(rows, weight: str) -> float:
+        tasks = rows.selectExpr("spark_partition_id() AS task", f"{weight} AS weight")
+        sizes = [size for _, size in tasks.groupBy("task").sum("weight").collect()]
+        return max(sizes) / sum(sizes)
+
+    tallies = readings.hourly_tallies(lines, files)
+    assert largest_share(readings.line_hours(lines, files), "observed_quarters") < 0.1
+    assert largest_share(tallies, "readings") < 0.1
+    assert largest_share(tallies.repartition("customer_id"), "1") < 0.1
