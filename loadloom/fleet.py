@@ -47,6 +47,11 @@ class Fleet:
         """The meter files, with their headers."""
         return self.raw.read("load_files")
 
+    @cached_property
+    def workbooks(self) -> DataFrame:
+        """The uploaded workbooks."""
+        return self.raw.read("workbooks", costly=True)
+
     @cached_property
     def stations(self) -> DataFrame:
         """The station register, with its text as it was typed."""

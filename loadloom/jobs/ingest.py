@@ -47,14 +47,14 @@ def build_hourly(workspace: Workspace) -> DataFrame:
 
 def ingest_station_workbooks(workspace: Workspace) -> DataFrame:
     """Typed rows of the uploaded participant and location workbooks; report unreadable ones."""
-    sheets = storage.materialize(workbooks.station_sheets(workspace.fleet.raw.read("workbooks")))
+    sheets = storage.materialize(workbooks.station_sheets(workspace.fleet.workbooks))
     _report_unreadable(workspace, "stations", sheets)
     return workbooks.station_rows(sheets)
 
 
 def ingest_dr_workbooks(workspace: Workspace) -> DataFrame:
     """Typed rows of all sheets of the demand-response workbooks; report unreadable ones."""
-    sheets = storage.materialize(workbooks.settlement_sheets(workspace.fleet.raw.read("workbooks")))
+    sheets = storage.materialize(workbooks.settlement_sheets(workspace.fleet.workbooks))
     _report_unreadable(workspace, "dr_records", sheets)
     return workbooks.settlement_rows(sheets)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from loadloom.evaluation.classification import level_scores
 from loadloom.functions.binning import LEVEL_EDGES, LEVELS
 from loadloom.functions.literals import literal
-from loadloom.models.scoring import ASKED_LEVEL, assembler, classify
+from loadloom.models.scoring import ASKED_LEVEL, QUESTIONS, answer_levels, ask_levels, assembler
 from loadloom.schemas import KEY
 from loadloom.session import concurrently
 from loadloom.settings import DEFAULTS, Settings
@@ -251,10 +251,20 @@ class LevelBooster(Booster):
     _estimator = GBTClassifier
     _extra_inputs = (ASKED_LEVEL,)
 
+    def __enter__(self) -> Self:
+        validation = self._training.where("split_name = 'validation'")
+        self._asked = ask_levels(self._assembler, validation).select("demand_level", *QUESTIONS)
+        self._asked.persist()
+        return super().__enter__()
+
+    def __exit__(self, *exception) -> None:
+        self._asked.unpersist()
+        super().__exit__(*exception)
+
     def validation_score(self, model: PipelineModel) -> float:
         """The unweighted mean F1 of the levels."""
-        validation = self._training.where("split_name = 'validation'")
-        return level_scores(classify(model, validation)).select("f1_macro").first()[0]
+        scores = level_scores(answer_levels(model.stages[-1], self._asked))
+        return scores.select("f1_macro").first()[0]
 
     def _losses(self, trees: Trees, examples: DataFrame) -> list[float]:
         return trees.evaluateEachIteration(examples)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from loadloom.functions.binning import LEVEL_EDGES, LEVEL_NAMES, clip, index_of_largest
+from loadloom.functions.binning import LEVEL_NAMES, clip, index_of_largest
+from loadloom.operators.shaping import derive
 from loadloom.schemas import MODEL_INPUTS
 from loadloom.sources.tables import literal_table
 
@@ -16,6 +18,7 @@ PROBABILITIES = tuple(f"p_{name}" for name in LEVEL_NAMES)
 
 # A classifier answers one question: given that demand reaches this level, does it go higher?
 ASKED_LEVEL = "asked_level"
+QUESTIONS = tuple(f"beyond_{name}" for name in LEVEL_NAMES[:-1])
 
 
 def assembler(*extra: str) -> VectorAssembler:
@@ -33,16 +36,28 @@ def forecast(regressor: PipelineModel | None, rows: DataFrame) -> DataFrame:
 
 def classify(classifier: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add each demand level's probability, the likeliest level and its ``confidence``."""
-    scored = rows.selectExpr("*", "1 AS _reached")
-    for level in range(len(LEVEL_EDGES)):
-        answered = classifier.transform(scored.selectExpr("*", f"{level} AS {ASKED_LEVEL}"))
-        scored = answered.withColumn("_answer", vector_to_array("probability")).selectExpr(
-            *rows.columns,
-            *PROBABILITIES[:level],
-            f"_reached * _answer[0] AS {PROBABILITIES[level]}",
-            "_reached * _answer[1] AS _reached",
-        )
-    return with_likeliest_level(scored.withColumnRenamed("_reached", PROBABILITIES[-1]))
+    inputs, trees = classifier.stages
+    return answer_levels(trees, ask_levels(inputs, rows))
+
+
+def ask_levels(inputs: VectorAssembler, rows: DataFrame) -> DataFrame:
+    """Add an input vector for each level that demand could go beyond."""
+    for level, question in enumerate(QUESTIONS):
+        asked = inputs.transform(rows.selectExpr("*", f"{level} AS {ASKED_LEVEL}"))
+        rows = asked.drop(ASKED_LEVEL).withColumnRenamed("features", question)
+    return rows
+
+
+def answer_levels(trees: GBTClassificationModel, asked: DataFrame) -> DataFrame:
+    """Replace the vectors of ``ask_levels`` with the columns of ``classify``."""
+    probabilities, reached = [], "1"
+    for question in QUESTIONS:
+        answered = trees.transform(asked, {trees.featuresCol: question})
+        asked = answered.withColumn(question, vector_to_array("probability")).select(asked.columns)
+        probabilities.append(f"{reached} * {question}[0]")
+        reached += f" * {question}[1]"
+    scored = derive(asked, dict(zip(PROBABILITIES, [*probabilities, reached], strict=True)))
+    return with_likeliest_level(scored.drop(*QUESTIONS))
 
 
 def with_likeliest_level(rows: DataFrame) -> DataFrame:

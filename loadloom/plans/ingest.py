@@ -11,7 +11,6 @@ from loadloom.jobs.workspace import Workspace
 from loadloom.operators import hourly, readings
 from loadloom.sources import workbooks
 from loadloom.sources.meter_csv import read_meter_folder
-from loadloom.sources.raw import RawInputs
 
 
 def build_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +51,7 @@ def ingest_dr_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreadable_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploads that have to be sent again, and what is wrong with them."""
-    uploads = RawInputs(spark, data_dir).read("workbooks")
+    uploads = Fleet(spark, data_dir).workbooks
     sheets = workbooks.station_sheets(uploads).unionByName(workbooks.settlement_sheets(uploads))
     return workbooks.unreadable_workbooks(sheets)
 
