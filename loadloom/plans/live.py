@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.fleet import Fleet
 from loadloom.operators.cleaning import outlier_stats
+from loadloom.sources.raw import RawInputs
 from loadloom.sources.storage import materialize, scratch_folder
 from loadloom.streaming import live_tables
 from loadloom.streaming.sources import replay
@@ -13,23 +14,23 @@ from loadloom.streaming.sources import replay
 
 def stream_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's hourly load, kept current as meter lines arrive, however late."""
-    fleet = Fleet(spark, data_dir)
-    table = live_tables.HourlyLoad(scratch_folder(spark), fleet.files)
-    return table.catch_up(replay(fleet.raw, "load_days"))
+    raw = RawInputs(spark, data_dir)
+    table = live_tables.HourlyLoad(scratch_folder(spark), raw)
+    return table.catch_up(replay(raw, "load_days"))
 
 
 def stream_station_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every registered station's completeness, kept current as meter lines arrive."""
-    fleet = Fleet(spark, data_dir)
-    table = live_tables.StationQuality(scratch_folder(spark), fleet.files, fleet.stations)
-    return table.catch_up(replay(fleet.raw, "load_days"))
+    raw = RawInputs(spark, data_dir)
+    table = live_tables.StationQuality(scratch_folder(spark), raw)
+    return table.catch_up(replay(raw, "load_days"))
 
 
 def stream_dr_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every settled event hour with its metered load, kept current as both arrive."""
-    fleet = Fleet(spark, data_dir)
-    table = live_tables.EventLoad(scratch_folder(spark), fleet.files)
-    lines, records = replay(fleet.raw, "load_days"), replay(fleet.raw, "dr_records")
+    raw = RawInputs(spark, data_dir)
+    table = live_tables.EventLoad(scratch_folder(spark), raw)
+    lines, records = replay(raw, "load_days"), replay(raw, "dr_records")
     return table.catch_up(table.interleave(lines, records))
 
 
@@ -37,12 +38,12 @@ def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts that arriving meter lines raise with negative or extreme hours."""
     fleet = Fleet(spark, data_dir)
     stats = materialize(outlier_stats(fleet.repaired))
-    table = live_tables.OutlierAlerts(scratch_folder(spark), fleet.files, stats)
+    table = live_tables.OutlierAlerts(scratch_folder(spark), fleet.raw, stats)
     return table.catch_up(replay(fleet.raw, "load_days"))
 
 
 def stream_recent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's latest lags and rolling statistics, kept current as meter lines arrive."""
-    fleet = Fleet(spark, data_dir)
-    table = live_tables.RecentHistory(scratch_folder(spark), fleet.files)
-    return table.catch_up(replay(fleet.raw, "load_days"))
+    raw = RawInputs(spark, data_dir)
+    table = live_tables.RecentHistory(scratch_folder(spark), raw)
+    return table.catch_up(replay(raw, "load_days"))

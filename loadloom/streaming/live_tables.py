@@ -32,12 +32,13 @@ class LiveTable(ABC):
 
     schema: Schema
 
-    def __init__(self, folder: str, files: DataFrame):
-        """``files`` holds the headers of the meter files whose lines will arrive."""
-        self.files = files
+    def __init__(self, folder: str, raw: RawInputs, settings: Settings = DEFAULTS):
+        """``raw`` holds the inputs that are not streamed. They are read anew for every batch."""
+        self.raw = raw
+        self.settings = settings
         self._checkpoint = posixpath.join(folder, "checkpoint")
         self.table = MergedTable(
-            files.sparkSession, posixpath.join(folder, "table"), self.schema, self._combine
+            raw.spark, posixpath.join(folder, "table"), self.schema, self._combine
         )
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -73,7 +74,8 @@ class LiveTable(ABC):
         """Stored rows and changes, reduced to one row per key."""
 
     def _timed_tallies(self, lines: DataFrame, by: tuple[str, ...] = ("customer_id",)) -> DataFrame:
-        timed = readings.hourly_tallies(lines, self.files, by).where(readings.IS_TIMED)
+        tallies = readings.hourly_tallies(lines, self.raw.read("load_files"), by)
+        timed = tallies.where(readings.IS_TIMED)
         return timed.select(*by, "timestamp_hour", "load_kwh_hourly", "observed_quarters")
 
 
@@ -139,20 +141,14 @@ class StationQuality(LiveTable):
         "end_timestamp": "timestamp_ntz",
     }
 
-    def __init__(
-        self, folder: str, files: DataFrame, participants: DataFrame, settings: Settings = DEFAULTS
-    ):
-        super().__init__(folder, files)
-        self.participants = participants
-        self.settings = settings
-
     def result(self) -> DataFrame:
         """One row per registered station. One that registers later appears with its whole past."""
-        registered = self.table.read().join(self.participants, "customer_id", "left_semi")
+        participants = self.raw.read("participants")
+        registered = self.table.read().join(participants, "customer_id", "left_semi")
         return derive(registered, cleaning.quality_columns(self.settings)).drop("short_history")
 
     def _changes(self, batch: DataFrame) -> DataFrame:
-        stations = readings.line_hours(batch, self.files).groupBy("customer_id")
+        stations = readings.line_hours(batch, self.raw.read("load_files")).groupBy("customer_id")
         return aggregate(stations, readings.READING_TOTALS)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
@@ -214,11 +210,11 @@ class OutlierAlerts(LiveTable):
     }
 
     def __init__(
-        self, folder: str, files: DataFrame, outlier_stats: DataFrame, settings: Settings = DEFAULTS
+        self, folder: str, raw: RawInputs, outlier_stats: DataFrame, settings: Settings = DEFAULTS
     ):
-        super().__init__(folder, files)
+        """``outlier_stats`` is joined to every batch, so it should be a stored table."""
+        super().__init__(folder, raw, settings)
         self.outlier_stats = outlier_stats
-        self.settings = settings
 
     def result(self) -> DataFrame:
         """One row per line and hour that raised an alert."""

@@ -15,17 +15,16 @@ from loadloom.plans import sql
 from loadloom.sources.storage import materialize
 from loadloom.streaming import live_tables
 from loadloom.streaming.sources import landing_stream, replay
-from tests.compare import assert_same_rows, run_sql
+from tests.builders import arrow_input, meter_file
+from tests.compare import assert_same_rows, run_sql, tuples
 
 TABLES = {
-    "stream_hourly_load": lambda folder, fleet: live_tables.HourlyLoad(folder, fleet.files),
-    "stream_dr_load": lambda folder, fleet: live_tables.EventLoad(folder, fleet.files),
-    "stream_recent_history": lambda folder, fleet: live_tables.RecentHistory(folder, fleet.files),
-    "stream_station_quality": lambda folder, fleet: live_tables.StationQuality(
-        folder, fleet.files, fleet.stations
-    ),
+    "stream_hourly_load": lambda folder, fleet: live_tables.HourlyLoad(folder, fleet.raw),
+    "stream_dr_load": lambda folder, fleet: live_tables.EventLoad(folder, fleet.raw),
+    "stream_recent_history": lambda folder, fleet: live_tables.RecentHistory(folder, fleet.raw),
+    "stream_station_quality": lambda folder, fleet: live_tables.StationQuality(folder, fleet.raw),
     "stream_outlier_alerts": lambda folder, fleet: live_tables.OutlierAlerts(
-        folder, fleet.files, materialize(outlier_stats(fleet.repaired))
+        folder, fleet.raw, materialize(outlier_stats(fleet.repaired))
     ),
 }
 
@@ -68,6 +67,27 @@ def test_a_stop_between_merging_and_committing_doubles_nothing(spark, odd_dir, t
     assert_same_rows(open_table().catch_up(stream()), run_sql(sql.statement(name), odd_dir))
 
 
+def test_a_running_stream_sees_headers_that_land_after_its_start(spark, tmp_path):
+    headers, landing = tmp_path / "load_files.parquet", tmp_path / "landing"
+    headers.mkdir()
+    landing.mkdir()
+    table = live_tables.HourlyLoad(str(tmp_path / "live"), Fleet(spark, str(tmp_path)).raw)
+    query = table.start(landing_stream(spark, str(landing), "load_days"), every="0 seconds")
+    try:
+        for file_id in (1, 2):
+            header = arrow_input("load_files", [meter_file(file_id, f"date,{file_id}:00")])
+            pq.write_table(header, headers / f"{file_id}.parquet")
+            line = arrow_input("load_days", [(7, file_id, 3, "20220101,1.5")])
+            pq.write_table(line, landing / "_arriving")
+            (landing / "_arriving").rename(landing / f"{file_id}.parquet")
+            # The first wait can end on a look at the folder that began before the file landed.
+            query.processAllAvailable()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(table.result(), "hour(timestamp_hour)", "load_kwh_hourly") == [(1, 1.5), (2, 1.5)]
+
+
 def test_a_replay_delivers_every_row_once_in_several_batches(spark, odd_dir, tmp_path):
     raw, sizes = Fleet(spark, odd_dir).raw, []
     writer = replay(raw, "dr_records").writeStream.trigger(availableNow=True)
