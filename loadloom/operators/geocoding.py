@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.functions.geo import island, web_mercator
 from loadloom.functions.literals import literal
 from loadloom.operators.cleaning import IS_BASELINE
+from loadloom.operators.lanes import lookup
 from loadloom.operators.shaping import aggregate, aggregate_cases, conform, derive
 from loadloom.operators.statistics import Distribution
 from loadloom.schemas import COORDINATES
@@ -20,15 +23,17 @@ STATUSES = ("ok", "fallback_city", "failed")
 def geocode(locations: DataFrame, gazetteer: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Locate each station by its exact address or, failing that, by its city.
 
-    Most stations share a handful of cities, so those are looked up once each and joined back.
+    Most stations share a handful of cities, and many an address or the lack of one, so both joins
+    are salted. Only the stations without a match are looked up by city.
     """
     places = gazetteer.dropna(subset=["lat", "lon"]).selectExpr("place_query", "struct(lat, lon)")
     city_query = f"city || ', ' || province || ', ' || {literal(settings.country)}"
-    stations = derive(locations, {"city_query": city_query})
-    cities = stations.select("city_query").distinct()
-    located = stations.join(places.toDF("address", "at_address"), "address", "left").join(
-        cities.join(places.toDF("city_query", "at_city"), "city_query"), "city_query", "left"
-    )
+    find = partial(lookup, spread_by="customer_id", per_partition=8)
+    stations = materialize(find(locations, places.toDF("address", "at_address"), "address"))
+    unmatched = derive(stations.where("at_address IS NULL"), {"city_query": city_query})
+    by_city = find(unmatched, places.toDF("city_query", "at_city"), "city_query")
+    by_address = stations.where("at_address IS NOT NULL")
+    located = by_city.unionByName(by_address, allowMissingColumns=True)
     outcome = {
         "lat": "coalesce(at_address, at_city).lat",
         "lon": "coalesce(at_address, at_city).lon",

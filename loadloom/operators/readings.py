@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loadloom.functions.clock import since_1970
 from loadloom.functions.parsing import compact_date, minute_of_day, normalize_time_label, number
+from loadloom.operators.lanes import lookup
 from loadloom.operators.shaping import aggregate, conform, derive, named, one_row_each
 from loadloom.sources.tables import literal_table
 
@@ -92,6 +93,19 @@ def line_hours(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def quarter_loads(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per station and hour: its load, and in ``quarters`` that of each quarter, from all meters."""
+    readings = _expand(_split_lines(lines, files), "slots", "slot_no").selectExpr(
+        "customer_id",
+        f"{since_1970('day_no * 24 + hour', 'hour')} AS timestamp_hour",
+        f"minute * {QUARTERS_PER_HOUR} DIV 60 AS quarter",
+        "get(loads, slot_no) AS load_kwh",
+    )
+    sums = (f"sum(if(quarter = {place}, load_kwh, NULL))" for place in range(QUARTERS_PER_HOUR))
+    totals = {"load_kwh_hourly": "sum(load_kwh)", "quarters": f"array({', '.join(sums)})"}
+    return aggregate(readings.where(IS_TIMED).groupBy("customer_id", "timestamp_hour"), totals)
+
+
 def file_accounts(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Every file with the lines, readings, energy and time span that it delivered."""
     counts = {
@@ -123,7 +137,7 @@ def rejects(lines: DataFrame, files: DataFrame, participants: DataFrame) -> Data
     reasons = {"lost": lost, **damage}
     checked = conform(_split_lines(lines, files), [*LINE_KEY, *reasons], reasons)
     known = participants.selectExpr("customer_id", "true AS known")
-    checked = checked.join(known, "customer_id", "left")
+    checked = lookup(checked, known, "customer_id", "file_id, line_no", per_partition=8)
     cases = {reason: {"cells": reason} for reason in damage} | {"lost": {"cells": "int(NULL)"}}
     return (
         derive(checked, {"lost": "if(known, lost, 'no_metadata')"})
