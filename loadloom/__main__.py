@@ -21,6 +21,7 @@ JOBS = {
         ingest.ingest_station_workbooks,
         ingest.ingest_dr_workbooks,
         ingest.upsert_load_deliveries,
+        ingest.compact_load_deliveries,
         regression.search_regressors,
         regression.next_hour_forecast,
         regression.compare_model_iterations,

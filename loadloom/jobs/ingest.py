@@ -14,6 +14,7 @@ from loadloom.schemas import COORDINATES, KEY
 from loadloom.session import side_by_side
 from loadloom.sources import storage, workbooks
 from loadloom.sources.merged_table import MergedTable
+from loadloom.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
@@ -90,8 +91,7 @@ def upsert_load_deliveries(workspace: Workspace) -> DataFrame:
     A batch is named after its month and content, so a rerun skips it unless it has changed.
     Merging it again would do no harm either.
     """
-    fleet, path = workspace.fleet, workspace.path("tables", "meter_days")
-    table = MergedTable(workspace.spark, path, deliveries.METER_DAYS, deliveries.newest_versions)
+    fleet, table = workspace.fleet, _meter_days(workspace)
     versions = deliveries.day_versions(fleet.lines, fleet.files)
     arrivals = storage.materialize(
         derive(versions, {"month": month_number("received_at")}), partition_by="month"
@@ -99,10 +99,22 @@ def upsert_load_deliveries(workspace: Workspace) -> DataFrame:
     batches = aggregate(arrivals.groupBy("month"), {"digest": "hex(bit_xor(xxhash64(*)))"})
     for month, digest in sorted(batches.collect()):
         table.merge(f"{month}-{digest}", arrivals.where(f"month = {month}").drop("month"))
-    table.compact()
     return table.read()
 
 
+def compact_load_deliveries(workspace: Workspace) -> DataFrame:
+    """Rewrite the table of meter days as one part, and list the folders that can be cleared."""
+    table = _meter_days(workspace)
+    table.compact()
+    folders = literal_table(workspace.spark, zip(table.superseded_folders()), {"folder": "string"})
+    return workspace.deliver("retention", "meter_days", folders)
+
+
+def _meter_days(workspace: Workspace) -> MergedTable:
+    path = workspace.path("tables", "meter_days")
+    return MergedTable(workspace.spark, path, deliveries.METER_DAYS, deliveries.newest_versions)
+
+
 def _report_unreadable(workspace: Workspace, name: str, sheets: DataFrame) -> None:
     failed = workspace.deliver("unreadable_workbooks", name, workbooks.unreadable_workbooks(sheets))
     if not failed.isEmpty():

@@ -12,6 +12,8 @@ from loadloom.schemas import Schema, ddl
 from loadloom.sources import storage
 from loadloom.sources.tables import literal_table, write_table
 
+_COMPACTED = "whole"
+
 
 class _Part(NamedTuple):
     """A folder with the merged rows of the batches numbered ``first`` to ``last``."""
@@ -54,6 +56,9 @@ class MergedTable:
         self.folder = folder
         self.schema = schema
         self._combine = combine
+        # The writer lists the parts once, and adds those that it writes.
+        self._earlier: list[_Part] | None = None
+        self._written: list[_Part] = []
 
     def read(self) -> DataFrame:
         """The table as of the last merged batch."""
@@ -61,11 +66,19 @@ class MergedTable:
         rows = self._scan(parts)
         return rows if len(parts) <= 1 else self._combine(rows).select(*self.schema)
 
+    def has_merged(self, batch: str) -> bool:
+        """For the writer: whether the named batch is in the table."""
+        return any(part.batch == batch for part in self._writers_history())
+
+    def merged_batches(self) -> list[str]:
+        """The names of the batches in the table, oldest first."""
+        return [part.batch for part in self._history() if part.batch != _COMPACTED]
+
     def merge(self, batch: str, changes: DataFrame) -> None:
         """Merge the changes of a named batch, unless that was done before."""
-        history = self._history()
-        if any(part.batch == batch for part in history):
+        if self.has_merged(batch):
             return
+        history = self._writers_history()
         parts, taken, first = _current(history), [], len(history)
         while parts and parts[-1].last - parts[-1].first <= len(history) - first:
             taken.append(parts.pop())
@@ -74,19 +87,34 @@ class MergedTable:
         self._write(_Part(len(history), first, batch), rows)
 
     def compact(self) -> None:
-        """Merge all parts into one, which is then the whole table as plain Parquet."""
-        history = self._history()
+        """Merge all parts into one, which is then the whole table as plain Parquet.
+
+        This rewrites every row, so it is a step of its own, for a quiet hour.
+        """
+        history = self._writers_history()
         if len(parts := _current(history)) > 1:
-            self._write(_Part(len(history), 0, "whole"), self._scan(parts))
+            self._write(_Part(len(history), 0, _COMPACTED), self._scan(parts))
 
     def superseded_folders(self) -> list[str]:
         """Parts that the table no longer needs, for its owner's retention policy to clear."""
         history = self._history()
-        return [self._path(part.name) for part in sorted(set(history) - set(_current(history)))]
+        superseded = {part.name for part in set(history) - set(_current(history))}
+        return [
+            self._path(n) for n in storage.list_names(self.spark, self.folder) if n in superseded
+        ]
+
+    def drop_superseded(self) -> None:
+        """Delete the superseded parts that this writer wrote, once no reader is still using them.
+
+        Those of earlier runs are only listed, by ``superseded_folders``.
+        """
+        for part in set(self._written) - set(_current(self._writers_history())):
+            storage.remove_own_folder(self.spark, self._path(part.name))
 
     def _write(self, part: _Part, rows: DataFrame) -> None:
         write_table(self._combine(rows).select(*self.schema), self._path(part.name))
         storage.write_note(self.spark, self._path("_merged", part.name), "")
+        self._written.append(part)
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
@@ -94,6 +122,11 @@ class MergedTable:
         folders = [self._path(part.name) for part in parts]
         return self.spark.read.schema(ddl(self.schema)).parquet(*folders)
 
+    def _writers_history(self) -> list[_Part]:
+        if self._earlier is None:
+            self._earlier = self._history()
+        return self._earlier + self._written
+
     def _history(self) -> list[_Part]:
         return [_Part.named(name) for name in storage.list_names(self.spark, self._path("_merged"))]
 

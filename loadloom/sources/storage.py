@@ -28,6 +28,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def extent(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files at or under a path, and their bytes."""
+    file_system, location = _open(spark, path)
+    if not file_system.exists(location):
+        return 0, 0
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder, which the caller must have written in this run."""
+    file_system, location = _open(spark, path)
+    file_system.delete(location, True)
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file, such as the mark that a step has finished."""
     file_system, location = _open(spark, path)

@@ -18,16 +18,19 @@ from loadloom.operators import cleaning, history, readings
 from loadloom.operators.hourly import dr_annotations
 from loadloom.operators.shaping import aggregate, derive
 from loadloom.operators.statistics import sample_std
-from loadloom.schemas import HISTORY, KEY, STATION, STATION_HOUR, Schema
+from loadloom.schemas import HISTORY, KEY, RAW_INPUTS, STATION, STATION_HOUR, Schema
 from loadloom.settings import DEFAULTS, Settings
+from loadloom.sources import storage, tables
 from loadloom.sources.merged_table import MergedTable
+from loadloom.sources.raw import RawInputs
 
 
 class LiveTable(ABC):
     """A table and the checkpoint of the stream that feeds it, together in one folder.
 
     After a stop, Spark repeats the last micro-batch under the same number, and the table skips it
-    if it has merged that number already. So no input is lost or counted twice.
+    if it has merged that number already. So no input is lost or counted twice. Lines that arrive
+    before their file's header wait, and join the first batch after it has come.
     """
 
     schema: Schema
@@ -37,6 +40,7 @@ class LiveTable(ABC):
         self.raw = raw
         self.settings = settings
         self._checkpoint = posixpath.join(folder, "checkpoint")
+        self._waiting = posixpath.join(folder, "waiting")
         self.table = MergedTable(
             raw.spark, posixpath.join(folder, "table"), self.schema, self._combine
         )
@@ -48,35 +52,55 @@ class LiveTable(ABC):
         return writer.start(checkpointLocation=self._checkpoint)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Take in all that has arrived, leave the table in one part, and return the result."""
+        """Take in all that has arrived, and return the result."""
         query = self.start(stream)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        self.table.compact()
         return self.result()
 
     def merge_batch(self, batch: DataFrame, number: int) -> None:
         """Merge one micro-batch into the table."""
-        self.table.merge(str(number), self._changes(batch))
+        if self.table.has_merged(str(number)):
+            return
+        if (waiting := self._left_waiting(number - 1)) is not None:
+            batch = batch.unionByName(waiting, allowMissingColumns=True)
+        listed = self.raw.read("load_files").selectExpr("file_id", "header_text", "true AS listed")
+        files = batch.select("file_id").dropna().distinct().join(
+            listed, "file_id", "left"
+        ).persist()
+        try:
+            unlisted, path = files.where("listed IS NULL"), f"{self._waiting}/{number}"
+            if not unlisted.isEmpty() or storage.exists(self.raw.spark, path):
+                early = batch.join(unlisted, "file_id", "left_semi")
+                tables.write_table(early.select(*RAW_INPUTS["load_days"]), path)
+            self.table.merge(str(number), self._changes(batch, files))
+        finally:
+            files.unpersist()
+
+    def waiting_lines(self) -> DataFrame | None:
+        """The lines whose header had not come by the last batch, if there were any."""
+        merged = self.table.merged_batches()
+        return self._left_waiting(int(merged[-1])) if merged else None
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The table as its readers want it."""
 
     @abstractmethod
-    def _changes(self, batch: DataFrame) -> DataFrame:
-        """What a micro-batch adds to the table."""
+    def _changes(self, batch: DataFrame, files: DataFrame) -> DataFrame:
+        """What a micro-batch adds to the table, given the headers of its files."""
 
     @abstractmethod
     def _combine(self, rows: DataFrame) -> DataFrame:
         """Stored rows and changes, reduced to one row per key."""
 
-    def _timed_tallies(self, lines: DataFrame, by: tuple[str, ...] = ("customer_id",)) -> DataFrame:
-        tallies = readings.hourly_tallies(lines, self.raw.read("load_files"), by)
-        timed = tallies.where(readings.IS_TIMED)
-        return timed.select(*by, "timestamp_hour", "load_kwh_hourly", "observed_quarters")
+    def _left_waiting(self, number: int) -> DataFrame | None:
+        spark, path = self.raw.spark, f"{self._waiting}/{number}"
+        if not storage.exists(spark, path):
+            return None
+        return tables.read_table(spark, path, RAW_INPUTS["load_days"])
 
 
 class HourlyLoad(LiveTable):
@@ -88,8 +112,8 @@ class HourlyLoad(LiveTable):
         """One row per station and hour with a reading."""
         return derive(self.table.read(), readings.QUARTER_COUNTS)
 
-    def _changes(self, batch: DataFrame) -> DataFrame:
-        return self._timed_tallies(batch)
+    def _changes(self, batch: DataFrame, files: DataFrame) -> DataFrame:
+        return _timed_tallies(batch, files)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         sums = {name: f"sum({name})" for name in self.schema if name not in KEY}
@@ -124,8 +148,8 @@ class EventLoad(HourlyLoad):
             "int(coalesce(observed_quarters, 0)) AS observed_quarters",
         )
 
-    def _changes(self, batch: DataFrame) -> DataFrame:
-        loads = self._timed_tallies(batch.where("line_text IS NOT NULL"))
+    def _changes(self, batch: DataFrame, files: DataFrame) -> DataFrame:
+        loads = _timed_tallies(batch.where("line_text IS NOT NULL"), files)
         events = dr_annotations(batch.where("line_text IS NULL"))
         return loads.unionByName(events, allowMissingColumns=True)
 
@@ -147,8 +171,8 @@ class StationQuality(LiveTable):
         registered = self.table.read().join(participants, "customer_id", "left_semi")
         return derive(registered, cleaning.quality_columns(self.settings)).drop("short_history")
 
-    def _changes(self, batch: DataFrame) -> DataFrame:
-        stations = readings.line_hours(batch, self.raw.read("load_files")).groupBy("customer_id")
+    def _changes(self, batch: DataFrame, files: DataFrame) -> DataFrame:
+        stations = readings.line_hours(batch, files).groupBy("customer_id")
         return aggregate(stations, readings.READING_TOTALS)
 
     def _combine(self, rows: DataFrame) -> DataFrame:
@@ -180,8 +204,8 @@ class RecentHistory(LiveTable):
         """One row per station with a load."""
         return self.table.read().drop("hours")
 
-    def _changes(self, batch: DataFrame) -> DataFrame:
-        metered = self._timed_tallies(batch).dropna(subset="load_kwh_hourly")
+    def _changes(self, batch: DataFrame, files: DataFrame) -> DataFrame:
+        metered = _timed_tallies(batch, files).dropna(subset="load_kwh_hourly")
         newest = history.newest_hours(metered)
         return newest.selectExpr("customer_id", f"array({self._HOUR}) AS hours")
 
@@ -220,11 +244,11 @@ class OutlierAlerts(LiveTable):
         """One row per line and hour that raised an alert."""
         return self.table.read()
 
-    def _changes(self, batch: DataFrame) -> DataFrame:
+    def _changes(self, batch: DataFrame, files: DataFrame) -> DataFrame:
         is_far = cleaning.is_far_from_mean("load_kwh", self.settings)
         reason = f"CASE WHEN load_kwh < 0 THEN 'negative' WHEN {is_far} THEN 'zscore' END"
         return (
-            self._timed_tallies(batch, readings.LINE_KEY)
+            _timed_tallies(batch, files, readings.LINE_KEY)
             .withColumnRenamed("load_kwh_hourly", "load_kwh")
             .join(self.outlier_stats, "customer_id", "left")
             .selectExpr(*readings.LINE_KEY, "timestamp_hour", "load_kwh", f"{reason} AS reason")
@@ -233,3 +257,10 @@ class OutlierAlerts(LiveTable):
 
     def _combine(self, rows: DataFrame) -> DataFrame:
         return rows
+
+
+def _timed_tallies(
+    lines: DataFrame, files: DataFrame, by: tuple[str, ...] = ("customer_id",)
+) -> DataFrame:
+    timed = readings.hourly_tallies(lines, files, by).where(readings.IS_TIMED)
+    return timed.select(*by, "timestamp_hour", "load_kwh_hourly", "observed_quarters")

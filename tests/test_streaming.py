@@ -94,3 +94,32 @@ def test_a_replay_delivers_every_row_once_in_several_batches(spark, odd_dir, tmp
     writer = writer.foreachBatch(lambda batch, _: sizes.append(batch.count()))
     writer.start(checkpointLocation=str(tmp_path)).awaitTermination()
     assert len(sizes) == 3 and sum(sizes) == raw.read("dr_records").count()
+
+
+def test_a_line_waits_for_its_header_and_a_late_batch_leaves_the_large_part_alone(spark, tmp_path):
+    headers, landing = tmp_path / "load_files.parquet", tmp_path / "landing"
+    headers.mkdir()
+    landing.mkdir()
+    table = live_tables.HourlyLoad(str(tmp_path / "live"), Fleet(spark, str(tmp_path)).raw)
+
+    def land(header: int, *file_ids: int) -> list[tuple]:
+        listed = arrow_input("load_files", [meter_file(header, f"date,{header}:00")])
+        lines = arrow_input(
+            "load_days", [(7, file_id, header, "20220101,1") for file_id in file_ids]
+        )
+        pq.write_table(listed, headers / f"{header}.parquet")
+        pq.write_table(lines, landing / f"{header}.parquet")
+        result = table.catch_up(landing_stream(spark, str(landing), "load_days"))
+        return tuples(result, "hour(timestamp_hour)", "load_kwh_hourly")
+
+    assert land(1, 1, 2) == [(1, 1)]
+    assert tuples(table.waiting_lines(), "file_id") == [(2,)]
+    assert land(2, 1) == [(1, 2), (2, 1)]
+    assert table.waiting_lines() is None
+    large_part = set(table.result().inputFiles())
+    assert land(3, 2) == [(1, 2), (2, 2)]
+    assert large_part < set(table.result().inputFiles())
+
+    assert len(table.table.superseded_folders()) == 1
+    table.table.drop_superseded()
+    assert table.table.superseded_folders() == [] and table.result().count() == 2
