@@ -40,11 +40,17 @@ def mark_events(tallies: DataFrame, annotations: DataFrame) -> DataFrame:
 
 
 def trim_blank_ends(tallies: DataFrame) -> DataFrame:
-    """Drop the hours before a station's first load and after its last, as before it opened."""
+    """Drop the hours before a station's first load and after its last, as before it opened.
+
+    A station without any load has no period. Its readings stay, but without their times.
+    """
     metered = "if(observed_quarters > 0, timestamp_hour, NULL)"
     inside = f"timestamp_hour BETWEEN min({metered}) {OF_STATION} AND max({metered}) {OF_STATION}"
-    marked = tallies.selectExpr("*", f"{inside} AS inside")
-    return marked.where("inside OR timestamp_hour IS NULL").drop("inside")
+    marked = tallies.selectExpr("*", f"{inside} AS inside").where("inside IS NOT FALSE")
+    times = {n: f"if(inside, {n}, NULL)" for n in ("timestamp_hour", "first_minute", "last_minute")}
+    return conform(
+        marked, tallies.columns, times | {"is_dr_event": "inside IS TRUE AND is_dr_event"}
+    )
 
 
 def unified_hourly(marked_tallies: DataFrame, stations: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ WITH periods AS (
 ), totals AS (
     SELECT customer_id, count(*) - count(load_kwh) AS missing_rows,
            missing_rows / count(*) AS missing_ratio,
-           min(reading_ts) AS start_timestamp, max(reading_ts) AS end_timestamp
+           min(reading_ts) FILTER (opened IS NOT NULL) AS start_timestamp,
+           max(reading_ts) FILTER (opened IS NOT NULL) AS end_timestamp
     FROM quarter_hour_readings
     SEMI JOIN participants USING (customer_id)
     LEFT JOIN periods USING (customer_id)
-    WHERE reading_ts IS NULL OR date_trunc('hour', reading_ts) BETWEEN opened AND closed
+    WHERE reading_ts IS NULL OR opened IS NULL
+       OR date_trunc('hour', reading_ts) BETWEEN opened AND closed
     GROUP BY customer_id
 )
 SELECT customer_id, missing_ratio,

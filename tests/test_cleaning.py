@@ -11,6 +11,7 @@ from loadloom.fleet import Fleet
 from loadloom.operators import audits, cleaning, readings, stations
 from loadloom.schemas import BUILD_SUMMARY, STATION_HOUR
 from loadloom.sources.tables import literal_table
+from loadloom.plans import quality
 from tests.builders import hours_from, meter_file, raw_input, write_inputs
 from tests.compare import assert_same_rows, tuples
 
@@ -130,3 +131,13 @@ def test_settings_choose_the_stations(spark, odd_dir):
     residential, usual = 3, kept()
     assert residential not in usual
     assert kept(keep_residential=True, excluded_stations=(0, 5)) == usual - {0, 5} | {residential}
+
+
+def test_a_station_without_any_load_stays_listed_without_a_period(spark, odd_dir):
+    metered = quality.metered_period_quality(spark, odd_dir)
+    assert tuples(metered, "customer_id") == tuples(
+        quality.station_quality(spark, odd_dir), "customer_id"
+    )
+    assert tuples(metered.where("customer_id = 10")) == [
+        (10, 1.0, None, None, None, None, False, False)
+    ]
