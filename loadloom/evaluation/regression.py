@@ -24,11 +24,21 @@ from loadloom.operators.shaping import (
     by_hour_and_weekday,
     derive,
     fill_grid,
+    stack,
 )
 from loadloom.operators.splits import sample_rows
-from loadloom.operators.statistics import BOX, QUARTILES, Distribution, summary_columns, varies
+from loadloom.operators.statistics import (
+    BOX,
+    EDGE_SLACK,
+    QUARTILES,
+    Distribution,
+    histogram,
+    summary_columns,
+    varies,
+)
 from loadloom.schemas import KEY
 from loadloom.settings import DEFAULTS
+from loadloom.sources.storage import materialize
 
 # Positive where the forecast is too low.
 RESIDUAL = "(target - predicted)"
@@ -93,6 +103,34 @@ def residual_histogram(distribution: Distribution, bins: int = 100) -> DataFrame
     return distribution.histogram(bins)
 
 
+def residual_bins(scored: DataFrame, bins: int = 50) -> DataFrame:
+    """Per ``model`` of a stored table: its residuals in bins, with their mean load and forecast."""
+    measures = {
+        "mean_target": "avg(target)",
+        "mean_predicted": "avg(predicted)",
+        "squares": "sum(value * value)",
+    }
+    residual = derive(scored, {"value": RESIDUAL, "weight": "1"})
+    rows = "sum(hours) OVER (PARTITION BY model)"
+    return histogram(residual, ["model"], str(bins), measures=measures).selectExpr(
+        "* EXCEPT (density, squares)",
+        f"{rows} AS test_rows",
+        f"sqrt(sum(squares) OVER (PARTITION BY model) / {rows}) AS rmse",
+    )
+
+
+def station_histograms(stats: DataFrame, scored: DataFrame) -> DataFrame:
+    """How the mean load in ``station_stats``, and the mean error, are distributed over stations."""
+    errors = aggregate(scored.groupBy("customer_id"), _HOURS_AND_MAE)
+    values = {
+        "mean_kwh": stats.selectExpr("mean_kwh AS value", "60 AS bins"),
+        "mae": errors.selectExpr("mae AS value", "40 AS bins"),
+    }
+    counts = materialize(stack(values, "histogram").selectExpr("*", "1 AS weight"))
+    binned = histogram(counts, ["histogram"], "bins", slack=EDGE_SLACK)
+    return binned.drop("density").withColumnRenamed("hours", "stations")
+
+
 def error_by_time(scored: DataFrame) -> DataFrame:
     """Error and bias by hour of day and by day of week."""
     measures = {**_HOURS_AND_MAE, "mean_residual": f"avg({RESIDUAL})"}

@@ -17,6 +17,7 @@ from loadloom.operators import (
     usage,
     weather,
 )
+from loadloom.operators.shaping import derive
 from loadloom.schemas import KEY
 from loadloom.settings import DEFAULTS, Settings
 from loadloom.sources.raw import RawInputs
@@ -111,8 +112,8 @@ class Fleet:
     @cached_property
     def cleaned(self) -> DataFrame:
         """The cleaned table."""
-        holidays = self.raw.read("holidays")
-        return cleaning.cleaned_table(self.repaired, self.stations, holidays, self.settings)
+        flagged = cleaning.flag_outliers(self.repaired, self.settings)
+        return cleaning.cleaned_table(flagged, self.stations, self.raw.read("holidays"))
 
     @cached_property
     def baseline(self) -> DataFrame:
@@ -137,15 +138,20 @@ class Fleet:
         rows = features.complete_rows(self._describe(lagged, self.standard_stations, self.weather))
         return materialize(rows.selectExpr(*KEY, "target", "load_lag_24h"))
 
+    @cached_property
+    def stored_loads(self) -> DataFrame:
+        """The capped hours, stored: encodings depend on all of them before any row is final."""
+        return materialize(self.capped)
+
     @cached_property
     def targets(self) -> DataFrame:
-        """The capped targets, stored: encodings depend on all of them before any row is final."""
-        return materialize(self.capped.select(*KEY, "target"))
+        """The stored targets."""
+        return self.stored_loads.select(*KEY, "target")
 
     @cached_property
     def modelled_stations(self) -> DataFrame:
         """The stations that have hours to learn from."""
-        return features.modelled_stations(self.targets, self.standard_stations, self.settings)
+        return features.modelled_stations(self.stored_loads, self.standard_stations, self.settings)
 
     @cached_property
     def category_codes(self) -> DataFrame:
@@ -166,12 +172,18 @@ class Fleet:
         """Feature rows for station hours that have their target and history."""
         return self._finish(hours, self.weather, self.encodings)
 
-    def next_hour_features(self, encodings: DataFrame) -> DataFrame:
+    def next_hour_features(self, fitted: DataFrame) -> DataFrame:
         """A feature row for each station's next hour, with the last weather known by then.
 
-        ``encodings`` are those with which the model was fitted.
+        ``fitted`` are the ``modelled_stations`` when the model was fitted. Their caps, codes and
+        scaling apply. A station that is new since then has the same codes and scaling, and its own
+        cap.
         """
-        upcoming = materialize(history.next_hours(self.targets))
+        new = self.modelled_stations.join(fitted, "customer_id", "left_anti")
+        known = fitted.unionByName(derive(new, {"fitted_on": "false"}))
+        encodings = features.station_encodings(known, features.category_codes(fitted))
+        targets = features.cap_as_before(self.stored_loads, fitted).select(*KEY, "target")
+        upcoming = materialize(history.next_hours(targets))
         wanted = upcoming.join(self.modelled_stations, "customer_id").selectExpr(
             "timestamp_hour", f"{weather.weather_city(self.settings)} AS city"
         )

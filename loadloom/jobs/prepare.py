@@ -6,24 +6,40 @@ from pyspark.sql import DataFrame
 
 from loadloom.jobs.ingest import build_hourly
 from loadloom.jobs.workspace import Workspace
-from loadloom.operators import audits, cleaning, features, history, splits, weather
+from loadloom.operators import audits, cleaning, features, history, profiling, splits, weather
 from loadloom.schemas import ATTRIBUTES, BUILD_SUMMARY
 from loadloom.session import side_by_side
 from loadloom.sources.storage import materialize
 
 
+def audit_raw_data(workspace: Workspace) -> DataFrame:
+    """Deliver the audit of the stored hourly table before cleaning, and return its histograms."""
+    settings, (hourly, summary) = workspace.settings, _built(workspace)
+    stations = workspace.stage("stations")
+    reports = {
+        "raw_histograms": lambda: audits.raw_histograms(hourly, summary, settings),
+        "hourly_column_profile": lambda: profiling.column_profile(hourly, stations),
+        "raw_load_audit": lambda: audits.raw_load_audit(hourly),
+        "quarter_shares": lambda: audits.quarter_shares(hourly),
+        "station_completeness": lambda: audits.station_completeness(summary, settings),
+        "station_counts": lambda: audits.station_counts(
+            cleaning.station_quality(summary, settings)
+        ),
+    }
+    return workspace.deliver_all("raw_audit", reports)["raw_histograms"]
+
+
 def clean_hourly(workspace: Workspace) -> DataFrame:
     """Store the cleaned table, and report what cleaning did and whether the result is sound."""
-    settings, summary = workspace.settings, ("build", "station_build_summary")
-    if not (workspace.has("tables", "hourly") and workspace.has("reports", *summary)):
-        build_hourly(workspace)
+    settings, (hourly, summary) = workspace.settings, _built(workspace)
     stations, holidays = workspace.stage("stations"), workspace.fleet.raw.read("holidays")
-    quality = cleaning.station_quality(workspace.report(*summary, BUILD_SUMMARY), settings)
-    hours = cleaning.attach_quality(workspace.stage("hourly").drop(*ATTRIBUTES), quality)
+    quality = cleaning.station_quality(summary, settings)
+    hours = cleaning.attach_quality(hourly, quality)
     screened = cleaning.screen(cleaning.repair(hours, settings), stations, settings)
-    table = cleaning.cleaned_table(screened.where("kept"), stations, holidays, settings)
+    flagged = materialize(cleaning.flag_outliers(screened, settings, learn_from="kept"))
+    table = cleaning.cleaned_table(flagged.where("kept"), stations, holidays)
     reports = {
-        "cleaning_report": lambda: audits.cleaning_report(screened, settings),
+        "cleaning_report": lambda: audits.cleaning_report(flagged),
         "short_histories": lambda: quality.where("short_history"),
     }
     cleaned, _ = side_by_side(
@@ -43,31 +59,33 @@ def join_weather(workspace: Workspace) -> DataFrame:
         lambda: workspace.stage("cleaned"),
         lambda: workspace.store("weather", workspace.fleet.weather),
     )
-    joined = weather.join_weather(cleaned, hourly_weather, settings)
-    reports = workspace.deliver_all(
-        "weather",
-        {
+
+    def check(joined: DataFrame) -> None:
+        reports = {
             "weather_summary": lambda: weather.weather_summary(hourly_weather),
             "check_weather_join": lambda: weather.check_weather_join(cleaned, joined, settings),
-        },
-    )
-    changed = reports["check_weather_join"].where("NOT rows_preserved").first()
-    if changed:
-        raise ValueError(f"Joining the weather changed the number of rows: {changed}")
-    return workspace.store("cleaned_with_weather", joined)
+            "check_city_weather": lambda: weather.check_cities(joined, hourly_weather, settings),
+        }
+        counts = workspace.deliver_all("weather", reports)["check_weather_join"]
+        if changed := counts.where("NOT rows_preserved").first():
+            raise ValueError(f"Joining the weather changed the number of rows: {changed}")
+
+    joined = weather.join_weather(cleaned, hourly_weather, settings)
+    return workspace.store("cleaned_with_weather", joined, check)
 
 
 def build_features(workspace: Workspace) -> DataFrame:
     """Store the feature table, and report dropped rows, capped values, codes and period sizes."""
     settings = workspace.settings
     joined = workspace.stage("cleaned_with_weather")
-    modelled = joined.where(features.IS_MODELLED)
-    stations = features.modelled_stations(modelled, settings=settings)
+    stations = features.modelled_stations(joined.where(features.IS_MODELLED), settings=settings)
+    stations = workspace.store("modelled_stations", stations)
     codes = materialize(features.category_codes(stations))
     encodings = workspace.store("encodings", features.station_encodings(stations, codes))
-    described = history.add_momentum(history.add_history(features.cap_load(modelled, settings)))
+    capped = features.cap_as_before(joined, stations)
+    described = history.add_momentum(history.add_history(capped.where(features.IS_MODELLED)))
     reports = {
-        "feature_funnel": lambda: features.feature_funnel(joined, settings),
+        "feature_funnel": lambda: features.feature_funnel(capped, settings),
         "category_codes": lambda: codes,
     }
     table, _ = side_by_side(
@@ -77,3 +95,11 @@ def build_features(workspace: Workspace) -> DataFrame:
     )
     workspace.deliver("features", "period_sizes", splits.period_sizes(table, settings))
     return table
+
+
+def _built(workspace: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The stored hours without their attributes, and the build summary; built first if need be."""
+    summary = ("build", "station_build_summary")
+    if not (workspace.has("tables", "hourly") and workspace.has("reports", *summary)):
+        build_hourly(workspace)
+    return workspace.stage("hourly").drop(*ATTRIBUTES), workspace.report(*summary, BUILD_SUMMARY)

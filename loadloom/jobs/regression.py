@@ -27,7 +27,7 @@ from loadloom.operators.splits import (
     tuning_sample,
 )
 from loadloom.schemas import BASELINE_SCOREBOARD, KEY, TUNED_SCOREBOARD
-from loadloom.session import CONCURRENT_ACTIONS, concurrently, side_by_side
+from loadloom.session import concurrently, side_by_side
 from loadloom.sources.storage import materialize
 from loadloom.sources.tables import literal_table
 
@@ -37,10 +37,12 @@ BASELINES = (*naive.FORECASTS, *LEARNED_BASELINES)
 SCOREBOARDS = {"baseline_regressors": BASELINE_SCOREBOARD, "tuned_regressors": TUNED_SCOREBOARD}
 
 
-def train_baseline_regressors(workspace: Workspace) -> DataFrame:
+def train_baseline_regressors(
+    workspace: Workspace, booster: LoadBooster | None = None
+) -> DataFrame:
     """Score two naive and three learned forecasters on the test period, and save the best.
 
-    Nothing is saved if a naive forecast wins.
+    Nothing is saved if a naive forecast wins. A caller that has a booster open can lend it.
     """
     spark, settings, topic = workspace.spark, workspace.settings, "baseline_regressors"
     features = workspace.stage("features")
@@ -48,7 +50,7 @@ def train_baseline_regressors(workspace: Workspace) -> DataFrame:
         spark,
         lambda: naive.naive_predictions(features, settings),
         lambda: fit_ridge(features, settings),
-        lambda: _fit_boosted(workspace, *REGRESSORS),
+        lambda: booster.fit_all(REGRESSORS) if booster else _fit_boosted(workspace, *REGRESSORS),
     )
     models = {"ridge": ridge, **boosted}
     scored = {name: naive.as_scored(naive_rows, name) for name in naive.FORECASTS}
@@ -79,7 +81,7 @@ def train_baseline_regressors(workspace: Workspace) -> DataFrame:
 def search_regressors(workspace: Workspace) -> DataFrame:
     """Search the boosted regressors' settings on half of the training rows; store the trials."""
     sample = tuning_sample(workspace.stage("features"), workspace.settings)
-    with LoadBooster(sample, workspace.settings, CONCURRENT_ACTIONS) as booster:
+    with LoadBooster(sample, workspace.settings) as booster:
         trials = search.search(booster, search.REGRESSOR_STUDIES)
     return workspace.store("regressor_trials", trials)
 
@@ -88,11 +90,13 @@ def tune_regressors(workspace: Workspace) -> DataFrame:
     """Refit the winners of the search, rank them with the baselines and save the best learned."""
     settings, topic = workspace.settings, "tuned_regressors"
     features = workspace.stage("features")
-    baselines, trials = side_by_side(
-        workspace.spark, lambda: _baseline_board(workspace), lambda: search_regressors(workspace)
-    )
-    recipes = search.best_recipes(trials, search.REGRESSOR_STUDIES)
     with LoadBooster(model_splits(features, settings), settings) as booster:
+        baselines, trials = side_by_side(
+            workspace.spark,
+            lambda: _baseline_board(workspace, booster),
+            lambda: search_regressors(workspace),
+        )
+        recipes = search.best_recipes(trials, search.REGRESSOR_STUDIES)
         tuned = booster.fit_all(recipes, settings.refit_max_rounds)
 
     scores = {name: _tuned_scores(workspace, model) for name, model in tuned.items()}
@@ -120,7 +124,7 @@ def tune_regressors(workspace: Workspace) -> DataFrame:
 def analyse_regression_errors(workspace: Workspace) -> DataFrame:
     """Score the whole feature table with the saved regressor, and report where it errs."""
     settings = workspace.settings
-    name, model = saved_regressor(workspace)
+    name, model, _ = saved_regressor(workspace)
     scored = forecast(model, workspace.stage("features")).selectExpr(
         *KEY,
         f"{train_or_test(settings)} AS split_name",
@@ -159,14 +163,37 @@ def report_residuals(workspace: Workspace, scored: DataFrame) -> DataFrame:
     return workspace.deliver_all("residuals", _residual_reports(scored))["residual_summary"]
 
 
+def analyse_baseline_residuals(workspace: Workspace) -> DataFrame:
+    """Deliver a sample of each learned baseline's test predictions, and bin its residuals."""
+    settings, features = workspace.settings, workspace.stage("features")
+    models = dict.fromkeys(LEARNED_BASELINES) | {"ridge": fit_ridge(features, settings)}
+    if models["ridge"]:
+        models |= _fit_boosted(workspace, *REGRESSORS)
+    test, shown = features.where(is_test(settings)), [*KEY, "target", "predicted"]
+    forecasts = {name: forecast(model, test).select(shown) for name, model in models.items()}
+    scored = materialize(stack(forecasts, "model"))
+
+    def sample(name: str) -> DataFrame:
+        return regression.prediction_sample(
+            scored.where(F.col("model") == name), 500, settings.seed
+        )
+
+    reports = {
+        "residual_bins": partial(regression.residual_bins, scored),
+        "prediction_samples": lambda: stack({name: sample(name) for name in models}, "model"),
+    }
+    return workspace.deliver_all("baseline_residuals", reports)["residual_bins"]
+
+
 def next_hour_forecast(workspace: Workspace) -> DataFrame:
-    """Forecast each station's next hour with the saved regressor; a new ridge if there is none."""
-    encodings = workspace.stage("encodings")
-    saved, upcoming = side_by_side(
-        workspace.spark,
-        lambda: saved_regressor(workspace, default="ridge"),
-        lambda: workspace.fleet.next_hour_features(encodings),
-    )
+    """Forecast each station's next hour with the saved regressor; a new ridge if there is none.
+
+    The regressor may be older than the newest meter lines. Its own caps, codes and scaling apply.
+    """
+    saved = workspace.load_model("regressor", older_inputs=True)
+    saved = saved or saved_regressor(workspace, default="ridge")
+    fleet = workspace.fleet
+    upcoming = fleet.next_hour_features(saved.stations if saved else fleet.modelled_stations)
     return forecast(saved and saved.pipeline, upcoming).selectExpr(
         "customer_id", "timestamp_hour AS forecast_hour", "load_lag_1h", "predicted"
     )
@@ -226,9 +253,9 @@ def _fit_boosted(workspace: Workspace, *names: str) -> dict[str, PipelineModel]:
         return booster.fit_all({name: REGRESSORS[name] for name in names})
 
 
-def _baseline_board(workspace: Workspace) -> DataFrame:
+def _baseline_board(workspace: Workspace, booster: LoadBooster) -> DataFrame:
     if not workspace.has("reports", "baseline_regressors", "scoreboard"):
-        return train_baseline_regressors(workspace)
+        return train_baseline_regressors(workspace, booster)
     return workspace.report("baseline_regressors", "scoreboard", BASELINE_SCOREBOARD)
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import posixpath
 from collections.abc import Callable, Mapping
+from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadloom import schemas
 from loadloom.fleet import Fleet
 from loadloom.session import concurrently
-from loadloom.settings import DEFAULTS, Settings
+from loadloom.settings import DEFAULTS, EFFORT, Settings
 from loadloom.sources import storage, tables
 
 # The stages that jobs hand to each other. Each is named like the same table of ``Fleet``.
@@ -22,6 +24,7 @@ STAGES = {
     "cleaned": schemas.CLEANED,
     "weather": schemas.WEATHER,
     "cleaned_with_weather": schemas.CLEANED_WITH_WEATHER,
+    "modelled_stations": schemas.MODELLED_STATIONS,
     "encodings": schemas.STATION | schemas.ENCODINGS,
     "features": schemas.FEATURES,
 }
@@ -33,17 +36,19 @@ _MARK = "_FINISHED"
 
 
 class SavedModel(NamedTuple):
-    """A model as it was loaded from the workspace."""
+    """A model as it was loaded from the workspace, with the stations that its inputs rest on."""
 
     name: str
     pipeline: PipelineModel
+    stations: DataFrame
 
 
 class Workspace:
     """Outputs lie in ``tables/``, ``reports/``, ``coordinates/`` and ``models/``.
 
     An output is unmarked before it is replaced and marked once it is complete, so a half-written
-    one is never read. Without an ``output_dir``, everything goes to a new scratch folder.
+    one is never read. The mark records the inputs and settings, and an output that was made from
+    others counts as absent. Without an ``output_dir``, everything goes to a new scratch folder.
     """
 
     def __init__(
@@ -57,14 +62,25 @@ class Workspace:
         self.settings = settings
         self.fleet = Fleet(spark, data_dir, settings)
         self.folder = output_dir or storage.scratch_folder(spark)
+        chosen = asdict(settings)
+        self.origin = {
+            "folder": data_dir.rstrip("/"),
+            "inputs": self.fleet.raw.version(),
+            "effort": str({name: chosen.pop(name) for name in EFFORT}),
+            "settings": str(chosen),
+        }
 
     def path(self, *parts: str) -> str:
         """A path within the workspace."""
         return posixpath.join(self.folder, *parts)
 
     def has(self, *parts: str) -> bool:
-        """Whether the output at this path is complete."""
-        return bool(self._mark_of(self.path(*parts)))
+        """Whether the output at this path is complete and current.
+
+        How hard models are fitted matters only to reports, where scores are compared.
+        """
+        ignored = () if parts[0] == "reports" else ("effort",)
+        return bool(self._current_name(self.path(*parts), ignored))
 
     def stage(self, name: str) -> DataFrame:
         """A stored stage. If no job has stored it yet, it is first derived from the raw inputs."""
@@ -72,11 +88,22 @@ class Workspace:
             return self.store(name, getattr(self.fleet, name))
         return tables.read_table(self.spark, self.path("tables", name), STAGES[name])
 
-    def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a Parquet table, replacing earlier output, and return it as stored."""
+    def store(
+        self, name: str, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
+    ) -> DataFrame:
+        """Write a Parquet table, replacing earlier output, and return it as stored.
+
+        ``check`` sees the table before it is marked, and can refuse it by raising an error.
+        """
         schema, path = STAGES.get(name, dict(rows.dtypes)), self.path("tables", name)
         tables.require_schema(rows, schema, name)
-        self._replace(path, lambda: tables.write_table(rows, path), name)
+
+        def write() -> None:
+            tables.write_table(rows, path)
+            if check:
+                check(tables.read_table(self.spark, path, schema))
+
+        self._replace(path, write, name)
         return tables.read_table(self.spark, path, schema)
 
     def deliver(self, topic: str, name: str, rows: DataFrame) -> DataFrame:
@@ -108,14 +135,30 @@ class Workspace:
 
     def save_model(self, role: str, name: str, model: PipelineModel) -> None:
         """Make a model the 'regressor' or the 'classifier' that later jobs use."""
-        path = self.path("models", role)
-        self._replace(path, lambda: model.write().overwrite().save(path), name)
+        path, stations = self.path("models", role), self.stage("modelled_stations")
+
+        def write() -> None:
+            model.write().overwrite().save(path)
+            tables.write_table(stations, posixpath.join(path, "stations"))
 
-    def load_model(self, role: str) -> SavedModel | None:
-        """The saved 'regressor' or 'classifier', if there is one."""
+        self._replace(path, write, name)
+
+    def load_model(self, role: str, older_inputs: bool = False) -> SavedModel | None:
+        """The saved 'regressor' or 'classifier', if there is one for these inputs and settings."""
         path = self.path("models", role)
-        name = self._mark_of(path)
-        return SavedModel(name, PipelineModel.load(path)) if name else None
+        name = self._current_name(path, ("effort", "inputs") if older_inputs else ("effort",))
+        if not name:
+            return None
+        stations = posixpath.join(path, "stations"), schemas.MODELLED_STATIONS
+        return SavedModel(name, PipelineModel.load(path), tables.read_table(self.spark, *stations))
+
+    def _current_name(self, path: str, ignored: tuple[str, ...]) -> str | None:
+        name, _, recorded = self._mark_of(path).partition("\n")
+        origin = json.loads(recorded or "{}")
+        same = (
+            origin.get(key) == value for key, value in self.origin.items() if key not in ignored
+        )
+        return name if all(same) else None
 
     def _finished_parts(self, name: str) -> list[str]:
         parts = (self.path(name, part) for part in storage.list_names(self.spark, self.path(name)))
@@ -124,8 +167,9 @@ class Workspace:
     def _mark_of(self, path: str) -> str:
         return storage.read_note(self.spark, posixpath.join(path, _MARK))
 
-    def _replace(self, path: str, write: Callable[[], None], mark: str) -> None:
+    def _replace(self, path: str, write: Callable[[], None], name: str) -> None:
         if self._mark_of(path):
             storage.write_note(self.spark, posixpath.join(path, _MARK), "")
         write()
+        mark = f"{name}\n{json.dumps(self.origin)}"
         storage.write_note(self.spark, posixpath.join(path, _MARK), mark)

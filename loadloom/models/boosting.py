@@ -9,25 +9,30 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 
 from loadloom.evaluation.classification import level_scores
-from loadloom.functions.binning import LEVEL_EDGES, LEVELS
+from loadloom.functions.binning import LEVELS
 from loadloom.functions.literals import literal
-from loadloom.models.scoring import ASKED_LEVEL, QUESTIONS, answer_levels, ask_levels, assembler
+from loadloom.models.ensembles import Trees, ensembles_of, first_trees
+from loadloom.models.scoring import QUESTIONS, answer_levels, assembler
 from loadloom.schemas import KEY
 from loadloom.session import concurrently
 from loadloom.settings import DEFAULTS, Settings
 from loadloom.sources.storage import shared_folder
 from loadloom.sources.tables import literal_table
 
-Trees = GBTRegressionModel | GBTClassificationModel
+# The values of each input are told apart in so many steps.
+BINS = 64
 
 # Every task shuffles a full histogram for each tree level, so tasks should be few and large.
 _FEWEST_TASK_ROWS = 40_000
 _MOST_TASK_ROWS = 1_000_000
+_SMALL_TASKS = 8
+# A rough guide to how long gains go on: until the learning rates add up to the rows over this.
+_ROWS_PER_UNIT_OF_RATE = 20_000
 
 
 @dataclass(frozen=True)
@@ -50,11 +55,6 @@ class Recipe:
             return self.max_depth
         return min(self.max_depth, int(math.log2(self.max_leaves)))
 
-    @property
-    def bins(self) -> int:
-        """Fine bins resolve the rare high loads, but a deep tree has too many nodes for them."""
-        return 128 if self.depth <= 7 else 32
-
 
 REGRESSORS = {"boosted_small": Recipe(max_depth=5, min_leaf_rows=20), "boosted_deep": Recipe()}
 CLASSIFIERS = {
@@ -64,50 +64,56 @@ CLASSIFIERS = {
 
 
 def tree_count(model: PipelineModel) -> int:
-    """How many trees a boosted model kept, which is its best round."""
-    return model.stages[-1].getNumTrees
+    """The best round of a boosted model; for a classifier, the latest among its level edges."""
+    return max(trees.getNumTrees for trees in ensembles_of(model))
 
 
-def last_gain(losses: Sequence[float], min_gain: float, patience: int) -> int:
-    """The round, from 1, of the last gain before ``patience`` rounds pass without one."""
+def last_gain(losses: Sequence[float], patience: int) -> int:
+    """The round, from 1, with the lowest loss before ``patience`` rounds pass without a lower."""
     best = 0
     for index, loss in enumerate(losses):
         if index - best > patience:
             break
-        if losses[best] - loss > min_gain * loss:
+        if loss < losses[best]:
             best = index
     return best + 1
 
 
+def placed_by_key(rows: DataFrame, count: int) -> DataFrame:
+    """Place and order ``count`` station hours by key, in as many tasks as that number calls for.
+
+    Then a seed gives the same trees on any cluster, however the rows are stored or tasks retried.
+    """
+    tasks = math.ceil(max(min(count / _FEWEST_TASK_ROWS, _SMALL_TASKS), count / _MOST_TASK_ROWS))
+    return rows.repartition(tasks, *KEY).sortWithinPartitions(*KEY)
+
+
 class Booster(ABC):
     """Fits any number of models on the 'fit' rows of a split table, stopping on 'validation'.
 
-    Use it in a ``with`` block, during which the rows stay cached. They are placed and ordered by
-    key, so a seed gives the same model however the table is stored and whatever task is retried.
+    Use it in a ``with`` block, during which the rows stay cached.
     """
 
     score_name: str
     higher_is_better: bool
     _estimator: type[GBTRegressor | GBTClassifier]
-    _extra_inputs: tuple[str, ...] = ()
+    _learned: str
 
-    def __init__(self, splits: DataFrame, settings: Settings = DEFAULTS, fits_at_once: int = 2):
-        """``fits_at_once`` says how many fits will share the cores."""
+    def __init__(self, splits: DataFrame, settings: Settings = DEFAULTS):
         self.spark = splits.sparkSession
         self.settings = settings
-        self._training = splits.where("split_name != 'test'")
-        cells = self._training.groupBy("split_name", "demand_level").count().collect()
+        training = splits.where("split_name != 'test'")
+        cells = training.groupBy("split_name", "demand_level").count().collect()
         self._fit_levels = {level: rows for split, level, rows in cells if split == "fit"}
         self.fit_rows = sum(self._fit_levels.values())
         self.validation_rows = sum(rows for split, _, rows in cells if split == "validation")
         if not (self.fit_rows and self.validation_rows):
             raise ValueError(f"Too few feature rows before {settings.test_start} to fit a model.")
 
-        tasks = self._task_count(fits_at_once)
-        placed = self._training.repartition(tasks, *KEY).sortWithinPartitions(*KEY)
-        self._assembler = assembler(*self._extra_inputs)
-        self._examples = self._assembler.transform(self._label(placed)).selectExpr(
-            "features", "label", "weight", "split_name = 'validation' AS validates"
+        placed = placed_by_key(training, self.fit_rows + self.validation_rows)
+        self._assembler = assembler()
+        self._examples = self._assembler.transform(placed).selectExpr(
+            "features", self._learned, "split_name = 'validation' AS validates"
         )
 
     def __enter__(self) -> Self:
@@ -121,13 +127,11 @@ class Booster(ABC):
         self._examples.unpersist()
 
     def fit(
-        self, recipe: Recipe, max_rounds: int | None = None, gain_factor: float = 1.0
+        self, recipe: Recipe, max_rounds: int | None = None, patience: int | None = None
     ) -> PipelineModel:
         """Add trees until they no longer gain on the validation rows, and keep the best round."""
-        trees, best = self._boost(recipe, max_rounds or self.settings.max_rounds, gain_factor)
-        if best < trees.getNumTrees:
-            trees = self._grow(recipe, best)
-        return PipelineModel([self._assembler, trees])
+        limits = max_rounds or self.settings.max_rounds, patience or self.settings.patience
+        return PipelineModel([self._assembler, *self._fit_stages(recipe, *limits)])
 
     def fit_all(
         self, recipes: dict[str, Recipe], max_rounds: int | None = None
@@ -141,41 +145,38 @@ class Booster(ABC):
         """The score by which a search compares models."""
 
     @abstractmethod
-    def _label(self, rows: DataFrame) -> DataFrame:
-        """The examples that the rows give, with ``label`` and ``weight``."""
-
-    @abstractmethod
-    def _min_gain(self) -> float:
-        """The share by which a tree has to lower the validation loss."""
+    def _fit_stages(self, recipe: Recipe, max_rounds: int, patience: int) -> list[Trees]:
+        """The boosted stages of a model, each up to its best round."""
 
     @abstractmethod
     def _losses(self, trees: Trees, examples: DataFrame) -> list[float]:
         """The mean loss on the examples after each round."""
 
-    def _boost(self, recipe: Recipe, max_rounds: int, gain_factor: float) -> tuple[Trees, int]:
-        """The trees up to the stop, and the round of their last gain."""
-        min_gain, patience = gain_factor * self._min_gain(), self.settings.patience
-        if patience == 1:
-            trees = self._grow(recipe, max_rounds, min_gain)
-            return trees, trees.getNumTrees
-        # MLlib cannot resume a fit, but a longer one repeats the trees of a shorter one.
-        rounds = patience
+    def _boost(
+        self, examples: DataFrame, recipe: Recipe, max_rounds: int, patience: int
+    ) -> tuple[Trees, int]:
+        """The trees up to the stop, and the best round among them.
+
+        MLlib can neither wait for a gain nor resume a fit, so the length is guessed, which has no
+        effect on the result. From some 400,000 rows on, the guess is every round that is allowed.
+        """
+        gaining = self.fit_rows / _ROWS_PER_UNIT_OF_RATE / recipe.learning_rate
+        rounds = min(2 * patience + math.ceil(gaining), max_rounds)
         while True:
-            rounds = min(2 * rounds, max_rounds)
-            trees = self._grow(recipe, rounds)
-            losses = self._losses(trees, self._examples.where("validates"))
-            best = last_gain(losses, min_gain, patience)
-            if rounds >= min(best + patience, max_rounds):
-                return trees, best
-
-    def _grow(self, recipe: Recipe, rounds: int, min_gain: float | None = None) -> Trees:
-        """So many trees or, with ``min_gain``, only those before the first that misses it."""
+            trees = self._grow(examples.where("NOT validates"), recipe, rounds)
+            best = last_gain(self._losses(trees, examples.where("validates")), patience)
+            stop = min(best + patience, max_rounds)
+            if stop <= rounds:
+                return first_trees(trees, stop), best
+            rounds = min(2 * stop, max_rounds)
+
+    def _grow(self, examples: DataFrame, recipe: Recipe, rounds: int) -> Trees:
         inputs = str(recipe.input_fraction) if recipe.input_fraction < 1 else "all"
         estimator = self._estimator(
             maxIter=rounds,
             stepSize=recipe.learning_rate,
             maxDepth=recipe.depth,
-            maxBins=recipe.bins,
+            maxBins=BINS,
             minInstancesPerNode=recipe.min_leaf_rows,
             subsamplingRate=recipe.row_fraction,
             featureSubsetStrategy=inputs,
@@ -183,15 +184,7 @@ class Booster(ABC):
         )
         if recipe.balanced:
             estimator.setWeightCol("weight")
-        if min_gain is None:
-            return estimator.fit(self._examples.where("NOT validates"))
-        estimator.setParams(validationIndicatorCol="validates", validationTol=min_gain)
-        return estimator.fit(self._examples)
-
-    def _task_count(self, fits_at_once: int) -> int:
-        rows = self.fit_rows + self.validation_rows
-        enough = 2 * self.spark.sparkContext.defaultParallelism / fits_at_once
-        return math.ceil(max(min(enough, rows / _FEWEST_TASK_ROWS), rows / _MOST_TASK_ROWS))
+        return estimator.fit(examples)
 
 
 class LoadBooster(Booster):
@@ -200,14 +193,16 @@ class LoadBooster(Booster):
     score_name = "validation_rmse"
     higher_is_better = False
     _estimator = GBTRegressor
+    _learned = "target AS label"
 
     def validation_score(self, model: PipelineModel) -> float:
         """The root mean squared error, with negative predictions left as they are."""
         return math.sqrt(self._losses(model.stages[-1], self._examples.where("validates"))[-1])
 
     def validation_curve(self, recipe: Recipe) -> DataFrame:
-        """Fit a model, and give its fit and validation error after each round."""
-        trees, _ = self._boost(recipe, self.settings.max_rounds, gain_factor=1.0)
+        """Fit a model, and give its fit and validation error after each round up to the stop."""
+        limits = self.settings.max_rounds, self.settings.patience
+        trees, _ = self._boost(self._examples, recipe, *limits)
         fit, validation = (
             [math.sqrt(loss) for loss in self._losses(trees, self._examples.where(rows))]
             for rows in ("NOT validates", "validates")
@@ -230,54 +225,41 @@ class LoadBooster(Booster):
     def _losses(self, trees: Trees, examples: DataFrame) -> list[float]:
         return trees.evaluateEachIteration(examples, "squared")
 
-    def _label(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", "target AS label", "double(1) AS weight")
-
-    def _min_gain(self) -> float:
-        return self.settings.min_regression_gain
+    def _fit_stages(self, recipe: Recipe, max_rounds: int, patience: int) -> list[Trees]:
+        return [first_trees(*self._boost(self._examples, recipe, max_rounds, patience))]
 
 
 class LevelBooster(Booster):
     """Classifiers of the demand level.
 
-    MLlib boosts only two classes, but the levels are ordered. So one model learns whether demand
-    goes beyond a level that it has reached (a continuation-ratio model), and each row is an example
-    for every level that it reaches. That costs one fit instead of four, and the probabilities add
-    up to 1 by construction.
+    MLlib boosts only two classes, but the levels are ordered. So each edge between two levels has a
+    model of whether demand crosses it, fitted on the rows that get as far as the level below (a
+    continuation-ratio model). Their losses add up to that of the whole, so each stops on its own.
     """
 
     score_name = "validation_f1_macro"
     higher_is_better = True
     _estimator = GBTClassifier
-    _extra_inputs = (ASKED_LEVEL,)
-
-    def __enter__(self) -> Self:
-        validation = self._training.where("split_name = 'validation'")
-        self._asked = ask_levels(self._assembler, validation).select("demand_level", *QUESTIONS)
-        self._asked.persist()
-        return super().__enter__()
-
-    def __exit__(self, *exception) -> None:
-        self._asked.unpersist()
-        super().__exit__(*exception)
+    _learned = "demand_level"
 
     def validation_score(self, model: PipelineModel) -> float:
         """The unweighted mean F1 of the levels."""
-        scores = level_scores(answer_levels(model.stages[-1], self._asked))
-        return scores.select("f1_macro").first()[0]
+        scored = answer_levels(ensembles_of(model), self._examples.where("validates"))
+        return level_scores(scored).select("f1_macro").first()[0]
 
     def _losses(self, trees: Trees, examples: DataFrame) -> list[float]:
         return trees.evaluateEachIteration(examples)
 
-    def _label(self, rows: DataFrame) -> DataFrame:
+    def _fit_stages(self, recipe: Recipe, max_rounds: int, patience: int) -> list[Trees]:
         even_share = self.fit_rows / len(LEVELS)
         weights = (even_share / self._fit_levels.get(level, even_share) for level in LEVELS)
-        reached = f"sequence(0, least(demand_level, {len(LEVEL_EDGES) - 1}))"
-        return rows.selectExpr("*", f"explode({reached}) AS {ASKED_LEVEL}").selectExpr(
-            "*",
-            f"double(demand_level > {ASKED_LEVEL}) AS label",
-            f"array({', '.join(map(literal, weights))})[demand_level] AS weight",
-        )
+        weight = f"array({', '.join(map(literal, weights))})[demand_level] AS weight"
+
+        def fit_edge(level: int) -> Trees:
+            reaching = self._examples.where(f"demand_level >= {min(level, max(self._fit_levels))}")
+            examples = reaching.selectExpr("*", f"double(demand_level > {level}) AS label", weight)
+            trees = first_trees(*self._boost(examples, recipe, max_rounds, patience))
+            trees.setPredictionCol("").setRawPredictionCol("")
+            return trees.setProbabilityCol(QUESTIONS[level])
 
-    def _min_gain(self) -> float:
-        return self.settings.min_classification_gain
+        return concurrently(self.spark, fit_edge, range(len(QUESTIONS)))

@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.functions.binning import LEVEL_NAMES, clip, index_of_largest
+from loadloom.models.ensembles import ensembles_of, gain_shares
 from loadloom.operators.shaping import derive
 from loadloom.schemas import MODEL_INPUTS
 from loadloom.sources.tables import literal_table
 
 PROBABILITIES = tuple(f"p_{name}" for name in LEVEL_NAMES)
 
-# A classifier answers one question: given that demand reaches this level, does it go higher?
-ASKED_LEVEL = "asked_level"
+# A classifier has a model for each of these: given that demand reaches a level, does it go higher?
 QUESTIONS = tuple(f"beyond_{name}" for name in LEVEL_NAMES[:-1])
 
 
-def assembler(*extra: str) -> VectorAssembler:
+def assembler() -> VectorAssembler:
     """The first stage of every pipeline: the model inputs as a vector, with flags as 0 and 1."""
-    return VectorAssembler(inputCols=[*MODEL_INPUTS, *extra], outputCol="features")
+    return VectorAssembler(inputCols=MODEL_INPUTS, outputCol="features")
 
 
 def forecast(regressor: PipelineModel | None, rows: DataFrame) -> DataFrame:
@@ -36,27 +37,18 @@ def forecast(regressor: PipelineModel | None, rows: DataFrame) -> DataFrame:
 
 def classify(classifier: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add each demand level's probability, the likeliest level and its ``confidence``."""
-    inputs, trees = classifier.stages
-    return answer_levels(trees, ask_levels(inputs, rows))
-
-
-def ask_levels(inputs: VectorAssembler, rows: DataFrame) -> DataFrame:
-    """Add an input vector for each level that demand could go beyond."""
-    for level, question in enumerate(QUESTIONS):
-        asked = inputs.transform(rows.selectExpr("*", f"{level} AS {ASKED_LEVEL}"))
-        rows = asked.drop(ASKED_LEVEL).withColumnRenamed("features", question)
-    return rows
+    inputs, *edges = classifier.stages
+    return answer_levels(edges, inputs.transform(rows)).drop("features")
 
 
-def answer_levels(trees: GBTClassificationModel, asked: DataFrame) -> DataFrame:
-    """Replace the vectors of ``ask_levels`` with the columns of ``classify``."""
-    probabilities, reached = [], "1"
-    for question in QUESTIONS:
-        answered = trees.transform(asked, {trees.featuresCol: question})
-        asked = answered.withColumn(question, vector_to_array("probability")).select(asked.columns)
+def answer_levels(edges: Sequence[GBTClassificationModel], assembled: DataFrame) -> DataFrame:
+    """Like ``classify``, for rows that have their input vector."""
+    probabilities, reached, rows = [], "1", assembled
+    for question, trees in zip(QUESTIONS, edges, strict=True):
+        rows = trees.transform(rows).withColumn(question, vector_to_array(question))
         probabilities.append(f"{reached} * {question}[0]")
         reached += f" * {question}[1]"
-    scored = derive(asked, dict(zip(PROBABILITIES, [*probabilities, reached], strict=True)))
+    scored = derive(rows, dict(zip(PROBABILITIES, [*probabilities, reached], strict=True)))
     return with_likeliest_level(scored.drop(*QUESTIONS))
 
 
@@ -78,10 +70,8 @@ def feature_importance(
     """
     rows = []
     for name, model in models.items():
-        fitted = model.stages[-1]
-        linear = isinstance(fitted, GeneralizedLinearRegressionModel)
-        weights = abs((fitted.coefficients if linear else fitted.featureImportances).toArray())
-        weights = weights[: len(MODEL_INPUTS)]
+        boosted = ensembles_of(model)
+        weights = gain_shares(boosted) if boosted else abs(model.stages[-1].coefficients.toArray())
         shares = dict(zip(MODEL_INPUTS, (weights / (weights.sum() or 1)).tolist(), strict=True))
         ranked = sorted(MODEL_INPUTS, key=lambda feature: (-shares[feature], feature))
         rows += [

@@ -103,6 +103,26 @@ def repair(hours: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     )
 
 
+def correct_above_contract(quarter_loads: DataFrame, stations: DataFrame) -> DataFrame:
+    """Take off each registered station's hours what their quarters draw above the contracted power.
+
+    Judged by the hour, a partial one could hide a quarter that is far too high. A station whose
+    power is unknown or not positive has no limit.
+    """
+    limit = f"if(contract_power_kw > 0, contract_power_kw / {QUARTERS_PER_HOUR}, NULL)"
+    amounts = [f"(quarters[{place}] - {limit})" for place in range(QUARTERS_PER_HOUR)]
+    above = {
+        "quarters_above": " + ".join(f"if({amount} > 1e-9, 1, 0)" for amount in amounts),
+        "excess_kwh": " + ".join(f"if({amount} > 1e-9, {amount}, 0)" for amount in amounts),
+    }
+    hours = quarter_loads.join(stations.select("customer_id", "contract_power_kw"), "customer_id")
+    return derive(hours, above).selectExpr(
+        "* EXCEPT (quarters)",
+        "quarters_above > 0 AS load_flag_above_contract_cap",
+        "load_kwh_hourly - excess_kwh AS load_kwh_corrected",
+    )
+
+
 def screen(hours: DataFrame, stations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Mark the registered stations' hours, which come with ``usable`` and ``in_period``.
 
@@ -159,11 +179,8 @@ def add_calendar(hours: DataFrame, holidays: DataFrame) -> DataFrame:
     return dated.selectExpr(*hours.columns, *named(calendar))
 
 
-def cleaned_table(
-    repaired: DataFrame, stations: DataFrame, holidays: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Finish the kept, repaired hours with outlier flags, attributes and calendar values."""
-    flagged = flag_outliers(repaired, settings)
+def cleaned_table(flagged: DataFrame, stations: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Finish the kept, repaired and flagged hours with attributes and calendar values."""
     described = join_stations(flagged, standardise_categories(stations), "left")
     synonyms = {"partial_hour_scaled": "partial_hour", "exclude_from_baseline": "is_dr_event"}
     return conform(add_calendar(described, holidays), CLEANED, synonyms)

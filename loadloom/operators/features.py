@@ -24,27 +24,39 @@ SCALED = ("contract_power_kw", "total_quantity")
 # The cleaned hours to learn from. Filled hours and outliers are among them; events are not.
 IS_MODELLED = "(load_kwh_clean IS NOT NULL AND NOT is_dr_event)"
 
+_TARGET = "least(load_kwh_clean, load_cap) AS target"
 _CYCLES = {"hour": ("hour", 24), "dow": ("day_of_week", 7), "month": ("month", 12)}
 
 
 def cap_load(modelled: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add ``target``: the load, cut off at a high quantile of its station's, ``load_cap``."""
-    with_cap = modelled.selectExpr("*", f"{_cap('load_kwh_clean', settings)} AS load_cap")
-    return with_cap.selectExpr("*", "least(load_kwh_clean, load_cap) AS target")
+    cap = f"{_cap('load_kwh_clean', settings)} {OF_STATION} AS load_cap"
+    return modelled.selectExpr("*", cap).selectExpr("*", _TARGET)
+
+
+def cap_as_before(hours: DataFrame, stations: DataFrame) -> DataFrame:
+    """Like ``cap_load``, with the caps of the ``modelled_stations``. Others keep their own."""
+    own = "load_cap" if "load_cap" in hours.columns else "NULL"
+    caps = stations.selectExpr("customer_id", "struct(load_cap) AS known")
+    capped = derive(
+        join_stations(hours, caps, "left"), {"load_cap": f"nvl2(known, known.load_cap, {own})"}
+    )
+    return capped.drop("known", "target").selectExpr("*", _TARGET)
 
 
 def modelled_stations(
     modelled: DataFrame, stations: DataFrame | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """A stored table of the stations with modelled hours, and whether they are ``fitted_on``.
+    """A stored table of the stations with modelled hours: their cap, and if they are ``fitted_on``.
 
     Their cleaned attributes come from ``stations`` or, without that, from the hours themselves.
     """
     columns = ["customer_id", *CODED, *SCALED]
-    fitted_on = {"fitted_on": f"bool_or({_is_fitted_on(settings)})"}
+    cap = "max(load_cap)" if "load_cap" in modelled.columns else _cap("load_kwh_clean", settings)
+    learned = {"fitted_on": f"bool_or({_is_fitted_on(settings)})", "load_cap": cap}
     if stations is None:
-        return materialize(aggregate(modelled.groupBy(*columns), fitted_on))
-    seen = aggregate(modelled.groupBy("customer_id"), fitted_on)
+        return materialize(aggregate(modelled.groupBy(*columns), learned))
+    seen = aggregate(modelled.groupBy("customer_id"), learned)
     return materialize(stations.selectExpr(*columns).join(seen, "customer_id"))
 
 
@@ -99,13 +111,14 @@ def feature_table(
 
 def feature_funnel(joined: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row that follows the weather-joined hours to the feature table, step by step."""
+    cap = f"{_cap(f'if({IS_MODELLED}, load_kwh_clean, NULL)', settings)} {OF_STATION} AS load_cap"
     hours = joined.selectExpr(
         "load_kwh_clean",
         "is_dr_event",
         f"{_all_known(WEATHER_MEASURES)} AS has_weather",
         f"{_all_known(SCALED)} AS has_capacity",
         f"sum(int({IS_MODELLED})) {IN_SERIES} > {max(LAGS)} AS has_history",
-        f"{_cap(f'if({IS_MODELLED}, load_kwh_clean, NULL)', settings)} AS load_cap",
+        "load_cap" if "load_cap" in joined.columns else cap,
     )
     steps = {
         "without_load": "load_kwh_clean IS NOT NULL",
@@ -125,7 +138,7 @@ def feature_funnel(joined: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 def _cap(load: str, settings: Settings) -> str:
     fitted = f"if({_is_fitted_on(settings)}, {load}, NULL)"
-    return f"percentile({fitted}, {literal(settings.cap_quantile)}) {OF_STATION}"
+    return f"percentile({fitted}, {literal(settings.cap_quantile)})"
 
 
 def _all_known(columns: Iterable[str]) -> str:

@@ -6,6 +6,7 @@ comparison. The table is never sorted as a whole, and its storage has no effect
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import product
 
@@ -19,6 +20,7 @@ from loadloom.operators import ordering
 from loadloom.operators.shaping import aggregate, derive, fill_grid, named
 from loadloom.schemas import KEY
 from loadloom.settings import DEFAULTS, Settings
+from loadloom.sources.storage import materialize
 
 SPLITS = ("fit", "validation", "test")
 
@@ -64,7 +66,17 @@ def tuning_sample(features: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 
 def sample_rows(rows: DataFrame, n: int, seed: int = DEFAULTS.seed) -> DataFrame:
-    """A repeatable, uniform sample of up to ``n`` station hours."""
+    """A repeatable, uniform sample of up to ``n`` station hours: those with the lowest hashes.
+
+    Only the few more than ``n`` whose hash is low enough are brought together and put in order.
+    """
+    total, wanted = rows.count(), n + 6 * math.sqrt(n) + 10
+    while wanted < total:
+        low = materialize(rows.where(f"{_draw(seed)} < {int((wanted / total - 0.5) * 2**64)}L"))
+        if low.count() >= n:
+            rows = low
+            break
+        wanted *= 2
     return rows.orderBy(F.expr(_draw(seed)), *KEY).limit(n)
 
 

@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from loadloom.functions.binning import clip
 from loadloom.functions.literals import literal
 from loadloom.operators.ordering import Ordered
-from loadloom.operators.shaping import aggregate, derive, named
+from loadloom.operators.shaping import Columns, aggregate, derive, named
 from loadloom.sources.storage import materialize
 
 QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
 SUMMARY = ("mean", "std", "min", *QUARTILES, "max")
 BOX = ("whisker_low", "whisker_high", "beyond_whiskers")
 
+# Means and shares that should lie on a bin's edge can miss it by this much through rounding.
+EDGE_SLACK = "1e-12"
+
 _COUNTS = ("n", "zeros", "negatives", "beyond_whiskers")
 _FENCED = "value BETWEEN q25 - 1.5 * (q75 - q25) AND q75 + 1.5 * (q75 - q25)"
 
@@ -126,13 +129,21 @@ class Distribution:
         return groups.selectExpr(*named(only))
 
 
-def histogram(counts: DataFrame, by: Sequence[str], bins: str) -> DataFrame:
+def histogram(
+    counts: DataFrame,
+    by: Sequence[str],
+    bins: str,
+    slack: str = "0",
+    measures: Columns | None = None,
+) -> DataFrame:
     """Equal-width bins from each group's minimum to its maximum, with their ``hours``.
 
     ``counts`` is a stored result of ``count_values``, since it is read twice. Empty bins are
-    listed. A value on an edge goes up, except for the maximum. If all values are equal, the bins
-    span one unit around them.
+    listed. A value on an edge, or up to ``slack`` below it, goes up, except for the maximum. If all
+    values are equal, the bins span one unit around them. ``measures`` are further aggregates by
+    bin.
     """
+    measures = measures or {}
     margin = f"if({varies('value')}, 0, 0.5)"
     extents = aggregate(
         counts.groupBy(*by),
@@ -143,9 +154,11 @@ def histogram(counts: DataFrame, by: Sequence[str], bins: str) -> DataFrame:
             "total": "sum(weight)",
         },
     )
-    bin_no = "int(least(floor(try_divide(size * (value - low), high - low)), size - 1))"
+    # Stored, the extents are broadcast by their known size, and no value is shuffled by its group.
+    extents = materialize(extents)
+    bin_no = f"int(least(floor(try_divide(size * (value - low + {slack}), high - low)), size - 1))"
     binned = derive(counts.join(extents, list(by)), {"bin_no": bin_no})
-    filled = aggregate(binned.groupBy(*by, "bin_no"), {"hours": "sum(weight)"})
+    filled = aggregate(binned.groupBy(*by, "bin_no"), {"hours": "sum(weight)", **measures})
     every_bin = extents.selectExpr("*", "explode(sequence(0, size - 1)) AS bin_no")
     return every_bin.join(filled, [*by, "bin_no"], "left").selectExpr(
         *by,
@@ -154,6 +167,7 @@ def histogram(counts: DataFrame, by: Sequence[str], bins: str) -> DataFrame:
         "low + (high - low) * (bin_no + 1) / size AS bin_high",
         "coalesce(hours, 0) AS hours",
         "try_divide(coalesce(hours, 0) / total, (high - low) / size) AS density",
+        *measures,
     )
 
 

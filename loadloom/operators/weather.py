@@ -90,6 +90,37 @@ def check_weather_join(
     return counts.selectExpr("weather_city", "rows_before", "rows_after", preserved, *gaps)
 
 
+def check_cities(joined: DataFrame, weather: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per city of a stored, weather-joined table: whether its hours have the right temperature.
+
+    ``hours_unlike_default`` shows that a city with weather of its own did not get the default's.
+    """
+    cities = settings.weather_cities
+    known = (
+        f"{name}, max(temperature_c) FILTER (WHERE city = {name})" for name in map(literal, cities)
+    )
+    expected = aggregate(weather.groupBy("timestamp_hour"), {"by_city": f"map({', '.join(known)})"})
+    first_hour = joined.selectExpr("min(struct(customer_id, timestamp_hour)).timestamp_hour")
+    hours = joined.selectExpr(
+        *("customer_id", "timestamp_hour", "temperature_c"),
+        f"{weather_city(settings)} AS weather_city",
+        "nvl(city, 'unknown') AS city",
+    ).withColumn("sample_hour", first_hour.scalar())
+    wrong = "count_if(NOT temperature_c <=> by_city[weather_city])"
+    measures = {
+        "hours": "count(*)",
+        "mean_temperature_c": "avg(temperature_c)",
+        "wrong_hours": wrong,
+        "hours_unlike_default": f"count_if(NOT temperature_c <=> by_city[{literal(cities[0])}])",
+        "status": f"if({wrong} = 0, 'pass', 'fail')",
+        "sample_hour": "max(sample_hour)",
+        "sample_temperature_c": """min_by(temperature_c, customer_id)
+            FILTER (WHERE timestamp_hour = sample_hour AND temperature_c IS NOT NULL)""",
+    }
+    compared = hours.join(expected, "timestamp_hour", "left")
+    return aggregate(compared.groupBy("city", "weather_city"), measures)
+
+
 def weather_summary(weather: DataFrame) -> DataFrame:
     """Rows, nulls and summary statistics of each city and measure."""
     statistics = {

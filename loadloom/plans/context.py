@@ -8,6 +8,7 @@ from loadloom.fleet import Fleet
 from loadloom.jobs import ingest, prepare
 from loadloom.jobs.workspace import Workspace
 from loadloom.operators import geocoding, weather
+from loadloom.schemas import KEY
 from loadloom.sources.storage import materialize
 
 
@@ -53,6 +54,13 @@ def check_weather_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.check_weather_join(hours, weather.join_weather(hours, fleet.weather))
 
 
+def check_city_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Proof that each city's hours have the temperature of the right weather city."""
+    fleet = Fleet(spark, data_dir)
+    joined = materialize(fleet.cleaned_with_weather.select(*KEY, "city", "temperature_c"))
+    return weather.check_cities(joined, fleet.weather)
+
+
 def geocode_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the geocoding: each station's coordinates, from its address or else its city."""
     return ingest.geocode_stations(Workspace(spark, data_dir))

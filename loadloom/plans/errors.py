@@ -1,6 +1,6 @@
 """Error analyses.
 
-The two ``analyse_`` queries use learned models. The single reports assess the naive predictions,
+The ``analyse_`` queries use learned models. The single reports assess the naive predictions,
 which gives the yardstick for those; ``loadloom.evaluation`` applies them to any scored table.
 """
 
@@ -15,6 +15,7 @@ from loadloom.jobs import regression as regression_jobs
 from loadloom.jobs.workspace import Workspace
 from loadloom.models import naive
 from loadloom.operators.splits import is_test
+from loadloom.operators.station_usage import station_stats
 
 
 def analyse_regression_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +28,11 @@ def analyse_classifier_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification_jobs.analyse_classifier_errors(Workspace(spark, data_dir))
 
 
+def analyse_baseline_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver samples of each learned baseline's predictions, and return its binned residuals."""
+    return regression_jobs.analyse_baseline_residuals(Workspace(spark, data_dir))
+
+
 def naive_forecast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which naive forecast is better, answered straight from the raw files with no stage kept."""
     forecasts = {name: name for name in naive.FORECASTS}
@@ -64,6 +70,12 @@ def error_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression.error_by_station(_test_rows(spark, data_dir))
 
 
+def station_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How mean load and forecast error are distributed over the stations."""
+    stats = station_stats(Fleet(spark, data_dir).baseline)
+    return regression.station_histograms(stats, _test_rows(spark, data_dir))
+
+
 def worst_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 hours that the forecast misses by most."""
     return regression.worst_predictions(_test_rows(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadloom.fleet import Fleet
 from loadloom.jobs import chain, classification, prepare, regression
 from loadloom.jobs.workspace import Workspace
-from loadloom.models import naive, ridge, scoring
+from loadloom.models import backtest, clusters, intervals, naive, ridge, scoring, station_models
 from loadloom.models.boosting import CLASSIFIERS, REGRESSORS, LevelBooster, LoadBooster, tree_count
 from loadloom.operators import features, history, splits
 from loadloom.operators.shaping import stack
@@ -103,6 +103,26 @@ def ridge_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return ridge.ridge_forecast(_stored_features(spark, data_dir))
 
 
+def backtest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's scores for forecasters refitted on all before it, and for one never refitted."""
+    return backtest.monthly_backtest(_stored_features(spark, data_dir))
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A range for every hour of the test period that should hold its load nine times in ten."""
+    return intervals.forecast_intervals(_stored_features(spark, data_dir))
+
+
+def train_station_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's test errors with a ridge model of its own, and with that of the fleet."""
+    return station_models.compare_with_fleet(_stored_features(spark, data_dir))
+
+
+def cluster_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five groups of stations by the shape of their day, with each group's typical curve."""
+    return clusters.cluster_stations(Fleet(spark, data_dir).capped)
+
+
 def boosted_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test period as each of the two default boosted regressors forecasts it."""
     rows = splits.model_splits(_stored_features(spark, data_dir))

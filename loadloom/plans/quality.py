@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadloom.fleet import Fleet
 from loadloom.jobs import prepare
 from loadloom.jobs.workspace import Workspace
-from loadloom.operators import audits, cleaning, profiling
+from loadloom.operators import audits, cleaning, profiling, readings
 from loadloom.schemas import ATTRIBUTES, KEY
 from loadloom.settings import Settings
 
@@ -69,6 +69,23 @@ def raw_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.raw_load_audit(Fleet(spark, data_dir).hourly)
 
 
+def audit_raw_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the audit before cleaning: histograms of the raw loads and of the missing ratios."""
+    return prepare.audit_raw_data(Workspace(spark, data_dir))
+
+
+def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How readings, missing ratios and events spread over stations, to choose the gate by."""
+    return audits.station_completeness(Fleet(spark, data_dir).build_summary)
+
+
+def correct_above_contract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hour without what its quarters draw above the station's contracted power."""
+    fleet = Fleet(spark, data_dir)
+    quarters = readings.quarter_loads(fleet.lines, fleet.files)
+    return cleaning.correct_above_contract(quarters, fleet.stations)
+
+
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hours have each number of observed quarters, and each station category."""
     fleet = Fleet(spark, data_dir)
@@ -77,7 +94,8 @@ def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the stations and rows that each cleaning step touched."""
-    return audits.cleaning_report(Fleet(spark, data_dir).screened)
+    screened = Fleet(spark, data_dir).screened
+    return audits.cleaning_report(cleaning.flag_outliers(screened, learn_from="kept"))
 
 
 def check_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:

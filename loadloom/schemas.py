@@ -134,6 +134,16 @@ ENCODINGS = {
     **_of_type("double", "contract_power_kw_norm total_quantity_norm"),
 }
 
+# What the features of each station rest on.
+MODELLED_STATIONS = {
+    **STATION,
+    **_of_type("string", "city public_private business_type"),
+    "contract_power_kw": "double",
+    "total_quantity": "smallint",
+    "fitted_on": "boolean",
+    "load_cap": "double",
+}
+
 FEATURES = {
     **STATION_HOUR,
     "target": "double",

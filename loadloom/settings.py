@@ -43,17 +43,27 @@ class Settings:
     validate_by_time: bool = False
     seed: int = 42
 
-    # Boosting stops after so many trees in a row without a gain. More than 1 gives longer and
-    # better models, at several times the cost, since MLlib can only get there by starting over.
-    patience: int = 1
-    # A gain lowers the validation loss by at least this share.
-    min_regression_gain: float = 0.0002
-    min_classification_gain: float = 0.002
-    # The trials of a search ask for so many times that gain, and so give up sooner.
-    trial_gain_factor: float = 5.0
+    # Boosting stops after so many trees in a row that do not lower the validation loss.
+    patience: int = 50
+    trial_patience: int = 30
     max_rounds: int = 500
     refit_max_rounds: int = 1000
     trials_per_study: int = 30
+    # All trials first run so many rounds, and the best of each study go on to their stop. With as
+    # many finalists as trials, every trial does, at some ten times the cost.
+    screening_rounds: int = 10
+    finalists_per_study: int = 2
 
 
+# The settings that say how hard to fit, and change no table that is fitted on.
+EFFORT = (
+    "patience",
+    "trial_patience",
+    "max_rounds",
+    "refit_max_rounds",
+    "trials_per_study",
+    "screening_rounds",
+    "finalists_per_study",
+)
+
 DEFAULTS = Settings()

@@ -64,6 +64,11 @@ class RawInputs:
         """Whether the folder holds the input, in either form."""
         return storage.exists(self.spark, self._table_path(name)) or self._is_landed(name)
 
+    def version(self) -> str:
+        """The number and size of the files of the inputs, which change when more are landed."""
+        paths = {*map(self._table_path, RAW_INPUTS), *map(self._landed_path, LANDED)}
+        return str([storage.extent(self.spark, path) for path in sorted(paths)])
+
     @cached_property
     def landed_sheets(self) -> dict[str, DataFrame]:
         """The stored sheet rows of those inputs that come as folders of workbooks."""

@@ -10,7 +10,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from loadloom.schemas import KEY, RAW_INPUTS
+from loadloom.schemas import KEY, MODEL_INPUTS, RAW_INPUTS
+from loadloom.settings import DEFAULTS
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
@@ -49,3 +50,16 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 def in_key_order(rows: DataFrame) -> pd.DataFrame:
     """Station hours in pandas, by station and time."""
     return rows.toArrow().to_pandas().sort_values(KEY, ignore_index=True)
+
+
+def closed_form_ridge(
+    table: pd.DataFrame, rows: pd.DataFrame, before: str = DEFAULTS.test_start
+) -> np.ndarray:
+    """Fit on the table's training rows with NumPy, and forecast the given rows."""
+    training = table[table.timestamp_hour < before]
+    varying = [name for name in MODEL_INPUTS if training[name].astype(float).std(ddof=0) >= 1e-9]
+    x, new = training[varying].to_numpy(float), rows[varying].to_numpy(float)
+    centre, scale = x.mean(axis=0), x.std(axis=0)
+    x, y = (x - centre) / scale, training.target.to_numpy()
+    coefficients = np.linalg.solve(x.T @ x + np.eye(len(varying)), x.T @ (y - y.mean()))
+    return np.maximum((new - centre) / scale @ coefficients + y.mean(), 0)

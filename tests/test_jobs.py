@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from loadloom import Settings
 from loadloom.__main__ import main
@@ -14,8 +17,9 @@ from loadloom.evaluation.regression import forecast_scores
 from loadloom.jobs import chain, classification, ingest, prepare, regression
 from loadloom.jobs.usage_report import usage_report
 from loadloom.jobs.workspace import Workspace
+from loadloom.schemas import BASELINE_SCOREBOARD
 from loadloom.sources import storage
-from tests.builders import meter_file, write_inputs
+from tests.builders import arrow_input, meter_file, write_inputs
 from tests.compare import assert_same_rows, tuples
 
 SHORT_SEARCH = Settings(trials_per_study=2, max_rounds=4, refit_max_rounds=6)
@@ -75,7 +79,11 @@ def test_a_stopped_run_goes_on_after_the_last_finished_stage(
         "short_histories",
         "check_cleaned",
     }
-    assert delivered(workspace, "weather") == {"weather_summary", "check_weather_join"}
+    assert delivered(workspace, "weather") == {
+        "weather_summary",
+        "check_weather_join",
+        "check_city_weather",
+    }
     assert delivered(workspace, "features") == {"feature_funnel", "category_codes", "period_sizes"}
     with pytest.raises(InterruptedError):
         run(stop_in="build_hourly", settings=Settings(fill_limit=1))
@@ -154,6 +162,7 @@ def test_tuning_ranks_seven_models_and_saves_the_one_that_is_then_analysed(model
     assert_same_rows(board.where("verdict IS NULL").select(baselines.columns), baselines)
     rows = board.collect()
     assert [row.model for row in rows] == [*regression.BASELINES, "tuned_small", "tuned_deep"]
+    assert all(row.rmse <= 0.85 * rows[0].rmse for row in rows[-2:])
     (best,) = [row for row in rows if row.is_best]
     assert best.r2 == max(row.r2 for row in rows)
     assert modelling.load_model("regressor").name == best.model
@@ -178,6 +187,50 @@ def test_the_best_classifier_is_saved_and_predicts_the_same_when_loaded(modellin
     assert len(delivered(modelling, "classifier_errors")) == 10
 
 
+def test_each_learned_baseline_has_its_residuals_binned_and_sampled(modelling):
+    bins = regression.analyse_baseline_residuals(modelling)
+    board = modelling.report("baseline_regressors", "scoreboard", BASELINE_SCOREBOARD)
+    expected = board.where(F.col("model").isin(*regression.LEARNED_BASELINES))
+    totals = bins.groupBy("model", "rmse").agg(F.sum("hours").alias("test_rows"))
+    assert_same_rows(totals, expected.select(totals.columns))
+    assert bins.count() == 150
+    residual = F.col("mean_target") - F.col("mean_predicted")
+    assert bins.where(
+        ~residual.between(F.col("bin_low") - 1e-9, F.col("bin_high") + 1e-9)
+    ).isEmpty()
+    assert "prediction_samples" in delivered(modelling, "baseline_residuals")
+
+
+def test_outputs_of_other_settings_are_not_used(spark, data_dir, modelling):
+    def in_use(**changes) -> tuple[bool, bool, bool]:
+        again = Workspace(spark, data_dir, modelling.folder, replace(SHORT_SEARCH, **changes))
+        board = again.has("reports", "baseline_regressors", "scoreboard")
+        return again.has("tables", "features"), bool(again.load_model("regressor")), board
+
+    assert in_use() == (True, True, True)
+    assert in_use(max_rounds=9) == (True, True, False)
+    assert in_use(fill_limit=1) == in_use(trial_stations=2) == (False, False, False)
+
+
+def test_a_saved_model_keeps_its_caps_and_takes_in_new_stations(spark, odd_dir, tmp_path):
+    inputs = shutil.copytree(odd_dir, tmp_path / "raw")
+    lines = pq.read_table(inputs / "load_days.parquet").to_pylist()
+
+    def forecasts(landed: list) -> tuple[bool, dict]:
+        pq.write_table(arrow_input("load_days", landed), inputs / "load_days.parquet")
+        workspace = Workspace(spark, str(inputs), str(tmp_path / "out"))
+        found = tuples(regression.next_hour_forecast(workspace), "customer_id", "load_lag_1h")
+        return workspace.has("tables", "features"), dict(found)
+
+    fitted, before = forecasts([line for line in lines if line["customer_id"] != 5])
+    saved = Workspace(spark, str(inputs), str(tmp_path / "out")).load_model("regressor")
+    cap = saved.stations.where("customer_id = 0").first().load_cap
+    spike = (0, 0, 99_999, "20220706" + ",900" * 96)
+    refitted, after = forecasts([*lines, spike])
+    assert fitted and not refitted
+    assert set(after) - set(before) == {5} and after[0] == cap < 3600
+
+
 def test_no_regressor_is_saved_if_a_naive_forecast_wins(spark, data_dir, features):
     workspace = Workspace(spark, data_dir, settings=replace(SHORT_SEARCH, max_rounds=1))
     workspace.store("features", features.withColumn("target", features.load_lag_24h))

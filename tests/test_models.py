@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from random import Random
 
 import numpy as np
@@ -22,25 +23,16 @@ from loadloom.models.boosting import (
     last_gain,
     tree_count,
 )
+from loadloom.models.ensembles import ensembles_of
 from loadloom.models.ridge import ridge_forecast
 from loadloom.models.scoring import PROBABILITIES, classify, feature_importance, forecast
 from loadloom.operators import splits
 from loadloom.operators.history import WINDOWS
 from loadloom.plans import modelling
 from loadloom.schemas import KEY, MODEL_INPUTS, WEATHER_MEASURES
+from loadloom.session import side_by_side
 from loadloom.settings import DEFAULTS
-from tests.compare import assert_same_rows, in_key_order, tuples
-
-
-def closed_form_ridge(table: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
-    """Fit on the table's training rows with NumPy, and forecast the given rows."""
-    training = table[table.timestamp_hour < DEFAULTS.test_start]
-    varying = [name for name in MODEL_INPUTS if training[name].nunique() > 1]
-    x, new = training[varying].to_numpy(float), rows[varying].to_numpy(float)
-    centre, scale = x.mean(axis=0), x.std(axis=0)
-    x, y = (x - centre) / scale, training.target.to_numpy()
-    coefficients = np.linalg.solve(x.T @ x + np.eye(len(varying)), x.T @ (y - y.mean()))
-    return np.maximum((new - centre) / scale @ coefficients + y.mean(), 0)
+from tests.compare import assert_same_rows, closed_form_ridge, in_key_order, tuples
 
 
 @pytest.fixture(scope="module")
@@ -70,21 +62,26 @@ def test_without_training_rows_there_are_no_predictions(features):
 
 def test_boosted_regressors_beat_persistence(spark, split_rows, held_out):
     with LoadBooster(split_rows) as booster:
-        models = booster.fit_all(REGRESSORS)
-        curve = booster.validation_curve(REGRESSORS["boosted_deep"]).toPandas()
+        models, curve = side_by_side(
+            spark,
+            lambda: booster.fit_all(REGRESSORS),
+            lambda: booster.validation_curve(REGRESSORS["boosted_deep"]).toPandas(),
+        )
     for model in models.values():
         columns = {"boosted": "predicted", "persistence": "load_lag_24h"}
         rmse = dict(tuples(forecast_scores(forecast(model, held_out), columns), "model", "rmse"))
         assert rmse["boosted"] <= 0.85 * rmse["persistence"]
     assert curve.fit_rmse.is_monotonic_decreasing
-    assert curve[curve.is_best].round_no.tolist() == [tree_count(models["boosted_deep"])]
+    best = tree_count(models["boosted_deep"])
+    assert curve[curve.is_best].round_no.tolist() == [best] == [curve.validation_rmse.idxmin() + 1]
+    assert len(curve) == min(best + 50, 500)
     importance = feature_importance(spark, models).toPandas()
     np.testing.assert_allclose(importance.groupby("model").importance.sum(), 1)
     assert importance[importance.feature == "load_lag_1h"].is_top15.all()
 
 
 def test_boosted_classifiers_beat_the_majority(split_rows, held_out):
-    with LevelBooster(split_rows) as booster:
+    with LevelBooster(split_rows, Settings(max_rounds=20)) as booster:
         models = booster.fit_all(CLASSIFIERS)
     majority = held_out.withColumn("predicted_level", naive.majority_level(split_rows))
     floor = level_scores(majority).first().f1_macro + 0.3
@@ -99,23 +96,85 @@ def test_boosted_classifiers_beat_the_majority(split_rows, held_out):
 
 
 def test_the_last_gain_is_found_within_the_patience():
-    losses = [9, 8, 8.5, 8.2, 7, 7.1, 6.999, 7.2, 7.3, 1]
-    assert [last_gain(losses, 0.001, patience) for patience in (1, 2, 3, 4, 5)] == [2, 2, 5, 5, 10]
+    losses = [9, 8, 8.5, 8.2, 7, 7.1, 6.999, 7.2, 7.3, 6.999, 1]
+    assert [last_gain(losses, patience) for patience in (1, 2, 3, 4)] == [2, 2, 7, 11]
 
 
 def test_patient_boosting_looks_beyond_its_best_round_and_keeps_that(split_rows):
-    settings = Settings(patience=3, max_rounds=24, min_regression_gain=0)
+    settings = Settings(patience=3, max_rounds=24)
     recipe = Recipe(learning_rate=0.5, max_depth=3)
     with LoadBooster(split_rows, settings) as booster:
         curve, model = booster.validation_curve(recipe).toPandas(), booster.fit(recipe)
         score = booster.validation_score(model)
-    seen = curve.validation_rmse[: tree_count(model) + settings.patience]
+    seen = curve.validation_rmse
     assert len(seen) == tree_count(model) + settings.patience
     assert score == pytest.approx(seen.min())
     with LevelBooster(split_rows, Settings(patience=2, max_rounds=5)) as booster:
         assert 1 <= tree_count(booster.fit(Recipe(max_depth=2, balanced=True))) <= 5
 
 
+def test_a_classifier_sees_the_model_inputs_alone_and_credits_every_split(spark, split_rows):
+    with LevelBooster(split_rows, Settings(max_rounds=3)) as booster:
+        model = booster.fit(Recipe(max_depth=3, balanced=True))
+    gains = np.zeros(len(MODEL_INPUTS))
+
+    def credit(node) -> None:
+        if node.numDescendants():
+            gains[node.split().featureIndex()] += node.gain() * node.impurityStats().count()
+            credit(node.leftChild())
+            credit(node.rightChild())
+
+    assert len(ensembles_of(model)) == 3
+    for tree in (tree for edge in ensembles_of(model) for tree in edge.trees):
+        assert tree.numFeatures == 36
+        credit(tree._java_obj.rootNode())
+    found = dict(tuples(feature_importance(spark, {"levels": model}), "feature", "importance"))
+    np.testing.assert_allclose([found[name] for name in MODEL_INPUTS], gains / gains.sum())
+
+
+def test_levels_that_never_occur_are_never_predicted(split_rows):
+    quiet = split_rows.where("demand_level <= 1")
+    with LevelBooster(quiet, Settings(max_rounds=2)) as booster:
+        scored = classify(booster.fit(Recipe(max_depth=3)), quiet)
+    assert scored.where("predicted_level > 1").isEmpty()
+
+
+def test_many_rows_give_the_same_trees_whatever_the_cluster(
+    spark, split_rows, configure, monkeypatch
+):
+    many = split_rows.selectExpr("*", "explode(sequence(1, 8)) AS copy").selectExpr(
+        "* EXCEPT (customer_id, target)",
+        "customer_id * 8 + copy AS customer_id",
+        "target * copy AS target",
+    )
+    fitted = []
+    for cores in (1, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        configure("spark.sql.shuffle.partitions", str(cores))
+        with LoadBooster(many.repartition(cores % 5), Settings(max_rounds=3)) as booster:
+            assert booster.fit_rows > 40_000
+            trees = booster.fit(Recipe(max_depth=3, row_fraction=0.7)).stages[-1]
+        fitted.append([line for line in trees.toDebugString.splitlines() if "(feature" in line])
+    assert fitted[0] == fitted[1]
+
+
+def test_a_finalist_is_the_model_that_a_direct_fit_gives(split_rows):
+    settings = Settings(
+        trials_per_study=3,
+        finalists_per_study=1,
+        screening_rounds=2,
+        trial_patience=2,
+        max_rounds=8,
+    )
+    studies = {"small": search.REGRESSOR_STUDIES["small"]}
+    with LoadBooster(split_rows, replace(settings, patience=2)) as booster:
+        trials = search.search(booster, studies)
+        direct = booster.fit(search.best_recipes(trials, studies)["tuned_small"])
+        expected = [(tree_count(direct), pytest.approx(booster.validation_score(direct)))]
+    assert tuples(trials.where("is_best"), "rounds", "validation_rmse") == expected
+    assert trials.where("rounds > 2").count() <= 1
+
+
 def test_a_search_depends_on_neither_storage_nor_test_rows(split_rows):
     settings = Settings(trials_per_study=2, max_rounds=3)
     scrambled = split_rows.repartition(3).selectExpr(
@@ -141,7 +200,7 @@ def test_drawn_recipes_respect_their_leaf_limit():
 
 def test_the_next_hour_is_forecast_with_the_last_known_weather(spark, odd_dir):
     fleet = Fleet(spark, odd_dir)
-    upcoming = in_key_order(fleet.next_hour_features(fleet.encodings))
+    upcoming = in_key_order(fleet.next_hour_features(fleet.modelled_stations))
     loads = in_key_order(fleet.targets)
     stations = fleet.modelled_stations.toPandas().set_index("customer_id")
     weather = fleet.weather.toArrow().to_pandas().sort_values("timestamp_hour")

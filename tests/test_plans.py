@@ -7,8 +7,9 @@ import re
 import pytest
 
 from loadloom.fleet import Fleet
-from loadloom.operators import readings
+from loadloom.operators import geocoding, readings, splits, stations, statistics
 from loadloom.plans import modelling, quality, reports
+from loadloom.sources.storage import materialize
 from tests.builders import meter_file, raw_input
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -69,10 +70,20 @@ def test_headers_are_interpreted_per_layout_and_not_per_file(spark, data_dir, pl
     assert not [line for line in plan.splitlines() if "Filter" in line and "transform(" in line]
 
 
-def test_no_task_gets_a_station_and_file_that_hold_a_third_of_the_lines(spark, configure):
+def largest_share(rows, weight: str = "1") -> float:
+    tasks = rows.selectExpr("spark_partition_id() AS task", f"{weight} AS weight")
+    sizes = [size for _, size in tasks.groupBy("task").sum("weight").collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.fixture
+def skew_shows(configure):
     configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
     configure("spark.sql.shuffle.partitions", "24")
+
+
+def test_no_task_gets_a_station_and_file_that_hold_a_third_of_the_lines(spark, skew_shows):
     lines = spark.range(60_000, numPartitions=12).selectExpr(
         "if(id % 3 = 0, 0, id % 1000) AS customer_id",
         "customer_id AS file_id",
@@ -80,13 +91,42 @@ def test_no_task_gets_a_station_and_file_that_hold_a_third_of_the_lines(spark, c
         "printf('2022%02d%02d,%d', id % 11 + 1, id % 23 + 1, id) AS line_text",
     )
     files = raw_input(spark, "load_files", [meter_file(n, "date,0:00") for n in range(1000)])
-
-    def largest_share(rows, weight: str) -> float:
-        tasks = rows.selectExpr("spark_partition_id() AS task", f"{weight} AS weight")
-        sizes = [size for _, size in tasks.groupBy("task").sum("weight").collect()]
-        return max(sizes) / sum(sizes)
-
     tallies = readings.hourly_tallies(lines, files)
     assert largest_share(readings.line_hours(lines, files), "observed_quarters") < 0.1
     assert largest_share(tallies, "readings") < 0.1
     assert largest_share(tallies.repartition("customer_id"), "1") < 0.1
+
+    sheets = (
+        raw_input(spark, name, list(zip(range(900))))
+        for name in ("participants", "station_locations")
+    )
+    junk = lines.selectExpr("* EXCEPT (line_text)", "line_text || 'x' AS line_text")
+    assert largest_share(readings.rejects(junk, files, stations.station_metadata(*sheets))) < 0.1
+
+
+def test_no_task_gets_the_stations_of_a_city_that_holds_most(spark, skew_shows):
+    sites = spark.range(60_000, numPartitions=12).selectExpr(
+        "id AS customer_id",
+        "'P' AS province",
+        "string(if(id % 10 < 7, 0, id)) AS city",
+        "string(id) AS address",
+    )
+    places = [("0, P, South Korea", 1.0, 1.0), *((str(n), 2.0, 2.0) for n in range(0, 60_000, 50))]
+    located = geocoding.geocode(sites, raw_input(spark, "gazetteer", places))
+    assert largest_share(located, "nvl(lat, 1)") < 0.1
+
+
+def test_a_histogram_never_shuffles_values_by_their_group(spark, plan_of, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "64k")
+    counts = materialize(
+        spark.range(200_000).selectExpr("id % 2 kind", "sqrt(id) value", "1 weight")
+    )
+    plan = plan_of(statistics.histogram(counts, ["kind"], "10"))
+    assert not re.search(r"Exchange hashpartitioning\(kind#\w+, \d+\)", plan)
+
+
+def test_a_sample_brings_together_few_more_rows_than_it_returns(spark):
+    rows = spark.range(0, 100_000, 1, 20).selectExpr("id AS customer_id", "0 AS timestamp_hour")
+    sample = splits.sample_rows(rows, 1000)
+    assert spark.read.parquet(*sample.inputFiles()).count() < 1400
+    assert sample.collect() == splits.sample_rows(rows, 100_000).take(1000)
