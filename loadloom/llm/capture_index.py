@@ -34,7 +34,7 @@ _ENTRIES = pa.schema({"key": pa.string(), "entry": pa.string()})
 
 
 def url_key(url: Column) -> Column:
-    """The sort key of a URL: ``https://www.Example.org/A?y=1&x=2#z`` is ``org,example)/a?x=2&y=1``."""
+    """The sort key of a URL: ``https://www.Example.org/A?y&x#z`` is ``org,example)/a?x&y``."""
     bare = F.regexp_replace(F.lower(F.trim(url)), r"^[a-z][a-z0-9+.-]*://([^/?#]*@)?|(?s)#.*", "")
     bare = F.regexp_replace(bare, r"[\x00-\x20]", "%20")
     authority = F.regexp_extract(bare, "^[^/?]*", 0)
@@ -54,12 +54,14 @@ def write_index(entries: DataFrame, folder: str, per_block: int = ENTRIES_PER_BL
     """
     ranges = entries.select("key", "entry").repartitionByRange("key", "entry")
     write = partial(_write_shard, folder=f"{folder}/blocks", per_block=per_block)
-    shards = ranges.sortWithinPartitions("key", "entry").mapInArrow(write, from_arrow_schema(_SHARDS))
+    shards = ranges.sortWithinPartitions("key", "entry").mapInArrow(
+        write, from_arrow_schema(_SHARDS)
+    )
     shards.repartition(1).write.parquet(f"{folder}/shards")
 
 
 def search_index(ranges: DataFrame, folder: str) -> DataFrame:
-    """The ``key`` and ``entry`` of all that lie in any range from ``low`` to ``high``, each once."""
+    """The ``key`` and ``entry`` of all in any range from ``low`` to ``high``, each once."""
     listed = ranges.sparkSession.read.schema(from_arrow_schema(_SHARDS)).parquet(f"{folder}/shards")
     shards = sorted(map(tuple, listed.take(MAX_SHARDS + 1)))
     if len(shards) > MAX_SHARDS:

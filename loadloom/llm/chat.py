@@ -155,7 +155,9 @@ def _spans(formatted: Column, template: Template, trained_role: str) -> Column:
     def advance(state: Column, turn: Column) -> Column:
         start = state["at"] + len(template.start + template.after_role) + F.length(turn["role"])
         length = F.length(turn["text"])
-        more = F.array_append(state["spans"], F.struct(start.alias("start"), length.alias("length")))
+        more = F.array_append(
+            state["spans"], F.struct(start.alias("start"), length.alias("length"))
+        )
         is_trained = template.unescape(turn["role"]) == trained_role
         return F.struct(
             (start + length + len(template.end + template.after_turn)).alias("at"),

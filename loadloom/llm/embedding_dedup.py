@@ -17,7 +17,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadloom.llm.components import connected_components
 from loadloom.llm.projections import SIGNATURE_BITS, SIGNED, SKETCH_SIGNATURES, VERIFIED, Passes
-from loadloom.llm.skew import lookup, with_group_totals
+from loadloom.llm.skew import with_group_totals
+from loadloom.operators.lanes import lookup
 from loadloom.operators.ordering import Ordered
 from loadloom.sources.storage import materialize
 
@@ -54,12 +55,16 @@ def embedding_duplicates(
     signed = vectors.mapInArrow(passes.sign, from_arrow_schema(SIGNED))
     signed = materialize(signed.groupBy("vec_id").agg(F.expr("max(struct(*)) one")).select("one.*"))
     totals = {"node": ("min", "vec_id"), "copies": ("sum", "1")}
-    members = materialize(with_group_totals(signed, ["content"], "vec_id", **totals).drop("content"))
+    members = materialize(
+        with_group_totals(signed, ["content"], "vec_id", **totals).drop("content")
+    )
     nodes = members.where("vec_id = node")
 
     verified = materialize(_compare_neighbours(nodes, vectors, passes, window, block))
     roots = connected_components(verified.where("node != centre").selectExpr("node a", "centre b"))
-    roots = materialize(roots.join(verified.groupBy("node").agg(F.expr("sum(links) links")), "node"))
+    roots = materialize(
+        roots.join(verified.groupBy("node").agg(F.expr("sum(links) links")), "node")
+    )
     linked = with_group_totals(roots, ["root"], "node", component_id=("min", "node"))
 
     usable = lookup(members.select("vec_id", "node", "copies"), linked, "node", spread_by="vec_id")
@@ -79,9 +84,9 @@ def embedding_duplicates(
 def _compare_neighbours(
     nodes: DataFrame, vectors: DataFrame, passes: Passes, window: int, block: int
 ) -> DataFrame:
-    places = materialize(nodes.join(_places(nodes, passes, window), "node").selectExpr(
-        "* EXCEPT (signatures)", f"slice(signatures, 1, {SKETCH_SIGNATURES}) AS sketch"
-    ))
+    sketch = f"slice(signatures, 1, {SKETCH_SIGNATURES}) AS sketch"
+    sketched = nodes.selectExpr("* EXCEPT (signatures)", sketch)
+    places = materialize(sketched.join(_places(nodes, passes, window), "node"))
     # A vector goes to the tiles of its own block with each block that its window touches.
     tiles = (
         places.selectExpr("*", "posexplode(ranks) AS (pass, rank)")
@@ -112,7 +117,7 @@ def _compare_neighbours(
 
 
 def _places(nodes: DataFrame, passes: Passes, window: int) -> DataFrame:
-    """Arrays by pass of each node's rank, and of the first and last rank that it is compared with."""
+    """Arrays by pass of each node's rank, and of the first and last that it is compared with."""
     keyed = nodes.selectExpr(
         "node", "size", f"posexplode(slice(signatures, 1, {passes.count})) AS (pass, signature)"
     )

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.llm.batches import Batches
-from loadloom.llm.skew import shuffle_partitions, with_group_totals
+from loadloom.llm.skew import with_group_totals
+from loadloom.operators.lanes import shuffle_partitions
 from loadloom.sources.storage import materialize
 
 PRIME = (1 << 61) - 1

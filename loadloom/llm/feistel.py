@@ -50,7 +50,9 @@ class Feistel:
 
         def run_round(state: Column, turn: Column, radix: Column) -> Column:
             resting = F.filter(state, lambda _, place: place % 2 != turn % 2)
-            message = F.concat_ws("|", key, tweak, turn, *(c.cast("string") for c in (radix, resting)))
+            message = F.concat_ws(
+                "|", key, tweak, turn, *(c.cast("string") for c in (radix, resting))
+            )
 
             def move(digest: Column) -> Column:
                 def moved(digit: Column, place: Column) -> Column:

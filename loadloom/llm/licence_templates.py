@@ -42,16 +42,16 @@ restriction, including without limitation the rights to use, copy, modify, merge
 distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
 Software is furnished to do so, subject to the following conditions:"""
 
-_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with
-or without fee is hereby granted, provided that the above copyright notice and this permission
+_ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose
+with or without fee is hereby granted, provided that the above copyright notice and this permission
 notice appear in all copies."""
 
-_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification,
-are permitted provided that the following conditions are met: Redistributions of source code must
-retain the above copyright notice, this list of conditions and the following disclaimer.
-Redistributions in binary form must reproduce the above copyright notice, this list of conditions
-and the following disclaimer in the documentation and/or other materials provided with the
-distribution. """
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met: Redistributions of
+source code must retain the above copyright notice, this list of conditions and the following
+disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials provided with
+the distribution. """
 
 _BSD_NO_ENDORSEMENT = """Neither the name of the copyright holder nor the names of its contributors
 may be used to endorse or promote products derived from this software without specific prior written

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loadloom.llm.expressions import let
 from loadloom.llm.licence_templates import RESERVED, TEMPLATES
-from loadloom.llm.skew import lookup
+from loadloom.operators.lanes import lookup
 from loadloom.sources.storage import materialize
 from loadloom.sources.tables import literal_table
 
@@ -52,9 +52,9 @@ def scan_licences(
     """The licence of each ``doc_id`` and ``path``, from its ``text`` or from the folders above.
 
     Returns those two, ``licence``, its ``similarity``, the path that it is ``declared_in``, and
-    ``origin``: 'licence_file', 'header' or 'inherited'. All four are null if none is found. The most
-    similar template wins, ties go to the first name, and a bare reservation of rights counts only
-    if nothing else does. A licence file that is not recognised still hides those above it.
+    ``origin``: 'licence_file', 'header' or 'inherited'. All four are null if none is found. The
+    most similar template wins, ties go to the first name, and a bare reservation of rights counts
+    only if nothing else does. A licence file that is not recognised still hides those above it.
 
     A null or empty text declares nothing. A file without a path inherits nothing. Rows that share
     id and path, null or not, are one file. Other columns are ignored, and no rows give no rows.
@@ -95,7 +95,9 @@ def terms(text: Column) -> Column:
     plain = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
 
     def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+        pairs = F.transform(
+            words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1))
+        )
         return F.concat(words, F.array_compact(pairs))
 
     return let(F.regexp_extract_all(plain, F.lit(r"[0-9]+(?:\.[0-9]+)?|\p{L}+"), 0), with_pairs)
@@ -194,5 +196,7 @@ def _nearest_above(files: DataFrame, licence_files: DataFrame) -> DataFrame:
         .selectExpr("folder", f"explode({depths}) AS depth")
         .withColumn("ancestor", F.expr("substring_index(folder, '/', depth)"))
     )
-    candidates = lookup(ancestors, declared, "ancestor", spread_by="folder").where("own IS NOT NULL")
+    candidates = lookup(
+        ancestors, declared, "ancestor", spread_by="folder"
+    ).where("own IS NOT NULL")
     return candidates.groupBy("folder").agg(F.max_by("own", "depth").alias("above"))

@@ -124,7 +124,9 @@ def _plan(sizes: dict[Pattern, int], weights: Weights, scale: float, max_epochs:
     given = min_cost_flow(sizes, {s: round(target) for s, target in targets.items()}, max_epochs)
     return [
         (list(pattern), number, size, given[pattern].total())
-        + tuple([of[source] for source in pattern] for of in (source_sizes, targets, given[pattern]))
+        + tuple(
+            [of[source] for source in pattern] for of in (source_sizes, targets, given[pattern])
+        )
         for number, (pattern, size) in enumerate(sizes.items())
     ]
 

@@ -59,7 +59,9 @@ def pseudonymised(text: Column, cipher: Feistel) -> Column:
         attempts = (
             F.when(
                 value.rlike(f"^(?:{kind.shape})$"),
-                F.struct(F.lit(kind.name).alias("kind"), kind.pseudonym(value, cipher).alias("value")),
+                F.struct(
+                    F.lit(kind.name).alias("kind"), kind.pseudonym(value, cipher).alias("value")
+                ),
             )
             for kind in KINDS
         )
@@ -129,7 +131,9 @@ def _phone(value: Column, cipher: Feistel) -> Column:
     """The last ten digits change, so a number is the same with and without its country code."""
     digits = F.regexp_replace(value, "[^0-9]", "")
     prefix, number = F.left(digits, F.length(digits) - 10), F.right(digits, F.lit(10))
-    return with_symbols(value, "[0-9]", F.concat(prefix, cipher.text(number, DIGITS, F.lit("phone"))))
+    return with_symbols(
+        value, "[0-9]", F.concat(prefix, cipher.text(number, DIGITS, F.lit("phone")))
+    )
 
 
 def _social_security(value: Column, cipher: Feistel) -> Column:
@@ -194,7 +198,9 @@ def _date(value: Column, cipher: Feistel) -> Column:
 KINDS = (
     Kind("email", r"[\p{L}0-9._%+-]{1,64}+@[\p{L}0-9-]{1,63}(?:\.[\p{L}0-9-]{1,63}){1,8}", _email),
     Kind("secret", _SECRET_NAME + "[0-9a-fA-F]{16,512}", _secret),
-    Kind("iban", "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: [0-9]{1,3})?)", _iban),
+    Kind(
+        "iban", "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){3,7}(?: [0-9]{1,3})?)", _iban
+    ),
     Kind(
         "card",
         "[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}",

@@ -43,7 +43,9 @@ class Passes:
     seed: int
 
     @classmethod
-    def planned(cls, vectors: int, threshold: float, window: int, recall: float, seed: int) -> Passes:
+    def planned(
+        cls, vectors: int, threshold: float, window: int, recall: float, seed: int
+    ) -> Passes:
         """Runs about as long as a window, and enough passes to meet a pair at the threshold."""
         run_bits = max(math.ceil(math.log2(max(vectors, 1) / window)), 1)
         in_one_run = (1 - math.acos(threshold) / math.pi) ** run_bits
@@ -88,7 +90,8 @@ class Passes:
         """
         tile = tile.take(np.unique(tile["node"].to_numpy(), return_index=True)[1])
         left, right = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_left", "is_right"))
-        ranks, reaches, now = _matrix(tile["ranks"]), _matrix(tile["reaches"]), tile["pass"][0].as_py()
+        ranks, reaches = _matrix(tile["ranks"]), _matrix(tile["reaches"])
+        now = tile["pass"][0].as_py()
         units = _unit(_matrix(tile["embedding"]).astype(np.float64))
         is_near = units[left] @ units[right].T >= self.threshold
         a, b = np.nonzero(is_near & (ranks[left, now, None] < ranks[right, now]))

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from loadloom.llm.batches import Batches
 from loadloom.llm.components import LINKS, connected_components, star_batches
-from loadloom.llm.skew import lookup, with_group_totals
+from loadloom.llm.skew import with_group_totals
+from loadloom.operators.lanes import lookup
 from loadloom.sources.storage import materialize
 from loadloom.sources.tables import spread
 

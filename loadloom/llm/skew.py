@@ -1,4 +1,4 @@
-"""Group totals, lookups and running sums that stay even when one key holds most of the rows.
+"""Group totals and running sums that stay even when one key holds most of the rows.
 
 The rows of a key are dealt into lanes, as many as there are shuffle partitions. Only one row per
 key and lane ever meets the others of its key, and nothing is copied to a lane that has no rows.
@@ -12,17 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+from loadloom.operators.lanes import in_lanes, shuffle_partitions
 
 
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: tuple[str, str]
 ) -> DataFrame:
     """Every row with totals of its group. A total is ``min``, ``max`` or ``sum`` and what of."""
-    laned = _in_lanes(rows, spread_by)
+    laned = in_lanes(rows, spread_by)
     group = Window.partitionBy(*keys)
     of_lanes = laned.groupBy(*keys, "_lane").agg(
         *(F.expr(f"{how}({what})").alias(name) for name, (how, what) in totals.items())
@@ -33,13 +30,6 @@ def with_group_totals(
     return laned.join(of_groups, [*keys, "_lane"]).drop("_lane")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left join the rows to a table that has each key once at most."""
-    laned = _in_lanes(rows, spread_by)
-    wanted = laned.select(key, "_lane").distinct().join(table, key)
-    return laned.join(wanted, [key, "_lane"], "left").drop("_lane")
-
-
 def with_sum_before(rows: DataFrame, key: str, draw: str, tie: str, amount: str) -> DataFrame:
     """Every row with ``before``: the sum of ``amount`` over the earlier rows of its key.
 
@@ -57,7 +47,3 @@ def with_sum_before(rows: DataFrame, key: str, draw: str, tie: str, amount: str)
         .withColumn("before", F.col("_start") + so_far - F.col(amount))
         .drop("_lane", "_start")
     )
-
-
-def _in_lanes(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn("_lane", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_partitions(rows))))

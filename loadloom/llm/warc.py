@@ -26,8 +26,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadloom.llm.batches import Batches, batches_of, rows_of
 from loadloom.llm.capture_index import ENTRIES_PER_BLOCK, search_index, url_key, write_index
-from loadloom.llm.skew import lookup, with_group_totals
+from loadloom.llm.skew import with_group_totals
 from loadloom.llm.task_files import MemberReader, MemberWriter
+from loadloom.operators.lanes import lookup
 from loadloom.sources.storage import materialize
 
 FILE_BYTES = 1 << 30
@@ -100,8 +101,9 @@ def write_archive(
 def fetch_urls(urls: DataFrame, folder: str) -> DataFrame:
     """Every capture of any ``url``, once, however its scheme, case or argument order is written.
 
-    Returns ``page_id``, ``url``, ``record_type``, ``refers_to`` (the response's page for a revisit),
-    the full ``payload`` and its ``payload_digest``. A payload that fails its digest is an error.
+    Returns ``page_id``, ``url``, ``record_type``, ``refers_to`` (the response's page for a
+    revisit), the full ``payload`` and its ``payload_digest``. A payload that fails its digest is an
+    error.
     """
     key = url_key(F.col("url"))
     return _fetch(urls.select(key.alias("low"), key.alias("high")), folder)
@@ -135,11 +137,12 @@ def _revisits(records: DataFrame, min_bytes: int) -> DataFrame:
 
 def _fetch(ranges: DataFrame, folder: str) -> DataFrame:
     entry = F.from_json("entry", from_arrow_schema(_ENTRY)).alias("entry")
+    stretch = F.expr(f"record.offset DIV {STRETCH_BYTES}")
     return (
         search_index(ranges, f"{folder}/index")
         .select(entry)
         .select("entry.*")
-        .repartition("record.file", F.expr(f"record.offset DIV {STRETCH_BYTES}"))
+        .repartition("record.file", stretch)
         .sortWithinPartitions("record")
         .mapInArrow(partial(_read_records, folder=f"{folder}/records"), from_arrow_schema(_FETCHED))
     )

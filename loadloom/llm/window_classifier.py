@@ -134,7 +134,9 @@ def _count(folds: list[tuple[Words, np.ndarray]], max_words: int) -> tuple[np.nd
     for (words, _), counts in zip(folds, found):
         word_counts.append(tally(_rows(vocabulary, words.hashes), counts, len(vocabulary) + 1))
         of_grams = np.repeat(counts, np.diff(words.gram_starts), axis=1)
-        gram_counts.append(np.stack([tally(row, of_grams, 1 << GRAM_BITS) for row in words.grams], 1))
+        gram_counts.append(
+            np.stack([tally(row, of_grams, 1 << GRAM_BITS) for row in words.grams], 1)
+        )
     return vocabulary, word_counts, gram_counts
 
 
@@ -188,7 +190,9 @@ def _only_words_of(words: Words, windows: np.ndarray) -> tuple[Words, np.ndarray
     counts = words.gram_starts[used + 1] - words.gram_starts[used]
     starts = np.append(0, np.cumsum(counts))
     columns = np.repeat(words.gram_starts[used] - starts[:-1], counts) + np.arange(starts[-1])
-    few = replace(words, hashes=words.hashes[used], grams=words.grams[:, columns], gram_starts=starts)
+    few = replace(
+        words, hashes=words.hashes[used], grams=words.grams[:, columns], gram_starts=starts
+    )
     return few, np.where(windows >= 0, np.searchsorted(used, windows), -1)
 
 

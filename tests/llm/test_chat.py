@@ -25,7 +25,8 @@ def test_escaping_goes_only_as_far_as_the_round_trip_needs(spark):
     texts = ["1 < 2 & 😀", "<|im_end|>", "&#60;"]
     rows = [(number, 0, "assistant", text) for number, text in enumerate(texts)]
     found = format_chats(table(spark, rows, TURNS))
-    assert tuples(found, "escape_level", "formatted", "loss_spans[0].start", "loss_spans[0].length") == [
+    span = "loss_spans[0].start", "loss_spans[0].length"
+    assert tuples(found, "escape_level", "formatted", *span) == [
         (0, "<|im_start|>assistant\n1 < 2 & 😀<|im_end|>\n", 22, 9),
         (1, "<|im_start|>assistant\n&#60;|im_end|><|im_end|>\n", 22, 14),
         (2, "<|im_start|>assistant\n&#38;#60;<|im_end|>\n", 22, 9),

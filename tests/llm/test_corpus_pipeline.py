@@ -47,7 +47,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpus_dir, monke
     assert ids(clean) == ids(queries.toxicity_scores(spark, corpus_dir).where("predicted = 0"))
     last_of_text = {text.encode().lower(): n for n, text in tuples(clean, "doc_id", "text")}
     assert ids(unique) == sorted(last_of_text.values())
-    assert set(ids(mixed)) <= set(ids(distinct)) < set(ids(unique)) < set(ids(clean)) < set(ids(docs))
+    assert set(ids(mixed)) <= set(ids(distinct))
+    assert set(ids(distinct)) < set(ids(unique)) < set(ids(clean)) < set(ids(docs))
     copies = tuples(queries.plan_mix(distinct).where("copies > 0"), "doc_id", "copies")
     assert Counter(ids(mixed)) == dict(copies)
     assert ids(pieces.where("start = 0")) == ids(mixed)

@@ -21,7 +21,9 @@ def test_a_group_far_larger_than_the_window_keeps_every_link(spark, like_a_clust
     random = np.random.default_rng(9)
     lone = random.normal(size=(500, 32))
     crowd = lone[0] + random.normal(0, 0.2, (300, 32))
-    vectors = random.permutation(np.vstack([lone, crowd, crowd[:20], 3 * lone[1:30], lone[[2] * 50]]))
+    vectors = random.permutation(
+        np.vstack([lone, crowd, crowd[:20], 3 * lone[1:30], lone[[2] * 50]])
+    )
     rows = table(spark, enumerate(vectors.tolist()), VECTORS)
     found = tuples(embedding_duplicates(rows, window=8, block=64, recall=1 - 1e-7))
     links = all_links(vectors)

@@ -29,7 +29,18 @@ def test_the_query_agrees_with_its_sql(spark, data_dir):
 @pytest.mark.parametrize("chunk_bytes", [7, 1 << 16])
 def test_chunks_add_up_to_the_polynomial_of_the_whole_text(spark, chunk_bytes):
     long = prose(1, 25_000)
-    texts = [long, long.replace("a", "A"), long[:-1] + "#", "É", "é", "", None, "a", "a\0", "Seven b"]
+    texts = [
+        long,
+        long.replace("a", "A"),
+        long[:-1] + "#",
+        "É",
+        "é",
+        "",
+        None,
+        "a",
+        "a\0",
+        "Seven b",
+    ]
     found = exact_duplicates(table(spark, enumerate(texts)), chunk_bytes)
     assert tuples(found, *GROUPS) == brute_force(texts)
     for doc_id, fingerprint in tuples(found, "doc_id", "fingerprint"):

@@ -8,7 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from loadloom.llm.components import connected_components
-from loadloom.llm.skew import lookup, with_group_totals, with_sum_before
+from loadloom.llm.skew import with_group_totals, with_sum_before
+from loadloom.operators.lanes import lookup
 from tests.compare import tuples
 from tests.llm.corpora import least_reachable, table
 
@@ -18,7 +19,10 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, like_a_clust
     rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
     names = spark.range(-1, 9000).selectExpr("id AS key", "string(id) AS name")
     totalled = with_group_totals(rows, ["key"], "id", size=("sum", "1"), last=("max", "id"))
-    for result, check in ((totalled, "size = 3000 AND last = 8997"), (lookup(rows, names, "key", "id"), "name = '-1'")):
+    for result, check in (
+        (totalled, "size = 3000 AND last = 8997"),
+        (lookup(rows, names, "key", "id"), "name = '-1'"),
+    ):
         tasks = result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(F.expr(check)))
         _, sizes, hot = zip(*tasks.collect())
         assert (sum(sizes), sum(hot)) == (9000, 3000)

@@ -36,9 +36,14 @@ def test_notices_and_headers_are_recognised_anywhere_in_a_text(spark):
         "DISTRIBUTED UNDER THE MIT LICENCE": "MIT",
         "All rights reserved.": RESERVED,
         "You need a licence to drive, and permission to park here.": None,
-        **{commented(name): name for name in ("BSD-2-Clause", "BSD-3-Clause", "LGPL-2.1", "GPL-2.0")},
+        **{
+            commented(name): name
+            for name in ("BSD-2-Clause", "BSD-3-Clause", "LGPL-2.1", "GPL-2.0")
+        },
+    }
+    files = {
+        f"f{n:02}": f"{prose(n, 20_000)}\n{text}\n{prose(0, 50)}" for n, text in enumerate(expected)
     }
-    files = {f"f{n:02}": f"{prose(n, 20_000)}\n{text}\n{prose(0, 50)}" for n, text in enumerate(expected)}
     found = scan(spark, files)
     assert [licence for _, licence in tuples(found, "path", "licence")] == list(expected.values())
     assert not re.search("Python|Pandas", found._jdf.queryExecution().executedPlan().toString())
@@ -68,10 +73,11 @@ def test_the_similarity_is_the_tf_idf_cosine(spark):
 
 
 def test_files_inherit_from_the_nearest_licence_file(spark, like_a_cluster):
+    body = prose(1, 900)
     files = {
         "LICENSE": commented("MIT"),
         "a.txt": "",
-        "lib/COPYING.txt": "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n" + prose(1, 900),
+        "lib/COPYING.txt": f"GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\n{body}",
         "lib//deep/er/b.c": None,
         "lib/own.c": commented("Apache-2.0"),
         "lib/vendor/LICENCE": "Ask us first.",
@@ -92,7 +98,12 @@ def test_files_inherit_from_the_nearest_licence_file(spark, like_a_cluster):
 
 def test_nulls_repeated_rows_and_extra_columns(spark):
     notice = "Released under the ISC License"
-    rows = [(None, None, None), (1, None, notice), (None, "LICENSE", notice), *[(2, "x", notice)] * 2]
+    rows = [
+        (None, None, None),
+        (1, None, notice),
+        (None, "LICENSE", notice),
+        *[(2, "x", notice)] * 2,
+    ]
     found = scan_licences(with_clashing_columns(table(spark, rows, FILES)))
     assert tuples(found, "doc_id", "path", "licence", "similarity") == [
         (None, None, None, None),

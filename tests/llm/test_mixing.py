@@ -41,7 +41,9 @@ def test_no_other_flow_is_larger_or_as_large_and_cheaper(seed):
 
     given = flow.min_cost_flow(sizes, demands, max_epochs=2)
     every_flow = product(*(range(demands[source] + 1) for _, source in arcs))
-    assert merit([given[pattern][source] for pattern, source in arcs]) == max(map(merit, every_flow))
+    assert merit(
+        [given[pattern][source] for pattern, source in arcs]
+    ) == max(map(merit, every_flow))
 
 
 def test_shared_documents_go_where_they_save_repetition(spark):
@@ -76,7 +78,9 @@ def test_sources_come_near_their_targets_however_rows_are_laid_out(spark, data_d
 
 def test_nulls_repeated_rows_and_extra_columns(spark):
     rows = [(1, "a b\x0bc", "x"), (1, "a b\x0bc", "x"), (2, "w " * 100_000, None)]
-    docs = with_clashing_columns(table(spark, [*rows, (3, None, "y"), (None, "lost", "x")], SOURCED))
+    docs = with_clashing_columns(
+        table(spark, [*rows, (3, None, "y"), (None, "lost", "x")], SOURCED)
+    )
     mix = mix_sources(docs, in_turn(1), scale=2)
     assert tuples(mix, "doc_id", "size", "copies") == [(1, 2, 2), (2, 100_000, 2), (3, 0, 0)]
     mixed = mixed_documents(docs, mix)

@@ -40,7 +40,9 @@ def replaced(spark, texts: list, secret: str = SECRET, inverse: bool = False) ->
 
 
 def shape(text: str) -> str:
-    return "".join("9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in text)
+    return "".join(
+        "9" if c.isdigit() else "A" if c.isupper() else "a" if c.islower() else c for c in text
+    )
 
 
 def test_the_network_permutes_its_whole_domain(spark):
@@ -84,9 +86,20 @@ def test_different_dates_never_collide(spark):
 def test_what_is_not_valid_is_left_alone(spark):
     texts = [
         *("4111111111111112", "GB83WEST12345698765432", "666-45-6789", "123-00-6789", "2023-02-29"),
-        *("13/13/2000", "256.1.1.1", "1.2.3.4.5", "x4111111111111111", "version 2.0", "a@b", "", None),
+        *(
+            "13/13/2000",
+            "256.1.1.1",
+            "1.2.3.4.5",
+            "x4111111111111111",
+            "version 2.0",
+            "a@b",
+            "",
+            None,
+        ),
     ]
-    assert [(row.text, row.pseudonyms) for row in replaced(spark, texts)] == [(t, []) for t in texts]
+    assert [
+        (row.text, row.pseudonyms) for row in replaced(spark, texts)
+    ] == [(t, []) for t in texts]
 
 
 def test_long_texts_repeated_rows_and_extra_columns(spark):
@@ -101,7 +114,9 @@ def test_long_texts_repeated_rows_and_extra_columns(spark):
 
 def test_the_query_is_native_and_removes_every_address(spark, data_dir):
     result = queries.pseudonymised_documents(spark, data_dir)
-    assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())
+    assert not re.search(
+        "Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString()
+    )
     before = dict(tuples(queries.read(spark, data_dir, "documents"), "doc_id", "text"))
     rows = result.collect()
     assert any(row.n_pseudonyms for row in rows)

@@ -17,7 +17,9 @@ ALL_BITS = (1 << 64) - 1
 
 def near_pairs(prints: dict[int, int], distance: int) -> list[tuple[int, int]]:
     pairs = combinations(prints, 2)
-    return [(a, b) for a, b in pairs if ((prints[a] ^ prints[b]) & ALL_BITS).bit_count() <= distance]
+    return [
+        (a, b) for a, b in pairs if ((prints[a] ^ prints[b]) & ALL_BITS).bit_count() <= distance
+    ]
 
 
 def test_fingerprints_equal_a_vote_over_sparks_own_hash(spark, monkeypatch):
@@ -25,12 +27,18 @@ def test_fingerprints_equal_a_vote_over_sparks_own_hash(spark, monkeypatch):
     texts = [None, "", " \t\n", "One", "ONE  \x0bÉ", "a b c", "a b c d", "a b\x1fc d", "x " * 9]
     texts += [prose(2, 3000), "one        two"]
     words = [(text or "").encode().lower().split() for text in texts]
-    shingles = [[b" ".join(w[at : at + 3]) for at in range(max(len(w) - 2, bool(w)))] for w in words]
+    shingles = [
+        [b" ".join(w[at : at + 3]) for at in range(max(len(w) - 2, bool(w)))] for w in words
+    ]
     rows = table(spark, zip(texts, shingles), "text string, shingles array<binary>")
-    hashed = rows.select(simhash.simhash(F.col("text")), F.expr("transform(shingles, s -> xxhash64(s))"))
+    hashed = rows.select(
+        simhash.simhash(F.col("text")), F.expr("transform(shingles, s -> xxhash64(s))")
+    )
     for found, hashes in hashed.collect():
         votes = [sum(value >> bit & 1 for value in hashes) for bit in range(64)]
-        assert found & ALL_BITS == sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes))
+        assert found & ALL_BITS == sum(
+            1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes)
+        )
 
 
 @pytest.mark.parametrize("distance, segments", [(3, 2), (5, 4)])

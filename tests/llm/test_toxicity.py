@@ -41,11 +41,18 @@ def model(spark, docs):
 
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(11)
-    weights = {k: rng.normal(0, 0.6, v.shape) for k, v in recurrent.initial_weights(3, 2, rng).items()}
+    weights = {
+        k: rng.normal(0, 0.6, v.shape) for k, v in recurrent.initial_weights(3, 2, rng).items()
+    }
     inputs, emphasis = rng.normal(size=(5, 3, 4)), rng.normal(size=4)
     present = np.arange(5)[:, None] < np.array([5, 3, 1, 0])
-    gradients, d_inputs = recurrent.backward(weights, recurrent.forward(weights, inputs, present)[1], emphasis)
-    for values, gradient in [*((weights[name], gradients[name]) for name in weights), (inputs, d_inputs)]:
+    gradients, d_inputs = recurrent.backward(
+        weights, recurrent.forward(weights, inputs, present)[1], emphasis
+    )
+    for values, gradient in [
+        *((weights[name], gradients[name]) for name in weights),
+        (inputs, d_inputs),
+    ]:
         for place in np.ndindex(values.shape):
             before = recurrent.forward(weights, inputs, present)[0] @ emphasis
             values[place] += 1e-7
@@ -68,7 +75,14 @@ def test_held_out_documents_are_told_apart(docs, model):
 
 def test_an_insult_at_the_end_of_a_very_long_text_and_odd_rows(spark, model):
     long = prose(12, 300_000)
-    rows = [(1, f"{long} GROBNIK, snarfle!"), (2, long), (3, None), (3, None), (None, ""), (4, "?!")]
+    rows = [
+        (1, f"{long} GROBNIK, snarfle!"),
+        (2, long),
+        (3, None),
+        (3, None),
+        (None, ""),
+        (4, "?!"),
+    ]
     odd = with_clashing_columns(table(spark, rows))
     scores = tuples(toxicity.score_toxicity(odd, model))
     assert len(scores) == 6 and all(0 <= score <= 1 for _, score in scores)

@@ -68,7 +68,9 @@ def test_every_page_comes_back_by_its_url(spark, archive):
 
 
 def test_searches_find_just_their_captures(spark, archive):
-    urls = table(spark, [("HTTP://www.b.example.org/1#x",), ("http://a.absent",), (None,)], "url string")
+    urls = table(
+        spark, [("HTTP://www.b.example.org/1#x",), ("http://a.absent",), (None,)], "url string"
+    )
     expected = expected_captures(ROWS, lambda url: url == "https://b.example.org/1")
     assert len(expected) == 2 and captures(warc.fetch_urls(urls, archive)) == expected
     domains = table(spark, [("example.org",), ("a.example.org",)], "domain string")
@@ -98,7 +100,9 @@ def test_a_hot_key_spans_shards_and_only_its_blocks_are_read(spark, like_a_clust
     # Damage made up for the test: the first block can no longer be read.
     first = tmp_path / "blocks" / shards[0].file
     first.write_bytes(bytes(20) + first.read_bytes()[20:])
-    ranges = table(spark, [("999", "999"), ("150", "151"), ("151", "152")], "low string, high string")
+    ranges = table(
+        spark, [("999", "999"), ("150", "151"), ("151", "152")], "low string, high string"
+    )
     found = tuples(search_index(ranges, str(tmp_path)), "int(entry)")
     assert found == list(zip([50, 51, 52, *range(600, 900)]))
 
