@@ -120,7 +120,9 @@ class Booster(ABC):
         context, folder = self.spark.sparkContext, shared_folder(self.spark)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
-        self._examples.persist().count()
+        # Every level of every tree is a job, and each would otherwise ship the whole lineage.
+        self._examples = self._examples.checkpoint().persist()
+        self._examples.count()
         return self
 
     def __exit__(self, *exception) -> None:
