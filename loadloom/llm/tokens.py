@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from itertools import chain
+import os
+import string
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -12,51 +14,59 @@ from loadloom.llm.batches import binary_array, flat_bytes
 
 TOKEN = np.dtype("<u4")
 # The memory of known words starts afresh once it has about so many bytes.
-MEMORY_BYTES = 96 << 20
+MEMORY_BYTES = 128 << 20
 
 _BYTES_PER_ENTRY = 120
-_WORDS_PER_CALL = 512
-# Text that shows whether a tokenizer lets a token reach across the places where words are cut.
+_WORDS_PER_CALL = 128
+# Text that shows whether a shortcut would change what a tokenizer gives.
 _PROBE = "In the end, it's U.S. e.g.,  of the\n\nCafé (a.b) isn't 12, 3.5 ...\tor. Ça va?! \n"
 
+_FOLDED = bytes.maketrans(
+    f"{string.ascii_uppercase}\n".encode(), f"{string.ascii_lowercase} ".encode()
+)
 
-def _byte_set(members: bytes | range) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
-
-
-_LETTER = _byte_set(range(0x41, 0x5B)) | _byte_set(range(0x61, 0x7B))
-_VISIBLE = _byte_set(range(0x21, 0x7F))
-# These start the two-byte characters among which there is no white space.
-_LEADS_VISIBLE = _byte_set(range(0xC3, 0xE0))
-_SPACE = _byte_set(b" \n")
-_STOP = _byte_set(b".,")
+# Two neighbouring bytes are cut apart if what the first ends is what the second follows.
+_WORD, _LETTERS = 1, 2
+_ENDS = bytes((0x20 < c < 0x7F) * _WORD | bytes([c]).isalpha() * _LETTERS for c in range(256))
+_FOLLOWS = bytes((c in b" \n") * _WORD | (c in b".,:;!?") * _LETTERS for c in range(256))
+# These bytes start the two-byte characters among which there is no white space.
+_VISIBLE_LEADS = (0xC3, 0xDF)
 
 
 class WordwiseEncoder:
     """Gives the ids that the tokenizer gives, several times faster on running text.
 
-    Texts are cut before white space and before a full stop or comma that follows a letter. If a
-    probe shows that the tokenizer does not always start a new token there, they stay whole.
+    Texts are cut before white space and before punctuation that follows a letter, and capitals and
+    line breaks are folded. Each of the two is done only if a probe shows that it changes nothing.
     """
 
     def __init__(self, definition: str):
         """``definition`` is the content of a ``tokenizers`` JSON file."""
+        # A task has one core; the tokenizer's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._specials = [token.content.encode().translate(_FOLDED) for token in added]
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
-        self._cuts_words = True
-        self._cuts_words = self.encode(pa.array([_PROBE]))[0].tolist() == self._ids([_PROBE])[0]
+        for self._cuts, self._folds in ((True, True), (True, False), (False, False)):
+            if self.encode(pa.array([_PROBE]))[0].tobytes() == self._packed_ids([_PROBE])[0]:
+                break
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where those of each start, followed by the total."""
         data, bounds = flat_bytes(texts)
+        text = data.tobytes()
+        # Special tokens are matched before case is ignored.
+        if self._folds and not any(map((folded := text.translate(_FOLDED)).count, self._specials)):
+            text, data = folded, np.frombuffer(folded, np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
-        if self._cuts_words:
-            is_space = _SPACE[data]
-            is_cut[1:-1] = _VISIBLE[data[:-1]] & is_space[1:] | _LETTER[data[:-1]] & _STOP[data[1:]]
-            is_cut[2:-1] |= _LEADS_VISIBLE[data[:-2]] & is_space[2:]
+        if self._cuts:
+            ends, follows = (np.frombuffer(text.translate(t), np.uint8) for t in (_ENDS, _FOLLOWS))
+            is_cut[1:-1] = ends[:-1] & follows[1:]
+            is_cut[2:-1] |= (data[:-2] == data[:-2].clip(*_VISIBLE_LEADS)) & (follows[2:] == _WORD)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
@@ -66,16 +76,16 @@ class WordwiseEncoder:
     def _recall(self, words: list[bytes]) -> pa.Array:
         if self._known_bytes > MEMORY_BYTES:
             self._known, self._known_bytes = {}, 0
-        new = [word for word in words if word not in self._known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            ids = self._ids([word.decode(errors="replace") for word in some])
-            packed = np.fromiter(chain.from_iterable(ids), TOKEN)
-            ends = TOKEN.itemsize * np.cumsum([0, *map(len, ids)])
-            self._known.update(zip(some, binary_array(packed, ends).to_pylist()))
-            self._known_bytes += packed.nbytes + sum(map(len, some)) + _BYTES_PER_ENTRY * len(some)
-        return pa.array([self._known[word] for word in words], pa.large_binary())
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
+        found = list(map(self._known.get, words))
+        missing = [place for place, ids in enumerate(found) if ids is None]
+        for start in range(0, len(missing), _WORDS_PER_CALL):
+            places = missing[start : start + _WORDS_PER_CALL]
+            new = [words[place].decode(errors="replace") for place in places]
+            for place, ids in zip(places, self._packed_ids(new)):
+                found[place] = self._known[words[place]] = ids
+                self._known_bytes += len(words[place]) + len(ids) + _BYTES_PER_ENTRY
+        return pa.array(found, pa.large_binary())
+
+    def _packed_ids(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]

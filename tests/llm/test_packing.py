@@ -33,9 +33,10 @@ def test_encoding_by_words_gives_the_tokenizers_own_ids(name, monkeypatch):
     monkeypatch.setattr(tokens, "MEMORY_BYTES", 50_000)
     rng = random.Random(13)
     bits = [*" \n\t.,'!sA1<", "  ", "the", "'ll", "É", "é", "̸", " ", " ", "\x85"]
-    bits += ["\x1c", "\0", "Σ", "İ", "漢字", "😀", "<|endoftext|>"]
+    bits += ["\x1c", "\0", "Σ", "İ", "漢字", "😀", ":", "?"]
     encoder = tokens.WordwiseEncoder(Path(tokenizer_path(name)).read_text())
-    for texts in [[""], *(["".join(rng.choices(bits, k=n % 30)) for n in range(900)] for _ in range(3))]:
+    noise = [["".join(rng.choices(bits, k=n % 30)) for n in range(900)] for _ in range(3)]
+    for texts in [[""], ["a<|endoftext|>b, <|endoftext|>"], ["A <|ENDOFTEXT|>"], *noise]:
         ids, starts = encoder.encode(pa.array(texts))
         assert [own.tolist() for own in np.split(ids, starts[1:-1])] == plain_ids(texts, name)
 
@@ -81,7 +82,9 @@ def test_odd_rows_come_back_whole_and_the_layout_does_not_matter(spark):
     docs = with_clashing_columns(table(spark, rows))
     packing = Packing(end_id=1, tiers=(16, 64), tokens_per_step=256, pool_bytes=50_000)
     sequences = sorted(pack_documents(docs, tokenizer_path(), packing).collect())
-    assert sequences == sorted(pack_documents(docs.repartition(3), tokenizer_path(), packing).collect())
+    assert sequences == sorted(
+        pack_documents(docs.repartition(3), tokenizer_path(), packing).collect()
+    )
 
     found, expected = defaultdict(Counter), defaultdict(Counter)
     for sequence in sequences:
