@@ -122,13 +122,11 @@ def _plan(sizes: dict[Pattern, int], weights: Weights, scale: float, max_epochs:
     ceilings = {source: max_epochs * size for source, size in source_sizes.items()}
     targets = quotas(weights, ceilings, scale * sum(sizes.values()))
     given = min_cost_flow(sizes, {s: round(target) for s, target in targets.items()}, max_epochs)
-    return [
-        (list(pattern), number, size, given[pattern].total())
-        + tuple(
-            [of[source] for source in pattern] for of in (source_sizes, targets, given[pattern])
-        )
-        for number, (pattern, size) in enumerate(sizes.items())
-    ]
+    rows = []
+    for number, (pattern, size) in enumerate(sizes.items()):
+        by_source = ([of[s] for s in pattern] for of in (source_sizes, targets, given[pattern]))
+        rows.append((list(pattern), number, size, given[pattern].total(), *by_source))
+    return rows
 
 
 def _null_last(source: str | None) -> tuple[bool, str]:

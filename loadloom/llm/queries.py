@@ -12,7 +12,6 @@ from loadloom.llm import chat, exact_dedup, mixing, pii, simhash, toxicity, warc
 from loadloom.llm.embedding_dedup import embedding_duplicates
 from loadloom.llm.packing import Packing, pack_documents
 from loadloom.sources.storage import materialize, scratch_folder
-from loadloom.sources.tables import spread
 
 # The session setting with the secret for pseudonyms. The fallback is public, and only for trials.
 SECRET_SETTING = "spark.loadloom.pii.secret"
@@ -51,7 +50,7 @@ def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with its personal data replaced, and what was put in its place."""
-    docs = spread(read(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
     replaced = pii.pseudonymise(docs, spark.conf.get(SECRET_SETTING, TRIAL_SECRET))
     return replaced.withColumn("n_pseudonyms", F.size("pseudonyms").cast("long"))
 
