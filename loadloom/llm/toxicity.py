@@ -106,11 +106,9 @@ def _readable(text: Column) -> Column:
 
 def _within(examples: DataFrame, max_bytes: int) -> pa.Table:
     """Fetch one text per id, in the order drawn, for as long as they fit."""
-    stored = materialize(examples.groupBy("doc_id", "toxic", "draw").agg(F.expr("max(text) text")))
-    sized = stored.selectExpr(
-        "draw", "octet_length(text) AS size"
-    ).where(F.col("size") <= max_bytes)
-    sizes = sorted(sized.collect())
+    fitting = examples.where(F.octet_length("text") <= max_bytes)
+    stored = materialize(fitting.groupBy("doc_id", "toxic", "draw").agg(F.expr("max(text) text")))
+    sizes = sorted(stored.selectExpr("draw", "octet_length(text) AS size").collect())
     totals = accumulate(row.size for row in sizes)
     last = max((row.draw for row, total in zip(sizes, totals) if total <= max_bytes), default=-1.0)
     return stored.where(F.col("draw") <= last).toArrow().sort_by("draw")
