@@ -6,18 +6,19 @@ import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from loadloom.evaluation.classification import level_scores
 from loadloom.functions.binning import LEVELS
 from loadloom.functions.literals import literal
 from loadloom.models.ensembles import Trees, ensembles_of, first_trees
-from loadloom.models.scoring import QUESTIONS, answer_levels, assembler
+from loadloom.models.scoring import PROBABILITIES, QUESTIONS, answer_levels, assembler
 from loadloom.schemas import KEY
 from loadloom.session import concurrently
 from loadloom.settings import DEFAULTS, Settings
@@ -56,6 +57,13 @@ class Recipe:
         return min(self.max_depth, int(math.log2(self.max_leaves)))
 
 
+class Assessment(NamedTuple):
+    """How a model does on the validation rows: the score to report, and the loss it minimises."""
+
+    score: float
+    loss: float
+
+
 REGRESSORS = {"boosted_small": Recipe(max_depth=5, min_leaf_rows=20), "boosted_deep": Recipe()}
 CLASSIFIERS = {
     "boosted_plain": Recipe(max_depth=5, min_leaf_rows=20),
@@ -143,8 +151,8 @@ class Booster(ABC):
         return dict(zip(recipes, models, strict=True))
 
     @abstractmethod
-    def validation_score(self, model: PipelineModel) -> float:
-        """The score by which a search compares models."""
+    def assess(self, model: PipelineModel, balanced: bool = False) -> Assessment:
+        """What a search compares models by. ``balanced`` is that of the model's recipe."""
 
     @abstractmethod
     def _fit_stages(self, recipe: Recipe, max_rounds: int, patience: int) -> list[Trees]:
@@ -170,7 +178,7 @@ class Booster(ABC):
             stop = min(best + patience, max_rounds)
             if stop <= rounds:
                 return first_trees(trees, stop), best
-            rounds = min(2 * stop, max_rounds)
+            rounds = 2 * stop if 3 * stop < max_rounds else max_rounds
 
     def _grow(self, examples: DataFrame, recipe: Recipe, rounds: int) -> Trees:
         inputs = str(recipe.input_fraction) if recipe.input_fraction < 1 else "all"
@@ -197,9 +205,10 @@ class LoadBooster(Booster):
     _estimator = GBTRegressor
     _learned = "target AS label"
 
-    def validation_score(self, model: PipelineModel) -> float:
-        """The root mean squared error, with negative predictions left as they are."""
-        return math.sqrt(self._losses(model.stages[-1], self._examples.where("validates"))[-1])
+    def assess(self, model: PipelineModel, balanced: bool = False) -> Assessment:
+        """The score is the root mean squared error, with negative predictions left as they are."""
+        loss = self._losses(model.stages[-1], self._examples.where("validates"))[-1]
+        return Assessment(math.sqrt(loss), loss)
 
     def validation_curve(self, recipe: Recipe) -> DataFrame:
         """Fit a model, and give its fit and validation error after each round up to the stop."""
@@ -244,18 +253,24 @@ class LevelBooster(Booster):
     _estimator = GBTClassifier
     _learned = "demand_level"
 
-    def validation_score(self, model: PipelineModel) -> float:
-        """The unweighted mean F1 of the levels."""
+    def assess(self, model: PipelineModel, balanced: bool = False) -> Assessment:
+        """The score is the unweighted mean F1 of the levels."""
         scored = answer_levels(ensembles_of(model), self._examples.where("validates"))
-        return level_scores(scored).select("f1_macro").first()[0]
+        surprise = f"-ln(array({', '.join(PROBABILITIES)})[demand_level] + 1e-300)"
+        loss = F.expr(f"avg({surprise} * {self._weight() if balanced else 1}) AS loss")
+        scores = level_scores(scored.observe(seen := Observation(), loss))
+        return Assessment(scores.select("f1_macro").collect()[0][0], seen.get["loss"])
+
+    def _weight(self) -> str:
+        even_share = self.fit_rows / len(LEVELS)
+        weights = (even_share / self._fit_levels.get(level, even_share) for level in LEVELS)
+        return f"array({', '.join(map(literal, weights))})[demand_level]"
 
     def _losses(self, trees: Trees, examples: DataFrame) -> list[float]:
         return trees.evaluateEachIteration(examples)
 
     def _fit_stages(self, recipe: Recipe, max_rounds: int, patience: int) -> list[Trees]:
-        even_share = self.fit_rows / len(LEVELS)
-        weights = (even_share / self._fit_levels.get(level, even_share) for level in LEVELS)
-        weight = f"array({', '.join(map(literal, weights))})[demand_level] AS weight"
+        weight = f"{self._weight()} AS weight"
 
         def fit_edge(level: int) -> Trees:
             reaching = self._examples.where(f"demand_level >= {min(level, max(self._fit_levels))}")

@@ -22,7 +22,9 @@ from loadloom.sources import storage
 from tests.builders import arrow_input, meter_file, write_inputs
 from tests.compare import assert_same_rows, tuples
 
-SHORT_SEARCH = Settings(trials_per_study=2, max_rounds=4, refit_max_rounds=6)
+SHORT_SEARCH = Settings(
+    trials_per_study=2, finalists_per_study=1, screening_rounds=2, max_rounds=4, refit_max_rounds=6
+)
 
 
 def delivered(workspace: Workspace, topic: str) -> set[str]:

@@ -105,7 +105,7 @@ def test_patient_boosting_looks_beyond_its_best_round_and_keeps_that(split_rows)
     recipe = Recipe(learning_rate=0.5, max_depth=3)
     with LoadBooster(split_rows, settings) as booster:
         curve, model = booster.validation_curve(recipe).toPandas(), booster.fit(recipe)
-        score = booster.validation_score(model)
+        score = booster.assess(model).score
     seen = curve.validation_rmse
     assert len(seen) == tree_count(model) + settings.patience
     assert score == pytest.approx(seen.min())
@@ -170,7 +170,7 @@ def test_a_finalist_is_the_model_that_a_direct_fit_gives(split_rows):
     with LoadBooster(split_rows, replace(settings, patience=2)) as booster:
         trials = search.search(booster, studies)
         direct = booster.fit(search.best_recipes(trials, studies)["tuned_small"])
-        expected = [(tree_count(direct), pytest.approx(booster.validation_score(direct)))]
+        expected = [(tree_count(direct), pytest.approx(booster.assess(direct).score))]
     assert tuples(trials.where("is_best"), "rounds", "validation_rmse") == expected
     assert trials.where("rounds > 2").count() <= 1
 
