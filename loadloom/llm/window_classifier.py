@@ -8,7 +8,10 @@ labelled texts suffice. A text's logit is that of its worst window, so length di
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +52,7 @@ class WindowClassifier:
     # The sorted hashes of the known words. Tables by word have one more row, for all others.
     vocabulary: np.ndarray
     word_odds: np.ndarray
-    gram_odds: np.ndarray
+    gram_odds: tuple[np.ndarray, ...]
     word_vectors: np.ndarray
     gram_vectors: np.ndarray
     weights: Weights
@@ -86,31 +89,30 @@ def fit(
     random = np.random.default_rng(training.seed)
     by_label = np.argsort(labels, kind="stable")
     members = [by_label[start::FOLDS] for start in range(min(FOLDS, len(labels)))]
-    folds = [(Words.of(texts.take(rows)), labels[rows]) for rows in members]
-    vocabulary, word_counts, gram_counts = _count(folds, training.max_words)
+    folds = [_Fold.of(texts.take(rows), labels[rows]) for rows in members]
+    vocabulary = _commonest(folds, training.max_words)
     size, share = training.embedding_size, labels.mean()
-    all_words, all_grams = sum(word_counts), sum(gram_counts)
+    word_odds = _odds_by_fold(folds, partial(_Fold.word_counts, vocabulary=vocabulary))
+    by_length = (partial(_Fold.gram_counts, row=row) for row in range(len(GRAM_LENGTHS)))
+    gram_odds = list(zip(*(_odds_by_fold(folds, count) for count in by_length)))
     model = WindowClassifier(
         vocabulary,
-        _log_odds(all_words),
-        _log_odds(all_grams),
+        word_odds[-1],
+        gram_odds[-1],
         np.zeros((size, len(vocabulary) + 1), np.float32),
         np.zeros((size, GRAM_ROWS), np.float32),
         initial_weights(2 * size + 1 + len(GRAM_LENGTHS), training.units, random),
     )
     # These share all learned arrays with the model.
-    views = [
-        replace(model, word_odds=_log_odds(all_words - w), gram_odds=_log_odds(all_grams - g))
-        for w, g in zip(word_counts, gram_counts)
-    ]
+    views = [replace(model, word_odds=w, gram_odds=g) for w, g in zip(word_odds, gram_odds)]
     model.weights["bias"] += _logit(share)
     optimiser = Adam(model.weights)
     steps = training.passes * training.steps_per_pass
     for step in range(steps):
         if step % training.steps_per_pass == 0:
-            worst = [_worst_windows(view, words, step) for view, (words, _) in zip(views, folds)]
+            worst = [_worst_windows(view, fold.words, step) for view, fold in zip(views, folds)]
         turn, left = step % len(folds), 1 - step / steps
-        words, wanted = folds[turn]
+        words, wanted, _ = folds[turn]
         drawn = random.integers(len(wanted), size=training.windows_per_step)
         scales = random.lognormal(0, training.jitter, len(drawn)).astype(np.float32)
         batch = words, worst[turn][drawn], scales, wanted[drawn]
@@ -120,24 +122,45 @@ def fit(
     return model
 
 
-def _count(folds: list[tuple[Words, np.ndarray]], max_words: int) -> tuple[np.ndarray, list, list]:
-    """The commonest words; and for each fold, the texts by label with each word and n-gram."""
-    found = [np.stack([w.texts_with_word(~label), w.texts_with_word(label)]) for w, label in folds]
-    hashes, numbers = np.unique(np.concatenate([w.hashes for w, _ in folds]), return_inverse=True)
-    totals = np.bincount(numbers, np.hstack(found).sum(axis=0))
-    vocabulary = np.sort(hashes[np.argsort(-totals, kind="stable")[:max_words]])
+class _Fold(NamedTuple):
+    """Some labelled texts, and in how many of each label every word occurs."""
 
-    def tally(places: np.ndarray, by_label: np.ndarray, size: int) -> np.ndarray:
-        return np.stack([np.bincount(places, row, size).astype(np.float32) for row in by_label])
+    words: Words
+    labels: np.ndarray
+    texts_with_word: np.ndarray
 
-    word_counts, gram_counts = [], []
-    for (words, _), counts in zip(folds, found):
-        word_counts.append(tally(_rows(vocabulary, words.hashes), counts, len(vocabulary) + 1))
-        of_grams = np.repeat(counts, np.diff(words.gram_starts), axis=1)
-        gram_counts.append(
-            np.stack([tally(row, of_grams, 1 << GRAM_BITS) for row in words.grams], 1)
-        )
-    return vocabulary, word_counts, gram_counts
+    @classmethod
+    def of(cls, texts: pa.Array, labels: np.ndarray) -> _Fold:
+        words = Words.of(texts)
+        pa.default_memory_pool().release_unused()
+        return cls(words, labels, np.stack([words.texts_with_word(labels == x) for x in (0, 1)]))
+
+    def word_counts(self, vocabulary: np.ndarray) -> np.ndarray:
+        rows = _rows(vocabulary, self.words.hashes)
+        return _tally(rows, self.texts_with_word, len(vocabulary) + 1)
+
+    def gram_counts(self, row: int) -> np.ndarray:
+        of_grams = np.repeat(self.texts_with_word, np.diff(self.words.gram_starts), axis=1)
+        return _tally(self.words.grams[row], of_grams, 1 << GRAM_BITS)
+
+
+def _commonest(folds: list[_Fold], count: int) -> np.ndarray:
+    hashes, numbers = np.unique(np.hstack([f.words.hashes for f in folds]), return_inverse=True)
+    totals = np.bincount(numbers, np.hstack([f.texts_with_word.sum(axis=0) for f in folds]))
+    return np.sort(hashes[np.argsort(-totals, kind="stable")[:count]])
+
+
+def _tally(places: np.ndarray, by_label: np.ndarray, size: int) -> np.ndarray:
+    return np.stack([np.bincount(places, row, size).astype(np.float32) for row in by_label])
+
+
+def _odds_by_fold(folds: list[_Fold], count: Callable[[_Fold], np.ndarray]) -> list[np.ndarray]:
+    """The log odds without each fold in turn, and at last with all.
+
+    Counts are large, so each fold's are made twice rather than kept.
+    """
+    total = sum(map(count, folds))
+    return [*(_log_odds(total - count(fold)) for fold in folds), _log_odds(total)]
 
 
 def _log_odds(counts: np.ndarray) -> np.ndarray:
@@ -145,7 +168,7 @@ def _log_odds(counts: np.ndarray) -> np.ndarray:
     clean, marked = counts
     share = float((marked.sum() + 1) / (counts.sum() + 2))
     ratio = (marked / share + PRIOR_TEXTS) / (clean / (1 - share) + PRIOR_TEXTS)
-    return np.log(np.maximum(ratio, 1))
+    return np.log(np.maximum(ratio, 1)).astype(np.float16)
 
 
 def _worst_windows(model: WindowClassifier, words: Words, steps_taken: int) -> np.ndarray:

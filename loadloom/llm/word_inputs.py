@@ -59,8 +59,8 @@ class Words:
 
     def gram_means(self, values: np.ndarray) -> np.ndarray:
         """Average a value of each n-gram over the n-grams of every word."""
-        sums = np.add.reduceat(values, self.gram_starts[:-1])
-        return sums / np.diff(self.gram_starts).astype(values.dtype)
+        sums = np.add.reduceat(values.astype(np.float32, copy=False), self.gram_starts[:-1])
+        return sums / np.diff(self.gram_starts).astype(np.float32)
 
     def texts_with_word(self, counted: np.ndarray) -> np.ndarray:
         """For each word, in how many of the texts marked in ``counted`` it occurs."""
