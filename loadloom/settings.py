@@ -51,7 +51,7 @@ class Settings:
     trials_per_study: int = 30
     # All trials first run so many rounds, and the best of each study go on to their stop. With as
     # many finalists as trials, every trial does, at some ten times the cost.
-    screening_rounds: int = 10
+    screening_rounds: int = 5
     finalists_per_study: int = 2
 
 
