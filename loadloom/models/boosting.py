@@ -33,7 +33,7 @@ _FEWEST_TASK_ROWS = 40_000
 _MOST_TASK_ROWS = 1_000_000
 _SMALL_TASKS = 8
 # A rough guide to how long gains go on: until the learning rates add up to the rows over this.
-_ROWS_PER_UNIT_OF_RATE = 20_000
+_ROWS_PER_UNIT_OF_RATE = 12_500
 
 
 @dataclass(frozen=True)
@@ -168,7 +168,7 @@ class Booster(ABC):
         """The trees up to the stop, and the best round among them.
 
         MLlib can neither wait for a gain nor resume a fit, so the length is guessed, which has no
-        effect on the result. From some 400,000 rows on, the guess is every round that is allowed.
+        effect on the result. From 250,000 rows on, a default model is grown once, to its limit.
         """
         gaining = self.fit_rows / _ROWS_PER_UNIT_OF_RATE / recipe.learning_rate
         rounds = min(2 * patience + math.ceil(gaining), max_rounds)
@@ -178,7 +178,7 @@ class Booster(ABC):
             stop = min(best + patience, max_rounds)
             if stop <= rounds:
                 return first_trees(trees, stop), best
-            rounds = 2 * stop if 3 * stop < max_rounds else max_rounds
+            rounds = stop + best if stop + best + 2 * patience < max_rounds else max_rounds
 
     def _grow(self, examples: DataFrame, recipe: Recipe, rounds: int) -> Trees:
         inputs = str(recipe.input_fraction) if recipe.input_fraction < 1 else "all"
