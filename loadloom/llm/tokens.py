@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import string
 from array import array
+from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -31,13 +34,16 @@ _ENDS = bytes((0x20 < c < 0x7F) * _WORD | bytes([c]).isalpha() * _LETTERS for c
 _FOLLOWS = bytes((c in b" \n") * _WORD | (c in b".,:;!?") * _LETTERS for c in range(256))
 # These bytes start the two-byte characters among which there is no white space.
 _VISIBLE_LEADS = (0xC3, 0xDF)
+# Small letters whose bytes stand for themselves in a byte-level vocabulary.
+_PLAIN_WORD = re.compile(rb" ((?:[a-z]++|\xc3[\xa1-\xac\xae-\xb6\xb8-\xbf])++)")
 
 
 class WordwiseEncoder:
     """Gives the ids that the tokenizer gives, several times faster on running text.
 
-    Texts are cut before white space and before punctuation that follows a letter, and capitals and
-    line breaks are folded. Each of the two is done only if a probe shows that it changes nothing.
+    There are three shortcuts: texts are cut before white space and before punctuation that follows
+    a letter; capitals and line breaks are folded; and plain words go straight to the tokenizer's
+    model. They are taken only as far as a probe shows that they change nothing.
     """
 
     def __init__(self, definition: str):
@@ -51,7 +57,10 @@ class WordwiseEncoder:
         self._specials = [token.content.encode().translate(_FOLDED) for token in added]
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
-        for self._cuts, self._folds in ((True, True), (True, False), (False, False)):
+        may_bypass = not any(_PLAIN_WORD.fullmatch(b" " + s.strip()) for s in self._specials)
+        for shortcuts in reversed(range(3 + may_bypass)):
+            self._cuts, self._folds, self._bypasses = (shortcuts > place for place in range(3))
+            self._known.clear()
             if self.encode(pa.array([_PROBE]))[0].tobytes() == self._packed_ids([_PROBE])[0]:
                 break
 
@@ -78,14 +87,23 @@ class WordwiseEncoder:
             self._known, self._known_bytes = {}, 0
         found = list(map(self._known.get, words))
         missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            new = [words[place].decode(errors="replace") for place in places]
-            for place, ids in zip(places, self._packed_ids(new)):
-                found[place] = self._known[words[place]] = ids
-                self._known_bytes += len(words[place]) + len(ids) + _BYTES_PER_ENTRY
+        for place, ids in self._look_up(words, missing):
+            found[place] = self._known[words[place]] = ids
+            self._known_bytes += len(words[place]) + len(ids) + _BYTES_PER_ENTRY
         return pa.array(found, pa.large_binary())
 
+    def _look_up(self, words: list[bytes], places: list[int]) -> Iterator[tuple[int, bytes]]:
+        tokenize, others = self._tokenizer.model.tokenize, []
+        for place in places:
+            if plain := self._bypasses and _PLAIN_WORD.fullmatch(words[place]):
+                ids = [token.id for token in tokenize(plain[1].decode("latin-1"))]
+                yield place, array("I", ids).tobytes()
+            else:
+                others.append(place)
+        for some in batched(others, _WORDS_PER_CALL):
+            texts = [words[place].decode(errors="replace") for place in some]
+            yield from zip(some, self._packed_ids(texts))
+
     def _packed_ids(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]

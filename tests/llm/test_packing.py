@@ -35,8 +35,9 @@ def test_encoding_by_words_gives_the_tokenizers_own_ids(name, monkeypatch):
     bits = [*" \n\t.,'!sA1<", "  ", "the", "'ll", "É", "é", "̸", " ", " ", "\x85"]
     bits += ["\x1c", "\0", "Σ", "İ", "漢字", "😀", ":", "?"]
     encoder = tokens.WordwiseEncoder(Path(tokenizer_path(name)).read_text())
+    latin = [f"a {chr(code)} b{chr(code)}c" for code in range(0x80, 0x180)]
     noise = [["".join(rng.choices(bits, k=n % 30)) for n in range(900)] for _ in range(3)]
-    for texts in [[""], ["a<|endoftext|>b, <|endoftext|>"], ["A <|ENDOFTEXT|>"], *noise]:
+    for texts in [[""], ["a<|endoftext|>b, <|endoftext|>"], ["A <|ENDOFTEXT|>"], latin, *noise]:
         ids, starts = encoder.encode(pa.array(texts))
         assert [own.tolist() for own in np.split(ids, starts[1:-1])] == plain_ids(texts, name)
 
