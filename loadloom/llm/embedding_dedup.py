@@ -7,18 +7,29 @@ order is cut into blocks, and a task compares one pair of blocks, a tile, at a t
 
 The passes move only ids and short sketches. Vectors follow to those tiles in which their sketch has
 a close neighbour, and are verified there in double precision.
+
+A huge group of near copies would still cost the square of its size. So a bounded sample is searched
+for crowds, and all vectors within half the threshold's angle of a crowd's centre are a tight group.
+By the triangle inequality these are all linked, and only have to be compared with outsiders.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadloom.llm.components import connected_components
-from loadloom.llm.projections import SIGNATURE_BITS, SIGNED, SKETCH_SIGNATURES, VERIFIED, Passes
+from loadloom.llm.projections import (
+    NO_GROUP,
+    SIGNATURE_BITS,
+    SIGNED,
+    SKETCH_SIGNATURES,
+    VERIFIED,
+    Passes,
+)
 from loadloom.llm.skew import with_group_totals
-from loadloom.operators.lanes import lookup
+from loadloom.operators.lanes import in_lanes, lookup
 from loadloom.operators.ordering import Ordered
 from loadloom.sources.storage import materialize
 
@@ -27,6 +38,8 @@ WINDOW = 64
 BLOCK = 512
 # The least chance of finding a pair whose cosine is just at the threshold; closer ones fare better.
 RECALL = 0.99
+# Crowds are sought among at most so many vectors. One that is missed costs time, but no link.
+CROWD_SAMPLE = 2048
 
 _TILE = ["size", "pass", "left_block", "right_block"]
 
@@ -51,7 +64,11 @@ def embedding_duplicates(
     vectors = embeddings.where("vec_id IS NOT NULL").selectExpr(
         "bigint(vec_id) AS vec_id", "xxhash64(embedding, size(embedding)) AS variant", "embedding"
     )
-    passes = Passes.planned(vectors.count(), threshold, window, recall, seed)
+    count = vectors.count()
+    passes = Passes.planned(count, threshold, window, recall, seed)
+    share = min(0.9 * CROWD_SAMPLE / max(count, 1), 1)
+    sample = vectors.where(F.xxhash64(F.lit(seed), "vec_id") / 2.0**64 + 0.5 <= share)
+    passes = passes.with_centres(sample.limit(CROWD_SAMPLE).toArrow(), max(share * block, 4))
     signed = vectors.mapInArrow(passes.sign, from_arrow_schema(SIGNED))
     signed = materialize(signed.groupBy("vec_id").agg(F.expr("max(struct(*)) one")).select("one.*"))
     totals = {"node": ("min", "vec_id"), "copies": ("sum", "1")}
@@ -60,7 +77,8 @@ def embedding_duplicates(
     )
     nodes = members.where("vec_id = node")
 
-    verified = materialize(_compare_neighbours(nodes, vectors, passes, window, block))
+    compared = _compare_neighbours(nodes, vectors, passes, window, block)
+    verified = materialize(compared.union(_tight_links(nodes)) if passes.centres else compared)
     roots = connected_components(verified.where("node != centre").selectExpr("node a", "centre b"))
     roots = materialize(
         roots.join(verified.groupBy("node").agg(F.expr("sum(links) links")), "node")
@@ -81,20 +99,28 @@ def embedding_duplicates(
     )
 
 
+def _tight_links(nodes: DataFrame) -> DataFrame:
+    """The links within the tight groups, of which the sample allows a few hundred at most."""
+    members = nodes.where(F.col("tight") != NO_GROUP)
+    groups = members.groupBy("tight").agg(F.expr("min(node) centre"), F.expr("sum(copies) total"))
+    return members.join(F.broadcast(groups), "tight").selectExpr("node", "centre", "total - copies")
+
+
 def _compare_neighbours(
     nodes: DataFrame, vectors: DataFrame, passes: Passes, window: int, block: int
 ) -> DataFrame:
     sketch = f"slice(signatures, 1, {SKETCH_SIGNATURES}) AS sketch"
     sketched = nodes.selectExpr("* EXCEPT (signatures)", sketch)
-    places = materialize(sketched.join(_places(nodes, passes, window), "node"))
-    # A vector goes to the tiles of its own block with each block that its window touches.
+    places = materialize(sketched.join(_places(nodes, passes, window, block), "node"))
+    # A vector goes to the tiles of its own block with each block that its window touches, except
+    # for those that its tight group fills.
+    blocks = """if(span.skip_first <= span.skip_last,
+        concat(array_remove(sequence(span.first, span.skip_first), span.skip_first),
+               array_remove(sequence(span.skip_last, span.last), span.skip_last)),
+        sequence(span.first, span.last))"""
     tiles = (
-        places.selectExpr("*", "posexplode(ranks) AS (pass, rank)")
-        .selectExpr(
-            *("node", "size", "pass", "rank", "reaches[pass] AS reach", "sketch"),
-            f"rank DIV {block} AS own",
-            f"explode(sequence(froms[pass] DIV {block}, reaches[pass] DIV {block})) AS other",
-        )
+        places.selectExpr("node", "size", "tight", "sketch", "inline(places)")
+        .selectExpr("* EXCEPT (span)", f"rank DIV {block} AS own", f"explode({blocks}) AS other")
         .selectExpr(
             "* EXCEPT (own, other)",
             "least(own, other) AS left_block",
@@ -110,26 +136,40 @@ def _compare_neighbours(
         .agg(seats)
         .join(places, "node")
         .join(vectors, ["vec_id", "variant"])
-        .select("node", "copies", "ranks", "reaches", "embedding", F.inline("seats"))
+        .selectExpr(
+            *("node", "copies", "tight", "embedding", "inline(seats)"),
+            *("places.rank AS ranks", "places.reach AS reaches"),
+        )
         .groupBy(*_TILE)
         .applyInArrow(lambda tile: passes.verify(tile), from_arrow_schema(VERIFIED))
     )
 
 
-def _places(nodes: DataFrame, passes: Passes, window: int) -> DataFrame:
-    """Arrays by pass of each node's rank, and of the first and last that it is compared with."""
-    keyed = nodes.selectExpr(
-        "node", "size", f"posexplode(slice(signatures, 1, {passes.count})) AS (pass, signature)"
-    )
-    ranked = Ordered(keyed, ["signature", "node"], by=["size", "pass"]).ranked("rank")
-    ranked = ranked.withColumn("run", F.shiftright("signature", SIGNATURE_BITS - passes.run_bits))
-    ends = {"run_start": ("min", "rank"), "run_end": ("max", "rank")}
-    ranked = with_group_totals(ranked, ["size", "pass", "run"], "node", **ends)
-    place = (
-        f"struct(pass, rank, greatest(least(run_start, rank - {window}), 1) AS start, "
-        f"greatest(run_end, rank + {window}) AS reach)"
+def _places(nodes: DataFrame, passes: Passes, window: int, block: int) -> DataFrame:
+    """For each node and pass: its rank, the last that it is compared with, and its blocks."""
+    signatures = f"posexplode(slice(signatures, 1, {passes.count})) AS (pass, signature)"
+    keyed = nodes.selectExpr("node", "size", "tight", signatures).withColumn(
+        "run", F.shiftright("signature", SIGNATURE_BITS - passes.run_bits)
     )
-    listed = ranked.groupBy("node").agg(F.expr(f"sort_array(collect_list({place})) AS places"))
-    return listed.selectExpr(
-        "node", "places.rank AS ranks", "places.start AS froms", "places.reach AS reaches"
+    ordered = Ordered(keyed, ["run", "tight", "signature", "node"], by=["size", "pass"])
+    ranked = in_lanes(materialize(ordered.ranked("rank").drop("signature")), "node")
+
+    run = ["size", "pass", "run"]
+    of_run, of_group = Window.partitionBy(*run), Window.partitionBy(*run, "tight")
+    lanes = ranked.groupBy(*run, "tight", "_lane").agg(F.expr("min(rank) a"), F.expr("max(rank) z"))
+    ends = lanes.withColumns(
+        {
+            "run_start": F.min("a").over(of_run),
+            "run_end": F.max("z").over(of_run),
+            "group_start": F.when(F.col("tight") != NO_GROUP, F.min("a").over(of_group)),
+            "group_end": F.max("z").over(of_group),
+        }
     )
+    reach = f"greatest(run_end, rank + {window})"
+    place = f"""struct(pass, rank, {reach} AS reach, struct(
+        greatest(least(run_start, rank - {window}), 0) DIV {block} AS first,
+        {reach} DIV {block} AS last,
+        (group_start + {block - 1}) DIV {block} AS skip_first,
+        (group_end + 1) DIV {block} - 1 AS skip_last) AS span)"""
+    placed = ranked.join(ends, [*run, "tight", "_lane"]).groupBy("node")
+    return placed.agg(F.expr(f"sort_array(collect_list({place})) AS places"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ SIGNATURE_BITS = 64
 SKETCH_SIGNATURES = 4
 # The sketches of a pair at the threshold may differ by so many standard deviations too much.
 SKETCH_MARGIN = 5.0
+NO_GROUP = -1
 
 SIGNED = pa.schema(
     {
@@ -26,6 +28,7 @@ SIGNED = pa.schema(
         "variant": pa.int64(),
         "size": pa.int32(),
         "content": pa.binary(),
+        "tight": pa.int32(),
         "signatures": pa.list_(pa.int64()),
     }
 )
@@ -41,6 +44,8 @@ class Passes:
     # Vectors that agree in so many leading bits are compared, however many of them there are.
     run_bits: int
     seed: int
+    # Vectors within half the threshold's angle of one of these are a tight group: all are linked.
+    centres: tuple[np.ndarray, ...] = ()
 
     @classmethod
     def planned(
@@ -53,20 +58,32 @@ class Passes:
         return cls(threshold, count, run_bits, seed)
 
     def sign(self, batches: Batches) -> Iterator[pa.RecordBatch]:
-        """For each usable vector, its sides of random hyperplanes and a digest of its content."""
+        """For each usable vector: a digest, its tight group, and its sides of random planes."""
         bits = SIGNATURE_BITS * max(self.count, SKETCH_SIGNATURES)
-        for batch in batches:
-            sizes = pc.list_value_length(batch["embedding"])
-            for size in filter(None, pc.unique(sizes).to_pylist()):
-                rows = batch.filter(pc.equal(sizes, size))
-                vectors = _matrix(rows["embedding"]).astype(np.float64) + 0.0
-                is_usable = np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)
-                rows, vectors = rows.filter(is_usable), vectors[is_usable]
-                planes = np.random.default_rng(self.seed).standard_normal((bits, size))
-                signatures = np.packbits(_unit(vectors) @ planes.T > 0, axis=1).view(np.int64)
-                contents = [hashlib.blake2b(vector, digest_size=16).digest() for vector in vectors]
-                columns = [rows["vec_id"], rows["variant"], [size] * len(rows), contents]
-                yield pa.record_batch([*columns, list(signatures)], schema=SIGNED)
+        within_half = math.cos(math.acos(self.threshold) / 2) + 1e-9
+        for rows, vectors in chain.from_iterable(map(_usable_by_size, batches)):
+            units, size = _unit(vectors), vectors.shape[1]
+            planes = np.random.default_rng(self.seed).standard_normal((bits, size))
+            signatures = np.packbits(units @ planes.T > 0, axis=1).view(np.int64)
+            contents = [hashlib.blake2b(vector, digest_size=16).digest() for vector in vectors]
+            tight = np.full(len(rows), NO_GROUP, np.int32)
+            for number, centre in enumerate(self.centres):
+                if len(centre) == size:
+                    tight[(tight == NO_GROUP) & (units @ centre >= within_half)] = number
+            columns = [rows["vec_id"], rows["variant"], [size] * len(rows), contents, tight]
+            yield pa.record_batch([*columns, list(signatures)], schema=SIGNED)
+
+    def with_centres(self, sample: pa.Table, least: float) -> Passes:
+        """Add the centres of the crowds that have at least so many vectors in a sample."""
+        centres = []
+        batches = sample.sort_by("vec_id").combine_chunks().to_batches()
+        for _, vectors in chain.from_iterable(map(_usable_by_size, batches)):
+            units = _unit(vectors)
+            is_near = units @ units.T >= self.threshold
+            while (crowd := is_near[is_near.sum(axis=1).argmax()].copy()).sum() >= least:
+                centres.append(_unit(units[crowd].sum(axis=0, keepdims=True))[0])
+                is_near[:, crowd] = False
+        return replace(self, centres=tuple(centres))
 
     def screen(self, tile: pa.Table) -> pa.Table:
         """The rows of a tile that have a neighbour with a similar sketch."""
@@ -78,7 +95,7 @@ class Passes:
         bits, chance = SIGNATURE_BITS * SKETCH_SIGNATURES, math.acos(self.threshold) / math.pi
         most = bits * chance + SKETCH_MARGIN * math.sqrt(bits * chance * (1 - chance))
         in_window = (rank[left, None] < rank[right]) & (rank[right] <= reach[left, None])
-        plausible = in_window & (differing <= most)
+        plausible = in_window & (differing <= most) & _apart(tile, left, right)
         suspects = np.union1d(left[plausible.any(axis=1)], right[plausible.any(axis=0)])
         return tile.take(suspects)
 
@@ -93,7 +110,7 @@ class Passes:
         ranks, reaches = _matrix(tile["ranks"]), _matrix(tile["reaches"])
         now = tile["pass"][0].as_py()
         units = _unit(_matrix(tile["embedding"]).astype(np.float64))
-        is_near = units[left] @ units[right].T >= self.threshold
+        is_near = (units[left] @ units[right].T >= self.threshold) & _apart(tile, left, right)
         a, b = np.nonzero(is_near & (ranks[left, now, None] < ranks[right, now]))
         a, b = left[a], right[b]
         for turn, (rank, reach) in enumerate(zip(ranks.T[: now + 1], reaches.T)):
@@ -107,6 +124,23 @@ class Passes:
         return pa.table(columns, schema=VERIFIED)
 
 
+def _usable_by_size(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """For each length of vector, the rows that are finite and not zero, and their matrix."""
+    sizes = pc.list_value_length(batch["embedding"])
+    for size in filter(None, pc.unique(sizes).to_pylist()):
+        rows = batch.filter(pc.equal(sizes, size))
+        vectors = _matrix(rows["embedding"]).astype(np.float64) + 0.0
+        is_usable = np.isfinite(vectors).all(axis=1) & vectors.any(axis=1)
+        if is_usable.any():
+            yield rows.filter(is_usable), vectors[is_usable]
+
+
+def _apart(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The pairs that are not known to be linked already, as members of one tight group."""
+    tight = tile["tight"].to_numpy()
+    return (tight[left, None] != tight[right]) | (tight[right] == NO_GROUP)
+
+
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Lists of one length as rows. A null element becomes NaN."""
     return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)

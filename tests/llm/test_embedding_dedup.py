@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from loadloom.llm.embedding_dedup import embedding_duplicates
+from loadloom.llm.projections import Passes
 from tests.compare import tuples
 from tests.llm.corpora import least_reachable, table, with_clashing_columns
 
@@ -31,6 +32,23 @@ def test_a_group_far_larger_than_the_window_keeps_every_link(spark, like_a_clust
     assert found == [(n, links[n].sum(), roots[n], roots[n] == n) for n in range(len(vectors))]
 
 
+def test_a_tight_group_with_a_third_of_the_rows_is_not_compared_with_itself(spark, monkeypatch):
+    seated, screen = spark.sparkContext.accumulator(0), Passes.screen
+
+    def counting(passes, tile):
+        seated.add(len(tile) / passes.count)
+        return screen(passes, tile)
+
+    monkeypatch.setattr(Passes, "screen", counting)
+    random = np.random.default_rng(16)
+    lone = random.normal(size=(6000, 48))
+    vectors = np.vstack([lone[0] + random.normal(0, 0.08, (3000, 48)), lone[1:]])
+    rows = table(spark, enumerate(vectors.tolist()), VECTORS)
+    found = embedding_duplicates(rows, window=16, block=64)
+    assert tuples(found.where("n_links > 0")) == [(n, 2999, 0, n == 0) for n in range(3000)]
+    assert 0 < seated.value < 3 * len(vectors)
+
+
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
     random = np.random.default_rng(10)
     bases = np.linalg.qr(random.normal(size=(2000, 64, 2)))[0]
