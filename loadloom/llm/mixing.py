@@ -3,7 +3,8 @@
 Documents are added up by membership pattern, the set of sources that they belong to. A min-cost
 flow routes the words of each pattern to the quotas of its sources, repeating as little and as
 evenly as it can. Each pattern then gives whole passes over its documents, and the rest of its words
-from the start of a seeded order. A word that is taken counts for one source only.
+from the start of a seeded order, closed by the one further document that fits the gap best. A word
+that is taken counts for one source only.
 """
 
 from __future__ import annotations
@@ -30,8 +31,8 @@ MAX_PATTERNS = 500_000
 _PLAN = {
     "sources": "array<string>",
     "pattern": "int",
-    "pattern_size": "bigint",
-    "flow": "bigint",
+    "passes": "int",
+    "rest": "bigint",
     "source_sizes": "array<bigint>",
     "targets": "array<double>",
     "flows": "array<bigint>",
@@ -58,12 +59,16 @@ def mix_sources(
     """
     sized = materialize(_sized(docs))
     plan = _plan(_pattern_sizes(sized), weights, scale, max_epochs)
-    planned = sized.join(F.broadcast(literal_table(docs.sparkSession, plan, _PLAN)), "sources")
-    drawn = planned.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
-    passes = "flow DIV pattern_size"
-    once_more = "int(size > 0 AND 2 * before + size <= 2 * (flow % pattern_size))"
-    copies = f"if(pattern_size = 0, 0, {passes} + {once_more})"
-    return with_sum_before(drawn, "pattern", "draw", "doc_id", "size").selectExpr(
+    plan = F.broadcast(literal_table(docs.sparkSession, plan, _PLAN))
+    drawn = sized.join(plan, "sources").withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
+    ordered = with_sum_before(drawn, "pattern", "draw", "doc_id", "size")
+    ordered = materialize(
+        ordered.selectExpr("doc_id", "size", "pattern", "draw", "rest - before AS wanted")
+    )
+    once_more = "size BETWEEN 1 AND wanted OR doc_id <=> closer"
+    copies = f"(passes + int({once_more}))"
+    decided = ordered.join(plan, "pattern").join(F.broadcast(_closers(ordered)), "pattern", "left")
+    return decided.selectExpr(
         "doc_id",
         "size",
         f"int({copies}) AS copies",
@@ -105,6 +110,15 @@ def _sized(docs: DataFrame) -> DataFrame:
     )
 
 
+def _closers(ordered: DataFrame) -> DataFrame:
+    """Per pattern: the document not yet drawn whose size is nearest to what is still wanted."""
+    left_out = ordered.where("size > greatest(wanted, 0)")
+    gaps = left_out.where("wanted > 0").selectExpr("pattern", "wanted AS gap")
+    helpful = left_out.join(F.broadcast(gaps), "pattern").where("size < 2 * gap")
+    closer = F.expr("min_by(doc_id, struct(abs(size - gap), draw)) AS closer")
+    return helpful.groupBy("pattern").agg(closer)
+
+
 def _pattern_sizes(sized: DataFrame) -> dict[Pattern, int]:
     found = sized.groupBy("sources").sum("size").take(MAX_PATTERNS + 1)
     if len(found) > MAX_PATTERNS:
@@ -125,7 +139,8 @@ def _plan(sizes: dict[Pattern, int], weights: Weights, scale: float, max_epochs:
     rows = []
     for number, (pattern, size) in enumerate(sizes.items()):
         by_source = ([of[s] for s in pattern] for of in (source_sizes, targets, given[pattern]))
-        rows.append((list(pattern), number, size, given[pattern].total(), *by_source))
+        passes, rest = divmod(given[pattern].total(), size or 1)
+        rows.append((list(pattern), number, passes, rest, *by_source))
     return rows
 
 

@@ -76,6 +76,12 @@ def test_sources_come_near_their_targets_however_rows_are_laid_out(spark, data_d
     assert tuples(again, "doc_id", "taken") == [(row.doc_id, row.taken) for row in rows]
 
 
+def test_a_gap_before_a_long_document_is_closed_by_a_short_one(spark):
+    rows = [(n, "w " * 1000, "x") for n in range(9)] + [(9, "w " * 100, "x")]
+    mix = mix_sources(table(spark, rows, SOURCED), {"x": 1}, scale=110 / 9100)
+    assert tuples(mix.where("copies > 0"), "doc_id", "taken") == [(9, 100)]
+
+
 def test_nulls_repeated_rows_and_extra_columns(spark):
     rows = [(1, "a b\x0bc", "x"), (1, "a b\x0bc", "x"), (2, "w " * 100_000, None)]
     docs = with_clashing_columns(
