@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import batched
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,15 @@ def rows_of(batches: Batches) -> Iterator[tuple]:
 
 
 def batches_of(rows: Iterable[Sequence], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """The inverse of ``rows_of``."""
-    for some in batched(rows, _ROWS_AT_ONCE):
+    """The inverse of ``rows_of``. Rows whose last value is long make short batches."""
+    rows = iter(rows)
+    for first in rows:
+        some, size = [], 0
+        for row in chain([first], rows):
+            some.append(row)
+            size += sys.getsizeof(row[-1])
+            if len(some) == _ROWS_AT_ONCE or size >= PORTION_BYTES:
+                break
         yield pa.record_batch([list(column) for column in zip(*some)], schema=schema)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from loadloom.llm.batches import Batches, batches_of, rows_of
 from loadloom.llm.task_files import MemberReader, MemberWriter
+from loadloom.operators.lanes import shuffle_partitions
 
 ENTRIES_PER_BLOCK = 1024
 # Every searching task holds the bounds of all shards. There is one shard per shuffle partition.
@@ -71,7 +72,7 @@ def search_index(ranges: DataFrame, folder: str) -> DataFrame:
     return (
         wanted.sortWithinPartitions("low")
         .mapInArrow(partial(_find_blocks, shards=shards, folder=blocks), from_arrow_schema(_HITS))
-        .repartition("file", "offset")
+        .repartition(shuffle_partitions(ranges), "file", "offset")
         .sortWithinPartitions("file", "offset", "low")
         .mapInArrow(partial(_read_blocks, folder=blocks), from_arrow_schema(_ENTRIES))
     )

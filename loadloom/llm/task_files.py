@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 import zlib
 from contextlib import AbstractContextManager
@@ -20,7 +21,7 @@ class MemberWriter(AbstractContextManager):
     """
 
     def __init__(self, folder: str, suffix: str, level: int = 3):
-        self._files, self._folder = fs.FileSystem.from_uri(folder)
+        self._files, self._folder = _open(folder)
         self._level = level
         self.name = f"{uuid.uuid4().hex}{suffix}"
         self.size = 0
@@ -44,7 +45,7 @@ class MemberReader(AbstractContextManager):
     """Reads single gzip members from the files of a folder. The latest file stays open."""
 
     def __init__(self, folder: str):
-        self._files, self._folder = fs.FileSystem.from_uri(folder)
+        self._files, self._folder = _open(folder)
         self._name, self._file = None, None
 
     def read(self, name: str, offset: int, length: int) -> bytes:
@@ -58,3 +59,8 @@ class MemberReader(AbstractContextManager):
     def __exit__(self, *_):
         if self._file is not None:
             self._file.close()
+
+
+def _open(folder: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a folder as Hadoop names it."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "/", folder)))

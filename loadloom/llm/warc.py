@@ -28,7 +28,7 @@ from loadloom.llm.batches import Batches, batches_of, rows_of
 from loadloom.llm.capture_index import ENTRIES_PER_BLOCK, search_index, url_key, write_index
 from loadloom.llm.skew import with_group_totals
 from loadloom.llm.task_files import MemberReader, MemberWriter
-from loadloom.operators.lanes import lookup
+from loadloom.operators.lanes import lookup, shuffle_partitions
 from loadloom.sources.storage import materialize
 
 FILE_BYTES = 1 << 30
@@ -138,11 +138,12 @@ def _revisits(records: DataFrame, min_bytes: int) -> DataFrame:
 def _fetch(ranges: DataFrame, folder: str) -> DataFrame:
     entry = F.from_json("entry", from_arrow_schema(_ENTRY)).alias("entry")
     stretch = F.expr(f"record.offset DIV {STRETCH_BYTES}")
+    # Entries are tiny next to their records, so their partitions must not be merged by size.
     return (
         search_index(ranges, f"{folder}/index")
         .select(entry)
         .select("entry.*")
-        .repartition("record.file", stretch)
+        .repartition(shuffle_partitions(ranges), "record.file", stretch)
         .sortWithinPartitions("record")
         .mapInArrow(partial(_read_records, folder=f"{folder}/records"), from_arrow_schema(_FETCHED))
     )
