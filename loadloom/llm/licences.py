@@ -16,7 +16,6 @@ from loadloom.llm.expressions import let
 from loadloom.llm.licence_templates import RESERVED, TEMPLATES
 from loadloom.operators.lanes import lookup
 from loadloom.sources.storage import materialize
-from loadloom.sources.tables import literal_table
 
 MIN_SIMILARITY = 0.6
 # What a licence file declares if it resembles no template.
@@ -61,9 +60,9 @@ def scan_licences(
     """
     is_licence_file = F.coalesce(F.col("path").rlike(_LICENCE_FILE), F.lit(False))
     unmatched = F.when(is_licence_file, _finding(2, F.lit(None), F.lit(UNRECOGNISED)))
-    matches = _matches(_passages(files, is_licence_file), templates)
+    matches = _matches(_passages(files, is_licence_file), templates, min_similarity)
     rank = (F.col("licence") == RESERVED).cast("int")
-    matched = matches.where(F.col("similarity") >= min_similarity).select(
+    matched = matches.select(
         *_FILE, _finding(rank, F.col("similarity"), F.col("licence")).alias("own")
     )
     folders = F.filter(F.split(F.regexp_replace("path", "[^/]*+$", ""), "/"), lambda n: n != "")
@@ -131,10 +130,14 @@ def _passages(files: DataFrame, is_licence_file: Column) -> DataFrame:
     return files.where(is_licence_file | has_cue(F.col("text"))).select(*_FILE, distinct)
 
 
-def _matches(passages: DataFrame, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """The cosine of each passage to each template with which it shares a term.
+def _matches(
+    passages: DataFrame, templates: Mapping[str, Sequence[str]], least: float
+) -> DataFrame:
+    """The pairs of a passage and a template whose cosine is at least so high.
 
     Terms that no template has are only counted: each adds 1, the least weight, to the squared norm.
+    No cosine can exceed the share of the norm that the other terms have, which rules out most
+    prose.
     """
     postings = _postings(passages.sparkSession, templates)
     # Rows that share id and path may differ, so a passage is known by its content.
@@ -145,22 +148,24 @@ def _matches(passages: DataFrame, templates: Mapping[str, Sequence[str]]) -> Dat
     known = listed.select(*passage, F.posexplode("terms").alias("place", "term")).join(
         F.broadcast(postings.select("term", "idf").distinct()), "term"
     )
-    weight = F.expr("(1 + ln(count(DISTINCT place))) * idf AS weight")
+    weight = F.expr("(1 + ln(size(collect_set(place)))) * idf AS weight")
     vectors = (
-        known.repartition(*passage)
-        .groupBy(*passage, "term", "idf")
+        known.groupBy(*passage, "term", "idf")
         .agg(weight)
         .groupBy(*passage)
         .agg(
             F.expr("sqrt(sum(weight * weight) + distinct_terms - count(*)) AS norm"),
+            F.expr("sqrt(sum(weight * weight)) AS known_norm"),
             F.expr("collect_list(struct(term, weight)) AS vector"),
         )
+        .where(F.expr("round(known_norm / norm, 9)") >= least)
     )
     return (
         vectors.select(*passage, "norm", F.inline("vector"))
         .join(F.broadcast(postings), "term")
         .groupBy(*passage, "licence", "template")
         .agg(F.expr("round(sum(weight / norm * unit_weight), 9) AS similarity"))
+        .where(F.col("similarity") >= least)
     )
 
 
@@ -172,8 +177,11 @@ def _postings(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> Da
     wordings = [(licence, text) for licence, texts in templates.items() for text in texts]
     if sum(len(text) for _, text in wordings) > MAX_TEMPLATE_CHARS:
         raise ValueError(f"The templates have more than {MAX_TEMPLATE_CHARS} characters.")
-    rows = [(number, *wording) for number, wording in enumerate(wordings)]
-    table = literal_table(spark, rows, {"template": "int", "licence": "string", "text": "string"})
+    names, texts = zip(*wordings)
+    table = spark.sql(
+        "SELECT :names[template] AS licence, * FROM posexplode(:texts) AS t(template, text)",
+        args={"names": list(names), "texts": list(texts)},
+    )
     listed = table.select("template", "licence", F.explode(terms(F.col("text"))).alias("term"))
     licences_with_term = F.size(F.collect_set("licence").over(Window.partitionBy("term")))
     weight = (1 + F.log("count")) * F.col("idf")
@@ -196,7 +204,6 @@ def _nearest_above(files: DataFrame, licence_files: DataFrame) -> DataFrame:
         .selectExpr("folder", f"explode({depths}) AS depth")
         .withColumn("ancestor", F.expr("substring_index(folder, '/', depth)"))
     )
-    candidates = lookup(
-        ancestors, declared, "ancestor", spread_by="folder"
-    ).where("own IS NOT NULL")
+    found = lookup(ancestors, declared, "ancestor", spread_by="folder")
+    candidates = found.where("own IS NOT NULL")
     return candidates.groupBy("folder").agg(F.max_by("own", "depth").alias("above"))
