@@ -67,9 +67,8 @@ class LiveTable(ABC):
         if (waiting := self._left_waiting(number - 1)) is not None:
             batch = batch.unionByName(waiting, allowMissingColumns=True)
         listed = self.raw.read("load_files").selectExpr("file_id", "header_text", "true AS listed")
-        files = batch.select("file_id").dropna().distinct().join(
-            listed, "file_id", "left"
-        ).persist()
+        file_ids = batch.select("file_id").dropna().distinct()
+        files = file_ids.join(listed, "file_id", "left").persist()
         try:
             unlisted, path = files.where("listed IS NULL"), f"{self._waiting}/{number}"
             if not unlisted.isEmpty() or storage.exists(self.raw.spark, path):
