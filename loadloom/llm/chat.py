@@ -15,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.llm.expressions import let
+from loadloom.operators.ordering import Ordered
+from loadloom.sources.storage import materialize
 
-# A conversation is formatted in parts of so many turn numbers, which bounds the size of a row.
+# A conversation is formatted in parts of about so many turns, and never of over twice as many.
 TURNS_PER_PART = 1024
 ESCAPE_LEVELS = 4
 
@@ -120,12 +122,7 @@ def format_chats(
     without a number come last. A repeated row is a repeated turn. Rows without a ``conv_id`` form
     one conversation. Other columns are ignored, and no rows give no rows.
     """
-    number = f"coalesce(bigint(turn), {(1 << 63) - 1})"
-    rows = turns.selectExpr(
-        "conv_id",
-        f"{number} DIV {turns_per_part} AS part",
-        f"struct({number} AS number, nvl(role, '') AS role, nvl(text, '') AS text) AS turn",
-    )
+    rows = _in_parts(turns, turns_per_part).select("chat.conv_id", "part", "turn")
     in_order = F.transform(F.sort_array(F.collect_list("turn")), lambda t: t.dropFields("number"))
     parts = rows.groupBy("conv_id", "part").agg(in_order.alias("turns"))
 
@@ -151,6 +148,29 @@ def loss_text(formatted: Column, spans: Column, template: Template = CHATML) ->
     return F.array_join(F.transform(spans, covered), "")
 
 
+def _in_parts(turns: DataFrame, size: int) -> DataFrame:
+    """Each ``turn`` with its ``chat``, a key that is never null, and its ``part``.
+
+    Turn numbers give the parts without a sort. Where so many are repeated or missing that a part
+    would be crowded, the conversation's turns are counted off instead, in many tasks.
+    """
+    number = f"coalesce(bigint(turn), {(1 << 63) - 1})"
+    rows = turns.selectExpr(
+        "struct(conv_id) AS chat",
+        f"{number} DIV {size} AS part",
+        f"struct({number} AS number, nvl(role, '') AS role, nvl(text, '') AS text) AS turn",
+    )
+    sizes = rows.groupBy("chat", "part").count()
+    crowded = materialize(sizes.where(F.col("count") > 2 * size).select("chat").distinct())
+    if crowded.isEmpty():
+        return rows
+    # Only identical turns tie, so it makes no difference how the tie is broken.
+    untied = rows.join(crowded, "chat", "semi").withColumn("tie", F.monotonically_increasing_id())
+    counted = Ordered(untied, ["turn", "tie"], by=["chat"]).ranked("place")
+    recut = counted.selectExpr("chat", f"(place - 1) DIV {size} AS part", "turn")
+    return rows.join(crowded, "chat", "anti").unionByName(recut)
+
+
 def _spans(formatted: Column, template: Template, trained_role: str) -> Column:
     def advance(state: Column, turn: Column) -> Column:
         start = state["at"] + len(template.start + template.after_role) + F.length(turn["role"])

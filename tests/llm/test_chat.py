@@ -82,6 +82,17 @@ def test_digests_of_odd_and_very_long_conversations(spark):
     assert not re.search("Python|Pandas", digests._jdf.queryExecution().executedPlan().toString())
 
 
+def test_parts_stay_small_when_turn_numbers_repeat_or_are_missing(spark, like_a_cluster):
+    unowned = sorted((n % 3, "user", f"text {n}") for n in range(95))
+    rows = [(None, *row) for row in reversed(unowned)] + [(1, None, "assistant", "again")] * 45
+    rows += [(2, turn // 2, "user", "twice") for turn in range(20)]
+    parts = format_chats(table(spark, rows, TURNS), turns_per_part=10)
+    found = tuples(parts.select("conv_id", "part", CHATML.parse(F.col("formatted")).alias("turns")))
+    assert [len(turns) for *_, turns in found] == [*[10] * 9, 5, *[10] * 4, 5, 20]
+    said = [turn.text for conv_id, _, turns in found for turn in turns if conv_id is None]
+    assert said == [text for *_, text in unowned]
+
+
 def test_no_turns(spark):
     assert chat_digests(table(spark, [], TURNS)).collect() == []
 
