@@ -1,4 +1,4 @@
-"""The arithmetic of a mix: quotas from weights, and the cheapest way to fill them.
+"""The cheapest way to fill the quotas of sources that share documents.
 
 It works on one row per source and per membership pattern, never on documents.
 """
@@ -16,20 +16,6 @@ Pattern = tuple[Source, ...]
 STEPS_PER_EPOCH = 16
 
 
-def quotas(
-    weights: Mapping[Source, float], ceilings: Mapping[Source, float], total: float
-) -> dict[Source, float]:
-    """Share a total by weight. What exceeds a source's ceiling goes to the others, by weight."""
-    shares = dict.fromkeys(ceilings, 0.0)
-    weighted = [source for source in ceilings if weights.get(source, 0) > 0]
-    weight_left = sum(weights[source] for source in weighted)
-    for source in sorted(weighted, key=lambda source: ceilings[source] / weights[source]):
-        shares[source] = float(min(ceilings[source], total * weights[source] / weight_left))
-        total -= shares[source]
-        weight_left -= weights[source]
-    return shares
-
-
 def min_cost_flow(
     sizes: Mapping[Pattern, int], demands: Mapping[Source, int], max_epochs: int
 ) -> dict[Pattern, Counter]:

@@ -5,38 +5,51 @@ flow routes the words of each pattern to the quotas of its sources, repeating as
 evenly as it can. Each pattern then gives whole passes over its documents, and the rest of its words
 from the start of a seeded order, closed by the one further document that fits the gap best. A word
 that is taken counts for one source only.
+
+Sources that share no documents, not even by way of others, cannot affect each other's flow. So each
+connected network of sources is solved by itself, in a task, and there may be any number of them.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
-from itertools import cycle
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import chain, groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType
 
-from loadloom.llm.flow import Pattern, Source, min_cost_flow, quotas
+from loadloom.llm.batches import Batches, batches_of, rows_of
+from loadloom.llm.components import connected_components
+from loadloom.llm.flow import min_cost_flow
+from loadloom.llm.quotas import Weights, with_targets
 from loadloom.llm.skew import with_sum_before
+from loadloom.operators.lanes import lookup
 from loadloom.sources.storage import materialize
-from loadloom.sources.tables import literal_table, spread
+from loadloom.sources.tables import spread
 
-# The weight of each source, or a function that finds them from the sorted sources.
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
+# The plan has a row per pattern. Up to so many are broadcast, and more are joined in lanes.
+BROADCAST_PATTERNS = 100_000
+# A task holds the patterns of one network of overlapping sources at a time.
+MAX_NETWORK_PATTERNS = 500_000
 
-# The plan has a row per pattern. It is solved in one place and broadcast, hence this bound.
-MAX_PATTERNS = 500_000
+_PLAN = pa.schema(
+    {
+        "sources": pa.list_(pa.string()),
+        "passes": pa.int32(),
+        "rest": pa.int64(),
+        "source_sizes": pa.list_(pa.int64()),
+        "targets": pa.list_(pa.float64()),
+        "flows": pa.list_(pa.int64()),
+    }
+)
 
-_PLAN = {
-    "sources": "array<string>",
-    "pattern": "int",
-    "passes": "int",
-    "rest": "bigint",
-    "source_sizes": "array<bigint>",
-    "targets": "array<double>",
-    "flows": "array<bigint>",
-}
+# A left join of documents to a table with a row per pattern, on the named column.
+_Attach = Callable[[DataFrame, DataFrame, str], DataFrame]
 
 
 def mix_sources(
@@ -52,22 +65,23 @@ def mix_sources(
     the document's ``sources``, their ``source_sizes`` and ``targets``, and the ``flows`` that its
     pattern gives to each. The result depends on the rows and the seed alone.
 
-    Null is a source like any other. A null or blank text has size 0 and is taken on whole passes
-    only. Rows that share an id are one document, of all their sources and their largest size. Rows
-    without an id are left out, other columns are ignored, and no rows give no rows. More than
-    ``MAX_PATTERNS`` patterns are an error.
+    Null is a source like any other, and that of an empty array too. A null or blank text has size 0
+    and is taken on whole passes only. Rows that share an id are one document, of all their sources
+    and their largest size. Rows without an id are left out, other columns are ignored, and no rows
+    give no rows. More than ``MAX_NETWORK_PATTERNS`` patterns in one network are an error.
     """
     sized = materialize(_sized(docs))
-    plan = _plan(_pattern_sizes(sized), weights, scale, max_epochs)
-    plan = F.broadcast(literal_table(docs.sparkSession, plan, _PLAN))
-    drawn = sized.join(plan, "sources").withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
+    plan = _plan(sized, weights, scale, max_epochs)
+    is_small = plan.count() <= BROADCAST_PATTERNS
+    attach = _broadcast_join if is_small else partial(lookup, spread_by="doc_id")
+    drawn = attach(sized, plan, "sources").withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
     ordered = with_sum_before(drawn, "pattern", "draw", "doc_id", "size")
     ordered = materialize(
         ordered.selectExpr("doc_id", "size", "pattern", "draw", "rest - before AS wanted")
     )
     once_more = "size BETWEEN 1 AND wanted OR doc_id <=> closer"
     copies = f"(passes + int({once_more}))"
-    decided = ordered.join(plan, "pattern").join(F.broadcast(_closers(ordered)), "pattern", "left")
+    decided = attach(attach(ordered, _closers(ordered, attach), "pattern"), plan, "pattern")
     return decided.selectExpr(
         "doc_id",
         "size",
@@ -85,11 +99,6 @@ def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     return repeated.select("row.*")
 
 
-def in_turn(*weights: float) -> Weights:
-    """Give these weights to the sources in order, starting over when they run out."""
-    return lambda sources: dict(zip(sources, cycle(weights)))
-
-
 def word_count(text: Column) -> Column:
     """The number of runs between ASCII white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
@@ -98,7 +107,8 @@ def word_count(text: Column) -> Column:
 def _sized(docs: DataFrame) -> DataFrame:
     sources = F.array(F.col("source").cast("string"))
     if isinstance(docs.schema["source"].dataType, ArrayType):
-        sources = F.coalesce(F.col("source").cast("array<string>"), sources)
+        listed = F.col("source").cast("array<string>")
+        sources = F.when(F.size(listed) > 0, listed).otherwise(F.array(F.lit(None)))
     rows = docs.where("doc_id IS NOT NULL").select("doc_id", "text", sources.alias("sources"))
     return (
         spread(rows)
@@ -110,39 +120,61 @@ def _sized(docs: DataFrame) -> DataFrame:
     )
 
 
-def _closers(ordered: DataFrame) -> DataFrame:
+def _broadcast_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    return rows.join(F.broadcast(table), key, "left")
+
+
+def _closers(ordered: DataFrame, attach: _Attach) -> DataFrame:
     """Per pattern: the document not yet drawn whose size is nearest to what is still wanted."""
     left_out = ordered.where("size > greatest(wanted, 0)")
     gaps = left_out.where("wanted > 0").selectExpr("pattern", "wanted AS gap")
-    helpful = left_out.join(F.broadcast(gaps), "pattern").where("size < 2 * gap")
+    helpful = attach(left_out, gaps, "pattern").where("size < 2 * gap")
     closer = F.expr("min_by(doc_id, struct(abs(size - gap), draw)) AS closer")
     return helpful.groupBy("pattern").agg(closer)
 
 
-def _pattern_sizes(sized: DataFrame) -> dict[Pattern, int]:
-    found = sized.groupBy("sources").sum("size").take(MAX_PATTERNS + 1)
-    if len(found) > MAX_PATTERNS:
-        raise ValueError(f"Over {MAX_PATTERNS} combinations of sources: mix by a coarser column.")
-    found.sort(key=lambda row: [_null_last(source) for source in row.sources])
-    return {tuple(sources): size for sources, size in found}
+def _plan(sized: DataFrame, weights: Weights, scale: float, max_epochs: int) -> DataFrame:
+    """For each pattern: a number, its whole ``passes``, the ``rest`` in words, and who gets them."""
+    patterns = materialize(sized.groupBy("sources").agg(F.expr("sum(size) AS words")))
+    words, widest = patterns.selectExpr("nvl(sum(words), 0)", "nvl(max(size(sources)), 0)").first()
+    arcs = patterns.selectExpr("*", "explode(sources) AS source")
+    sources = arcs.groupBy("source").agg(F.expr("sum(words) AS source_size"))
+    capped = sources.withColumn("ceiling", max_epochs * F.col("source_size"))
+    # In an array, the null source joins like any other.
+    key = "array(source) AS key"
+    quotas = with_targets(capped, weights, scale * words).selectExpr(key, "source_size", "target")
+    arcs = lookup(arcs.selectExpr("*", key), quotas, "key", spread_by="sources")
+
+    # Should two names have one hash, their networks are only solved together.
+    arcs = arcs.withColumn("network", F.expr("xxhash64(sources[0])"))
+    if widest > 1:
+        roots = connected_components(arcs.selectExpr("network AS a", "xxhash64(source) AS b"))
+        rooted = lookup(arcs, roots.toDF("network", "root"), "network", spread_by="sources")
+        arcs = rooted.withColumn("network", F.col("root"))
+    routed = (
+        arcs.select("network", "sources", "words", "source", "source_size", "target")
+        .repartition("network")
+        .sortWithinPartitions("network", "sources")
+        .mapInArrow(partial(_route_networks, max_epochs=max_epochs), from_arrow_schema(_PLAN))
+    )
+    return materialize(routed.withColumn("pattern", F.monotonically_increasing_id()))
+
 
+def _route_networks(batches: Batches, max_epochs: int) -> Iterator[pa.RecordBatch]:
+    networks = (_route(arcs, max_epochs) for _, arcs in groupby(rows_of(batches), itemgetter(0)))
+    return batches_of(chain.from_iterable(networks), _PLAN)
 
-def _plan(sizes: dict[Pattern, int], weights: Weights, scale: float, max_epochs: int) -> list:
-    source_sizes = Counter()
-    for pattern, size in sizes.items():
-        source_sizes.update(dict.fromkeys(pattern, size))
-    if callable(weights):
-        weights = weights(sorted(source_sizes, key=_null_last))
-    ceilings = {source: max_epochs * size for source, size in source_sizes.items()}
-    targets = quotas(weights, ceilings, scale * sum(sizes.values()))
+
+def _route(arcs: Iterable[tuple], max_epochs: int) -> Iterator[tuple]:
+    """The plan of one network, from a row for each of its patterns and their sources."""
+    sizes, source_sizes, targets = {}, {}, {}
+    for _, pattern, words, source, source_size, target in arcs:
+        sizes[tuple(pattern)], source_sizes[source], targets[source] = words, source_size, target
+        if len(sizes) > MAX_NETWORK_PATTERNS:
+            raise ValueError(
+                f"Sources overlap in over {MAX_NETWORK_PATTERNS} ways: mix by a coarser column."
+            )
     given = min_cost_flow(sizes, {s: round(target) for s, target in targets.items()}, max_epochs)
-    rows = []
-    for number, (pattern, size) in enumerate(sizes.items()):
+    for pattern, size in sizes.items():
         by_source = ([of[s] for s in pattern] for of in (source_sizes, targets, given[pattern]))
-        passes, rest = divmod(given[pattern].total(), size or 1)
-        rows.append((list(pattern), number, passes, rest, *by_source))
-    return rows
-
-
-def _null_last(source: str | None) -> tuple[bool, str]:
-    return source is None, source or ""
+        yield list(pattern), *divmod(given[pattern].total(), size or 1), *by_source

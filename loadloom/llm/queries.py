@@ -8,7 +8,7 @@ import posixpath
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadloom.llm import chat, exact_dedup, mixing, pii, simhash, toxicity, warc
+from loadloom.llm import chat, exact_dedup, mixing, pii, quotas, simhash, toxicity, warc
 from loadloom.llm.embedding_dedup import embedding_duplicates
 from loadloom.llm.packing import Packing, pack_documents
 from loadloom.sources.storage import materialize, scratch_folder
@@ -109,7 +109,7 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_mix(docs: DataFrame) -> DataFrame:
     """A mix of 150% of all words, in two passes at most. Sources weigh 5, 2 and 1 in turn."""
-    return mixing.mix_sources(docs, mixing.in_turn(5, 2, 1), scale=1.5, max_epochs=2)
+    return mixing.mix_sources(docs, quotas.in_turn(5, 2, 1), scale=1.5, max_epochs=2)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,18 +8,23 @@ from itertools import product
 
 import pytest
 
-from loadloom.llm import flow, queries
-from loadloom.llm.mixing import in_turn, mix_sources, mixed_documents
+from loadloom.llm import flow, mixing, queries
+from loadloom.llm.mixing import mix_sources, mixed_documents
+from loadloom.llm.quotas import in_turn, with_targets
 from tests.compare import tuples
 from tests.llm.corpora import table, with_clashing_columns
 
 SOURCED = "doc_id long, text string, source string"
 
 
-def test_what_exceeds_a_ceiling_is_shared_again():
-    weights, ceilings = {"a": 5, "b": 2, "c": 1}, {"a": 20, "b": 60, "c": 900, "unweighted": 50}
-    assert flow.quotas(weights, ceilings, 140) == {"a": 20, "b": 60, "c": 60, "unweighted": 0}
-    assert flow.quotas(weights, ceilings, 80) == {"a": 20, "b": 40, "c": 20, "unweighted": 0}
+@pytest.mark.parametrize(
+    ("total", "expected"), [(140, [20, 60, 60, 0]), (80, [20, 40, 20, 0]), (5000, [20, 60, 900, 0])]
+)
+def test_what_exceeds_a_ceiling_is_shared_again(spark, total, expected):
+    weights, ceilings = {"a": 5, "b": 2, None: 1}, {"a": 20, "b": 60, None: 900, "unweighted": 50}
+    sources = table(spark, ceilings.items(), "source string, ceiling long")
+    targets = dict(tuples(with_targets(sources, weights, total), "source", "target"))
+    assert [targets[source] for source in ceilings] == expected
 
 
 @pytest.mark.parametrize("seed", range(12))
@@ -54,6 +59,30 @@ def test_shared_documents_go_where_they_save_repetition(spark):
     assert tuples(mix) == [(["a"], [500], 1), (["a", "b"], [500, 0], 1), (["b"], [500], 1)]
 
 
+def test_networks_solved_apart_give_the_flow_of_the_whole(spark, like_a_cluster, monkeypatch):
+    rng = random.Random(3)
+    rows = [(0, "no source", [])]
+    for doc_id in range(1, 900):
+        family, members = rng.randrange(40), rng.sample("abc", rng.randint(1, 2))
+        rows.append((doc_id, "w " * rng.randint(1, 30), sorted(f"{family}{m}" for m in members)))
+    docs = table(spark, rows, "doc_id long, text string, source array<string>")
+    monkeypatch.setattr(mixing, "MAX_NETWORK_PATTERNS", 6)
+    monkeypatch.setattr(mixing, "BROADCAST_PATTERNS", 0)
+    mix = mix_sources(docs, in_turn(5, 2, 1, 1), scale=1.2).collect()
+    assert sorted(row.doc_id for row in mix) == list(range(900))
+    assert min(mix).sources == [None]
+
+    sizes, taken, demands, flows = Counter(), Counter(), {}, {}
+    for row in sorted(mix, key=lambda row: list(map(str, row.sources))):
+        pattern = tuple(row.sources)
+        sizes[pattern] += row.size
+        taken[pattern] += row.taken
+        flows[pattern] = Counter(dict(zip(pattern, row.flows)))
+        demands |= dict(zip(pattern, map(round, row.targets)))
+    assert flows == flow.min_cost_flow(sizes, demands, max_epochs=2)
+    assert all(abs(taken[pattern] - flows[pattern].total()) <= 15 for pattern in sizes)
+
+
 def test_sources_come_near_their_targets_however_rows_are_laid_out(spark, data_dir, configure):
     rows = sorted(queries.source_mix(spark, data_dir).collect())
     by_source = defaultdict(list)
