@@ -34,7 +34,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, and list the pieces of the sequences."""
+    """Pack every row and list the pieces. A document's second copy has ``epoch`` 1."""
     return queries.pack_into_pieces(docs)
 
 

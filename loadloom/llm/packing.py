@@ -3,7 +3,8 @@
 Documents are dealt into pools by a seeded hash. In a pool, each goes to the shortest tier that
 holds it; longer ones give whole windows first. Tiers are packed from the longest down, and the gap
 behind a tier's own piece is filled from the shorter tiers. The sequences of each tier are then
-dealt into steps of equal tokens and nearly equal attention cost.
+dealt into steps of equal tokens and nearly equal attention cost. The repeats of a document, as a mix
+makes them, are packed in successive epochs, so that they do not meet in a sequence or a step.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ TASK_BYTES = 80 << 20
 HOT_ROWS, HOT_SHARE = 1000, 0.001
 
 _SEQUENCES = (
-    "sequence_id long, step_id long, context_size int, token_ids binary, "
+    "sequence_id long, step_id long, epoch int, context_size int, token_ids binary, "
     "pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>"
 )
 
@@ -45,8 +46,10 @@ class Packing:
     end_id: int
     tiers: tuple[int, ...] = (256, 512, 1024, 2048)
     tokens_per_step: int = 1 << 16
-    # The text of one pool, on average. Each pool leaves one sequence at most that is not full.
+    # The text of one pool, on average. Per epoch, one of its sequences at most is not full.
     pool_bytes: int = 8 << 20
+    # The repeats of a document take turns in so many epochs.
+    epochs: int = 8
     seed: int = 42
 
     def __post_init__(self):
@@ -54,6 +57,8 @@ class Packing:
             raise ValueError("The tiers must be positive and ascending.")
         if self.tokens_per_step < self.tiers[-1]:
             raise ValueError("A step must hold a sequence of the longest tier.")
+        if self.epochs < 1:
+            raise ValueError("There must be at least one epoch.")
 
 
 class Piece(NamedTuple):
@@ -67,13 +72,13 @@ class Piece(NamedTuple):
 def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing) -> DataFrame:
     """Tokenize the documents, end each with ``end_id``, and pack every token exactly once.
 
-    Returns a row per sequence: ``sequence_id``, ``step_id``, ``context_size``, ``token_ids``
-    (little-endian unsigned 32-bit, without padding) and its ``pieces``. The ids of sequences and
-    steps are unique, but not consecutive.
+    Returns a row per sequence: ``sequence_id``, ``step_id``, ``epoch``, ``context_size``,
+    ``token_ids`` (little-endian unsigned 32-bit, without padding) and its ``pieces``. The ids of
+    sequences and steps are unique, but not consecutive.
 
-    A null or empty text is its end token alone. Every row is packed, so repeated rows appear as
-    often as they are given, and a null id stays null. Other columns are ignored, and no rows give
-    no rows. Unless an id is hot, the result depends on the rows and the seed alone.
+    A null or empty text is its end token alone. Every row is packed: one that repeats id and text
+    goes to the epoch after its predecessor's, and a null id stays null. Other columns are ignored,
+    and no rows give no rows. Unless an id is hot, the result depends on the rows and seed alone.
     """
     spark = docs.sparkSession
     definition = read_note(spark, tokenizer_path)
@@ -150,13 +155,16 @@ def _salt(texts: DataFrame, rows: int) -> Column:
 def _pack_pools(batches: Batches, definition: str, packing: Packing) -> Iterator[pa.RecordBatch]:
     encoder = WordwiseEncoder(definition)
     for pool, parts in groupby(_by_pool(batches), key=itemgetter(0)):
-        doc_ids, documents = [], []
+        doc_ids, draws, documents = [], [], []
         for _, part in parts:
             ids, starts = encoder.encode(part["text"])
             ended = np.insert(ids, starts[1:], packing.end_id)
             documents += np.split(ended, starts[1:-1] + np.arange(1, len(part)))
             doc_ids += part["doc_id"].to_pylist()
-        yield _pack_pool(pool, doc_ids, documents, packing)
+            draws += part["draw"].to_pylist()
+        # The draws ascend, and the repeats of a row share its draw.
+        epochs = (np.arange(len(draws)) - np.searchsorted(draws, draws)) % packing.epochs
+        yield _pack_pool(pool, doc_ids, documents, epochs, packing)
 
 
 def _by_pool(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -168,16 +176,21 @@ def _by_pool(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
 
 
 def _pack_pool(
-    pool: int, doc_ids: list[int | None], documents: list[np.ndarray], packing: Packing
+    pool: int,
+    doc_ids: list[int | None],
+    documents: list[np.ndarray],
+    epochs: np.ndarray,
+    packing: Packing,
 ) -> pa.RecordBatch:
     lengths = [len(tokens) for tokens in documents]
-    steps = [
-        (tier, step)
-        for tier, packed in pack_tiers(lengths, packing.tiers).items()
-        for step in balance_steps(packed, packing.tokens_per_step // tier)
-    ]
-    sequences = [sequence for _, step in steps for sequence in step]
-    step_of = np.repeat(np.arange(len(steps)), [len(step) for _, step in steps])
+    steps = []
+    for epoch in np.unique(epochs).tolist():
+        in_epoch = np.where(epochs == epoch, lengths, 0).tolist()
+        for tier, packed in pack_tiers(in_epoch, packing.tiers).items():
+            dealt = balance_steps(packed, packing.tokens_per_step // tier)
+            steps += ((epoch, tier, step) for step in dealt)
+    sequences = [sequence for *_, step in steps for sequence in step]
+    step_of = np.repeat(np.arange(len(steps)), [len(step) for *_, step in steps])
     pieces, tokens, ends = [], [], [0]
     for sequence in sequences:
         *offsets, filled = accumulate((piece.length for piece in sequence), initial=0)
@@ -190,7 +203,8 @@ def _pack_pool(
         {
             "sequence_id": (pool << 32) + np.arange(len(sequences)),
             "step_id": (pool << 32) + step_of,
-            "context_size": np.array([tier for tier, _ in steps], np.int32)[step_of],
+            "epoch": np.array([epoch for epoch, _, _ in steps], np.int32)[step_of],
+            "context_size": np.array([tier for _, tier, _ in steps], np.int32)[step_of],
             "token_ids": binary_array(np.concatenate(tokens), np.array(ends)).cast(pa.binary()),
             "pieces": pa.array(pieces, pa.list_(pa.struct(fields))),
         }

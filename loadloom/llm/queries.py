@@ -150,11 +150,11 @@ def pack_into_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     checksum = "crc32(substring(token_ids, 4 * piece.offset + 1, 4 * piece.length))"
     pieces = f"inline(transform(pieces, piece -> struct(piece, {checksum} AS ids_crc32)))"
     listed = pack_documents(docs, path, PACKING).selectExpr(
-        "sequence_id", "step_id", "context_size", f"{pieces} AS (piece, ids_crc32)"
+        "sequence_id", "step_id", "epoch", "context_size", f"{pieces} AS (piece, ids_crc32)"
     )
     return listed.select(
         *("piece.doc_id", "piece.start", "piece.length", "ids_crc32", "piece.doc_tokens"),
-        *("sequence_id", "piece.offset", "context_size", "step_id"),
+        *("sequence_id", "piece.offset", "context_size", "step_id", "epoch"),
     )
 
 

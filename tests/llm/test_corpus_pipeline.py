@@ -52,6 +52,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, corpus_dir, monke
     copies = tuples(queries.plan_mix(distinct).where("copies > 0"), "doc_id", "copies")
     assert Counter(ids(mixed)) == dict(copies)
     assert ids(pieces.where("start = 0")) == ids(mixed)
+    assert ids(pieces.where("start = 0 AND epoch = 1")) == [n for n, times in copies if times == 2]
 
 
 def test_odd_rows_pass_through_all_stages(spark, data_dir):

@@ -98,6 +98,15 @@ def test_odd_rows_come_back_whole_and_the_layout_does_not_matter(spark):
     assert pack_documents(table(spark, []), tokenizer_path(), packing).collect() == []
 
 
+def test_the_repeats_of_a_document_share_neither_sequence_nor_step(spark):
+    copies = [(doc_id, copy) for doc_id in range(90) for copy in range(1 + doc_id % 3)]
+    docs = table(spark, [(doc_id, prose(doc_id, 20)) for doc_id, _ in copies]).repartition(3)
+    pieces = queries.pack_into_pieces(docs).collect()
+    assert sorted((piece.doc_id, piece.epoch) for piece in pieces if piece.start == 0) == copies
+    steps = {(piece.step_id, piece.epoch) for piece in pieces}
+    assert len(steps) == len(dict(steps))
+
+
 def test_the_copies_of_a_hot_row_go_to_several_pools(spark):
     docs = spark.range(0, 6000, 1, 12).selectExpr("7L AS doc_id", "'again and again' AS text")
     packed = pack_documents(docs, tokenizer_path(), Packing(end_id=1, pool_bytes=10_000))
