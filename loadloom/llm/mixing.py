@@ -134,7 +134,7 @@ def _closers(ordered: DataFrame, attach: _Attach) -> DataFrame:
 
 
 def _plan(sized: DataFrame, weights: Weights, scale: float, max_epochs: int) -> DataFrame:
-    """For each pattern: a number, its whole ``passes``, the ``rest`` in words, and who gets them."""
+    """Per pattern: a number, its whole ``passes``, the ``rest`` in words, and who gets them."""
     patterns = materialize(sized.groupBy("sources").agg(F.expr("sum(size) AS words")))
     words, widest = patterns.selectExpr("nvl(sum(words), 0)", "nvl(max(size(sources)), 0)").first()
     arcs = patterns.selectExpr("*", "explode(sources) AS source")

@@ -3,8 +3,8 @@
 Documents are dealt into pools by a seeded hash. In a pool, each goes to the shortest tier that
 holds it; longer ones give whole windows first. Tiers are packed from the longest down, and the gap
 behind a tier's own piece is filled from the shorter tiers. The sequences of each tier are then
-dealt into steps of equal tokens and nearly equal attention cost. The repeats of a document, as a mix
-makes them, are packed in successive epochs, so that they do not meet in a sequence or a step.
+dealt into steps of equal tokens and nearly equal attention cost. The repeats of a document, as a
+mix makes them, are packed in successive epochs, so that they do not meet in a sequence or a step.
 """
 
 from __future__ import annotations
