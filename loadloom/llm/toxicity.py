@@ -1,11 +1,13 @@
 """Toxicity scores from a bidirectional recurrent network with attention over words and characters.
 
-The network is fitted on a bounded sample of labelled documents. Scoring is one pass without a
-shuffle, over all overlapping windows of every text.
+The network is fitted by one task, on a bounded sample of labelled documents. Scoring is one pass
+without a shuffle, over all overlapping windows of every text.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -15,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadloom.llm import window_classifier
-from loadloom.llm.batches import portions
+from loadloom.llm.batches import Batches, portions
 from loadloom.llm.window_classifier import Training, WindowClassifier
 from loadloom.sources.storage import materialize
 from loadloom.sources.tables import spread
@@ -55,14 +57,37 @@ def fit_toxicity(
     if any says so, and a null text is empty. With only toxic examples every text scores 1; with
     only clean ones, or none, it scores 0.
     """
+    bounds = max_toxic_rows, max_clean_rows, max_bytes
+    examples, base_rate = labelled_sample(docs, labels, *bounds, training.seed)
+    classes = {row.toxic for row in examples.select("toxic").collect()}
+    if len(classes) < 2:
+        return BaseRate(float(True in classes))
+
+    def train(batches: Batches) -> Iterator[pa.RecordBatch]:
+        sample = pa.Table.from_batches(batches).sort_by("draw")
+        texts, is_toxic = sample["text"].combine_chunks(), sample["toxic"].to_numpy()
+        model = window_classifier.fit(texts, is_toxic, base_rate, training)
+        yield pa.record_batch({"arrays": [pickle.dumps(vars(model))]})
+
+    (trained,) = examples.coalesce(1).mapInArrow(train, "arrays binary").collect()
+    return WindowClassifier(**pickle.loads(trained.arrays))
+
+
+def labelled_sample(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_toxic_rows: int = MAX_TOXIC_ROWS,
+    max_clean_rows: int = MAX_CLEAN_ROWS,
+    max_bytes: int = MAX_SAMPLE_BYTES,
+    seed: int = Training.seed,
+) -> tuple[DataFrame, float]:
+    """The ``text``, ``toxic`` and ``draw`` of a stored sample, and the toxic share of all."""
     known = labels.where("toxic IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi")
     known = materialize(known.groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic")))
-    counts = dict(known.groupBy("toxic").count().collect())
-    if len(counts) < 2:
-        return BaseRate(float(True in counts))
+    counts = {True: 0, False: 0} | dict(known.groupBy("toxic").count().collect())
 
     # Both classes are ranked on one scale, on which each reaches its bound at about 1.
-    uniform = F.xxhash64(F.lit(training.seed), "doc_id") / 2.0**64 + 0.5
+    uniform = F.xxhash64(F.lit(seed), "doc_id") / 2.0**64 + 0.5
     toxic_scale = max(counts[True] / max_toxic_rows, 1)
     clean_scale = max(counts[False] / max_clean_rows, 1)
     draw = uniform * F.when(F.col("toxic"), toxic_scale).otherwise(clean_scale)
@@ -71,12 +96,7 @@ def fit_toxicity(
     sample = sample.union(drawn.where("NOT toxic").orderBy("draw").limit(max_clean_rows))
     texts = docs.select("doc_id", _readable(F.col("text")).alias("text"))
     examples = _within(texts.join(F.broadcast(sample), "doc_id"), max_bytes)
-
-    is_toxic = examples["toxic"].to_numpy()
-    if is_toxic.all() or not is_toxic.any():
-        return BaseRate(float(is_toxic.any()))
-    base_rate = counts[True] / sum(counts.values())
-    return window_classifier.fit(examples["text"].combine_chunks(), is_toxic, base_rate, training)
+    return examples, counts[True] / max(sum(counts.values()), 1)
 
 
 def toxicity(text: Column, model: Model) -> Column:
@@ -104,11 +124,11 @@ def _readable(text: Column) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def _within(examples: DataFrame, max_bytes: int) -> pa.Table:
-    """Fetch one text per id, in the order drawn, for as long as they fit."""
+def _within(examples: DataFrame, max_bytes: int) -> DataFrame:
+    """One text per id, in the order drawn, for as long as they fit."""
     fitting = examples.where(F.octet_length("text") <= max_bytes)
     stored = materialize(fitting.groupBy("doc_id", "toxic", "draw").agg(F.expr("max(text) text")))
     sizes = sorted(stored.selectExpr("draw", "octet_length(text) AS size").collect())
     totals = accumulate(row.size for row in sizes)
     last = max((row.draw for row, total in zip(sizes, totals) if total <= max_bytes), default=-1.0)
-    return stored.where(F.col("draw") <= last).toArrow().sort_by("draw")
+    return stored.where(F.col("draw") <= last)

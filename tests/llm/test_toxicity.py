@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from loadloom.llm import queries, recurrent, toxicity, window_classifier
+from loadloom.llm import queries, recurrent, toxicity
 from loadloom.llm.word_inputs import WINDOW_STRIDE, WINDOW_WORDS, Words
 from tests.compare import tuples
 from tests.llm.corpora import prose, table, with_clashing_columns
@@ -98,13 +98,13 @@ def test_a_score_does_not_depend_on_the_texts_around_it(model):
     np.testing.assert_allclose(model.probabilities(pa.array(texts)), alone, rtol=1e-4)
 
 
-def test_the_sample_keeps_its_bounds(spark, docs, monkeypatch):
-    monkeypatch.setattr(window_classifier, "fit", lambda *given: given)
+def test_the_sample_keeps_its_bounds(docs):
     labels = docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic")
-    _, is_toxic, base_rate, _ = toxicity.fit_toxicity(docs, labels, 20, 30)
+    sample, base_rate = toxicity.labelled_sample(docs, labels, 20, 30)
+    is_toxic = np.array([row.toxic for row in sample.collect()])
     assert 10 <= is_toxic.sum() <= 20 and 15 <= (~is_toxic).sum() <= 30 and base_rate == 0.2
-    texts, *_ = toxicity.fit_toxicity(docs, labels, max_bytes=30_000)
-    assert 28_000 < sum(len(text.encode()) for text in texts.to_pylist()) <= 30_000
+    sample, _ = toxicity.labelled_sample(docs, labels, max_bytes=30_000)
+    assert 28_000 < sum(len(row.text.encode()) for row in sample.collect()) <= 30_000
 
 
 @pytest.mark.parametrize("labels, score", [([], 0.0), ([(1, 0)], 0.0), ([(1, 1)], 1.0)])
