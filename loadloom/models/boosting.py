@@ -32,8 +32,6 @@ BINS = 64
 _FEWEST_TASK_ROWS = 40_000
 _MOST_TASK_ROWS = 1_000_000
 _SMALL_TASKS = 8
-# A rough guide to how long gains go on: until the learning rates add up to the rows over this.
-_ROWS_PER_UNIT_OF_RATE = 12_500
 
 
 @dataclass(frozen=True)
@@ -106,6 +104,8 @@ class Booster(ABC):
     higher_is_better: bool
     _estimator: type[GBTRegressor | GBTClassifier]
     _learned: str
+    # A rough guide to how long gains go on: until the learning rates add up to the rows over this.
+    _rows_per_unit_of_rate: int
 
     def __init__(self, splits: DataFrame, settings: Settings = DEFAULTS):
         self.spark = splits.sparkSession
@@ -170,7 +170,7 @@ class Booster(ABC):
         MLlib can neither wait for a gain nor resume a fit, so the length is guessed, which has no
         effect on the result. From 250,000 rows on, a default model is grown once, to its limit.
         """
-        gaining = self.fit_rows / _ROWS_PER_UNIT_OF_RATE / recipe.learning_rate
+        gaining = self.fit_rows / self._rows_per_unit_of_rate / recipe.learning_rate
         rounds = min(2 * patience + math.ceil(gaining), max_rounds)
         while True:
             trees = self._grow(examples.where("NOT validates"), recipe, rounds)
@@ -204,6 +204,7 @@ class LoadBooster(Booster):
     higher_is_better = False
     _estimator = GBTRegressor
     _learned = "target AS label"
+    _rows_per_unit_of_rate = 12_500
 
     def assess(self, model: PipelineModel, balanced: bool = False) -> Assessment:
         """The score is the root mean squared error, with negative predictions left as they are."""
@@ -252,6 +253,8 @@ class LevelBooster(Booster):
     higher_is_better = True
     _estimator = GBTClassifier
     _learned = "demand_level"
+    # The logistic loss flattens as a model grows sure, so its steps shrink and gains last longer.
+    _rows_per_unit_of_rate = 6_250
 
     def assess(self, model: PipelineModel, balanced: bool = False) -> Assessment:
         """The score is the unweighted mean F1 of the levels."""
