@@ -6,20 +6,21 @@ import os
 import re
 import string
 from array import array
-from collections.abc import Iterator
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from loadloom.llm.batches import binary_array, flat_bytes
 
 TOKEN = np.dtype("<u4")
 # The memory of known words starts afresh once it has about so many bytes.
-MEMORY_BYTES = 128 << 20
+MEMORY_BYTES = 40 << 20
 
-_BYTES_PER_ENTRY = 120
+_KNOWN = pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()})
+_MOST_CHUNKS = 64
 _WORDS_PER_CALL = 128
 # Text that shows whether a shortcut would change what a tokenizer gives.
 _PROBE = "In the end, it's U.S. e.g.,  of the\n\nCafé (a.b) isn't 12, 3.5 ...\tor. Ça va?! \n"
@@ -55,12 +56,10 @@ class WordwiseEncoder:
         self._tokenizer.no_padding()
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._specials = [token.content.encode().translate(_FOLDED) for token in added]
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
         may_bypass = not any(_PLAIN_WORD.fullmatch(b" " + s.strip()) for s in self._specials)
         for shortcuts in reversed(range(3 + may_bypass)):
             self._cuts, self._folds, self._bypasses = (shortcuts > place for place in range(3))
-            self._known.clear()
+            self._known = _KNOWN.empty_table()
             if self.encode(pa.array([_PROBE]))[0].tobytes() == self._packed_ids([_PROBE])[0]:
                 break
 
@@ -79,30 +78,35 @@ class WordwiseEncoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        ids, starts = flat_bytes(self._recall(words.dictionary.to_pylist()).take(words.indices))
+        ids, starts = flat_bytes(self._recall(words.dictionary).take(words.indices))
         return ids.view(TOKEN), starts[np.searchsorted(cuts, bounds)] // TOKEN.itemsize
 
-    def _recall(self, words: list[bytes]) -> pa.Array:
-        if self._known_bytes > MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in self._look_up(words, missing):
-            found[place] = self._known[words[place]] = ids
-            self._known_bytes += len(words[place]) + len(ids) + _BYTES_PER_ENTRY
-        return pa.array(found, pa.large_binary())
-
-    def _look_up(self, words: list[bytes], places: list[int]) -> Iterator[tuple[int, bytes]]:
-        tokenize, others = self._tokenizer.model.tokenize, []
-        for place in places:
-            if plain := self._bypasses and _PLAIN_WORD.fullmatch(words[place]):
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. Only these are put in a hash table, never all known."""
+        if self._known.nbytes > MEMORY_BYTES:
+            self._known = _KNOWN.empty_table()
+        seen = self._known.filter(pc.is_in(self._known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, seen["word"])))
+        learned = pa.table([new, self._look_up(new.to_pylist())], schema=_KNOWN)
+        self._known = pa.concat_tables([self._known, learned])
+        if self._known["word"].num_chunks > _MOST_CHUNKS:
+            self._known = self._known.combine_chunks()
+        found = pa.concat_tables([seen, learned])
+        return found["ids"].combine_chunks().take(pc.index_in(words, found["word"]))
+
+    def _look_up(self, words: list[bytes]) -> list[bytes]:
+        tokenize, found, others = self._tokenizer.model.tokenize, [b""] * len(words), []
+        for place, word in enumerate(words):
+            if plain := self._bypasses and _PLAIN_WORD.fullmatch(word):
                 ids = [token.id for token in tokenize(plain[1].decode("latin-1"))]
-                yield place, array("I", ids).tobytes()
+                found[place] = array("I", ids).tobytes()
             else:
                 others.append(place)
         for some in batched(others, _WORDS_PER_CALL):
             texts = [words[place].decode(errors="replace") for place in some]
-            yield from zip(some, self._packed_ids(texts))
+            for place, ids in zip(some, self._packed_ids(texts)):
+                found[place] = ids
+        return found
 
     def _packed_ids(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

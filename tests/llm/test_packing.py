@@ -42,6 +42,14 @@ def test_encoding_by_words_gives_the_tokenizers_own_ids(name, monkeypatch):
         assert [own.tolist() for own in np.split(ids, starts[1:-1])] == plain_ids(texts, name)
 
 
+@pytest.mark.parametrize("memory_bytes", [500, tokens.MEMORY_BYTES])
+def test_words_give_the_same_ids_whether_remembered_or_forgotten(memory_bytes, monkeypatch):
+    monkeypatch.setattr(tokens, "MEMORY_BYTES", memory_bytes)
+    encoder = tokens.WordwiseEncoder(Path(tokenizer_path()).read_text())
+    texts = [prose(seed % 100, seed % 20) for seed in range(200)]
+    assert [encoder.encode(pa.array([text]))[0].tolist() for text in texts] == plain_ids(texts)
+
+
 def test_pieces_go_to_their_tier_and_gaps_are_filled_from_shorter_ones():
     assert pack_tiers([21, 4, 3, 3, 2], tiers=(4, 8)) == {
         8: [[Piece(8, 0, 0)], [Piece(8, 0, 8)], [Piece(5, 0, 16), Piece(3, 3, 0)]],
