@@ -49,10 +49,6 @@ class Settings:
     max_rounds: int = 500
     refit_max_rounds: int = 1000
     trials_per_study: int = 30
-    # All trials first run so many rounds, and the best of each study go on to their stop. With as
-    # many finalists as trials, every trial does, at some ten times the cost.
-    screening_rounds: int = 5
-    finalists_per_study: int = 2
 
 
 # The settings that say how hard to fit, and change no table that is fitted on.
@@ -62,8 +58,6 @@ EFFORT = (
     "max_rounds",
     "refit_max_rounds",
     "trials_per_study",
-    "screening_rounds",
-    "finalists_per_study",
 )
 
 DEFAULTS = Settings()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from random import Random
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from loadloom.models import naive, search
 from loadloom.models.boosting import (
     CLASSIFIERS,
     REGRESSORS,
+    Assessment,
     LevelBooster,
     LoadBooster,
     Recipe,
@@ -158,21 +160,37 @@ def test_many_rows_give_the_same_trees_whatever_the_cluster(
     assert fitted[0] == fitted[1]
 
 
-def test_a_finalist_is_the_model_that_a_direct_fit_gives(split_rows):
-    settings = Settings(
-        trials_per_study=3,
-        finalists_per_study=1,
-        screening_rounds=2,
-        trial_patience=2,
-        max_rounds=8,
-    )
+def test_every_trial_is_the_model_that_a_direct_fit_gives(split_rows):
+    settings = Settings(trials_per_study=3, trial_patience=2, max_rounds=8)
     studies = {"small": search.REGRESSOR_STUDIES["small"]}
+    recipes = [studies["small"].draw(Random(f"{settings.seed}/small/{n}")) for n in range(3)]
     with LoadBooster(split_rows, replace(settings, patience=2)) as booster:
         trials = search.search(booster, studies)
-        direct = booster.fit(search.best_recipes(trials, studies)["tuned_small"])
-        expected = [(tree_count(direct), pytest.approx(booster.assess(direct).score))]
-    assert tuples(trials.where("is_best"), "rounds", "validation_rmse") == expected
-    assert trials.where("rounds > 2").count() <= 1
+        direct = [booster.fit(recipe) for recipe in recipes]
+        scores = [booster.assess(model).score for model in direct]
+    best = scores.index(min(scores))
+    assert tuples(trials, "trial_no", "rounds", "validation_rmse", "is_best") == [
+        (number, tree_count(model), pytest.approx(scores[number]), number == best)
+        for number, model in enumerate(direct)
+    ]
+    assert search.best_recipes(trials, studies) == {"tuned_small": recipes[best]}
+
+
+def test_by_default_no_trial_is_stopped_while_it_gains(spark, monkeypatch):
+    # A stand-in whose models gain with every tree, and are just their number of trees.
+    booster = SimpleNamespace(
+        spark=spark,
+        settings=DEFAULTS,
+        score_name="validation_rmse",
+        higher_is_better=False,
+        fit_rows=9,
+        validation_rows=1,
+        fit=lambda recipe, max_rounds, patience: max_rounds,
+        assess=lambda trees, balanced: Assessment(1 / trees, 1 / trees),
+    )
+    monkeypatch.setattr(search, "tree_count", int)
+    trials = search.search(booster, search.REGRESSOR_STUDIES).collect()
+    assert [trial.rounds for trial in trials] == [500] * 60
 
 
 def test_a_search_depends_on_neither_storage_nor_test_rows(split_rows):
