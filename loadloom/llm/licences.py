@@ -1,13 +1,17 @@
 """Licence scanning by sparse TF-IDF cosine and inheritance along paths, in built-in functions only.
 
-Whole texts are searched for passages that speak of licensing. Each becomes a sparse vector of words
-and word pairs, and is compared with the templates through a join on their terms. A file without a
-licence of its own takes that of the licence file in the nearest folder above it.
+Whole texts are split into passages. Each becomes a sparse vector of words and word pairs, and is
+compared with the templates through a join on their terms, unless it provably matches none. A file
+without a licence of its own takes that of the licence file in the nearest folder above it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import math
+import re
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,18 +27,10 @@ UNRECOGNISED = "NOASSERTION"
 # The templates' terms are broadcast, hence this bound on their text.
 MAX_TEMPLATE_CHARS = 20_000_000
 
-# Lower-case words, of which a passage about licensing has at least one.
-CUES = (
-    "licen",
-    "copyright",
-    "rights reserved",
-    "released under",
-    "permission",
-    "redistribut",
-    "warrant",
-    "public domain",
-    "cc0",
-)
+# So much text is read to learn which terms are common. That changes the speed, but no result.
+_SAMPLE_FILES = 500
+_SAMPLE_CHARS = 4_000
+
 _LICENCE_FILE = (
     r"(?i)(^|/)((un)?licen[cs]es?|copying)([-_][a-z0-9-]+(\.[0-9]+)?)?(\.(txt|md|rst|lesser|lib))?$"
 )
@@ -54,13 +50,22 @@ def scan_licences(
     ``origin``: 'licence_file', 'header' or 'inherited'. All four are null if none is found. The
     most similar template wins, ties go to the first name, and a bare reservation of rights counts
     only if nothing else does. A licence file that is not recognised still hides those above it.
+    Elsewhere, a match on nothing but an acronym needs it in capitals: the German "mit" is not MIT.
 
     A null or empty text declares nothing. A file without a path inherits nothing. Rows that share
     id and path, null or not, are one file. Other columns are ignored, and no rows give no rows.
     """
     is_licence_file = F.coalesce(F.col("path").rlike(_LICENCE_FILE), F.lit(False))
     unmatched = F.when(is_licence_file, _finding(2, F.lit(None), F.lit(UNRECOGNISED)))
-    matches = _matches(_passages(files, is_licence_file), templates, min_similarity)
+    postings = _postings(files.sparkSession, templates)
+    is_anchor = _is_among(_anchors(postings, _term_counts(files), min_similarity))
+    is_known = _is_among(term for (term,) in postings.select("term").collect())
+    acronyms = _acronyms(templates)
+    capitals = F.filter(acronyms, lambda word: is_licence_file | F.col("text").contains(word))
+    texts = files.select(*_FILE, "text", capitals.alias("capitals"))
+    candidates = texts.where(_any(terms(F.col("text")), is_anchor))
+    passages = _passages(candidates, is_licence_file, is_anchor, is_known)
+    matches = _matches(passages, postings, acronyms, min_similarity)
     rank = (F.col("licence") == RESERVED).cast("int")
     matched = matches.select(
         *_FILE, _finding(rank, F.col("similarity"), F.col("licence")).alias("own")
@@ -112,39 +117,89 @@ def _finding(rank: Column | int, similarity: Column, licence: Column) -> Column:
     )
 
 
-def _passages(files: DataFrame, is_licence_file: Column) -> DataFrame:
-    """Each line and paragraph with a cue, those paragraphs together, and whole licence files."""
+def _acronyms(templates: Mapping[str, Sequence[str]]) -> Column:
+    """The words that the templates write only in capitals."""
+    wordings = " ".join(text for texts in templates.values() for text in texts)
+    words = set(re.findall(r"[^\W\d_]+", wordings))
+    ordinary = {word.upper() for word in words if not word.isupper()}
+    return F.lit(sorted(filter(str.isupper, words - ordinary))).cast("array<string>")
+
+
+def _is_among(chosen: Iterable[str]) -> Column:
+    """A SQL lambda that tests a term. Terms have no characters that need escaping."""
+    listed = "', '".join(sorted(set(chosen)))
+    return F.expr(f"term -> term IN ('{listed}')")
+
+
+def _any(listed: Column, test: Column) -> Column:
+    return F.call_function("exists", listed, test)
 
-    def has_cue(text: Column) -> Column:
-        return let(F.lower(text), lambda lower: F.exists(F.lit(list(CUES)), lower.contains))
+
+def _term_counts(files: DataFrame) -> Counter[str]:
+    """Roughly, how often terms occur at the start of the first files."""
+    counts = Counter()
+    for (text,) in files.select(F.substring("text", 1, _SAMPLE_CHARS)).take(_SAMPLE_FILES):
+        words = re.findall(r"[0-9]+(?:\.[0-9]+)?|[^\W\d_]+", (text or "").lower())
+        counts.update([*words, *map(" ".join, pairwise(words))])
+    return counts
+
+
+def _anchors(postings: DataFrame, counts: Counter[str], least: float) -> set[str]:
+    """Terms of which a passage needs one to have a cosine of ``least`` with any template.
+
+    A cosine cannot exceed the norm of the template's unit weights on the shared terms. So each
+    template spares terms, the commonest first, while their norm stays below ``least``. The rest
+    are its anchors. That holds whatever the counts are.
+    """
+    anchors, spared = set(), Counter()
+    rows = postings.select("term", "template", "unit_weight").collect()
+    for term, template, weight in sorted(rows, key=lambda r: (-counts[r.term], len(r.term), r)):
+        # The margin allows for the rounding of cosines.
+        if math.hypot(spared[template], weight) < least - 1e-9:
+            spared[template] = math.hypot(spared[template], weight)
+        else:
+            anchors.add(term)
+    return anchors
+
+
+def _passages(
+    files: DataFrame, is_licence_file: Column, is_anchor: Column, is_known: Column
+) -> DataFrame:
+    """The ``terms`` of each line, paragraph and whole licence file that has an anchor.
+
+    The paragraphs that mostly have terms of the templates are also one passage together.
+    """
+
+    def mostly_known(listed: Column) -> Column:
+        return 2 * F.size(F.call_function("filter", listed, is_known)) > F.size(listed)
 
     passages = let(
-        F.filter(F.split("text", _PARAGRAPH_BREAK), has_cue),
+        F.transform(F.split("text", _PARAGRAPH_BREAK), terms),
         lambda paragraphs: F.concat(
-            F.filter(F.split("text", "\n"), has_cue),
+            F.transform(F.split("text", "\n"), terms),
             paragraphs,
-            F.array(F.array_join(paragraphs, "\n"), F.when(is_licence_file, F.col("text"))),
+            F.array(
+                F.flatten(F.filter(paragraphs, mostly_known)),
+                F.when(is_licence_file, terms(F.col("text"))),
+            ),
         ),
     )
-    distinct = F.posexplode(F.array_distinct(F.array_compact(passages))).alias("passage", "words")
-    return files.where(is_licence_file | has_cue(F.col("text"))).select(*_FILE, distinct)
+    anchored = F.filter(passages, lambda listed: _any(listed, is_anchor))
+    return files.select(*_FILE, "capitals", F.explode(anchored).alias("terms"))
 
 
-def _matches(
-    passages: DataFrame, templates: Mapping[str, Sequence[str]], least: float
-) -> DataFrame:
+def _matches(passages: DataFrame, postings: DataFrame, acronyms: Column, least: float) -> DataFrame:
     """The pairs of a passage and a template whose cosine is at least so high.
 
     Terms that no template has are only counted: each adds 1, the least weight, to the squared norm.
     No cosine can exceed the share of the norm that the other terms have, which rules out most
     prose.
     """
-    postings = _postings(passages.sparkSession, templates)
     # Rows that share id and path may differ, so a passage is known by its content.
-    passage = [*_FILE, "passage", "distinct_terms"]
-    listed = passages.select(
-        *_FILE, F.xxhash64("words").alias("passage"), terms(F.col("words")).alias("terms")
-    ).withColumn("distinct_terms", F.size(F.array_distinct("terms")))
+    passage = [*_FILE, "capitals", "passage", "distinct_terms"]
+    listed = passages.withColumns(
+        {"passage": F.xxhash64("terms"), "distinct_terms": F.size(F.array_distinct("terms"))}
+    )
     known = listed.select(*passage, F.posexplode("terms").alias("place", "term")).join(
         F.broadcast(postings.select("term", "idf").distinct()), "term"
     )
@@ -160,11 +215,18 @@ def _matches(
         )
         .where(F.expr("round(known_norm / norm, 9)") >= least)
     )
+    acronym = F.when(F.array_contains(acronyms, F.upper("term")), F.upper("term"))
     return (
         vectors.select(*passage, "norm", F.inline("vector"))
-        .join(F.broadcast(postings), "term")
+        .join(F.broadcast(postings.withColumn("acronym", acronym)), "term")
+        .withColumn("is_lookalike", F.expr("array_contains(capitals, acronym) IS FALSE"))
         .groupBy(*passage, "licence", "template")
-        .agg(F.expr("round(sum(weight / norm * unit_weight), 9) AS similarity"))
+        .agg(
+            F.expr("round(sum(weight / norm * unit_weight), 9) AS similarity"),
+            F.expr("count(*) AS shared_terms"),
+            F.expr("bool_and(is_lookalike) AS is_lookalike"),
+        )
+        .where("shared_terms > 1 OR NOT is_lookalike")
         .where(F.col("similarity") >= least)
     )
 

@@ -72,6 +72,61 @@ def test_the_similarity_is_the_tf_idf_cosine(spark):
     assert (found.licence, found.similarity) == ("A", pytest.approx(cosine))
 
 
+def unfiltered_matches(files: dict, templates: dict, least: float) -> list[tuple]:
+    def vector(wording: str) -> Counter:
+        words = re.findall(r"[0-9]+(?:\.[0-9]+)?|[a-z]+", wording.lower())
+        return Counter([*words, *map(" ".join, zip(words, words[1:]))])
+
+    spread = Counter(t for texts in templates.values() for t in set().union(*map(vector, texts)))
+    idf = {term: 1 + math.log(len(templates) / count) for term, count in spread.items()}
+
+    def unit(wording: str) -> dict:
+        counts = vector(wording).items()
+        weights = {t: (1 + math.log(n)) * idf[t] if t in idf else 1 for t, n in counts}
+        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
+
+    units = [(name, unit(wording)) for name, wordings in templates.items() for wording in wordings]
+
+    def best(own: dict) -> tuple:
+        cosines = [(round(sum(own[t] * u.get(t, 0) for t in own), 9), name) for name, u in units]
+        ranked = sorted((name == RESERVED, -c, name) for c, name in cosines if c >= least)
+        return (ranked[0][2], pytest.approx(-ranked[0][1])) if ranked else (None, None)
+
+    return [(path, *best(unit(text))) for path, text in files.items()]
+
+
+@pytest.mark.parametrize("least", [0.3, 0.6])
+def test_no_match_of_the_unfiltered_cosine_is_lost(spark, least):
+    templates = {**TEMPLATES, "House": ["Share it freely among friends"]}
+    notices = [
+        "Available under CC BY-NC-SA 4.0",
+        "CC BY-NC-SA 4.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International",
+        "Distributed under the GPL v3",
+        "Share it freely among friends",
+    ]
+    wordings = [re.findall(r"[\w.]+", text) for texts in templates.values() for text in texts]
+    pieces = {" ".join(words[at : at + 3]) for words in wordings for at in range(len(words))}
+    texts = [*notices, *sorted(pieces)]
+    files = {f"f{number:04}": text for number, text in enumerate(texts)}
+    found = scan(spark, files, templates=templates, min_similarity=least)
+    expected = unfiltered_matches(files, templates, least)
+    assert all(licence for _, licence, _ in expected[: len(notices)])
+    assert tuples(found, "path", "licence", "similarity") == expected
+
+
+def test_a_word_that_only_looks_like_an_acronym_declares_nothing(spark):
+    files = {"a": "Komm mit.", "b": "MIT", "c": "under the mit license", "d/LICENSE": "mit"}
+    found = tuples(scan(spark, files), "path", "licence")
+    assert found == [("a", None), ("b", "MIT"), ("c", "MIT"), ("d/LICENSE", "MIT")]
+
+
+def test_a_licence_of_several_paragraphs_is_read_as_one(spark):
+    clauses = max(TEMPLATES["BSD-3-Clause"], key=len).replace(". ", ".\n\n")
+    text = f"{prose(1, 500)}\n\n{clauses}\n\n{prose(2, 500)}"
+    assert scan(spark, {"f": text}).first().licence == "BSD-3-Clause"
+
+
 def test_files_inherit_from_the_nearest_licence_file(spark, like_a_cluster):
     body = prose(1, 900)
     files = {
