@@ -1,15 +1,16 @@
 """Licence scanning by sparse TF-IDF cosine and inheritance along paths, in built-in functions only.
 
-Whole texts are split into passages. Each becomes a sparse vector of words and word pairs, and is
-compared with the templates through a join on their terms, unless it provably matches none. A file
-without a licence of its own takes that of the licence file in the nearest folder above it.
+Whole texts are split into passages: lines, paragraphs and overlapping windows of words. Each
+becomes a sparse vector of words and word pairs, and is compared with the templates through a join
+on their terms, unless it provably matches none. A file without a licence of its own takes that of
+the licence file in the nearest folder above it.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import pairwise
 
@@ -30,6 +31,9 @@ MAX_TEMPLATE_CHARS = 20_000_000
 # So much text is read to learn which terms are common. That changes the speed, but no result.
 _SAMPLE_FILES = 500
 _SAMPLE_CHARS = 4_000
+# Windows have 8, 16, 32 or more words, and move on by a quarter of their width.
+_LEAST_WIDTH = 8
+_STEPS = 4
 
 _LICENCE_FILE = (
     r"(?i)(^|/)((un)?licen[cs]es?|copying)([-_][a-z0-9-]+(\.[0-9]+)?)?(\.(txt|md|rst|lesser|lib))?$"
@@ -37,6 +41,7 @@ _LICENCE_FILE = (
 # A line with nothing but blanks and comment marks ends a paragraph.
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;%-]*+\n"
 _FILE = ["doc_id", "path"]
+_TEXT = [*_FILE, "content", "capitals"]
 
 
 def scan_licences(
@@ -58,14 +63,17 @@ def scan_licences(
     is_licence_file = F.coalesce(F.col("path").rlike(_LICENCE_FILE), F.lit(False))
     unmatched = F.when(is_licence_file, _finding(2, F.lit(None), F.lit(UNRECOGNISED)))
     postings = _postings(files.sparkSession, templates)
-    is_anchor = _is_among(_anchors(postings, _term_counts(files), min_similarity))
+    anchors = _anchors(postings, _term_counts(files), min_similarity)
+    is_anchor = _is_among(set().union(*anchors.values()))
     is_known = _is_among(term for (term,) in postings.select("term").collect())
     acronyms = _acronyms(templates)
     capitals = F.filter(acronyms, lambda word: is_licence_file | F.col("text").contains(word))
     texts = files.select(*_FILE, "text", capitals.alias("capitals"))
-    candidates = texts.where(_any(terms(F.col("text")), is_anchor))
-    passages = _passages(candidates, is_licence_file, is_anchor, is_known)
-    matches = _matches(passages, postings, acronyms, min_similarity)
+    anchored = _placed_by_text(texts.where(_any(terms(F.col("text")), is_anchor)))
+    passages = _passages(anchored, is_licence_file, is_anchor, is_known)
+    matches = _matches(passages, postings, acronyms, min_similarity).unionByName(
+        _matches(_windows(anchored, anchors), postings, acronyms, min_similarity)
+    )
     rank = (F.col("licence") == RESERVED).cast("int")
     matched = matches.select(
         *_FILE, _finding(rank, F.col("similarity"), F.col("licence")).alias("own")
@@ -144,24 +152,33 @@ def _term_counts(files: DataFrame) -> Counter[str]:
     return counts
 
 
-def _anchors(postings: DataFrame, counts: Counter[str], least: float) -> set[str]:
+def _anchors(postings: DataFrame, counts: Counter[str], least: float) -> dict[int, set[str]]:
     """Terms of which a passage needs one to have a cosine of ``least`` with any template.
 
     A cosine cannot exceed the norm of the template's unit weights on the shared terms. So each
     template spares terms, the commonest first, while their norm stays below ``least``. The rest
-    are its anchors. That holds whatever the counts are.
+    are its anchors, listed under each of its window widths. That holds whatever the counts are.
     """
-    anchors, spared = set(), Counter()
-    rows = postings.select("term", "template", "unit_weight").collect()
-    for term, template, weight in sorted(rows, key=lambda r: (-counts[r.term], len(r.term), r)):
+    anchors, spared = defaultdict(set, {_LEAST_WIDTH: set()}), Counter()
+    rows = postings.select("term", "template", "unit_weight", "widths").collect()
+    rows.sort(key=lambda row: (-counts[row.term], len(row.term), row.term))
+    for term, template, weight, widths in rows:
         # The margin allows for the rounding of cosines.
         if math.hypot(spared[template], weight) < least - 1e-9:
             spared[template] = math.hypot(spared[template], weight)
         else:
-            anchors.add(term)
+            for width in widths:
+                anchors[width].add(term)
     return anchors
 
 
+def _placed_by_text(texts: DataFrame) -> DataFrame:
+    """Shuffle the texts once, so that their far more numerous terms are added up within tasks."""
+    stored = materialize(texts.withColumn("content", F.xxhash64("text")))
+    tasks = max(len(stored.inputFiles()), texts.sparkSession.sparkContext.defaultParallelism)
+    return stored.repartition(tasks, *_FILE, "content")
+
+
 def _passages(
     files: DataFrame, is_licence_file: Column, is_anchor: Column, is_known: Column
 ) -> DataFrame:
@@ -185,7 +202,36 @@ def _passages(
         ),
     )
     anchored = F.filter(passages, lambda listed: _any(listed, is_anchor))
-    return files.select(*_FILE, "capitals", F.explode(anchored).alias("terms"))
+    return files.select(*_TEXT, F.expr("int(NULL) AS width"), F.explode(anchored).alias("terms"))
+
+
+def _windows(files: DataFrame, anchors: Mapping[int, set[str]]) -> DataFrame:
+    """The ``terms`` and ``width`` of each window that has an anchor, wherever the lines break."""
+    # The terms of n words are those words, followed by their n - 1 pairs.
+    words = F.expr("int((size(terms) + 1) / 2)")
+
+    def spans(width: int) -> Column:
+        stride = width // _STEPS
+        hits = F.call_function("transform", F.col("terms"), _is_among(anchors[width]))
+        last = F.transform(hits, lambda hit, at: F.when(hit, (at % words / stride).cast("int")))
+        steps = F.transform(F.array_compact(last), lambda step: F.sequence(step - _STEPS + 1, step))
+        starts = F.transform(
+            F.flatten(steps), lambda n: F.greatest(F.least(n * stride, words - width), F.lit(0))
+        )
+        return F.transform(
+            F.array_distinct(starts),
+            lambda start: F.struct(start.alias("start"), F.lit(width).alias("width")),
+        )
+
+    first, length = F.col("start") + 1, F.least("width", words)
+    within = F.concat(F.slice("terms", first, length), F.slice("terms", words + first, length - 1))
+    return (
+        files.select(*_TEXT, terms(F.col("text")).alias("terms"))
+        .withColumn("spans", F.concat(*map(spans, sorted(anchors))))
+        # A plain inline would have Spark compute the spans again, to drop empty arrays first.
+        .select(*_TEXT, "terms", F.inline_outer("spans"))
+        .select(*_TEXT, "width", within.alias("terms"))
+    )
 
 
 def _matches(passages: DataFrame, postings: DataFrame, acronyms: Column, least: float) -> DataFrame:
@@ -194,9 +240,12 @@ def _matches(passages: DataFrame, postings: DataFrame, acronyms: Column, least:
     Terms that no template has are only counted: each adds 1, the least weight, to the squared norm.
     No cosine can exceed the share of the norm that the other terms have, which rules out most
     prose.
+
+    A window is compared with the templates of about its length. It is cut out of its context, so it
+    must also have most of a template's terms: a mention of "the MIT campus" declares nothing.
     """
     # Rows that share id and path may differ, so a passage is known by its content.
-    passage = [*_FILE, "capitals", "passage", "distinct_terms"]
+    passage = [*_TEXT, "passage", "width", "distinct_terms"]
     listed = passages.withColumns(
         {"passage": F.xxhash64("terms"), "distinct_terms": F.size(F.array_distinct("terms"))}
     )
@@ -220,13 +269,15 @@ def _matches(passages: DataFrame, postings: DataFrame, acronyms: Column, least:
         vectors.select(*passage, "norm", F.inline("vector"))
         .join(F.broadcast(postings.withColumn("acronym", acronym)), "term")
         .withColumn("is_lookalike", F.expr("array_contains(capitals, acronym) IS FALSE"))
-        .groupBy(*passage, "licence", "template")
+        .where("width IS NULL OR array_contains(widths, width)")
+        .groupBy(*passage, "licence", "template", "template_terms")
         .agg(
             F.expr("round(sum(weight / norm * unit_weight), 9) AS similarity"),
             F.expr("count(*) AS shared_terms"),
             F.expr("bool_and(is_lookalike) AS is_lookalike"),
         )
         .where("shared_terms > 1 OR NOT is_lookalike")
+        .where("width IS NULL OR 2 * shared_terms > template_terms")
         .where(F.col("similarity") >= least)
     )
 
@@ -235,6 +286,7 @@ def _postings(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> Da
     """The unit vectors of the templates, by term.
 
     A term's rarity is measured among the licences, so no file's result depends on other files.
+    A template's ``widths`` are that of the narrowest windows sure to hold it whole, and half that.
     """
     wordings = [(licence, text) for licence, texts in templates.items() for text in texts]
     if sum(len(text) for _, text in wordings) > MAX_TEMPLATE_CHARS:
@@ -247,12 +299,17 @@ def _postings(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> Da
     listed = table.select("template", "licence", F.explode(terms(F.col("text"))).alias("term"))
     licences_with_term = F.size(F.collect_set("licence").over(Window.partitionBy("term")))
     weight = (1 + F.log("count")) * F.col("idf")
+    template = Window.partitionBy("template")
+    pairs = (F.sum("count").over(template) - 1) / 2
+    width = 2 ** F.ceil(F.log2(pairs * _STEPS / (_STEPS - 1)))
+    widths = [F.greatest(words, F.lit(_LEAST_WIDTH)).cast("int") for words in (width, width / 2)]
     return materialize(
         listed.groupBy("template", "licence", "term")
         .count()
         .withColumn("idf", 1 + F.log(len(templates) / licences_with_term))
-        .withColumn("norm", F.sqrt(F.sum(weight**2).over(Window.partitionBy("template"))))
-        .select("term", "idf", "template", "licence", (weight / F.col("norm")).alias("unit_weight"))
+        .withColumn("unit_weight", weight / F.sqrt(F.sum(weight**2).over(template)))
+        .withColumns({"template_terms": F.count("*").over(template), "widths": F.array(widths)})
+        .drop("count")
     )
 
 

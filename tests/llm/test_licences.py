@@ -49,6 +49,21 @@ def test_notices_and_headers_are_recognised_anywhere_in_a_text(spark):
     assert not re.search("Python|Pandas", found._jdf.queryExecution().executedPlan().toString())
 
 
+def test_notices_are_recognised_inside_one_long_line(spark):
+    wordings = [(name, " ".join(t.split())) for name, texts in TEMPLATES.items() for t in texts]
+    cases = [
+        *((name, 40 + n, text, 60) for n, (name, text) in enumerate(wordings)),
+        *(("MIT", n, "Released under the MIT License.", 80 - n) for n in (0, 1, 40, 41, 79, 80)),
+        (None, 40, "we met at the MIT campus", 40),
+    ]
+    files = {
+        f"f{n:03}": f"{prose(n, before)} {text} {prose(n + 1, after)}"
+        for n, (_, before, text, after) in enumerate(cases)
+    }
+    found = tuples(scan(spark, files), "path", "licence")
+    assert [licence for _, licence in found] == [name for name, *_ in cases]
+
+
 def test_the_similarity_is_the_tf_idf_cosine(spark):
     templates = {"A": ["license to copy and copy again"], "B": ["license to sell"]}
     text = "a license to copy copy copy"
