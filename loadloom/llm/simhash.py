@@ -125,8 +125,9 @@ def near_links(
         .selectExpr("fingerprint", *_BUCKET, "explode(sequence(0L, nvl(tiles, 1) - 1)) AS tile")
     )
     near = f"filter(members, m -> bit_count(m ^ fingerprint) BETWEEN 1 AND {max_distance}) AS near"
-    matches = probes.join(table, [*_BUCKET, "tile"]).selectExpr("fingerprint", near)
-    return matches.mapInArrow(_stars_of_matches, LINKS)
+    # Spark sizes the probes as if they were not exploded, and would broadcast them all.
+    matches = probes.join(table.hint("merge"), [*_BUCKET, "tile"])
+    return matches.selectExpr("fingerprint", near).mapInArrow(_stars_of_matches, LINKS)
 
 
 def _ball(width: int, radius: int) -> np.ndarray:

@@ -77,3 +77,13 @@ def test_blank_texts_repeated_rows_and_extra_columns(spark):
 
 def test_no_documents(spark):
     assert simhash.simhash_components(table(spark, [])).collect() == []
+
+
+def test_probes_are_never_broadcast_however_small_the_fingerprints_look(spark, capsys):
+    prints = spark.range(2_000).selectExpr("xxhash64(id div 2) ^ (id % 2) AS fingerprint")
+    links = simhash.near_links(prints)
+    assert len({link.a for link in links.collect()}) == 2_000
+    links.explain()
+    plan = capsys.readouterr().out
+    joins = [line for line in plan.splitlines() if "Join" in line and "tile#" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
