@@ -62,9 +62,7 @@ def monthly_backtest(features: DataFrame, settings: Settings = DEFAULTS) -> Data
 def _monthly_fits(features: DataFrame, settings: Settings) -> list[tuple]:
     # The test period may start within a month, so a month has a key for each of the two periods.
     key = f"2 * {_MONTH} + int({is_test(settings)}) AS key"
-    partial = features.selectExpr(key, f"{INPUTS_AND_TARGET} AS values")
-    partial = partial.mapInArrow(moments.summarise, moments.MOMENTS)
-    found = sorted(partial.repartition("key").mapInArrow(moments.merge, moments.MOMENTS).collect())
+    found = moments.by_key(features.selectExpr(key, f"{INPUTS_AND_TARGET} AS values"))
     so_far = accumulate(moments.Moments.from_row(row) for row in found)
 
     fits, frozen = [], (0, [0.0] * (len(MODEL_INPUTS) + 1))
