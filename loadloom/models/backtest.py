@@ -29,7 +29,7 @@ _FITS = {
 
 
 def monthly_backtest(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Score each month of a stored feature table but the first, with models of all before it.
+    """Score each month of a feature table but the first, with models of all before it.
 
     The models are the two naive forecasts and the ridge regression. Months of the test period also
     get 'ridge_frozen', which is fitted on the training period and never again.
@@ -46,7 +46,7 @@ def monthly_backtest(features: DataFrame, settings: Settings = DEFAULTS) -> Data
         "ridge": {"train_rows": "earlier_rows", "predicted": "refitted"},
         "ridge_frozen": {"train_rows": "frozen_rows", "predicted": "frozen"},
     }
-    # There is one fit per month. The inputs are used up before the window shuffles the rows.
+    # There is one fit per month. The inputs are used up before the window sorts the rows.
     forecasts = (
         features.selectExpr("*", f"{_MONTH} AS month_no")
         .join(F.broadcast(fits), "month_no", "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from loadloom.fleet import Fleet
 from loadloom.models.ridge import fit_ridge
 from loadloom.plans import modelling
 
@@ -26,6 +27,7 @@ def stored_columns(monkeypatch) -> set[str]:
     "query",
     [
         modelling.compare_model_iterations,
+        modelling.backtest_forecasts,
     ],
 )
 def test_ridge_studies_store_their_targets_but_no_feature_table(
@@ -45,3 +47,13 @@ def test_a_ridge_fit_reads_every_row_once(spark, features):
 
     fit_ridge(features.mapInArrow(counted, features.schema))
     assert seen.value == features.count()
+
+
+def test_any_session_gets_compilable_code_unless_its_owner_chose_otherwise(spark, data_dir):
+    session, limit = spark.newSession(), "spark.sql.codegen.hugeMethodLimit"
+    session.conf.unset(limit)
+    Fleet(session, data_dir)
+    assert session.conf.get(limit) == "8000"
+    session.conf.set(limit, "65535")
+    Fleet(session, data_dir)
+    assert session.conf.get(limit) == "65535"
