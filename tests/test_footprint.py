@@ -2,12 +2,27 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from loadloom import Settings
 from loadloom.fleet import Fleet
 from loadloom.models.ridge import fit_ridge
-from loadloom.plans import modelling
+from loadloom.operators import readings
+from loadloom.plans import modelling, sql
+from loadloom.sources import tables
+from tests.builders import meter_file, raw_input
+from tests.compare import assert_same_rows, run_sql, tuples
+
+
+@pytest.fixture
+def like_a_large_fleet(spark, odd_dir, configure, monkeypatch):
+    """Make the damaged fleet need five tasks, in a session that would give it two."""
+    hours = 24 * Fleet(spark, odd_dir).lines.count()
+    monkeypatch.setattr(tables, "TASK_HOURS", hours // 5 + 1)
+    configure("spark.sql.shuffle.partitions", "2")
 
 
 @pytest.fixture
@@ -57,3 +72,52 @@ def test_any_session_gets_compilable_code_unless_its_owner_chose_otherwise(spark
     session.conf.set(limit, "65535")
     Fleet(session, data_dir)
     assert session.conf.get(limit) == "65535"
+
+
+@pytest.mark.usefixtures("like_a_large_fleet")
+@pytest.mark.parametrize(
+    "query",
+    [
+        modelling.build_features,
+    ],
+)
+def test_a_large_fleet_gets_more_tasks_and_the_same_rows(spark, odd_dir, monkeypatch, query):
+    frame = type(spark.range(0))
+    dealt, repartition = set(), frame.repartition
+
+    def record(rows, *how):
+        dealt.add(how)
+        return repartition(rows, *how)
+
+    monkeypatch.setattr(frame, "repartition", record)
+    assert_same_rows(query(spark, odd_dir), run_sql(sql.statement(query.__name__), odd_dir))
+    assert (5, "customer_id", "day_no") in dealt
+
+
+@pytest.mark.usefixtures("like_a_large_fleet", "like_a_cluster")
+@pytest.mark.parametrize("trim", [False, True])
+def test_a_large_fleet_is_shuffled_as_lines_and_only_once_as_hours(spark, odd_dir, capsys, trim):
+    Fleet(spark, odd_dir, Settings(trim_blank_ends=trim)).capped.explain()
+    plan = re.sub(r"#\w+", "", capsys.readouterr().out)
+    of_lines = plan[: plan.index("FileScan")]
+    steps = re.findall(r"Exchange hashpartitioning\(.*?\)|partial_sum\(load_kwh_hourly", of_lines)
+    assert steps == [
+        "Exchange hashpartitioning(customer_id, 5)",
+        "partial_sum(load_kwh_hourly",
+        "Exchange hashpartitioning(customer_id, day_no, 5)",
+        "Exchange hashpartitioning(file_id, 2)",
+    ]
+
+
+def test_tasks_grow_with_the_lines_and_share_a_station_that_holds_a_third(spark, monkeypatch):
+    monkeypatch.setattr(tables, "TASK_HOURS", 40_000)
+    lines = spark.range(60_000, numPartitions=2).selectExpr(
+        "if(id % 3 = 0, 0, id % 1000) AS customer_id",
+        "customer_id AS file_id",
+        "id AS line_no",
+        "printf('2022%02d%02d,%d', id % 11 + 1, id % 23 + 1, id) AS line_text",
+    )
+    files = raw_input(spark, "load_files", [meter_file(n, "date,0:00") for n in range(1000)])
+    tallies = readings.hourly_tallies(lines, files).selectExpr("*", "spark_partition_id() AS task")
+    sizes = [size for _, size in tuples(tallies.groupBy("task").sum("readings"))]
+    assert (len(sizes), sum(sizes)) == (36, 60_000) and max(sizes) < 3_000
