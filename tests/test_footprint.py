@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from loadloom import Settings
 from loadloom.fleet import Fleet
 from loadloom.models.ridge import fit_ridge
+from loadloom.models.scoring import forecast
 from loadloom.operators import readings
 from loadloom.plans import modelling, sql
 from loadloom.sources import tables
@@ -121,3 +122,12 @@ def test_tasks_grow_with_the_lines_and_share_a_station_that_holds_a_third(spark,
     tallies = readings.hourly_tallies(lines, files).selectExpr("*", "spark_partition_id() AS task")
     sizes = [size for _, size in tuples(tallies.groupBy("task").sum("readings"))]
     assert (len(sizes), sum(sizes)) == (36, 60_000) and max(sizes) < 3_000
+
+
+def test_a_ridge_forecast_is_a_plain_sum_that_equals_its_pipeline(features, capsys):
+    model = fit_ridge(features)
+    scored = forecast(model, features)
+    scored.explain()
+    assert "UDF" not in capsys.readouterr().out
+    predicted = "greatest(prediction, 0) AS predicted"
+    assert_same_rows(scored, model.transform(features).selectExpr(*features.columns, predicted))
