@@ -19,10 +19,11 @@ _COMPARISON = (
 def compare_with_fleet(
     features: DataFrame, settings: Settings = DEFAULTS, least_rows: int = 168
 ) -> DataFrame:
-    """Per station of a stored feature table: the test errors of its own model and of the fleet's.
+    """Per station of a feature table: the test errors of its own model and of the fleet's.
 
     A station with fewer than ``least_rows`` training rows gets no model. Each station is fitted in
-    one task, which the calendar bounds at 8,784 rows a year.
+    one task, which the calendar bounds at 8,784 rows a year. Features that come straight from their
+    windows lie by station already, and are not shuffled again.
     """
     fleet = fit_ridge(features, settings)
     scored = forecast(fleet, features) if fleet else features.selectExpr("*", "NULL AS predicted")
