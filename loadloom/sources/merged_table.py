@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadloom.schemas import Schema, ddl
 from loadloom.sources import storage
-from loadloom.sources.tables import literal_table, write_table
+from loadloom.sources.tables import in_bounded_tasks, literal_table, write_table
 
 _COMPACTED = "whole"
 
@@ -50,12 +50,17 @@ class MergedTable:
         folder: str,
         schema: Schema,
         combine: Callable[[DataFrame], DataFrame],
+        spread_by: Sequence[str] = (),
     ):
-        """``combine`` reduces rows to one per key, in whatever order and steps they reach it."""
+        """``combine`` reduces rows to one per key, in whatever order and steps they reach it.
+
+        With ``spread_by``, a part of the key, it runs in as many tasks as the rows call for.
+        """
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self._combine = combine
+        self._spread_by = spread_by
         # The writer lists the parts once, and adds those that it writes.
         self._earlier: list[_Part] | None = None
         self._written: list[_Part] = []
@@ -64,7 +69,7 @@ class MergedTable:
         """The table as of the last merged batch."""
         parts = _current(self._history())
         rows = self._scan(parts)
-        return rows if len(parts) <= 1 else self._combine(rows).select(*self.schema)
+        return rows if len(parts) <= 1 else self._combined(self._spread(rows, parts))
 
     def has_merged(self, batch: str) -> bool:
         """For the writer: whether the named batch is in the table."""
@@ -74,8 +79,8 @@ class MergedTable:
         """The names of the batches in the table, oldest first."""
         return [part.batch for part in self._history() if part.batch != _COMPACTED]
 
-    def merge(self, batch: str, changes: DataFrame) -> None:
-        """Merge the changes of a named batch, unless that was done before."""
+    def merge(self, batch: str, changes: DataFrame, size: int = 0) -> None:
+        """Merge the changes of a named batch, about ``size`` rows, unless that was done before."""
         if self.has_merged(batch):
             return
         history = self._writers_history()
@@ -84,7 +89,7 @@ class MergedTable:
             taken.append(parts.pop())
             first = taken[-1].first
         rows = changes.unionByName(self._scan(taken).select(changes.columns)) if taken else changes
-        self._write(_Part(len(history), first, batch), rows)
+        self._write(_Part(len(history), first, batch), self._spread(rows, taken, size))
 
     def compact(self) -> None:
         """Merge all parts into one, which is then the whole table as plain Parquet.
@@ -93,7 +98,7 @@ class MergedTable:
         """
         history = self._writers_history()
         if len(parts := _current(history)) > 1:
-            self._write(_Part(len(history), 0, _COMPACTED), self._scan(parts))
+            self._write(_Part(len(history), 0, _COMPACTED), self._spread(self._scan(parts), parts))
 
     def superseded_folders(self) -> list[str]:
         """Parts that the table no longer needs, for its owner's retention policy to clear."""
@@ -111,8 +116,18 @@ class MergedTable:
         for part in set(self._written) - set(_current(self._writers_history())):
             storage.remove_own_folder(self.spark, self._path(part.name))
 
+    def _spread(self, rows: DataFrame, parts: Sequence[_Part], changes: int = 0) -> DataFrame:
+        """The rows of some parts and of so many changes, partitioned for combining them."""
+        if not self._spread_by:
+            return rows
+        stored = self._scan(parts).count() if parts else 0
+        return in_bounded_tasks(rows, stored + changes, *self._spread_by)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows).select(*self.schema)
+
     def _write(self, part: _Part, rows: DataFrame) -> None:
-        write_table(self._combine(rows).select(*self.schema), self._path(part.name))
+        write_table(self._combined(rows), self._path(part.name))
         storage.write_note(self.spark, self._path("_merged", part.name), "")
         self._written.append(part)
 

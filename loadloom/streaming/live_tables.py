@@ -34,6 +34,8 @@ class LiveTable(ABC):
     """
 
     schema: Schema
+    # For a table with a row per station hour: the part of its key by which tasks share a merge.
+    spread_by: tuple[str, ...] = ()
 
     def __init__(self, folder: str, raw: RawInputs, settings: Settings = DEFAULTS):
         """``raw`` holds the inputs that are not streamed. They are read anew for every batch."""
@@ -42,7 +44,7 @@ class LiveTable(ABC):
         self._checkpoint = posixpath.join(folder, "checkpoint")
         self._waiting = posixpath.join(folder, "waiting")
         self.table = MergedTable(
-            raw.spark, posixpath.join(folder, "table"), self.schema, self._combine
+            raw.spark, posixpath.join(folder, "table"), self.schema, self._combine, self.spread_by
         )
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -74,7 +76,8 @@ class LiveTable(ABC):
             if not unlisted.isEmpty() or storage.exists(self.raw.spark, path):
                 early = batch.join(unlisted, "file_id", "left_semi")
                 tables.write_table(early.select(*RAW_INPUTS["load_days"]), path)
-            self.table.merge(str(number), self._changes(batch, files))
+            size = readings.most_hours(batch) if self.spread_by else 0
+            self.table.merge(str(number), self._changes(batch, files), size)
         finally:
             files.unpersist()
 
@@ -106,6 +109,7 @@ class HourlyLoad(LiveTable):
     """The load of every station and hour, registered or not."""
 
     schema = {**STATION_HOUR, "load_kwh_hourly": "double", "observed_quarters": "bigint"}
+    spread_by = ("customer_id",)
 
     def result(self) -> DataFrame:
         """One row per station and hour with a reading."""

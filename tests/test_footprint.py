@@ -12,7 +12,7 @@ from loadloom.fleet import Fleet
 from loadloom.models.ridge import fit_ridge
 from loadloom.models.scoring import forecast
 from loadloom.operators import readings
-from loadloom.plans import errors, modelling, sql
+from loadloom.plans import errors, live, modelling, sql
 from loadloom.sources import tables
 from tests.builders import meter_file, raw_input
 from tests.compare import assert_same_rows, run_sql, tuples
@@ -134,3 +134,11 @@ def test_a_ridge_forecast_is_a_plain_sum_that_equals_its_pipeline(features, caps
     assert "UDF" not in capsys.readouterr().out
     predicted = "greatest(prediction, 0) AS predicted"
     assert_same_rows(scored, model.transform(features).selectExpr(*features.columns, predicted))
+
+
+@pytest.mark.usefixtures("like_a_large_fleet")
+@pytest.mark.parametrize("query", [live.stream_dr_load])
+def test_a_live_table_is_merged_in_more_tasks_as_it_grows(spark, odd_dir, query):
+    rows = query(spark, odd_dir)
+    assert rows.rdd.getNumPartitions() > 2
+    assert_same_rows(rows, run_sql(sql.statement(query.__name__), odd_dir))
