@@ -46,6 +46,7 @@ def stored_columns(monkeypatch) -> set[str]:
         modelling.backtest_forecasts,
         modelling.train_station_models,
         modelling.next_hour_forecast,
+        modelling.ridge_forecast,
     ],
 )
 def test_ridge_studies_store_their_targets_but_no_feature_table(
