@@ -141,7 +141,7 @@ def test_a_ridge_forecast_is_a_plain_sum_that_equals_its_pipeline(features, caps
 
 
 @pytest.mark.usefixtures("like_a_large_fleet")
-@pytest.mark.parametrize("query", [live.stream_dr_load])
+@pytest.mark.parametrize("query", [live.stream_dr_load, live.stream_hourly_load])
 def test_a_live_table_is_merged_in_more_tasks_as_it_grows(spark, odd_dir, query):
     rows = query(spark, odd_dir)
     assert rows.rdd.getNumPartitions() > 2
