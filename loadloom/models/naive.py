@@ -34,7 +34,8 @@ def naive_predictions(features: DataFrame, settings: Settings = DEFAULTS) -> Dat
     if overall.station_hour_mean is None:
         rows = rows.where("false")
     peers = aggregate(training.groupBy("customer_id", "hour"), means)
-    rows = rows.join(peers, ["customer_id", "hour"], "left").drop("hour")
+    # Each task looks up its own stations' means, so the hours are not sorted and cannot spill.
+    rows = rows.join(peers.hint("shuffle_hash"), ["customer_id", "hour"], "left").drop("hour")
     fallback = {name: literal(overall[name] or 0.0) for name in means}
     completed = {
         "split_name": train_or_test(settings),

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 
 from loadloom import Settings
 from loadloom.fleet import Fleet
+from loadloom.models.naive import naive_predictions
 from loadloom.models.ridge import fit_ridge
 from loadloom.models.scoring import forecast
 from loadloom.operators import readings
@@ -87,6 +88,7 @@ def test_any_session_gets_compilable_code_unless_its_owner_chose_otherwise(spark
         modelling.lag_features,
         modelling.clock_lag_features,
         quality.clean_hourly,
+        modelling.naive_forecasts,
     ],
 )
 def test_a_large_fleet_gets_more_tasks_and_the_same_rows(spark, odd_dir, monkeypatch, query):
@@ -146,3 +148,9 @@ def test_a_live_table_is_merged_in_more_tasks_as_it_grows(spark, odd_dir, query)
     rows = query(spark, odd_dir)
     assert rows.rdd.getNumPartitions() > 2
     assert_same_rows(rows, run_sql(sql.statement(query.__name__), odd_dir))
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_hours_meet_their_peers_without_being_sorted(features, capsys):
+    naive_predictions(features).explain()
+    assert "Sort" not in capsys.readouterr().out
