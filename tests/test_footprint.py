@@ -89,6 +89,7 @@ def test_any_session_gets_compilable_code_unless_its_owner_chose_otherwise(spark
         modelling.clock_lag_features,
         quality.clean_hourly,
         modelling.naive_forecasts,
+        live.stream_outlier_alerts,
     ],
 )
 def test_a_large_fleet_gets_more_tasks_and_the_same_rows(spark, odd_dir, monkeypatch, query):
