@@ -90,6 +90,7 @@ def test_any_session_gets_compilable_code_unless_its_owner_chose_otherwise(spark
         quality.clean_hourly,
         modelling.naive_forecasts,
         live.stream_outlier_alerts,
+        errors.regression_overfit,
     ],
 )
 def test_a_large_fleet_gets_more_tasks_and_the_same_rows(spark, odd_dir, monkeypatch, query):
