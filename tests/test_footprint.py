@@ -13,7 +13,7 @@ from loadloom.models.naive import naive_predictions
 from loadloom.models.ridge import fit_ridge
 from loadloom.models.scoring import forecast
 from loadloom.operators import readings
-from loadloom.plans import errors, live, modelling, quality, sql
+from loadloom.plans import errors, ingest, live, modelling, quality, sql
 from loadloom.sources import tables
 from tests.builders import meter_file, raw_input
 from tests.compare import assert_same_rows, run_sql, tuples
@@ -91,6 +91,7 @@ def test_any_session_gets_compilable_code_unless_its_owner_chose_otherwise(spark
         modelling.naive_forecasts,
         live.stream_outlier_alerts,
         errors.regression_overfit,
+        ingest.build_hourly,
     ],
 )
 def test_a_large_fleet_gets_more_tasks_and_the_same_rows(spark, odd_dir, monkeypatch, query):
