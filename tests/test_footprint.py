@@ -92,6 +92,7 @@ def test_any_session_gets_compilable_code_unless_its_owner_chose_otherwise(spark
         live.stream_outlier_alerts,
         errors.regression_overfit,
         ingest.build_hourly,
+        modelling.naive_demand_levels,
     ],
 )
 def test_a_large_fleet_gets_more_tasks_and_the_same_rows(spark, odd_dir, monkeypatch, query):
