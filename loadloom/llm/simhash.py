@@ -51,8 +51,9 @@ def simhash_components(
     fingerprint = simhash(F.col("text"), shingle_words).alias("fingerprint")
     prints = materialize(texts.select(F.col("doc_id").cast("long"), fingerprint))
     roots = connected_components(near_links(prints, max_distance)).toDF("fingerprint", "root")
-    rooted = lookup(prints, roots, "fingerprint", spread_by="doc_id")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
+    # A row per document is small on disk, but many times larger as a table built for a broadcast.
+    rooted = lookup(prints.hint("merge"), roots, "fingerprint", spread_by="doc_id")
+    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint"))).hint("merge")
     named = with_group_totals(rooted, ["root"], "doc_id", component_id=("min", "doc_id"))
     return named.select("doc_id", "fingerprint", "component_id")
 

@@ -87,3 +87,9 @@ def test_probes_are_never_broadcast_however_small_the_fingerprints_look(spark, c
     plan = capsys.readouterr().out
     joins = [line for line in plan.splitlines() if "Join" in line and "tile#" in line]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_no_row_per_document_is_broadcast_to_name_the_components(spark, capsys):
+    simhash.simhash_components(table(spark, [(1, "a b c"), (2, "A B C"), (3, "d")])).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
