@@ -72,8 +72,9 @@ def error_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """How mean load and forecast error are distributed over the stations."""
-    stats = station_stats(Fleet(spark, data_dir).baseline)
-    return regression.station_histograms(stats, _test_rows(spark, data_dir))
+    baseline, feature_rows = Fleet(spark, data_dir).baseline_and_feature_rows()
+    scored = naive.as_scored(naive.naive_predictions(feature_rows))
+    return regression.station_histograms(station_stats(baseline), scored.where(is_test()))
 
 
 def worst_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,35 @@ def stored_columns(monkeypatch) -> set[str]:
     return columns
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all tables and reports that a test writes."""
+    plans = []
+
+    def recording(write):
+        def record(writer, *args, **options) -> None:
+            plans.append(plan_of(writer._df))
+            write(writer, *args, **options)
+
+        return record
+
+    for kind in ("parquet", "csv"):
+        monkeypatch.setattr(DataFrameWriter, kind, recording(getattr(DataFrameWriter, kind)))
+    return plans
+
+
+def plan_of(rows) -> str:
+    """What ``explain`` prints in its formatted mode, without the numbers of columns."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    return re.sub(r"#\w+", "", explain(rows._jdf.queryExecution(), "formatted"))
+
+
+def inputs_of(step: str, *plans: str) -> list[set[str]]:
+    """The columns that enter each step of a kind, such as 'Exchange' or 'Sort'."""
+    found = re.findall(rf"\) {step}\nInput \[\d+\]: \[(.*)\]", "\n".join(plans))
+    return [set(columns.split(", ")) for columns in found]
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -158,3 +187,8 @@ def test_a_live_table_is_merged_in_more_tasks_as_it_grows(spark, odd_dir, query)
 def test_hours_meet_their_peers_without_being_sorted(features, capsys):
     naive_predictions(features).explain()
     assert "Sort" not in capsys.readouterr().out
+
+
+def test_station_histograms_parse_the_meter_lines_once(spark, odd_dir, written_plans):
+    errors.station_histograms(spark, odd_dir)
+    assert sum("line_text" in plan for plan in written_plans) == 1
