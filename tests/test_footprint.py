@@ -14,7 +14,7 @@ from loadloom.models.ridge import fit_ridge
 from loadloom.models.scoring import forecast
 from loadloom.operators import readings
 from loadloom.plans import errors, ingest, live, modelling, quality, sql
-from loadloom.sources import tables
+from loadloom.sources import storage, tables
 from tests.builders import meter_file, raw_input
 from tests.compare import assert_same_rows, run_sql, tuples
 
@@ -192,3 +192,17 @@ def test_hours_meet_their_peers_without_being_sorted(features, capsys):
 def test_station_histograms_parse_the_meter_lines_once(spark, odd_dir, written_plans):
     errors.station_histograms(spark, odd_dir)
     assert sum("line_text" in plan for plan in written_plans) == 1
+
+
+def test_lines_are_not_shuffled_to_meet_files_that_fit_a_broadcast(spark, odd_dir, configure):
+    _, size = storage.extent(spark, f"{odd_dir}/load_files.parquet")
+    configure("spark.sql.autoBroadcastJoinThreshold", str(size // 2))
+    assert "hashpartitioning(file_id" not in plan_of(modelling.lag_features(spark, odd_dir))
+
+
+def test_headers_with_the_same_short_digest_keep_their_own_layouts(spark, monkeypatch):
+    monkeypatch.setattr(readings, "_SHORT_DIGEST", "length(header_text) AS digest")
+    files = raw_input(spark, "load_files", [meter_file(n, f"date,{n}:00") for n in (1, 2)])
+    lines = raw_input(spark, "load_days", [(7, n, 1, f"20220101,{10 * n}") for n in (1, 2)])
+    hours = readings.line_hours(lines, files).selectExpr("hour(timestamp_hour)", "load_kwh_hourly")
+    assert tuples(hours) == [(1, 10), (2, 20)]
