@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from loadloom.jobs.ingest import build_hourly
 from loadloom.jobs.workspace import Workspace
 from loadloom.operators import audits, cleaning, features, history, profiling, splits, weather
+from loadloom.operators.hourly import by_station
 from loadloom.schemas import ATTRIBUTES, BUILD_SUMMARY
 from loadloom.session import side_by_side
 from loadloom.sources.storage import materialize
-from loadloom.sources.tables import in_bounded_tasks
 
 
 def audit_raw_data(workspace: Workspace) -> DataFrame:
@@ -99,7 +99,7 @@ def build_features(workspace: Workspace) -> DataFrame:
 
 
 def _by_station(stage: DataFrame) -> DataFrame:
-    return in_bounded_tasks(stage, stage.count(), "customer_id")
+    return by_station(stage, stage.count())
 
 
 def _built(workspace: Workspace) -> tuple[DataFrame, DataFrame]:

@@ -12,7 +12,7 @@ from loadloom.fleet import Fleet
 from loadloom.models.naive import naive_predictions
 from loadloom.models.ridge import fit_ridge
 from loadloom.models.scoring import forecast
-from loadloom.operators import readings
+from loadloom.operators import hourly, readings
 from loadloom.plans import errors, ingest, live, modelling, quality, sql
 from loadloom.sources import storage, tables
 from tests.builders import meter_file, raw_input
@@ -206,3 +206,16 @@ def test_headers_with_the_same_short_digest_keep_their_own_layouts(spark, monkey
     lines = raw_input(spark, "load_days", [(7, n, 1, f"20220101,{10 * n}") for n in (1, 2)])
     hours = readings.line_hours(lines, files).selectExpr("hour(timestamp_hour)", "load_kwh_hourly")
     assert tuples(hours) == [(1, 10), (2, 20)]
+
+
+def test_hours_are_shuffled_as_numbers_and_come_back_unchanged(spark):
+    times = ["0001-01-01 00", "1969-12-31 23", "2022-03-13 02", "9999-12-31 23", None]
+    texts = tables.literal_table(spark, enumerate(times), {"customer_id": "bigint", "at": "string"})
+    hours = storage.materialize(
+        texts.selectExpr("customer_id", "cast(at || ':00' AS timestamp_ntz) AS timestamp_hour")
+    )
+    placed = hourly.by_station(hours, 9 * tables.TASK_HOURS)
+    assert re.search(r"as int\) AS timestamp_hour.*\) Exchange", plan_of(placed), re.DOTALL)
+    assert placed.dtypes == hours.dtypes
+    shown = ["customer_id", "string(timestamp_hour)"]
+    assert tuples(placed.selectExpr(shown)) == tuples(hours.selectExpr(shown))
