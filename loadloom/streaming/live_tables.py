@@ -251,8 +251,7 @@ class OutlierAlerts(LiveTable):
         is_far = cleaning.is_far_from_mean("load_kwh", self.settings)
         reason = f"CASE WHEN load_kwh < 0 THEN 'negative' WHEN {is_far} THEN 'zscore' END"
         return (
-            _timed_tallies(batch, files, readings.LINE_KEY)
-            .withColumnRenamed("load_kwh_hourly", "load_kwh")
+            readings.line_loads(batch, files)
             .join(self.outlier_stats, "customer_id", "left")
             .selectExpr(*readings.LINE_KEY, "timestamp_hour", "load_kwh", f"{reason} AS reason")
             .where("reason IS NOT NULL")
@@ -262,8 +261,6 @@ class OutlierAlerts(LiveTable):
         return rows
 
 
-def _timed_tallies(
-    lines: DataFrame, files: DataFrame, by: tuple[str, ...] = ("customer_id",)
-) -> DataFrame:
-    timed = readings.hourly_tallies(lines, files, by).where(readings.IS_TIMED)
-    return timed.select(*by, "timestamp_hour", "load_kwh_hourly", "observed_quarters")
+def _timed_tallies(lines: DataFrame, files: DataFrame) -> DataFrame:
+    timed = readings.hourly_tallies(lines, files).where(readings.IS_TIMED)
+    return timed.select(*KEY, "load_kwh_hourly", "observed_quarters")

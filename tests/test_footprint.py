@@ -219,3 +219,18 @@ def test_hours_are_shuffled_as_numbers_and_come_back_unchanged(spark):
     assert placed.dtypes == hours.dtypes
     shown = ["customer_id", "string(timestamp_hour)"]
     assert tuples(placed.selectExpr(shown)) == tuples(hours.selectExpr(shown))
+
+
+def test_alerts_add_up_each_line_without_a_shuffle(spark, odd_dir, written_plans):
+    live.stream_outlier_alerts(spark, odd_dir)
+    batches = [plan for plan in written_plans if "zscore" in plan]
+    assert batches and not any("line_no" in columns for columns in inputs_of("Exchange", *batches))
+
+
+def test_a_line_adds_up_all_cells_of_an_hour_however_many(spark):
+    header = "date,0:00,0:10,0:20,1:00,0:30,0:40,0:50,2:00,total"
+    files = raw_input(spark, "load_files", [meter_file(1, header)])
+    texts = ["20220101,1,2,,x,4,8,16,-3,99", "no date,1,2"]
+    lines = raw_input(spark, "load_days", [(7, 1, n, text) for n, text in enumerate(texts)])
+    loads = readings.line_loads(lines, files).selectExpr("hour(timestamp_hour)", "load_kwh")
+    assert tuples(loads) == [(0, 31), (1, None), (2, -3)]
