@@ -25,10 +25,13 @@ def naive_predictions(features: DataFrame, settings: Settings = DEFAULTS) -> Dat
     """
     means = {"station_hour_mean": "avg(target)"}
     means |= {name: f"avg(int(demand_level = {level}))" for level, name in enumerate(PROBABILITIES)}
-    rows = derive(
-        features.selectExpr(*KEY, "target", "load_lag_24h AS persistence"),
-        {"demand_level": demand_level("target"), "hour": "hour(timestamp_hour)"},
-    )
+    # With the period named before the join, a reader that needs no times has none shuffled.
+    described = {
+        "demand_level": demand_level("target"),
+        "hour": "hour(timestamp_hour)",
+        "period": train_or_test(settings),
+    }
+    rows = derive(features.selectExpr(*KEY, "target", "load_lag_24h AS persistence"), described)
     training = rows.where(is_training(settings))
     overall = aggregate(training, means).first()
     if overall.station_hour_mean is None:
@@ -38,12 +41,12 @@ def naive_predictions(features: DataFrame, settings: Settings = DEFAULTS) -> Dat
     rows = rows.join(peers.hint("shuffle_hash"), ["customer_id", "hour"], "left").drop("hour")
     fallback = {name: literal(overall[name] or 0.0) for name in means}
     completed = {
-        "split_name": train_or_test(settings),
+        "split_name": "period",
         "used_fallback": "station_hour_mean IS NULL",
         "majority_level": index_of_largest([fallback[name] for name in PROBABILITIES]),
         **{name: f"coalesce({name}, {value})" for name, value in fallback.items()},
     }
-    return with_likeliest_level(derive(rows, completed))
+    return with_likeliest_level(derive(rows, completed).drop("period"))
 
 
 def majority_level(levelled: DataFrame, settings: Settings = DEFAULTS) -> Column:

@@ -234,3 +234,8 @@ def test_a_line_adds_up_all_cells_of_an_hour_however_many(spark):
     lines = raw_input(spark, "load_days", [(7, 1, n, text) for n, text in enumerate(texts)])
     loads = readings.line_loads(lines, files).selectExpr("hour(timestamp_hour)", "load_kwh")
     assert tuples(loads) == [(0, 31), (1, None), (2, -3)]
+
+
+def test_scores_per_period_shuffle_no_times(spark, odd_dir):
+    shuffled = inputs_of("Exchange", plan_of(errors.regression_overfit(spark, odd_dir)))
+    assert shuffled and not any("timestamp_hour" in columns for columns in shuffled)
