@@ -10,6 +10,7 @@ from loadloom.functions.clock import month_number
 from loadloom.jobs.workspace import Workspace
 from loadloom.operators import deliveries, geocoding, hourly
 from loadloom.operators.shaping import aggregate, derive
+from loadloom.operators.stations import as_lookup
 from loadloom.schemas import COORDINATES, KEY
 from loadloom.session import side_by_side
 from loadloom.sources import storage, workbooks
@@ -37,7 +38,7 @@ def build_hourly(workspace: Workspace) -> DataFrame:
     }
     table, delivered = side_by_side(
         workspace.spark,
-        lambda: workspace.store("hourly", hourly.unified_hourly(tallies, stations)),
+        lambda: workspace.store("hourly", hourly.unified_hourly(tallies, as_lookup(stations))),
         lambda: workspace.deliver_all("build", reports),
     )
     mismatch = hourly.summary_mismatches(table, delivered["station_build_summary"]).first()

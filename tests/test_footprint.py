@@ -12,7 +12,7 @@ from loadloom.fleet import Fleet
 from loadloom.models.naive import naive_predictions
 from loadloom.models.ridge import fit_ridge
 from loadloom.models.scoring import forecast
-from loadloom.operators import hourly, readings
+from loadloom.operators import hourly, readings, stations
 from loadloom.plans import errors, ingest, live, modelling, quality, sql
 from loadloom.sources import storage, tables
 from tests.builders import meter_file, raw_input
@@ -239,3 +239,12 @@ def test_a_line_adds_up_all_cells_of_an_hour_however_many(spark):
 def test_scores_per_period_shuffle_no_times(spark, odd_dir):
     shuffled = inputs_of("Exchange", plan_of(errors.regression_overfit(spark, odd_dir)))
     assert shuffled and not any("timestamp_hour" in columns for columns in shuffled)
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_hours_meet_a_large_register_unsorted(spark, odd_dir, monkeypatch, written_plans):
+    monkeypatch.setattr(stations, "BROADCAST_STATIONS", 1)
+    table = ingest.build_hourly(spark, odd_dir)
+    (plan,) = (plan for plan in written_plans if "AS missing_quarters" in plan)
+    assert "ShuffledHashJoin" in plan and not inputs_of("Sort", plan)
+    assert_same_rows(table, run_sql(sql.statement("build_hourly"), odd_dir))
