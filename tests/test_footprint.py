@@ -248,3 +248,10 @@ def test_hours_meet_a_large_register_unsorted(spark, odd_dir, monkeypatch, writt
     (plan,) = (plan for plan in written_plans if "AS missing_quarters" in plan)
     assert "ShuffledHashJoin" in plan and not inputs_of("Sort", plan)
     assert_same_rows(table, run_sql(sql.statement("build_hourly"), odd_dir))
+
+
+@pytest.mark.usefixtures("like_a_large_fleet")
+def test_demand_levels_send_hour_numbers_to_their_stations(spark, odd_dir, written_plans):
+    modelling.naive_demand_levels(spark, odd_dir)
+    (plan,) = written_plans
+    assert "as int) AS timestamp_hour" in plan
