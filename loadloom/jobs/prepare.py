@@ -37,18 +37,18 @@ def clean_hourly(workspace: Workspace) -> DataFrame:
     quality = cleaning.station_quality(summary, settings)
     hours = cleaning.attach_quality(_by_station(hourly), quality)
     screened = cleaning.screen(cleaning.repair(hours, settings), stations, settings)
-    flagged = materialize(cleaning.flag_outliers(screened, settings, learn_from="kept"))
-    table = cleaning.cleaned_table(flagged.where("kept"), stations, holidays)
+    flagged = cleaning.flag_outliers(screened.where("kept"), settings)
+    cleaned = workspace.store("cleaned", cleaning.cleaned_table(flagged, stations, holidays))
+    # Dropped hours are only counted, so Spark neither sorts nor repairs them again.
+    dropped = screened.where("kept IS NOT TRUE").select("customer_id", "admitted", "kept")
+    kept = cleaned.selectExpr("*", "true AS admitted", "true AS kept")
+    accounted = kept.unionByName(dropped, allowMissingColumns=True)
     reports = {
-        "cleaning_report": lambda: audits.cleaning_report(flagged),
+        "cleaning_report": lambda: audits.cleaning_report(accounted),
         "short_histories": lambda: quality.where("short_history"),
+        "check_cleaned": lambda: audits.check_cleaned(cleaned),
     }
-    cleaned, _ = side_by_side(
-        workspace.spark,
-        lambda: workspace.store("cleaned", table),
-        lambda: workspace.deliver_all("cleaning", reports),
-    )
-    workspace.deliver("cleaning", "check_cleaned", audits.check_cleaned(cleaned))
+    workspace.deliver_all("cleaning", reports)
     return cleaned
 
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrameWriter
 
 from loadloom import Settings
 from loadloom.fleet import Fleet
+from loadloom.jobs import prepare
+from loadloom.jobs.workspace import Workspace
 from loadloom.models.naive import naive_predictions
 from loadloom.models.ridge import fit_ridge
 from loadloom.models.scoring import forecast
@@ -255,3 +257,12 @@ def test_demand_levels_send_hour_numbers_to_their_stations(spark, odd_dir, writt
     modelling.naive_demand_levels(spark, odd_dir)
     (plan,) = written_plans
     assert "as int) AS timestamp_hour" in plan
+
+
+def test_cleaning_stores_its_hours_once_and_accounts_for_all(spark, odd_dir, stored_columns):
+    workspace = Workspace(spark, odd_dir)
+    prepare.clean_hourly(workspace)
+    assert "load_kwh_clean" in stored_columns and "kept" not in stored_columns
+    schema = dict(quality.cleaning_report(spark, odd_dir).dtypes)
+    report = workspace.report("cleaning", "cleaning_report", schema)
+    assert_same_rows(report, run_sql(sql.statement("cleaning_report"), odd_dir))
