@@ -266,3 +266,15 @@ def test_cleaning_stores_its_hours_once_and_accounts_for_all(spark, odd_dir, sto
     schema = dict(quality.cleaning_report(spark, odd_dir).dtypes)
     report = workspace.report("cleaning", "cleaning_report", schema)
     assert_same_rows(report, run_sql(sql.statement("cleaning_report"), odd_dir))
+
+
+@pytest.mark.usefixtures("like_a_large_fleet")
+def test_the_funnel_shuffles_flags_instead_of_the_weather(spark, odd_dir, written_plans):
+    workspace = Workspace(spark, odd_dir)
+    prepare.build_features(workspace)
+    shuffled = inputs_of("Exchange", *(plan for plan in written_plans if "values_capped" in plan))
+    assert shuffled and not any("temperature_c" in columns for columns in shuffled)
+    direct = modelling.feature_funnel(spark, odd_dir)
+    report = workspace.report("features", "feature_funnel", dict(direct.dtypes))
+    assert tuples(report) == tuples(direct)
+    assert report.first().rows_out == workspace.stage("features").count()
