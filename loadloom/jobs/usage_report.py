@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from loadloom.jobs.ingest import geocode_stations, stored_coordinates
 from loadloom.jobs.workspace import Workspace
 from loadloom.operators import audits, demand_response, geocoding, station_usage, usage
+from loadloom.operators.hourly import by_station
 from loadloom.session import side_by_side
 from loadloom.sources.storage import materialize
 
@@ -47,7 +48,8 @@ def usage_report(workspace: Workspace) -> DataFrame:
         workspace.spark, lambda: workspace.stage("cleaned"), lambda: _coordinates(workspace)
     )
     baseline = usage.baseline_hours(cleaned)
-    stats = materialize(station_usage.station_stats(baseline))
+    # Medians make Spark sort a task's rows, and one file split holds millions of packed hours.
+    stats = materialize(station_usage.station_stats(by_station(baseline, cleaned.count())))
     inputs = [(_OF_STATION_STATS, stats), (_OF_CLEANED, cleaned), (_OF_BASELINE, baseline)]
     reports = {report.__name__: partial(report, rows) for group, rows in inputs for report in group}
     reports["station_stats"] = lambda: stats

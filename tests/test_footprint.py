@@ -15,7 +15,7 @@ from loadloom.models.naive import naive_predictions
 from loadloom.models.ridge import fit_ridge
 from loadloom.models.scoring import forecast
 from loadloom.operators import hourly, readings, stations
-from loadloom.plans import errors, ingest, live, modelling, quality, sql
+from loadloom.plans import errors, ingest, live, modelling, quality, reports, sql
 from loadloom.sources import storage, tables
 from tests.builders import meter_file, raw_input
 from tests.compare import assert_same_rows, run_sql, tuples
@@ -278,3 +278,11 @@ def test_the_funnel_shuffles_flags_instead_of_the_weather(spark, odd_dir, writte
     report = workspace.report("features", "feature_funnel", dict(direct.dtypes))
     assert tuples(report) == tuples(direct)
     assert report.first().rows_out == workspace.stage("features").count()
+
+
+@pytest.mark.usefixtures("like_a_large_fleet")
+def test_station_medians_are_taken_in_tasks_of_bounded_size(spark, odd_dir, written_plans):
+    headline = reports.usage_report(spark, odd_dir)
+    (plan,) = (plan for plan in written_plans if "AS obs_hours" in plan)
+    assert -1 < plan.find("REPARTITION_BY_NUM") < plan.find("partial_percentile")
+    assert_same_rows(headline, run_sql(sql.statement("usage_report"), odd_dir))
