@@ -68,18 +68,20 @@ class LiveTable(ABC):
             return
         if (waiting := self._left_waiting(number - 1)) is not None:
             batch = batch.unionByName(waiting, allowMissingColumns=True)
-        listed = self.raw.read("load_files").selectExpr("file_id", "header_text", "true AS listed")
-        file_ids = batch.select("file_id").dropna().distinct()
-        files = file_ids.join(listed, "file_id", "left").persist()
+        listed = self.raw.read("load_files").select("file_id", "header_text")
+        file_ids = batch.select("file_id").dropna().distinct().persist()
+        # Headers pack so well that Spark would broadcast them all. These joins hold only ids.
+        files = listed.join(file_ids, "file_id", "left_semi")
+        unlisted = file_ids.join(listed, "file_id", "left_anti")
         try:
-            unlisted, path = files.where("listed IS NULL"), f"{self._waiting}/{number}"
+            path = f"{self._waiting}/{number}"
             if not unlisted.isEmpty() or storage.exists(self.raw.spark, path):
                 early = batch.join(unlisted, "file_id", "left_semi")
                 tables.write_table(early.select(*RAW_INPUTS["load_days"]), path)
             size = readings.most_hours(batch) if self.spread_by else 0
             self.table.merge(str(number), self._changes(batch, files), size)
         finally:
-            files.unpersist()
+            file_ids.unpersist()
 
     def waiting_lines(self) -> DataFrame | None:
         """The lines whose header had not come by the last batch, if there were any."""

@@ -286,3 +286,9 @@ def test_station_medians_are_taken_in_tasks_of_bounded_size(spark, odd_dir, writ
     (plan,) = (plan for plan in written_plans if "AS obs_hours" in plan)
     assert -1 < plan.find("REPARTITION_BY_NUM") < plan.find("partial_percentile")
     assert_same_rows(headline, run_sql(sql.statement("usage_report"), odd_dir))
+
+
+def test_a_live_table_does_not_broadcast_the_header_of_every_file(spark, odd_dir, written_plans):
+    live.stream_hourly_load(spark, odd_dir)
+    sent = inputs_of("BroadcastExchange", *written_plans)
+    assert sent and not any("header_text" in columns for columns in sent)
