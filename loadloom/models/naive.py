@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from loadloom.functions.binning import demand_level, index_of_largest
 from loadloom.functions.literals import literal
 from loadloom.models.scoring import PROBABILITIES, with_likeliest_level
+from loadloom.operators.hourly import with_hour_numbers, with_timestamps
 from loadloom.operators.shaping import aggregate, derive
 from loadloom.operators.splits import is_training, train_or_test
 from loadloom.schemas import KEY
@@ -38,7 +39,8 @@ def naive_predictions(features: DataFrame, settings: Settings = DEFAULTS) -> Dat
         rows = rows.where("false")
     peers = aggregate(training.groupBy("customer_id", "hour"), means)
     # Each task looks up its own stations' means, so the hours are not sorted and cannot spill.
-    rows = rows.join(peers.hint("shuffle_hash"), ["customer_id", "hour"], "left").drop("hour")
+    met = with_hour_numbers(rows).join(peers.hint("shuffle_hash"), ["customer_id", "hour"], "left")
+    rows = with_timestamps(met).drop("hour")
     fallback = {name: literal(overall[name] or 0.0) for name in means}
     completed = {
         "split_name": "period",

@@ -292,3 +292,11 @@ def test_a_live_table_does_not_broadcast_the_header_of_every_file(spark, odd_dir
     live.stream_hourly_load(spark, odd_dir)
     sent = inputs_of("BroadcastExchange", *written_plans)
     assert sent and not any("header_text" in columns for columns in sent)
+
+
+def test_hours_meet_their_peers_as_numbers_and_keep_their_times(features):
+    predictions = naive_predictions(features)
+    before_shuffle = plan_of(predictions).partition(") Exchange\n")[0]
+    assert "as int) AS timestamp_hour" in before_shuffle
+    kept = ["customer_id", "timestamp_hour", "target"]
+    assert_same_rows(predictions.select(kept), features.select(kept))
