@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -300,3 +301,20 @@ def test_hours_meet_their_peers_as_numbers_and_keep_their_times(features):
     assert "as int) AS timestamp_hour" in before_shuffle
     kept = ["customer_id", "timestamp_hour", "target"]
     assert_same_rows(predictions.select(kept), features.select(kept))
+
+
+def test_a_plain_line_gives_the_same_loads_without_a_check_of_each_cell(spark, monkeypatch):
+    # Made-up cells: every short mix of the plain characters, and a number too large for a double.
+    mixes = ["".join(mix) for size in range(5) for mix in product("07.-", repeat=size)]
+    files = raw_input(spark, "load_files", [meter_file(1, "date,0:00")])
+
+    def loads(ending: str) -> list[tuple]:
+        cells = enumerate([*mixes, "9" * 400])
+        rows = [(7, 1, number, f"20220101,{cell}{ending}") for number, cell in cells]
+        found = readings.quarter_hour_readings(raw_input(spark, "load_days", rows), files)
+        return tuples(found, "line_no", "string(load_kwh)")
+
+    checked = loads(",note")
+    assert {"-7.7", "0.07", None} <= {load for _, load in checked}
+    monkeypatch.setattr(readings, "_CELL_LOAD", "double(NULL)")
+    assert loads("") == checked
