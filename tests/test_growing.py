@@ -16,7 +16,7 @@ from loadloom import Settings
 from loadloom.models import growing, histograms, search
 from loadloom.models.boosting import CLASSIFIERS, REGRESSORS, LevelBooster, LoadBooster, Recipe
 from loadloom.models.ensembles import ensembles_of
-from loadloom.models.scoring import assembler
+from loadloom.models.scoring import PROBABILITIES, answer_levels, assembler, classify, forecast
 from loadloom.schemas import MODEL_INPUTS
 from loadloom.sources.storage import materialize
 
@@ -153,3 +153,22 @@ def test_classifiers_of_few_rows_take_no_job_for_each_tree(spark, rows):
 def test_a_search_of_few_rows_takes_no_job_for_each_tree(spark, rows):
     with LoadBooster(rows, Settings(max_rounds=20, trials_per_study=2)) as booster:
         assert 0 < jobs_of(spark, lambda: search.search(booster, search.REGRESSOR_STUDIES)) < 4 * 20
+
+
+def test_forecasts_are_made_by_column_and_equal_those_of_mllib(rows):
+    with LoadBooster(rows, Settings(max_rounds=5)) as booster:
+        model = booster.fit(Recipe(max_depth=9))
+    found = forecast(model, rows).select("predicted")
+    assert "ArrowEvalPython" in found._jdf.queryExecution().executedPlan().toString()
+    expected = model.transform(rows).selectExpr("greatest(prediction, 0)")
+    np.testing.assert_allclose(found.collect(), expected.collect(), rtol=1e-12)
+    assert forecast(model, rows.where("target < 0")).select("predicted").collect() == []
+
+
+def test_levels_are_scored_by_column_and_equal_those_of_mllib(rows):
+    with LevelBooster(rows, Settings(max_rounds=5)) as booster:
+        model = booster.fit(CLASSIFIERS["boosted_balanced"])
+    found = classify(model, rows).select(*PROBABILITIES, "predicted_level")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    expected = answer_levels(ensembles_of(model), assembler().transform(rows)).select(found.columns)
+    np.testing.assert_allclose(found.collect(), expected.collect(), atol=1e-12)
